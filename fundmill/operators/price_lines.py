@@ -74,11 +74,12 @@ def judge_lines(scan: DataFrame, register: DataFrame) -> DataFrame:
 def validation_summary(pieces: DataFrame, judged: DataFrame) -> DataFrame:
     """Per publication, its pieces and how many of its lines met each fate in `judge_lines`."""
     reason = F.col("reason")
+    kept = F.isnotnull("line_no") & reason.isNull()
     line_counts = {
         "n_lines": F.count("line_no"),
         **{f"n_{name}": F.count_if(reason == name) for name in LINE_REASONS},
-        "n_kept": F.count_if(reason.isNull()),
-        "n_bad_quota": F.count_if(reason.isNull() & (F.isnull("quota") | (F.col("quota") <= 0))),
+        "n_kept": F.count_if(kept),
+        "n_bad_quota": F.count_if(kept & (F.isnull("quota") | (F.col("quota") <= 0))),
     }
     piece = [*PUBLICATION, "piece_id"]
     per_piece = (

@@ -63,10 +63,22 @@ def compared_members(requests: DataFrame) -> DataFrame:
     return _members(requests.where(has_known_benchmark()), F.array_append("fund_ids", F.col("benchmark_id")))
 
 
+def windowed_prices(members: DataFrame, prices: DataFrame) -> DataFrame:
+    """The prices that each member's window can see; those of the look-back are not ``in_window``."""
+    return (
+        fan_out_join(members, prices, ["series_id"], salt="request_id")
+        .where(F.col("ref_date").between(F.date_sub("start_date", _lookback_days("series_id")), F.col("end_date")))
+        .withColumn("in_window", F.col("ref_date") >= F.col("start_date"))
+    )
+
+
+def _lookback_days(series_id: str) -> Column:
+    return F.when(F.col(series_id) == INDEX_ID, INDEX_LOOKBACK_DAYS).otherwise(FUND_LOOKBACK_DAYS)
+
+
 def _as_seen_in_window(series_id: str, log_return: str, base_date: str) -> Column:
     """A window sees prices only a few days back, so a return whose base is older counts as 0."""
-    lookback = F.when(F.col(series_id) == INDEX_ID, INDEX_LOOKBACK_DAYS).otherwise(FUND_LOOKBACK_DAYS)
-    return F.when(F.datediff("start_date", base_date) > lookback, 0.0).otherwise(F.col(log_return))
+    return F.when(F.datediff("start_date", base_date) > _lookback_days(series_id), 0.0).otherwise(F.col(log_return))
 
 
 def windowed_returns(members: DataFrame, returns: DataFrame) -> DataFrame:

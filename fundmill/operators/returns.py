@@ -109,11 +109,15 @@ def benchmark_returns(rates: DataFrame, index_prices: DataFrame) -> DataFrame:
     return rate_returns(rates).unionByName(index_returns(index_prices))
 
 
+def series_prices(prices: DataFrame, index_prices: DataFrame) -> DataFrame:
+    """The prices of all funds and of the index under one ``series_id``."""
+    funds = prices.select(F.col("cnpj").alias("series_id"), "ref_date", "quota")
+    return funds.where(~F.col("series_id").isin(*BENCHMARK_IDS)).unionByName(_index_as_prices(index_prices))
+
+
 def series_returns(prices: DataFrame, rates: DataFrame, index_prices: DataFrame) -> DataFrame:
     """The daily returns of all funds, the index and the rate under one ``series_id``."""
-    funds = prices.select(F.col("cnpj").alias("series_id"), "ref_date", "quota")
-    priced = funds.where(~F.col("series_id").isin(*BENCHMARK_IDS)).unionByName(_index_as_prices(index_prices))
-    return price_returns(priced, "series_id").unionByName(rate_returns(rates))
+    return price_returns(series_prices(prices, index_prices), "series_id").unionByName(rate_returns(rates))
 
 
 def accumulated_pct(keys: Sequence[str], log_return: str = "log_return") -> Column:

@@ -94,7 +94,7 @@ def refresh_register(landing: Landing, warehouse: Warehouse) -> None:
     """Replace the stored register with the newest snapshot, if that has landed."""
     register = newest_register(landing)
     if register is not None:
-        warehouse.register.overwrite(register)
+        warehouse.register.replace_all(register)
 
 
 def refresh_prices(landing: Landing, warehouse: Warehouse) -> PriceLoad:
