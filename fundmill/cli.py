@@ -12,7 +12,7 @@ from fundmill.jobs import all_jobs, keeps_tables
 from fundmill.market import Market
 from fundmill.operators.search import find_funds
 from fundmill.reports import Reports
-from fundmill.scratch import deliver
+from fundmill.scratch import deliver, scratch_scope
 from fundmill.session import build_session
 from fundmill.sources.landing import open_landing
 from fundmill.sources.warehouse import Warehouse
@@ -107,10 +107,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in all_jobs().items():
             print(f"{name:24} {job.__doc__.splitlines()[0]}")
         return
-    results = args.action(SparkSession.getActiveSession() or build_session(), args)
-    if args.output:
-        deliver(args.output, **results)
-        return
-    for name, result in results.items():
-        print(name)
-        result.orderBy(*result.columns).show(args.rows, truncate=False)
+    spark = SparkSession.getActiveSession() or build_session()
+    spark.sparkContext.setLogLevel("ERROR")
+    with scratch_scope(spark):
+        results = args.action(spark, args)
+        if args.output:
+            deliver(args.output, **results)
+        else:
+            for name, result in results.items():
+                print(name)
+                result.orderBy(*result.columns).show(args.rows, truncate=False)

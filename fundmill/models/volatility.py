@@ -1,5 +1,7 @@
 """Volatility forecasts: one monthly model for all funds, and a daily GARCH model for each."""
 
+from itertools import accumulate
+
 import numpy as np
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -74,31 +76,34 @@ def monthly_forecast(returns: DataFrame) -> DataFrame:
     )
 
 
-def _garch_paths(squares: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each pair of parameters, the log likelihood and the next variance, if ``squares`` average 1."""
-    variances = np.ones((len(squares) + 1, len(alpha)))
-    variances[1:] = np.outer(squares, alpha) + (1 - alpha - beta)
-    for today, tomorrow in zip(variances[:-1], variances[1:], strict=True):
-        tomorrow += beta * today
-    return -0.5 * (np.log(variances[:-1]).sum(axis=0) + squares @ (1 / variances[:-1])), variances[-1]
+def _log_likelihoods(squares: np.ndarray, shocks: np.ndarray, alphas: np.ndarray) -> np.ndarray:
+    variances = 1 + np.outer(alphas, shocks[:-1])
+    return -0.5 * (np.log(variances).sum(axis=1) + (1 / variances) @ squares)
 
 
 def _fit_garch(returns: np.ndarray) -> tuple | None:
-    squares = (returns - returns.mean()) ** 2
-    variance = squares.mean()
+    """Try all hundredths of alpha and beta: one mistyped price can give the likelihood several peaks.
+
+    In units of the fund's variance, a day's is 1 plus alpha times the earlier shocks decayed by
+    beta. So the recursion runs once per beta, and all alphas follow from it.
+    """
+    variance = returns.var()
     if variance <= FLAT_SQUARES:
         return None
-    steps = np.arange(MAX_PERSISTENCE + 1)
-    alpha, beta = np.argwhere(steps[:, None] + steps <= MAX_PERSISTENCE).T / 100
-    likelihood, ahead = _garch_paths(squares / variance, alpha, beta)
-    best = likelihood.argmax()
-    return (
-        len(returns),
-        alpha[best],
-        beta[best],
-        likelihood[best] - 0.5 * len(returns) * np.log(variance),
-        100 * np.sqrt(TRADING_DAYS * variance * ahead[best]),
-    )
+    squares = (returns - returns.mean()) ** 2 / variance
+    grid = np.arange(MAX_PERSISTENCE + 1) / 100
+    shocks = np.array(list(accumulate(squares - 1, lambda past, new: grid * past + new, initial=0 * grid))).T
+
+    # Single precision is enough to find the best point, which is then evaluated in full.
+    rough_squares, rough_shocks, rough_grid = (values.astype(np.float32, "C") for values in (squares, shocks, grid))
+    surface = np.full((len(grid), len(grid)), -np.inf)
+    for beta, n_alphas in enumerate(range(len(grid), 0, -1)):
+        surface[beta, :n_alphas] = _log_likelihoods(rough_squares, rough_shocks[beta], rough_grid[:n_alphas])
+    beta, alpha = np.unravel_index(surface.argmax(), surface.shape)
+
+    (likelihood,) = _log_likelihoods(squares, shocks[beta], grid[alpha]) - 0.5 * len(returns) * np.log(variance)
+    forecast_pct = 100 * np.sqrt(TRADING_DAYS * variance * (1 + grid[alpha] * shocks[beta, -1]))
+    return len(returns), grid[alpha], grid[beta], likelihood, forecast_pct
 
 
 def garch_forecast(moves: DataFrame) -> DataFrame:

@@ -5,15 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.sources.listings import ARCHIVE_FOLDER, DAILY_FOLDER, FILE_NAMES, RATE_FOLDER, REGISTER_FOLDER
+from fundmill.sources.listings import ARCHIVE_FOLDER, FILE_NAMES, PRICE_FOLDERS, RATE_FOLDER, REGISTER_FOLDER
 from fundmill.sources.pieces import Publication
 
 # The manifest date of a file that was never loaded, and of a rate file, which is never restated.
 NEVER = date(1900, 1, 1)
 
-# In load order, so that a monthly file replaces the same month from a yearly archive.
-PRICE_FOLDERS = [ARCHIVE_FOLDER, DAILY_FOLDER]
-
 
 def with_location(catalog: DataFrame) -> DataFrame:
     """Add each entry's ``file_format`` and its ``path`` below the publisher's root."""

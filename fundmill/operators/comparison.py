@@ -22,6 +22,7 @@ from fundmill.operators.correlation import correlation_matrix
 from fundmill.operators.packing import pack_series
 from fundmill.operators.requests import MEMBER, windowed_returns
 from fundmill.operators.returns import accumulated_pct
+from fundmill.operators.skew import spread
 from fundmill.operators.tiles import BLOCK_SIZE
 
 METRICS = ["volatility_pct", "sharpe", "annualized_return_pct", "total_return_pct"]
@@ -51,7 +52,7 @@ def aligned_panel(members: DataFrame, returns: DataFrame, benchmarks: DataFrame)
 
     The gaps are filled once per series and benchmark, before the rows are copied to the requests.
     """
-    wanted = members.select("series_id", "benchmark_id").distinct()
+    wanted = spread(members.select("series_id", "benchmark_id").distinct(), "series_id")
     days = beside_benchmarks(wanted, benchmarks).drop("bench_return")
     # The optimizer takes the expanded calendar for as small as its inputs, and would broadcast it.
     return windowed_returns(members, days.join(returns.hint("merge"), ["series_id", "ref_date"], "left"))

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundmill.scratch import materialize
+
 
 def _position(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
@@ -22,7 +24,7 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values
 def mark_superseded(rows: DataFrame, keys: Sequence[str], order: Sequence[str], verdict: str) -> DataFrame:
     """Among the rows whose ``verdict`` is null, set it to 'superseded' on all but each key's last."""
     undecided = F.isnull(verdict)
-    repeated = (
+    repeated = materialize(
         rows.where(undecided)
         .groupBy(*keys)
         .agg(F.count("*").alias("n_rows"), F.max(_position(order)).alias("last_position"))

@@ -19,7 +19,7 @@ LINE_REASONS = ("no_id", "bad_date", "unregistered", "superseded")
 
 def _defect() -> Column:
     return (
-        F.when(~F.col("readable"), UNREADABLE)
+        F.when(F.isnull("line_no"), UNREADABLE)
         .when(F.isnull("cnpj"), "no_id")
         .when(F.isnull("ref_date"), "bad_date")
     )

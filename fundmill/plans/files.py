@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundmill.operators import catalog, price_lines, register
-from fundmill.scratch import deliver, materialize, scratch_path
-from fundmill.session import cached
+from fundmill.scratch import deliver, materialize, scratch_path, staged
 from fundmill.sources import pieces
-from fundmill.sources.landing import TableLanding
+from fundmill.sources.landing import PRICE_FILES, REGISTER_FILES, TableLanding
 from fundmill.sources.listings import page_entries
 from fundmill.sources.pieces import PRICE_FIELDS, REGISTER_FIELDS, Publication
 from fundmill.sources.stored_table import StoredTable, in_one_partition
@@ -27,41 +26,39 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the refresh: which listed files are new, restated or current, and what has landed."""
     landing = TableLanding(spark, data_dir)
     manifest = read_table(spark, data_dir, "loaded_files").distinct()
-    return catalog.file_status(landing.catalog(), manifest, landing.price_files(), landing.rate_files())
+    return catalog.file_status(landing.catalog(), manifest, landing.pieces(PRICE_FILES), landing.rate_files())
 
 
-def _deliver_price_lines(blocks: DataFrame, output_dir: str | None, *columns: str) -> DataFrame:
-    """Store a scan, and beside it the list of unreadable pieces, which is read off the stored copy."""
-    output_dir = output_dir or scratch_path(blocks.sparkSession, "scan")
-    scan = deliver(output_dir, scan=pieces.parse_blocks(blocks, PRICE_FIELDS).drop("line"))
-    deliver(output_dir, unreadable_pieces=pieces.unreadable_pieces(scan))
-    return pieces.readable_lines(scan).select(*columns, "cnpj", "ref_date", "quota")
+def _deliver_price_lines(scan: DataFrame, output_dir: str | None, *origin: str) -> DataFrame:
+    """Store a scan and, read off that copy, the list of its unreadable pieces."""
+    output_dir = output_dir or scratch_path(scan.sparkSession, "scan")
+    stored = deliver(output_dir, scan=scan.drop("line"))
+    deliver(output_dir, unreadable_pieces=pieces.unreadable_pieces(stored))
+    return pieces.readable_lines(stored).select(*origin, "cnpj", "ref_date", "quota")
 
 
 def price_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed lines of every landed price CSV, whatever its layout; unreadable pieces are set aside."""
-    blocks = pieces.plain_blocks(read_table(spark, data_dir, "price_files"))
-    return _deliver_price_lines(blocks, output_dir, "piece_id", "line_no", "file_name")
+    scan = pieces.scan_csv_pieces(read_table(spark, data_dir, "price_files"), PRICE_FIELDS)
+    return _deliver_price_lines(scan, output_dir, "piece_id", "line_no", "file_name")
 
 
 def price_zip_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed lines of every member of every landed archive; unreadable pieces are set aside."""
-    blocks = pieces.archive_blocks(read_table(spark, data_dir, "price_files"))
-    return _deliver_price_lines(blocks, output_dir, "piece_id", "member_pos", "line_no", "file_name", "member_name")
+    scan = pieces.scan_archive_pieces(read_table(spark, data_dir, "price_files"), PRICE_FIELDS)
+    return _deliver_price_lines(scan, output_dir, "piece_id", "member_pos", "line_no", "file_name", "member_name")
 
 
 def price_file_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Account for every line of every price publication, and quarantine the rejected ones."""
     landed = read_table(spark, data_dir, "price_files")
-    with (
-        cached(pieces.scan_pieces(landed, PRICE_FIELDS)) as scan,
-        cached(price_lines.judge_lines(scan, read_table(spark, data_dir, "fund_register"))) as judged,
-    ):
+    with staged(pieces.scan_pieces(landed, PRICE_FIELDS)) as scan:
+        judged = price_lines.judge_lines(scan, read_table(spark, data_dir, "fund_register"))
         return deliver(
             output_dir or scratch_path(spark, "validation"),
             summary=price_lines.validation_summary(landed, judged),
             rejected_lines=pieces.readable_lines(judged).where(F.isnotnull("reason")),
-            unreadable_pieces=pieces.unreadable_pieces(judged),
+            unreadable_pieces=pieces.unreadable_pieces(scan),
         )
 
 
@@ -87,13 +84,13 @@ def register_history(spark: SparkSession, data_dir: str, output_dir: str | None
     history = StoredTable(spark, f"{output_dir}/register_history", f"{register.HISTORY}, part int", in_one_partition())
     merged = StoredTable(spark, f"{output_dir}/merged_snapshots", "file_name string, published_at timestamp_ntz")
 
-    landed = read_table(spark, data_dir, "register_files")
-    snapshots = landed.groupBy("file_name").agg(F.max("published_at").alias("published_at"))
+    landing = TableLanding(spark, data_dir)
+    snapshots = landing.pieces(REGISTER_FILES).groupBy("file_name").agg(F.max("published_at").alias("published_at"))
     # A republished snapshot invalidates the history from its own day on. There is one a day at most.
     first_new = snapshots.subtract(merged.read()).agg(F.min("file_name")).scalar()
     pending = sorted(Publication(*row) for row in snapshots.where(F.col("file_name") >= first_new).collect())
     if pending:
-        lines = pieces.scan_publications(landed, pending, REGISTER_FIELDS)
+        lines = landing.scan(REGISTER_FILES, pending)
         history.replace_all(register.merge_snapshots(history.read(), lines, [name for name, _ in pending]))
         merged.overwrite(snapshots)
     return history.read().drop("part")

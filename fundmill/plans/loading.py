@@ -11,7 +11,7 @@ from fundmill import refresh
 from fundmill.functions.dates import month_key, month_label
 from fundmill.market import Market
 from fundmill.operators import monthly_book
-from fundmill.plans.reports import screen_market
+from fundmill.reports import MarketReports
 from fundmill.scratch import materialize, scratch_path
 from fundmill.sources.landing import TableLanding, open_landing
 from fundmill.sources.stored_table import StoredTable, by_year
@@ -86,7 +86,7 @@ def refresh_and_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     """From landed files to figures: refresh, then compare every registered fund with both benchmarks."""
     warehouse = open_warehouse(spark, data_dir, output_dir, *_ALL_TABLES)
     refresh.refresh_warehouse(open_landing(spark, data_dir), warehouse)
-    return screen_market(Market(spark, data_dir, warehouse.path))
+    return MarketReports(Market(spark, data_dir, warehouse.path)).details()
 
 
 def backfill_new_funds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

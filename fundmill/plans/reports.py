@@ -2,12 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmill.functions.dates import in_history
 from fundmill.market import Market
-from fundmill.operators import comparison, performance, returns
-from fundmill.operators.calendar import shared_dates
-from fundmill.operators.register import with_labels
-from fundmill.reports import Reports
+from fundmill.operators.performance import gains_and_losses
+from fundmill.reports import MarketReports, Reports
 from fundmill.scratch import deliver, scratch_path
 from fundmill.session import cached
 
@@ -18,57 +15,46 @@ def logged_requests(spark: SparkSession, data_dir: str) -> Reports:
     return Reports(market, market.table("report_requests"))
 
 
-def screen_market(market: Market) -> DataFrame:
-    """The comparison metrics of a market's whole register against both benchmarks."""
-    screened = comparison.screen(market.register, market.fund_returns, market.benchmark_returns)
-    return screened.select("benchmark_id", "series_id", "n_obs", *comparison.METRICS)
-
-
 def series_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily log return, growth of one unit and accumulated return of every fund, the rate and the index."""
-    market = Market(spark, data_dir)
-    daily = returns.series_returns(market.prices.where(in_history()), market.rates, market.index_prices.where(in_history()))
-    return returns.with_growth(daily.drop("base_date"), ["series_id"])
+    return MarketReports(Market(spark, data_dir)).returns()
 
 
 def performance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fund's percentage returns by month, with one row per year."""
-    market = Market(spark, data_dir)
-    table = with_labels(performance.performance_table(market.fund_returns), market.register, "cnpj")
-    return table.select("cnpj", "year", "label", *performance.MONTH_COLUMNS, "ytd")
+    return MarketReports(Market(spark, data_dir)).performance_table()
 
 
 def accumulated_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fund's accumulated percentage return on each of its own dates."""
-    daily = Market(spark, data_dir).fund_returns
-    return daily.select("cnpj", "ref_date", returns.accumulated_pct(["cnpj"]).alias("acc_return"))
+    return MarketReports(Market(spark, data_dir)).accumulated_return()
 
 
 def fund_versus_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fund's accumulated return beside the rate's, over the dates both have."""
-    market = Market(spark, data_dir)
-    return performance.versus_benchmark(shared_dates(market.fund_returns, market.rate_returns))
+    return MarketReports(Market(spark, data_dir)).versus_rate()
 
 
 def fund_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deliver every fund's performance table, curve and view against the rate, and return the table."""
-    with cached(Market(spark, data_dir).fund_returns):
+    reports = MarketReports(Market(spark, data_dir))
+    with cached(reports.market.fund_returns):
         return deliver(
             output_dir or scratch_path(spark, "performance"),
-            performance_table=performance_table(spark, data_dir),
-            accumulated_return=accumulated_return(spark, data_dir),
-            versus_rate=fund_versus_rate(spark, data_dir),
+            performance_table=reports.performance_table(),
+            accumulated_return=reports.accumulated_return(),
+            versus_rate=reports.versus_rate(),
         )
 
 
 def gain_or_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fund's monthly and yearly returns, each classed as a gain or a loss."""
-    return performance.gains_and_losses(Market(spark, data_dir).fund_returns)
+    return gains_and_losses(Market(spark, data_dir).fund_returns)
 
 
 def compare_all_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered fund's volatility, Sharpe ratio and returns against the rate and the index."""
-    return screen_market(Market(spark, data_dir))
+    return MarketReports(Market(spark, data_dir)).details()
 
 
 def requested_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,11 +21,11 @@ from fundmill.functions.formats import parse_compact_date
 from fundmill.operators import catalog, price_lines
 from fundmill.operators.register import clean_register
 from fundmill.operators.returns import latest_prices, with_rate_factor
-from fundmill.scratch import materialize
-from fundmill.session import cached, run_together
-from fundmill.sources.landing import Landing
+from fundmill.scratch import materialize, staged
+from fundmill.session import run_together
+from fundmill.sources.landing import PRICE_FILES, REGISTER_FILES, Landing
 from fundmill.sources.listings import RATE_SUFFIX
-from fundmill.sources.pieces import PRICE_FIELDS, REGISTER_FIELDS, Publication, scan_publications
+from fundmill.sources.pieces import Publication
 from fundmill.sources.rate_files import scan_rate_files
 from fundmill.sources.tables import SCHEMAS, literal_table
 from fundmill.sources.warehouse import LOAD_LOG, Warehouse
@@ -85,9 +85,8 @@ def _steps(landing: Landing, warehouse: Warehouse, run_at: datetime | None) -> I
 
 def newest_register(landing: Landing) -> DataFrame | None:
     """The eligible funds of the newest listed snapshot; None if there is none or it has not landed."""
-    pieces = landing.register_files()
-    snapshot = catalog.landed_publications(catalog.latest_snapshot(landing.catalog()), pieces)
-    return clean_register(scan_publications(pieces, snapshot, REGISTER_FIELDS)) if snapshot else None
+    snapshot = catalog.landed_publications(catalog.latest_snapshot(landing.catalog()), landing.pieces(REGISTER_FILES))
+    return clean_register(landing.scan(REGISTER_FILES, snapshot)) if snapshot else None
 
 
 def refresh_register(landing: Landing, warehouse: Warehouse) -> None:
@@ -115,14 +114,13 @@ def write_prices(landing: Landing, warehouse: Warehouse) -> PriceLoad:
     Only funds in the stored register are loaded: one that has left it loses the reloaded months,
     and one that has joined gets no others until `backfill` runs.
     """
-    pieces = landing.price_files()
     changed = catalog.changed_files(catalog.price_entries(landing.catalog()), warehouse.loaded_files())
-    publications = catalog.landed_publications(changed, pieces)
+    publications = catalog.landed_publications(changed, landing.pieces(PRICE_FILES))
     if not publications:
         return PriceLoad([], {})
 
     spark, register = warehouse.spark, warehouse.register.read()
-    with cached(price_lines.with_defects(scan_publications(pieces, publications, PRICE_FIELDS))) as scan:
+    with staged(price_lines.with_defects(landing.scan(PRICE_FILES, publications))) as scan:
         lines = scan.where(F.isnull("reason"))
         # One row per month.
         sources = price_lines.month_sources(lines, register, ["load_order"]).collect()
@@ -195,16 +193,16 @@ def backfill(landing: Landing, warehouse: Warehouse, known_funds: DataFrame) ->
     All landed price files are read, whatever the manifest says. Stored rows never change.
     Returns the inserted rows.
     """
-    pieces, stored = landing.price_files(), warehouse.prices.read().drop("ym")
+    stored = warehouse.prices.read().drop("ym")
     register, publications = run_together(
         warehouse.spark,
         lambda: newest_register(landing),
-        lambda: catalog.landed_publications(catalog.price_entries(landing.catalog()), pieces),
+        lambda: catalog.landed_publications(catalog.price_entries(landing.catalog()), landing.pieces(PRICE_FILES)),
     )
     if register is None or not publications:
         return stored.limit(0)
     newcomers = materialize(register.select("cnpj").join(known_funds, "cnpj", "left_anti"))
-    history = price_lines.fund_histories(scan_publications(pieces, publications, PRICE_FIELDS), newcomers)
+    history = price_lines.fund_histories(landing.scan(PRICE_FILES, publications), newcomers)
     already_stored = stored.join(newcomers, "cnpj", "left_semi")
     missing = materialize(history.join(already_stored, price_lines.PRICE_KEY, "left_anti"))
     warehouse.prices.append(missing)

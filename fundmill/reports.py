@@ -1,4 +1,4 @@
-"""Returns, performance and comparison reports, for one request or for a table of millions."""
+"""Returns, performance and comparison reports: on the whole market, or on one request or millions."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -7,11 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.functions.dates import FIRST_DAY, LAST_DAY
+from fundmill.functions.dates import FIRST_DAY, LAST_DAY, in_history
 from fundmill.functions.finance import BENCHMARK_IDS, RATE_ID
 from fundmill.market import Market
-from fundmill.operators import comparison, performance
-from fundmill.operators.calendar import beside_benchmarks
+from fundmill.operators import comparison, performance, returns
+from fundmill.operators.calendar import beside_benchmarks, shared_dates
 from fundmill.operators.register import with_labels
 from fundmill.operators.requests import (
     FUND_LOOKBACK_DAYS,
@@ -22,12 +22,47 @@ from fundmill.operators.requests import (
     windowed_benchmark,
     windowed_returns,
 )
-from fundmill.operators.returns import benchmark_returns, between_dates, series_returns, with_growth
 from fundmill.sources.tables import SCHEMAS, literal_table
 
 _KEY = ["request_id", "series_id"]
 
 
+class MarketReports:
+    """The reports on every fund over all dates. All are lazy."""
+
+    def __init__(self, market: Market):
+        self.market = market
+
+    def returns(self) -> DataFrame:
+        """Daily log return, growth of one unit and accumulated percentage of funds, index and rate."""
+        prices = returns.series_prices(self.market.prices, self.market.index_prices).where(in_history())
+        # Accumulating before the union keeps the funds in the partitions that gave their returns.
+        priced, rate = (
+            returns.with_growth(daily.drop("base_date"), ["series_id"])
+            for daily in (returns.price_returns(prices, "series_id"), self.market.rate_returns)
+        )
+        return priced.unionByName(rate)
+
+    def performance_table(self) -> DataFrame:
+        """Percentage returns by month, with one row per fund and year."""
+        table = with_labels(performance.performance_table(self.market.fund_returns), self.market.register, "cnpj")
+        return table.select("cnpj", "year", "label", *performance.MONTH_COLUMNS, "ytd")
+
+    def accumulated_return(self) -> DataFrame:
+        """Each fund's accumulated percentage return on its own dates."""
+        acc_return = returns.accumulated_pct(["cnpj"]).alias("acc_return")
+        return self.market.fund_returns.select("cnpj", "ref_date", acc_return)
+
+    def versus_rate(self) -> DataFrame:
+        """Each fund's accumulated return beside the rate's, on the dates both have."""
+        return performance.versus_benchmark(shared_dates(self.market.fund_returns, self.market.rate_returns))
+
+    def details(self) -> DataFrame:
+        """Volatility, Sharpe ratio, annualized and total return of the register against both benchmarks."""
+        screened = comparison.screen(self.market.register, self.market.fund_returns, self.market.benchmark_returns)
+        return screened.select("benchmark_id", "series_id", "n_obs", *comparison.METRICS)
+
+
 class Reports:
     """The answers to a table of requests with the columns of ``report_requests``. All are lazy.
 
@@ -39,9 +74,10 @@ class Reports:
         self.requests = requests
         if prices is None:
             # Where the ids are few enough to broadcast, Spark applies this filter at the scan.
-            prices = market.prices.join(requests.select(F.explode("fund_ids").alias("cnpj")), "cnpj", "left_semi")
-        self.benchmarks = benchmark_returns(market.rates, market.index_prices)
-        self.series = series_returns(prices, market.rates, market.index_prices)
+            listed_ids = requests.select(F.explode("fund_ids").alias("cnpj")).distinct()
+            prices = market.prices.join(listed_ids, "cnpj", "left_semi")
+        self.benchmarks = returns.benchmark_returns(market.rates, market.index_prices)
+        self.series = returns.series_returns(prices, market.rates, market.index_prices)
 
     @classmethod
     def ask(
@@ -63,7 +99,7 @@ class Reports:
         ids = [fund_ids] if isinstance(fund_ids, str) else list(fund_ids)
         first, last = _as_date(start, FIRST_DAY), _as_date(end, LAST_DAY)
         request = (1, None, ids, first, last, benchmark, best_start_date)
-        prices = between_dates(market.prices, first - timedelta(FUND_LOOKBACK_DAYS), last)
+        prices = returns.between_dates(market.prices, first - timedelta(FUND_LOOKBACK_DAYS), last)
         requests = literal_table(market.spark, [request], SCHEMAS["report_requests"])
         return cls(market, requests, prices.where(F.col("cnpj").isin(ids)))
 
@@ -84,7 +120,8 @@ class Reports:
 
     def returns(self) -> DataFrame:
         """Daily log return, growth of one unit and accumulated percentage of each listed series."""
-        return with_growth(self.listed_returns, MEMBER).select(*_KEY, "ref_date", "log_return", "nav", "acc_return")
+        grown = returns.with_growth(self.listed_returns, MEMBER)
+        return grown.select(*_KEY, "ref_date", "log_return", "nav", "acc_return")
 
     def performance_table(self) -> DataFrame:
         """Percentage returns by month, with one row per listed series and year."""

@@ -3,15 +3,20 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.session import run_together
+from fundmill.sources.filesystem import staging_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER_SETTING = "fundmill.run.dir"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without the setting."""
@@ -27,9 +32,25 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's scratch files in a new folder of their own, and remove it when the block ends.
+
+    Results are lazy and may read scratch files, so they must be stored or shown inside the block.
+    """
+    outer = spark.conf.get(_RUN_FOLDER_SETTING, "")
+    with staging_folder(spark, f"{shared_folder(spark)}/run-") as folder:
+        spark.conf.set(_RUN_FOLDER_SETTING, folder)
+        try:
+            yield
+        finally:
+            spark.conf.set(_RUN_FOLDER_SETTING, outer)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    folder = spark.conf.get(_RUN_FOLDER_SETTING, "") or shared_folder(spark)
+    return f"{folder}/{purpose}-{uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -41,6 +62,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _write_and_read(frame, scratch_path(frame.sparkSession, "step"))
 
 
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for rows that are needed only inside the block, and are removed after it."""
+    spark = frame.sparkSession
+    with staging_folder(spark, f"{shared_folder(spark)}/step-") as folder:
+        yield _write_and_read(frame, f"{folder}/rows")
+
+
 def deliver(output_dir: str, **results: DataFrame) -> DataFrame:
     """Write each result to a new table of its name under ``output_dir``, and return the first as stored."""
     writes = [partial(_write_and_read, frame, f"{output_dir}/{name}") for name, frame in results.items()]

@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+SUCCESS_MARKER = "_SUCCESS"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -18,11 +20,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def first_match(spark: SparkSession, pattern: str) -> str | None:
-    """The first path that matches a glob pattern, if any does."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[0].getPath().toString() if matches else None
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names directly inside a folder; none if it does not exist."""
+    system, location = _locate(spark, path)
+    return [child.getPath().getName() for child in system.listStatus(location)] if system.exists(location) else []
+
+
+def has_output(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` was ever committed. A failed one leaves only hidden entries."""
+    system, location = _locate(spark, f"{path}/{{{SUCCESS_MARKER},[^._]*}}")
+    return bool(system.globStatus(location))
 
 
 @contextmanager

@@ -1,46 +1,52 @@
 """What has arrived from the publishers: a catalog of their files, and those files' bytes."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundmill.functions.formats import ENCODING
+from fundmill.sources import listings, pieces
 from fundmill.sources.filesystem import exists
-from fundmill.sources.listings import (
-    ARCHIVE_FOLDER,
-    DAILY_FOLDER,
-    FILE_NAMES,
-    RATE_FOLDER,
-    RATE_SUFFIX,
-    REGISTER_FOLDER,
-    current_pages,
-    page_entries,
-)
-from fundmill.sources.tables import literal_table, read_table
+from fundmill.sources.pieces import Field, Publication
+from fundmill.sources.tables import SCHEMAS, literal_table, read_table
+
+
+class FileKind(NamedTuple):
+    """A kind of CSV publication: the table and the folders that it lands in, and its needed columns."""
+
+    table: str
+    folders: Sequence[str]
+    fields: Sequence[Field]
+
+
+REGISTER_FILES = FileKind("register_files", [listings.REGISTER_FOLDER], pieces.REGISTER_FIELDS)
+PRICE_FILES = FileKind("price_files", listings.PRICE_FOLDERS, pieces.PRICE_FIELDS)
 
 
 class Landing(ABC):
-    """The input of a refresh. The file tables have the schemas of the same names in `tables`."""
+    """The input of a refresh."""
 
     @abstractmethod
     def catalog(self) -> DataFrame:
         """The files on offer now: ``folder``, ``pos`` in its listing, ``file_name`` and ``url_date``."""
 
     @abstractmethod
-    def register_files(self) -> DataFrame:
-        """The landed pieces of register snapshots."""
+    def pieces(self, kind: FileKind) -> DataFrame:
+        """The landed pieces: ``piece_id``, ``file_name``, ``published_at`` and ``content``."""
 
     @abstractmethod
-    def price_files(self) -> DataFrame:
-        """The landed pieces of price files."""
+    def scan(self, kind: FileKind, publications: Sequence[Publication]) -> DataFrame:
+        """The lines of one or more publications, with each one's ``load_order``. No others are read."""
 
     @abstractmethod
     def rate_files(self) -> DataFrame:
-        """The landed rate files."""
+        """The landed rate files: ``file_name`` and ``content``."""
 
 
 @dataclass(frozen=True)
@@ -55,13 +61,15 @@ class TableLanding(Landing):
         pages = read_table(self.spark, self.data_dir, "listings")
         if self.as_of:
             pages = pages.where(F.col("fetched_at") <= F.lit(self.as_of.isoformat()).cast("timestamp_ntz"))
-        return page_entries(current_pages(pages).select("folder", "body"))
+        return listings.page_entries(listings.current_pages(pages).select("folder", "body"))
 
-    def register_files(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "register_files")
+    def pieces(self, kind: FileKind) -> DataFrame:
+        return read_table(self.spark, self.data_dir, kind.table)
 
-    def price_files(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "price_files")
+    def scan(self, kind: FileKind, publications: Sequence[Publication]) -> DataFrame:
+        any_archive = any(name.endswith(pieces.ARCHIVE_SUFFIX) for name, _ in publications)
+        scan = pieces.scan_pieces if any_archive else pieces.scan_csv_pieces
+        return scan(pieces.of_publications(self.pieces(kind), publications), kind.fields)
 
     def rate_files(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "rate_files")
@@ -69,52 +77,56 @@ class TableLanding(Landing):
 
 @dataclass(frozen=True)
 class FolderLanding(Landing):
-    """A mirror of the publishers' four folders. A file's modification time is its publication time."""
+    """A mirror of the publishers' four folders. A file's modification time is its publication time.
+
+    A CSV is read by as many tasks as its size calls for. An archive cannot be split, and must be
+    under 2 GB.
+    """
 
     spark: SparkSession
     path: str
 
     def catalog(self) -> DataFrame:
         position = F.row_number().over(Window.partitionBy("folder").orderBy("file_name"))
-        return self._files(*FILE_NAMES, RATE_FOLDER).select(
+        return self._read([*listings.FILE_NAMES, listings.RATE_FOLDER]).select(
             "folder", position.alias("pos"), "file_name", F.col("published_at").alias("url_date")
         )
 
-    def register_files(self) -> DataFrame:
-        return self._pieces(REGISTER_FOLDER)
+    def pieces(self, kind: FileKind) -> DataFrame:
+        return self._read(kind.folders)
 
-    def price_files(self) -> DataFrame:
-        return self._pieces(ARCHIVE_FOLDER, DAILY_FOLDER)
+    def scan(self, kind: FileKind, publications: Sequence[Publication]) -> DataFrame:
+        archives = pieces.of_publications(self.pieces(kind), publications)
+        text = pieces.of_publications(self._read(kind.folders, by_line=True), publications)
+        return pieces.scan_archive_pieces(archives, kind.fields).unionByName(
+            pieces.scan_text_files(text.where(~pieces.is_archive()), kind.fields)
+        )
 
     def rate_files(self) -> DataFrame:
-        return self._files(RATE_FOLDER).select("file_name", F.decode("content", ENCODING).alias("content"))
-
-    def _pieces(self, *folders: str) -> DataFrame:
-        only_piece = F.lit(1).cast("bigint").alias("piece_id")
-        return self._files(*folders).select(only_piece, "file_name", "published_at", "content")
+        return self._read([listings.RATE_FOLDER]).select("file_name", F.decode("content", ENCODING).alias("content"))
 
-    def _files(self, *folders: str) -> DataFrame:
-        return reduce(DataFrame.unionByName, map(self._files_in, folders))
+    def _read(self, folders: Sequence[str], by_line: bool = False) -> DataFrame:
+        parts = [self._read_folder(folder, by_line).withColumn("folder", F.lit(folder)) for folder in folders]
+        return reduce(DataFrame.unionByName, parts)
 
-    def _files_in(self, folder: str) -> DataFrame:
+    def _read_folder(self, folder: str, by_line: bool) -> DataFrame:
         location = f"{self.path}/{folder}"
         if not exists(self.spark, location):
-            schema = "folder string, file_name string, published_at timestamp_ntz, content binary"
-            return literal_table(self.spark, [], schema)
-        if folder == RATE_FOLDER:
-            pattern = f"*{RATE_SUFFIX}"
-        else:
-            prefix, length = FILE_NAMES[folder]
-            pattern = prefix.ljust(length, "?")
-        files = self.spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(location)
+            return literal_table(self.spark, [], SCHEMAS["price_files"])
+        source, content = ("text", "value") if by_line else ("binaryFile", "content")
+        files = self.spark.read.format(source).option("pathGlobFilter", listings.name_pattern(folder)).load(location)
         return files.select(
-            F.lit(folder).alias("folder"),
+            F.col("_metadata.file_block_start").alias("piece_id"),
             F.col("_metadata.file_name").alias("file_name"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("published_at"),
-            "content",
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("published_at"),
+            F.col(content).cast("binary").alias("content"),
         )
 
 
 def open_landing(spark: SparkSession, path: str) -> Landing:
     """The landing at ``path``: tables if listings were saved there, else a mirror of the folders."""
-    return TableLanding(spark, path) if exists(spark, f"{path}/listings.parquet") else FolderLanding(spark, path)
+    if exists(spark, f"{path}/listings.parquet"):
+        return TableLanding(spark, path)
+    if any(exists(spark, f"{path}/{folder}") for folder in (*listings.FILE_NAMES, listings.RATE_FOLDER)):
+        return FolderLanding(spark, path)
+    raise FileNotFoundError(f"{path} holds neither a listings table nor any of the publishers' folders.")

@@ -9,6 +9,8 @@ REGISTER_FOLDER = "register"
 ARCHIVE_FOLDER = "daily/HIST"
 DAILY_FOLDER = "daily"
 RATE_FOLDER = "rates"
+# In load order, so that a monthly file replaces the same month from a yearly archive.
+PRICE_FOLDERS = [ARCHIVE_FOLDER, DAILY_FOLDER]
 
 # For each folder with an HTML page: how its file names start, and how long they are.
 FILE_NAMES = {
@@ -21,6 +23,14 @@ RATE_SUFFIX = ".txt"
 _TIME_LENGTH = len("yyyy-MM-dd HH:mm")
 
 
+def name_pattern(folder: str) -> str:
+    """A glob for the names of the files that a folder publishes."""
+    if folder == RATE_FOLDER:
+        return f"*{RATE_SUFFIX}"
+    prefix, length = FILE_NAMES[folder]
+    return prefix.ljust(length, "?")
+
+
 def _entry(file_name: Column, url_date: Column) -> Column:
     return F.struct(file_name.alias("file_name"), url_date.alias("url_date"))
 

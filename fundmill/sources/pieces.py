@@ -1,8 +1,12 @@
-"""Reads the bytes of published CSV and ZIP files into typed lines.
+"""Reads published CSV and ZIP files into typed lines.
 
 A publication is one file name with one publication time. It lands in pieces, each a whole CSV with
 its own header or a whole archive of such CSVs. Layouts differ from piece to piece, which one pass
 of Spark's CSV reader cannot follow, so each header is looked up once and its lines are cut by it.
+
+The result is called a scan. It has a row for each non-empty line, with the line's origin, its
+``line_no``, the raw ``line`` and the typed fields. A piece is unreadable if its archive is damaged
+or any CSV in it lacks a needed column; it gives no lines, only rows with a null ``line_no``.
 """
 
 from collections.abc import Callable, Sequence
@@ -53,23 +57,6 @@ REGISTER_FIELDS = (
 )
 
 
-def plain_blocks(pieces: DataFrame) -> DataFrame:
-    """The pieces that are no archives, each as the only block of its only member."""
-    return pieces.where(~F.col("file_name").endswith(ARCHIVE_SUFFIX)).withColumns(
-        {
-            "headers": F.array().cast("array<string>"),
-            "member_pos": F.lit(1),
-            "member_name": F.col("file_name"),
-            "lines_before": F.lit(0).cast("bigint"),
-        }
-    )
-
-
-def archive_blocks(pieces: DataFrame) -> DataFrame:
-    """The members of the pieces that are archives, in blocks."""
-    return expand_archives(pieces.where(F.col("file_name").endswith(ARCHIVE_SUFFIX)))
-
-
 def _positions(header_line: Column, fields: Sequence[Field]) -> Column:
     """Where each field stands in a header line, from 1; 0 if it is missing."""
     names = F.transform(split_fields(F.upper(F.rtrim(header_line, F.lit("\r\n")))), unquote)
@@ -77,69 +64,109 @@ def _positions(header_line: Column, fields: Sequence[Field]) -> Column:
     return F.transform(wanted, lambda header: F.array_position(names, header).cast("int"))
 
 
-def parse_blocks(blocks: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """One row per non-empty line: its origin, ``line_no``, the raw ``line`` and the typed fields.
+def _cut_lines(lines: DataFrame, origin: Sequence[str], fields: Sequence[Field]) -> DataFrame:
+    """Take the fields out of each ``line`` at its ``positions``."""
+    kept = [*origin, "line_no", "line"]
+    texts = [
+        unquote(F.get("cells", F.col("positions")[index] - 1)).alias(field.name) for index, field in enumerate(fields)
+    ]
+    return (
+        lines.withColumn("cells", split_fields(F.col("line")))
+        # Filters cannot move below a generator, so each line is split once however many follow.
+        .select(*kept, F.inline(F.array(F.struct(*texts))))
+        .select(*kept, *(field.parse(F.col(field.name)).alias(field.name) for field in fields))
+    )
 
-    The blocks of an unreadable piece give no lines, but one row each with ``readable`` false.
-    """
+
+def _scan_blocks(blocks: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Scan rows whose ``content`` is a CSV, given the ``headers`` of the other CSVs in the same piece."""
     text = F.col("text")
-    complete = ~F.array_contains("positions", 0)
     others_complete = F.forall("headers", lambda line: ~F.array_contains(_positions(line, fields), 0))
-    located = (
+    readable = ~F.array_contains("positions", 0) & others_complete
+    lines = (
         blocks.withColumn("text", F.decode("content", ENCODING))
         .withColumn("positions", _positions(F.substring_index(text, "\n", 1), fields))
-        .withColumn("readable", F.coalesce(complete & others_complete, F.lit(False)))
-    )
-
-    lines = F.when(F.col("readable"), F.array_remove(F.split(text, r"\r?\n"), ""))
-    numbered = (
-        located.select("*", F.posexplode_outer(lines).alias("index", "line"))
+        .withColumn("lines", F.when(readable, F.array_remove(F.split(text, r"\r?\n"), "")))
+        .select("*", F.posexplode_outer("lines").alias("index", "line"))
         .where(~F.col("index").eqNullSafe(0))
-        .withColumns({"line_no": F.col("lines_before") + F.col("index"), "cells": split_fields(F.col("line"))})
+        .withColumn("line_no", F.col("lines_before") + F.col("index"))
     )
+    return _cut_lines(lines, blocks.drop("content", "headers", "lines_before").columns, fields)
+
+
+def _as_only_member(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"member_pos": F.lit(1), "member_name": F.col("file_name")})
 
-    origin = [name for name in blocks.columns if name not in ("content", "headers", "lines_before")]
-    kept = [*origin, "line_no", "readable", "line"]
-    cells = [
-        unquote(F.get("cells", F.col("positions")[index] - 1)).alias(field.name)
-        for index, field in enumerate(fields)
-    ]
-    # Filters cannot move below a generator, so each line is split once however many follow.
-    cut = numbered.select(*kept, F.inline(F.array(F.struct(*cells))))
-    return cut.select(*kept, *(field.parse(F.col(field.name)).alias(field.name) for field in fields))
+
+def _plain_blocks(pieces: DataFrame) -> DataFrame:
+    whole = {"headers": F.array().cast("array<string>"), "lines_before": F.lit(0).cast("bigint")}
+    return _as_only_member(pieces.where(~is_archive())).withColumns(whole)
+
+
+def is_archive() -> Column:
+    """True for the rows of a ZIP file."""
+    return F.col("file_name").endswith(ARCHIVE_SUFFIX)
+
+
+def scan_csv_pieces(pieces: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Scan the pieces that are no archives. This needs no Python on the executors."""
+    return _scan_blocks(_plain_blocks(pieces), fields)
+
+
+def scan_archive_pieces(pieces: DataFrame, fields: Sequence[Field], **options) -> DataFrame:
+    """Scan every member of the pieces that are archives. Keywords go to `expand_archives`."""
+    return _scan_blocks(expand_archives(pieces.where(is_archive()), **options), fields)
 
 
 def scan_pieces(pieces: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Parse CSV and ZIP pieces alike, as `parse_blocks` does."""
-    return parse_blocks(plain_blocks(pieces).unionByName(archive_blocks(pieces)), fields)
+    """Scan CSV and ZIP pieces alike."""
+    return _scan_blocks(_plain_blocks(pieces).unionByName(expand_archives(pieces.where(is_archive()))), fields)
 
 
-def pieces_of(pieces: DataFrame, publications: Sequence[Publication]) -> DataFrame:
-    """The pieces of the given publications, with their ``load_order``: the place in the list, from 1."""
+def scan_text_files(text: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Scan whole CSV files of any size from Spark's text source, which cuts them into splits.
+
+    ``text`` has each line's bytes in ``content`` and its split's offset as ``piece_id``. ``line_no``
+    then orders the lines of a split, but does not count them from the top of the file.
+    """
+    lines = _as_only_member(text).withColumns(
+        {"line_no": F.monotonically_increasing_id(), "line": F.decode("content", ENCODING)}
+    )
+    # One row per file.
+    layouts = F.broadcast(
+        text.where("piece_id = 0")
+        .withColumn("line_no", F.monotonically_increasing_id())
+        .groupBy("file_name")
+        .agg(F.decode(F.min_by("content", "line_no"), ENCODING).alias("header"))
+        .withColumn("positions", _positions(F.col("header"), fields))
+    )
+    readable, is_header = ~F.array_contains("positions", 0), F.col("line") == F.col("header")
+    located = (
+        lines.join(layouts, "file_name")
+        .where(F.when(readable, ~is_header & (F.col("line") != "")).otherwise(is_header))
+        .withColumns({name: F.when(readable, F.col(name)) for name in ("line_no", "line")})
+    )
+    return _cut_lines(located, _as_only_member(text).drop("content").columns, fields)
+
+
+def of_publications(rows: DataFrame, publications: Sequence[Publication]) -> DataFrame:
+    """The rows of the given publications, with their ``load_order``: the place in the list, from 1."""
     names = [name for name, _ in publications]
     times = [F.lit(time.isoformat()).cast("timestamp_ntz") for _, time in publications]
     wanted = F.arrays_zip(F.lit(names).alias("file_name"), F.array(*times).alias("published_at"))
     return (
         # These two filters reach the scan, so the bytes of other files are not read.
-        pieces.where(F.col("file_name").isin(names) & F.col("published_at").isin(times))
+        rows.where(F.col("file_name").isin(names) & F.col("published_at").isin(times))
         .withColumn("load_order", F.array_position(wanted, F.struct(*PUBLICATION)))
         .where("load_order > 0")
     )
 
 
-def scan_publications(pieces: DataFrame, publications: Sequence[Publication], fields: Sequence[Field]) -> DataFrame:
-    """Parse the pieces of one or more publications. Without an archive among them, no Python runs."""
-    chosen = pieces_of(pieces, publications)
-    if any(name.endswith(ARCHIVE_SUFFIX) for name, _ in publications):
-        return scan_pieces(chosen, fields)
-    return parse_blocks(plain_blocks(chosen), fields)
-
-
 def readable_lines(scan: DataFrame) -> DataFrame:
     """The lines of a scan."""
-    return scan.where(F.isnotnull("line_no")).drop("readable")
+    return scan.where(F.isnotnull("line_no"))
 
 
 def unreadable_pieces(scan: DataFrame) -> DataFrame:
-    """The pieces of a scan whose archive is damaged or in which a CSV lacks a needed column."""
+    """The pieces of a scan that could not be read."""
     return scan.where(F.isnull("line_no")).select(*PUBLICATION, "piece_id").distinct()

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from fundmill.functions.dates import month_key
 from fundmill.session import cached
-from fundmill.sources.filesystem import exists, first_match, staging_folder
+from fundmill.sources.filesystem import SUCCESS_MARKER, children, exists, has_output, staging_folder
 from fundmill.sources.tables import literal_table
 
 FUND_BUCKETS = 16
@@ -50,7 +50,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether the table has been created or written to."""
-        return exists(self.spark, self.path)
+        return has_output(self.spark, self.path)
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
@@ -71,13 +71,15 @@ class StoredTable:
         The old partitions stay in place until all new files are written. A table without
         partitions is replaced as a whole.
         """
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._overwrite(rows, "dynamic")
 
     def replace_all(self, rows: DataFrame) -> None:
         """Replace a table that is kept `in_one_partition`, even by no rows at all."""
         with cached(rows):
-            mode = "static" if rows.isEmpty() else "dynamic"
-            self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+            if rows.isEmpty():
+                self._overwrite(self._no_rows(), "static")
+            else:
+                self.overwrite(rows)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
         """Rewrite the partitions that ``changes`` fall in as ``combine(their stored rows)``.
@@ -86,15 +88,16 @@ class StoredTable:
         call with the same ``label`` finishes the swap from there, so no stored row is lost.
         ``combine`` must do no harm when its result is passed to it again.
         """
+        journals = f"{self.path}/_journal"
+        for name in children(self.spark, journals):
+            if name.startswith(f"{label}.") and exists(self.spark, f"{journals}/{name}/{SUCCESS_MARKER}"):
+                self.overwrite(self._read(f"{journals}/{name}"))
+                return
         if not self.exists():
             self.overwrite(combine(self._no_rows()))
             return
-        journal_prefix = f"{self.path}/_journal/{label}."
-        if marker := first_match(self.spark, f"{journal_prefix}*/_SUCCESS"):
-            self.overwrite(self._read(marker.removesuffix("/_SUCCESS")))
-            return
         merged = combine(self.read().where(self.partitions_of(changes)))
-        with staging_folder(self.spark, journal_prefix) as journal:
+        with staging_folder(self.spark, f"{journals}/{label}.") as journal:
             self._conform(merged).write.mode("append").parquet(journal)
             self.overwrite(self._read(journal))
 
@@ -118,6 +121,9 @@ class StoredTable:
         typed = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)]
         return rows.withColumns(dict(self.partitions)).select(*typed)
 
+    def _overwrite(self, rows: DataFrame, partition_mode: str) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", partition_mode).parquet(self.path)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
         laid_out = self._conform(rows).hint("rebalance", *self.partitions)

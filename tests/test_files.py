@@ -7,10 +7,10 @@ import pytest
 
 from fundmill.plans import files, stages
 from fundmill.sources import pieces
-from fundmill.sources.archives import expand_archives
+from fundmill.sources.landing import PRICE_FILES, FolderLanding
 from fundmill.sources.tables import SCHEMAS, literal_table
 from tests.plain_loader import failed_rule, lines_of, publications, register_of, values_of
-from tests.support import assert_same_rows, csv_bytes, day, moment, read_rows, write_tables, zip_bytes
+from tests.support import assert_same_rows, csv_bytes, day, moment, read_rows, settings, write_tables, zip_bytes
 
 HEADER = "CNPJ_FUNDO;DT_COMPTC;VL_QUOTA"
 
@@ -46,7 +46,7 @@ def test_zip_scan_reads_every_member_in_stored_order(spark, data_dir):
 def test_line_numbers_do_not_depend_on_how_a_member_is_cut(spark, block_bytes):
     lines = [text for number in range(1, 31) for text in (f"a;2020-01-{number:02d};{number}", "")]
     archive = zip_bytes({"folder/": b"", "m.csv": csv_bytes(HEADER, *lines, line_end="\r\n")})
-    scan = pieces.parse_blocks(expand_archives(landed(spark, "x.zip", archive), block_bytes), pieces.PRICE_FIELDS)
+    scan = pieces.scan_archive_pieces(landed(spark, "x.zip", archive), pieces.PRICE_FIELDS, block_bytes=block_bytes)
     assert_same_rows(scan.select("line_no", "quota"), [(number, float(number)) for number in range(1, 31)])
 
 
@@ -78,6 +78,21 @@ def test_odd_fields_are_read_whole(spark):
     )
 
 
+def test_a_large_csv_is_read_in_splits_that_keep_its_order(spark, tmp_path):
+    (tmp_path / "daily").mkdir()
+    lines = [f"{number};2020-01-02;ação" for number in range(3000)]
+    contents = {"202001": csv_bytes("vl_quota;dt_comptc;cnpj_fundo", "", *lines), "202002": csv_bytes("<html>", "x")}
+    for month, content in contents.items():
+        (tmp_path / f"daily/inf_diario_fi_{month}.csv").write_bytes(content)
+    landing = FolderLanding(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        scan = landing.scan(PRICE_FILES, landing.catalog().select("file_name", "url_date").collect())
+        read = pieces.readable_lines(scan).orderBy(*pieces.FILE_ORDER).collect()
+    assert len({line.piece_id for line in read}) > 10
+    assert [(line.cnpj, line.quota) for line in read] == [("ação", number) for number in range(3000)]
+    assert_same_rows(pieces.unreadable_pieces(scan).select("file_name"), [("inf_diario_fi_202002.csv",)])
+
+
 def test_validation_accounts_for_every_line(spark, data_dir, tmp_path):
     registered = {row[0] for row in read_rows(data_dir, "fund_register")}
     expected = []

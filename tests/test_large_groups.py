@@ -15,22 +15,19 @@ from fundmill.operators.order_statistics import aggregate_with_median, with_rank
 from fundmill.operators.skew import fan_out_join
 from fundmill.plans import peers, peers_sql, reports, reports_sql
 from fundmill.sources.tables import literal_table
-from tests.support import assert_matches_sql, assert_same_rows, components, greedy_forest, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, components, greedy_forest, rows_of, run_sql, settings
 
 
 @pytest.fixture
 def scattered(spark):
     """Keep small data in many partitions and small batches, as large data would be."""
-    settings = {
+    values = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name in settings:
-        spark.conf.unset(name)
+    with settings(spark, values):
+        yield spark
 
 
 def test_askers_of_a_hot_key_are_spread_and_lose_nothing(scattered):

@@ -1,11 +1,12 @@
 """Stored tables and scratch space under failure."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from fundmill.scratch import materialize, shared_folder
+from fundmill.scratch import materialize, scratch_scope, shared_folder
 from fundmill.sources.stored_table import StoredTable, in_one_partition
 from fundmill.sources.tables import literal_table
 from tests.support import assert_same_rows
@@ -54,11 +55,28 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path):
     assert_same_rows(table.read().drop("part"), [(1, 10)])
 
 
+def test_a_table_whose_first_write_failed_does_not_exist(spark, tmp_path):
+    table = by_tens(spark, tmp_path / "table")
+    (tmp_path / "table/.spark-staging-1").mkdir(parents=True)
+    assert not table.exists()
+    table.create()
+    assert table.exists()
+
+
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     stored = materialize(rows(spark, (1, "a")))
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_files_and_no_others(spark):
+    earlier = materialize(rows(spark, (1, "a")))
+    before = set(Path(shared_folder(spark)).iterdir())
+    with scratch_scope(spark):
+        assert materialize(earlier).count() == 1
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+    assert earlier.count() == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
