@@ -24,7 +24,7 @@ def fold(text: Column | str) -> Column:
 
 
 def trigrams(folded: Column | str) -> Column:
-    """The distinct three-character runs of a folded text's words, each padded with two spaces.
+    """The distinct three-character runs of a folded text's words, each with a space at both ends.
 
     Folded text has 37 different characters, so fewer than 37³ trigrams exist.
     """

@@ -1,8 +1,10 @@
 """The clean inputs that every report starts from."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundmill.functions.dates import in_history
 from fundmill.operators import returns
@@ -38,10 +40,15 @@ class Market:
             return self.warehouse.prices.read().drop("source_file")
         return returns.latest_prices(self.table("quotas"))
 
+    def prices_between(self, start: date, end: date) -> DataFrame:
+        """The `prices` from ``start`` to ``end``, without reading a warehouse's other months."""
+        prices = self.warehouse.prices_around(start, end).drop("source_file") if self.warehouse else self.prices
+        return prices.where(F.col("ref_date").between(start, end))
+
     @cached_property
     def register(self) -> DataFrame:
         """One row per registered fund."""
-        return self.warehouse.register.read().drop("part") if self.warehouse else self.table("fund_register")
+        return self.warehouse.register.read() if self.warehouse else self.table("fund_register")
 
     @cached_property
     def rates(self) -> DataFrame:

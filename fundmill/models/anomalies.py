@@ -7,7 +7,8 @@ from fundmill.functions.dates import in_history
 from fundmill.functions.finance import FLAT_SQUARES, is_price
 from fundmill.models.learning import unless_jump
 from fundmill.operators.calendar import on_dates_of, with_business_clock
-from fundmill.operators.peers import UNCLASSIFIED, class_index
+from fundmill.operators.peers import class_index
+from fundmill.operators.register import UNCLASSIFIED
 from fundmill.operators.returns import before, price_returns, so_far
 
 # A price this many robust standard deviations from what was expected scores one half.
@@ -49,6 +50,21 @@ def _moves(prices: DataFrame, register: DataFrame, rates: DataFrame, index_price
     )
 
 
+def _expected_move() -> Column:
+    """The fit of a ridge regression of each fund's ordinary moves on its peers' and the index's."""
+    ordinary = unless_jump(F.col("fund")).isNotNull()
+
+    def product(a: str, b: str) -> Column:
+        per_day = F.when(ordinary, F.col(a) * F.col(b) / F.col("n_days"))
+        return F.zeroifnull(F.sum(per_day).over(Window.partitionBy("cnpj")))
+
+    peer_squares, index_squares = (product(name, name) * (1 + _RIDGE) + FLAT_SQUARES for name in ("peers", "index"))
+    cross, with_peers, with_index = product("peers", "index"), product("fund", "peers"), product("fund", "index")
+    peer_part = (with_peers * index_squares - with_index * cross) * F.col("peers")
+    index_part = (with_index * peer_squares - with_peers * cross) * F.col("index")
+    return (peer_part + index_part) / (peer_squares * index_squares - cross * cross)
+
+
 def anomaly_scores(prices: DataFrame, register: DataFrame, rates: DataFrame, index_prices: DataFrame) -> DataFrame:
     """Give every reported price a ``score`` from 0, as expected, to 1, certainly wrong.
 
@@ -56,26 +72,15 @@ def anomaly_scores(prices: DataFrame, register: DataFrame, rates: DataFrame, ind
     the ``expected_quota``, and ``deviations`` is the miss in units of the fund's usual miss. A price
     that only undoes the previous miss is not blamed for it. First prices score 0 and invalid ones 1.
     """
-    history = Window.partitionBy("cnpj")
-    ordinary = unless_jump(F.col("fund")).isNotNull()
-
-    def product(a: str, b: str) -> Column:
-        return F.zeroifnull(F.sum(F.when(ordinary, F.col(a) * F.col(b) / F.col("n_days"))).over(history))
-
-    peer_squares, index_squares = (product(name, name) * (1 + _RIDGE) + FLAT_SQUARES for name in ("peers", "index"))
-    cross, with_peers, with_index = product("peers", "index"), product("fund", "peers"), product("fund", "index")
-    expected = (
-        (with_peers * index_squares - with_index * cross) * F.col("peers")
-        + (with_index * peer_squares - with_peers * cross) * F.col("index")
-    ) / (peer_squares * index_squares - cross * cross)
-
-    miss, root_days = F.col("miss"), F.sqrt("n_days")
-    noise = F.greatest(F.median(F.abs(miss) / root_days).over(history) * _MAD_TO_STDDEV, F.lit(_MIN_DAILY_NOISE)) * root_days
-    unexplained = F.least(F.abs(miss), F.abs(miss + F.last(miss, ignorenulls=True).over(before("cnpj")))) / noise
+    miss, noise = F.col("miss"), F.col("noise")
+    usual_miss = F.median(F.abs(miss) / F.sqrt("n_days")).over(Window.partitionBy("cnpj")) * _MAD_TO_STDDEV
+    previous_miss = F.last(miss, ignorenulls=True).over(before("cnpj"))
+    unexplained = F.least(F.abs(miss), F.abs(miss + previous_miss)) / noise
     score = F.zeroifnull(1 - 1 / (1 + (unexplained / HALF_SCORE_DEVIATIONS) ** 2))
     return (
         _moves(prices.where(in_history()), register, rates, index_prices)
-        .withColumn("miss", F.col("fund") - expected)
+        .withColumn("miss", F.col("fund") - _expected_move())
+        .withColumn("noise", F.greatest(usual_miss, F.lit(_MIN_DAILY_NOISE)) * F.sqrt("n_days"))
         .select(
             "cnpj",
             "ref_date",

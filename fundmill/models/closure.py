@@ -25,12 +25,16 @@ def closure_risk(prices: DataFrame, rates: DataFrame) -> DataFrame:
     The signs are lagging the rate and skipping business days. Funds whose id ends in an even digit
     are ``held_out`` of training.
     """
-    history = by_date("cnpj")
+
+    def since_last_price(counter: str) -> Column:
+        return F.col(counter) - F.lag(counter).over(by_date("cnpj"))
+
+    latest_date = prices.agg(F.max("ref_date")).scalar()
     days = with_business_clock(price_returns(prices), rates).select(
         "cnpj",
-        (F.datediff(prices.agg(F.max("ref_date")).scalar(), "ref_date") - HORIZON_DAYS).alias("before_cutoff"),
-        (unless_jump(F.col("log_return")) - F.col("rate_accrued") + F.lag("rate_accrued").over(history)).alias("excess"),
-        (F.col("business_days") - F.lag("business_days").over(history) > 1).cast("double").alias("skipped"),
+        (F.datediff(latest_date, "ref_date") - HORIZON_DAYS).alias("before_cutoff"),
+        (unless_jump(F.col("log_return")) - since_last_price("rate_accrued")).alias("excess"),
+        (since_last_price("business_days") > 1).cast("double").alias("skipped"),
     )
     before_cutoff = F.col("before_cutoff")
 

@@ -54,8 +54,8 @@ def _day_products(
             for total, period in zip(sums, periods, strict=True):
                 block = np.column_stack([scaled[:, period], np.ones(len(scaled))])
                 total += block.T @ block
-        for index, total in enumerate(sums):
-            yield pa.record_batch({"period": np.full(len(total), index), "row": np.arange(len(total)), "sums": list(total)})
+        for index, (total, width) in enumerate(zip(sums, widths, strict=True)):
+            yield pa.record_batch({"period": np.full(width, index), "row": np.arange(width), "sums": list(total)})
 
     rows = (
         packed.select("days", "values")
@@ -141,7 +141,8 @@ def fill_missing_returns(returns: DataFrame, rates: DataFrame) -> DataFrame:
     hidden = (F.dayofmonth("ref_date") == 15) & F.right("cnpj", F.lit(1)).isin("0", "5")
     reported = (
         on_dates_of(returns, rates)
-        .withColumns({"first_day": F.min(day).over(fund), "last_day": F.max(day).over(fund), "n_obs": F.count("*").over(fund)})
+        .withColumns({"first_day": F.min(day).over(fund), "last_day": F.max(day).over(fund)})
+        .withColumn("n_obs", F.count("*").over(fund))
         .where(F.col("n_obs") >= MIN_FILLING_DAYS)
     )
     packed = materialize(pack_series(reported.where(~hidden), ["cnpj", "first_day", "last_day"]))
@@ -151,7 +152,7 @@ def fill_missing_returns(returns: DataFrame, rates: DataFrame) -> DataFrame:
     def estimates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for funds, matrix in _matrices(batches, days):
             (scores, median, typical), known = _robust_scores(matrix), ~np.isnan(matrix)
-            fitted = [_explained(scores[:, year], known[:, year], of_year) for year, of_year in zip(years, factors, strict=True)]
+            fitted = [_explained(scores[:, year], known[:, year], factors[index]) for index, year in enumerate(years)]
             alive = (funds["first_day"].to_numpy()[:, None] <= days) & (days <= funds["last_day"].to_numpy()[:, None])
             row, column = np.nonzero(alive & ~known)
             yield pa.record_batch(
@@ -164,4 +165,5 @@ def fill_missing_returns(returns: DataFrame, rates: DataFrame) -> DataFrame:
 
     predicted = packed.mapInArrow(estimates, "cnpj string, ref_date date, predicted_return double")
     actual = reported.where(hidden).select("cnpj", "ref_date", F.col("log_return").alias("actual_return"))
+    # A fund all of whose returns are hidden has no model.
     return actual.join(predicted, ["cnpj", "ref_date"], "full").fillna(0.0, "predicted_return")

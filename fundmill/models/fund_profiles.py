@@ -45,7 +45,9 @@ def _behaviour(prices: DataFrame, rate_returns: DataFrame, index_returns: DataFr
     )
 
 
-def predict_classes(prices: DataFrame, register: DataFrame, rate_returns: DataFrame, index_returns: DataFrame) -> DataFrame:
+def predict_classes(
+    prices: DataFrame, register: DataFrame, rate_returns: DataFrame, index_returns: DataFrame
+) -> DataFrame:
     """Predict each fund's class with a random forest that sees only how its valid prices behave.
 
     Funds whose id ends in 0 or 5 are ``held_out`` of training, so that accuracy can be measured.
@@ -67,8 +69,8 @@ def predict_classes(prices: DataFrame, register: DataFrame, rate_returns: DataFr
     forest = RandomForestClassifier(numTrees=60, maxDepth=7, minInstancesPerNode=2, seed=0)
     model = forest.fit(in_fixed_order(classes.transform(examples), n_examples, "cnpj"))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_classe", labels=classes.labels)
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return naming.transform(model.transform(funds)).select(*identity, "predicted_classe", confidence.alias("confidence"))
+    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+    return naming.transform(model.transform(funds)).select(*identity, "predicted_classe", confidence)
 
 
 def style_clusters(paired: DataFrame) -> DataFrame:

@@ -38,6 +38,6 @@ def with_probability(rows: DataFrame, examples: DataFrame, label: str, name: str
     n_examples, n_true = examples.agg(F.count("*"), F.count_if(label)).first()
     if n_true in (0, n_examples):
         return rows.withColumn(name, F.lit((n_true + 1) / (n_examples + 2)))
-    training = in_fixed_order(examples, n_examples, *keys).select("features", F.col(label).cast("double").alias("label"))
+    training = in_fixed_order(examples, n_examples, *keys).withColumn("label", F.col(label).cast("double"))
     model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(training)
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))

@@ -1,6 +1,6 @@
 """Learns from the funds that users picked which one a typed name means."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmill.models.learning import with_features, with_probability
@@ -14,12 +14,25 @@ HOLD_OUT_EVERY = 5
 PLAUSIBLE_PCT = 30
 
 
-def _names_by_popularity(examples: DataFrame, register: DataFrame) -> DataFrame:
+def _names_by_popularity(searches: DataFrame, register: DataFrame) -> DataFrame:
     """Each folded name with the most picked fund that bears it, and that fund's ``n_picks``."""
-    picks = examples.groupBy(F.col("chosen_cnpj").alias("cnpj")).agg(F.count_distinct("search_id").alias("n_picks"))
+    picks = searches.groupBy(F.col("chosen_cnpj").alias("cnpj")).agg(F.count_distinct("search_id").alias("n_picks"))
     funds = folded_funds(register).join(picks, "cnpj", "left").fillna(0, "n_picks")
-    favourite = F.min(F.struct((-F.col("n_picks")).alias("precedence"), "cnpj", "n_picks"))
-    return funds.groupBy("name").agg(favourite.alias("favourite")).select("name", "favourite.*")
+    favourite = F.min_by("cnpj", F.struct(-F.col("n_picks"), "cnpj"))
+    return funds.groupBy("name").agg(favourite.alias("cnpj"), F.max("n_picks").alias("n_picks"))
+
+
+def _with_evidence(answers: DataFrame, own_pick: Column) -> DataFrame:
+    """Add the features of a winner and its rival. An example's ``own_pick`` adds to neither's popularity."""
+
+    def popularity(side: str) -> Column:
+        is_own = F.col(f"{side}cnpj").eqNullSafe(own_pick).cast("int")
+        return F.log1p(F.zeroifnull(F.col(f"{side}n_picks") - is_own))
+
+    shared = F.col("shared")
+    lead = shared - F.zeroifnull("rival_shared")
+    fit = [shared / F.col("text_size"), shared / F.col("name_size")]
+    return with_features(answers, [*fit, F.log1p(lead), lead == 0, popularity("") - popularity("rival_")])
 
 
 def predict_choices(searches: DataFrame, register: DataFrame) -> DataFrame:
@@ -29,9 +42,9 @@ def predict_choices(searches: DataFrame, register: DataFrame) -> DataFrame:
     between those that hold as much. A logistic regression then learns how often such a winner was
     the fund picked, from its fit and its lead over the runner-up.
     """
-    searches = searches.select(
-        "search_id", "query_text", "chosen_cnpj", (F.col("search_id") % HOLD_OUT_EVERY == 0).alias("held_out")
-    ).withColumn("chosen_cnpj", F.when(~F.col("held_out"), F.col("chosen_cnpj")))
+    held_out = F.col("search_id") % HOLD_OUT_EVERY == 0
+    known_pick = F.when(~held_out, F.col("chosen_cnpj")).alias("chosen_cnpj")
+    searches = searches.select("search_id", "query_text", held_out.alias("held_out"), known_pick)
     texts, names = run_together(
         register.sparkSession,
         lambda: materialize(folded_searches(searches)),
@@ -39,34 +52,21 @@ def predict_choices(searches: DataFrame, register: DataFrame) -> DataFrame:
     )
     best_first = Window.partitionBy("text").orderBy("rank")
     winners = (
-        best_names(texts, names, k=2, min_pct=PLAUSIBLE_PCT)
-        .join(names.drop("precedence"), "name")
+        best_names(texts, names, k=2, min_pct=PLAUSIBLE_PCT, precedence=-F.col("n_picks"))
+        .join(names, "name")
         .withColumns({f"rival_{name}": F.lead(name).over(best_first) for name in ("cnpj", "shared", "n_picks")})
         .where("rank = 1")
     )
-    answered = materialize(texts.join(winners, "text", "left"))
-
-    def described(rows: DataFrame, own_pick: str | None = None) -> DataFrame:
-        """A training example must not count its own pick towards a fund's popularity."""
-        picks, rival_picks = (
-            F.zeroifnull(F.col(f"{side}n_picks") - (F.col(f"{side}cnpj") == own_pick).cast("int")) for side in ("", "rival_")
-        )
-        lead = F.col("shared") - F.zeroifnull("rival_shared")
-        return with_features(
-            rows,
-            [
-                F.col("shared") / F.col("text_size"),
-                F.col("shared") / F.col("name_size"),
-                F.log1p(lead),
-                lead == 0,
-                F.log1p(picks) - F.log1p(rival_picks),
-            ],
-        )
+    answers = materialize(texts.join(winners, "text", "left"))
 
-    chosen = register.select(F.col("cnpj").alias("chosen_cnpj"))
-    examples = answered.where(F.isnotnull("cnpj")).join(chosen, "chosen_cnpj", "left_semi")
-    examples = described(examples, F.col("chosen_cnpj")).withColumn("was_right", F.col("cnpj") == F.col("chosen_cnpj"))
-    scored = with_probability(described(answered, F.lit("")), examples, "was_right", "confidence", ["search_id"])
+    registered = register.select(F.col("cnpj").alias("chosen_cnpj"))
+    examples = (
+        answers.where(F.isnotnull("cnpj"))
+        .join(registered, "chosen_cnpj", "left_semi")
+        .withColumn("was_right", F.col("cnpj") == F.col("chosen_cnpj"))
+        .transform(_with_evidence, F.col("chosen_cnpj"))
+    )
+    scored = with_probability(_with_evidence(answers, F.lit(None)), examples, "was_right", "confidence", ["search_id"])
     return scored.select(
         "search_id",
         "held_out",

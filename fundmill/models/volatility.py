@@ -23,12 +23,8 @@ MAX_PERSISTENCE = 99
 _SURPRISE_LIMIT = 1.5
 
 
-def monthly_forecast(returns: DataFrame) -> DataFrame:
-    """Forecast each fund's volatility in the latest twelve months by a regression on the earlier ones.
-
-    The model predicts the change in log volatility from how last month stood against its own
-    ordinary days and against the medians of the past quarter and year.
-    """
+def _monthly_levels(returns: DataFrame) -> DataFrame:
+    """Each fund's monthly volatility, beside the log levels of the months before, free of jumps."""
     volatility = annualized_volatility_pct(F.stddev_samp("log_return"))
     ordinary = annualized_volatility_pct(F.stddev_samp(unless_jump(F.col("log_return"))))
     months = (
@@ -44,23 +40,29 @@ def monthly_forecast(returns: DataFrame) -> DataFrame:
         return F.get(levels, F.shiftright(F.size(levels), 1))
 
     follows_on = F.lag("month").over(history) == F.add_months("month", -1)
-    months = materialize(
-        months.withColumns(
-            {
-                "previous_pct": F.when(follows_on, F.lag("actual_pct").over(history)),
-                "last_level": F.lag("level").over(history),
-                "quarter_level": median_level(3),
-                "year_level": median_level(12),
-            }
-        )
+    return months.withColumns(
+        {
+            "previous_pct": F.when(follows_on, F.lag("actual_pct").over(history)),
+            "last_level": F.lag("level").over(history),
+            "quarter_level": median_level(3),
+            "year_level": median_level(12),
+        }
     )
+
+
+def monthly_forecast(returns: DataFrame) -> DataFrame:
+    """Forecast each fund's volatility in the latest twelve months by a regression on the earlier ones.
+
+    The model learns how far log volatility moves from last month's level back towards the medians
+    of the past quarter and year.
+    """
+    months = materialize(_monthly_levels(returns))
     latest = months.select("month").distinct().orderBy(F.desc("month")).limit(TEST_MONTHS)
     is_test = F.col("month").isin([row.month for row in latest.collect()])
 
     last_level = F.col("last_level")
-    rows = with_features(
-        months.where(F.isnotnull("previous_pct")), [F.col("quarter_level") - last_level, F.col("year_level") - last_level]
-    )
+    pulls = [F.col("quarter_level") - last_level, F.col("year_level") - last_level]
+    rows = with_features(months.where(F.isnotnull("previous_pct")), pulls)
     examples = rows.where(~is_test & (F.abs(F.log("actual_pct") - F.col("quarter_level")) < _SURPRISE_LIMIT))
     if examples.isEmpty():
         predicted = rows.withColumn("prediction", F.lit(0.0))

@@ -14,7 +14,7 @@ from fundmill.functions.finance import (
     correlation,
     growth_pct,
 )
-from fundmill.operators.calendar import beside_benchmarks
+from fundmill.operators.calendar import beside_own_benchmark
 from fundmill.operators.performance import versus_benchmark
 from fundmill.operators.runs import aggregate_runs
 
@@ -45,7 +45,7 @@ def stated_benchmark_excess(returns: DataFrame, register: DataFrame, benchmarks:
     stated = F.when(F.lower("rentab_fundo").contains(INDEX_ID), INDEX_ID).otherwise(RATE_ID)
     funds = returns.join(register.select("cnpj", stated.alias("benchmark_id")), "cnpj")
     months = (
-        beside_benchmarks(funds, benchmarks)
+        beside_own_benchmark(funds, benchmarks)
         .groupBy("cnpj", "benchmark_id", month_start().alias("month"))
         .agg(F.sum("log_return").alias("fund"), F.sum("bench_return").alias("bench"))
     )
@@ -61,8 +61,8 @@ def stated_benchmark_excess(returns: DataFrame, register: DataFrame, benchmarks:
 
 def spells(paired: DataFrame) -> DataFrame:
     """The unbroken spells in which a fund's accumulated return is above the benchmark's, or is not."""
-    gap = F.abs(F.col("fund_pct") - F.col("bench_pct"))
-    runs = aggregate_runs(versus_benchmark(paired), "above", F.count("*").alias("n_days"), F.max(gap).alias("max_gap_pct"))
+    max_gap = F.max(F.abs(F.col("fund_pct") - F.col("bench_pct"))).alias("max_gap_pct")
+    runs = aggregate_runs(versus_benchmark(paired), "above", F.count("*").alias("n_days"), max_gap)
     return runs.select("cnpj", "first_date", "last_date", "above", "n_days", "max_gap_pct")
 
 

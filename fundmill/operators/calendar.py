@@ -22,15 +22,24 @@ def shared_dates(returns: DataFrame, benchmark: DataFrame) -> DataFrame:
     return returns.join(F.broadcast(beside), "ref_date")
 
 
-def beside_benchmarks(rows: DataFrame, benchmarks: DataFrame) -> DataFrame:
-    """Match rows with the days of the benchmarks, adding ``bench_return``.
+def _as_benchmark_columns(benchmarks: DataFrame) -> DataFrame:
+    names = {"series_id": "benchmark_id", "log_return": "bench_return", "base_date": "bench_base_date"}
+    return F.broadcast(benchmarks.withColumnsRenamed(names))
 
-    Rows are matched on whichever of ``benchmark_id`` and ``ref_date`` they have, and gain the other.
-    """
-    beside = benchmarks.withColumnsRenamed(
-        {"series_id": "benchmark_id", "log_return": "bench_return", "base_date": "bench_base_date"}
-    )
-    return rows.join(F.broadcast(beside), [key for key in ("benchmark_id", "ref_date") if key in rows.columns])
+
+def beside_each_benchmark(returns: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    """`shared_dates` with every benchmark in turn, which the added ``benchmark_id`` names."""
+    return returns.join(_as_benchmark_columns(benchmarks), "ref_date")
+
+
+def beside_own_benchmark(returns: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    """`shared_dates` with the benchmark that each row names in ``benchmark_id``."""
+    return returns.join(_as_benchmark_columns(benchmarks), ["benchmark_id", "ref_date"])
+
+
+def with_benchmark_dates(rows: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    """Repeat each row for every ``ref_date`` of the benchmark that it names in ``benchmark_id``."""
+    return rows.join(_as_benchmark_columns(benchmarks.select("series_id", "ref_date")), "benchmark_id")
 
 
 def with_business_clock(rows: DataFrame, rates: DataFrame) -> DataFrame:

@@ -23,15 +23,20 @@ def with_location(catalog: DataFrame) -> DataFrame:
     return catalog.withColumns({"file_format": file_format, "path": F.concat_ws("/", "folder", "file_name")})
 
 
+def entries_of(catalog: DataFrame, folders: list[str]) -> DataFrame:
+    """The entries of several folders as one list, ordered by ``source_rank`` and ``pos``. Repeats stay."""
+    source_rank = F.array_position(F.lit(folders), F.col("folder"))
+    return catalog.where(F.col("folder").isin(folders)).withColumn("source_rank", source_rank)
+
+
 def latest_snapshot(catalog: DataFrame) -> DataFrame:
     """The register entry with the latest time, whatever its name; of several, the first listed."""
-    return catalog.where(F.col("folder") == REGISTER_FOLDER).orderBy(F.desc("url_date"), "pos").limit(1)
+    return entries_of(catalog, [REGISTER_FOLDER]).orderBy(F.desc("url_date"), "pos").limit(1)
 
 
 def price_entries(catalog: DataFrame) -> DataFrame:
-    """The entries of both price folders as one list, ordered by ``source_rank`` and ``pos``."""
-    source_rank = F.array_position(F.lit(PRICE_FOLDERS), F.col("folder")).cast("int")
-    return catalog.where(F.col("folder").isin(PRICE_FOLDERS)).withColumn("source_rank", source_rank)
+    """The yearly archives and then the monthly files."""
+    return entries_of(catalog, PRICE_FOLDERS)
 
 
 def _is_newer() -> Column:
@@ -56,9 +61,8 @@ def landed_publications(entries: DataFrame, pieces: DataFrame) -> list[Publicati
     The list has a line per file on one listing page; it does not grow with the files' contents.
     """
     landed = pieces.select("file_name", F.col("published_at").alias("url_date")).distinct()
-    order = [name for name in ("source_rank", "pos") if name in entries.columns]
-    rows = sorted(entries.join(landed, ["file_name", "url_date"]).select(*order, "file_name", "url_date").collect())
-    last_first = dict.fromkeys(Publication(row.file_name, row.url_date) for row in reversed(rows))
+    found = entries.join(landed, ["file_name", "url_date"]).select("source_rank", "pos", "file_name", "url_date")
+    last_first = dict.fromkeys(Publication(name, time) for *_, name, time in sorted(found.collect(), reverse=True))
     return list(reversed(last_first))
 
 

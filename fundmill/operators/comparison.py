@@ -17,7 +17,7 @@ from fundmill.functions.finance import (
     sharpe_ratio,
     zero_below,
 )
-from fundmill.operators.calendar import beside_benchmarks
+from fundmill.operators.calendar import beside_each_benchmark, beside_own_benchmark, with_benchmark_dates
 from fundmill.operators.correlation import correlation_matrix
 from fundmill.operators.packing import pack_series
 from fundmill.operators.requests import MEMBER, windowed_returns
@@ -43,7 +43,7 @@ def _by_date_rule(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def observed_panel(members: DataFrame, returns: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """The returns that each member has on the dates of its request."""
-    any_dates, complete = _by_date_rule(beside_benchmarks(windowed_returns(members, returns), benchmarks))
+    any_dates, complete = _by_date_rule(beside_own_benchmark(windowed_returns(members, returns), benchmarks))
     return any_dates.unionByName(complete)
 
 
@@ -53,9 +53,9 @@ def aligned_panel(members: DataFrame, returns: DataFrame, benchmarks: DataFrame)
     The gaps are filled once per series and benchmark, before the rows are copied to the requests.
     """
     wanted = spread(members.select("series_id", "benchmark_id").distinct(), "series_id")
-    days = beside_benchmarks(wanted, benchmarks).drop("bench_return")
     # The optimizer takes the expanded calendar for as small as its inputs, and would broadcast it.
-    return windowed_returns(members, days.join(returns.hint("merge"), ["series_id", "ref_date"], "left"))
+    filled = with_benchmark_dates(wanted, benchmarks).join(returns.hint("merge"), ["series_id", "ref_date"], "left")
+    return windowed_returns(members, filled, ["series_id", "benchmark_id"])
 
 
 def curves(panel: DataFrame) -> DataFrame:
@@ -83,18 +83,15 @@ def _with_metrics(moments: DataFrame) -> DataFrame:
     The return is annualized over all of the benchmark's dates, even those before the fund began,
     and the volatility over the fund's own.
     """
-    annualized = annualized_return_pct(F.col("log_sum"), F.col("n_dates"))
-    excess = annualized - annualized_return_pct(F.col("bench_sum"), F.col("n_dates"))
-    volatility = zero_below(annualized_volatility_pct(F.col("stddev")), FLAT_VOLATILITY_PCT)
-    return moments.withColumns(
-        {
-            "volatility_pct": volatility,
-            "sharpe": sharpe_ratio(excess, volatility),
-            "annualized_return_pct": annualized,
-            "excess_return_pct": excess,
-            "total_return_pct": finite(growth_pct(F.col("log_sum"))),
-        }
-    ).drop("log_sum", "stddev", "bench_sum")
+    log_sum, n_dates = F.col("log_sum"), F.col("n_dates")
+    bench_pct = annualized_return_pct(F.col("bench_sum"), n_dates)
+    return (
+        moments.withColumn("total_return_pct", finite(growth_pct(log_sum)))
+        .withColumn("annualized_return_pct", annualized_return_pct(log_sum, n_dates))
+        .withColumn("volatility_pct", zero_below(annualized_volatility_pct(F.col("stddev")), FLAT_VOLATILITY_PCT))
+        .withColumn("excess_return_pct", F.col("annualized_return_pct") - bench_pct)
+        .withColumn("sharpe", sharpe_ratio(F.col("excess_return_pct"), F.col("volatility_pct")))
+    )
 
 
 def details(members: DataFrame, panel: DataFrame) -> DataFrame:
@@ -129,7 +126,7 @@ def correlations(members: DataFrame, panel: DataFrame, block_size: int = BLOCK_S
 def screen(register: DataFrame, fund_returns: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """The metrics of every registered fund against each benchmark, and of the benchmarks themselves."""
     funds = register.select("cnpj", F.explode(F.lit(list(BENCHMARK_IDS))).alias("benchmark_id"))
-    fund_moments = _moments(beside_benchmarks(fund_returns, benchmarks), "cnpj", "benchmark_id")
+    fund_moments = _moments(beside_each_benchmark(fund_returns, benchmarks), "cnpj", "benchmark_id")
     registered = funds.join(fund_moments, ["cnpj", "benchmark_id"], "left").withColumnRenamed("cnpj", "series_id")
 
     ids = register.sparkSession.tvf.explode(F.lit(list(BENCHMARK_IDS))).toDF("series_id")

@@ -7,11 +7,13 @@ each month keeps its first and last price, and a revision reads only the months
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundmill.functions.dates import in_history, month_start
+from fundmill.functions.dates import in_history, month_label, month_start
 from fundmill.functions.finance import is_price
 
-MONTHLY_BOOK = "cnpj string, month date, n_obs bigint, first_price double, last_price double, return_pct double, year int"
+MONTHLY_BOOK = "cnpj string, month date, n_obs bigint, first_price double, last_price double, return_pct double"
 BOOK_KEY = ["cnpj", "month"]
+# A monthly return has moved if it changed by more than this many percentage points.
+MATERIAL_CHANGE_PCT = 0.0001
 
 _SUMMARY = ["n_obs", "first_price", "last_price"]
 
@@ -56,3 +58,20 @@ def apply_revisions(book: DataFrame, changes: DataFrame) -> DataFrame:
     """The book after the inserts, updates and deletes that `revisions` found."""
     written = changes.where(F.isnotnull("new")).select(*BOOK_KEY, "new.*")
     return book.join(changes, BOOK_KEY, "left_anti").select(*written.columns).unionByName(written)
+
+
+def material_changes(changes: DataFrame) -> DataFrame:
+    """The `revisions` that a reader would notice, each with its ``action`` and both returns."""
+    old_pct, new_pct = F.col("old.return_pct"), F.col("new.return_pct")
+    action = (
+        F.when(old_pct.isNull(), "insert")
+        .when(new_pct.isNull(), "delete")
+        .when(F.abs(new_pct - old_pct) > MATERIAL_CHANGE_PCT, "update")
+    )
+    return changes.where(action.isNotNull()).select(
+        "cnpj",
+        month_label("month").alias("period"),
+        action.alias("action"),
+        old_pct.alias("old_pct"),
+        new_pct.alias("new_pct"),
+    )

@@ -45,7 +45,8 @@ def map_series(packed: DataFrame, fit: Callable[[np.ndarray], tuple | None], sch
 
     def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fits = zip(batch["cnpj"].to_pylist(), (fit(cell.values.to_numpy()) for cell in batch["values"]), strict=True)
-            yield pa.RecordBatch.from_struct_array(pa.array([(cnpj, *row) for cnpj, row in fits if row], row_type))
+            fits = (fit(cell.values.to_numpy()) for cell in batch["values"])
+            rows = [(cnpj, *row) for cnpj, row in zip(batch["cnpj"].to_pylist(), fits, strict=True) if row]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     return packed.select("cnpj", "values").mapInArrow(fit_all, result)

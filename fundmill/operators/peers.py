@@ -19,7 +19,7 @@ from fundmill.functions.finance import (
 from fundmill.operators.calendar import on_dates_of
 from fundmill.operators.order_statistics import aggregate_with_median, rank_band, top_k, with_rank
 from fundmill.operators.performance import monthly_returns, yearly_returns
-from fundmill.operators.register import classified_funds
+from fundmill.operators.register import UNCLASSIFIED, classified_funds
 from fundmill.operators.returns import so_far
 from fundmill.scratch import materialize
 
@@ -33,7 +33,6 @@ PERCENTILES = (5, 25, 50, 75, 95)
 # A percentile's rank is off by at most the group's size over this number.
 PERCENTILE_ACCURACY = 1000
 
-UNCLASSIFIED = "unclassified"
 ALL = "all"
 
 
@@ -46,7 +45,7 @@ def _best_first(score: str, decimals: int) -> list[Column]:
     return [F.round(score, decimals).desc(), F.asc("cnpj")]
 
 
-def league_table(returns: DataFrame, register: DataFrame, rate_returns: DataFrame, size: int = LEAGUE_SIZE) -> DataFrame:
+def league_table(returns: DataFrame, register: DataFrame, rate_returns: DataFrame) -> DataFrame:
     """The best Sharpe ratios against the rate per class and year, among funds that reported all year."""
     rate_years = yearly_returns(rate_returns, []).select(
         "year",
@@ -72,7 +71,7 @@ def league_table(returns: DataFrame, register: DataFrame, rate_returns: DataFram
     )
     league = ["classe", "year"]
     return (
-        top_k(competitors, league, _best_first("sharpe", 6), size)
+        top_k(competitors, league, _best_first("sharpe", 6), LEAGUE_SIZE)
         .join(competitors.groupBy(*league).agg(F.count("*").alias("n_peers")), league)
         .select(*league, "rank", "cnpj", "sharpe", "annualized_return_pct", "volatility_pct", "n_peers")
     )
@@ -125,13 +124,14 @@ def class_year_rollup(returns: DataFrame, register: DataFrame) -> DataFrame:
         F.min("return_pct").alias("min_pct"),
         F.max("return_pct").alias("max_pct"),
     )
-    return cells.select(*keys, "n_funds", "n_values", "n_losses", F.col("median").alias("median_pct"), "min_pct", "max_pct")
+    median_pct = F.col("median").alias("median_pct")
+    return cells.select(*keys, "n_funds", "n_values", "n_losses", median_pct, "min_pct", "max_pct")
 
 
 def quartile_transitions(returns: DataFrame, register: DataFrame) -> DataFrame:
     """How funds move between their class's return quartiles from year to year; 0 is unranked."""
     fund_years = _with_class(yearly_returns(returns).where(F.col("n_obs") >= MIN_RANKED_DAYS), register)
-    ranked = with_rank(fund_years.select("classe", "year", "cnpj", "log_sum"), ["classe", "year"], _best_first("log_sum", 9))
+    ranked = with_rank(fund_years.drop("n_obs", "return_pct"), ["classe", "year"], _best_first("log_sum", 9))
     years = Window.partitionBy("cnpj").orderBy("year")
     ranked_next_year = F.lead("year").over(years) == F.col("year") + 1
     origin = ["classe", "year", "from_quartile"]
@@ -156,7 +156,11 @@ def fee_bands(returns: DataFrame, register: DataFrame) -> DataFrame:
     )
     band = F.coalesce(*(F.when(F.col("taxa_adm") <= limit, name) for name, limit in FEE_BANDS.items()), F.lit("high"))
     funds = rates.join(classified_funds(register), "cnpj").select(
-        "classe", band.alias("fee_band"), (F.col("taxa_perfm") > 0).alias("has_performance_fee"), "taxa_adm", "yearly_pct"
+        "classe",
+        band.alias("fee_band"),
+        (F.col("taxa_perfm") > 0).alias("has_performance_fee"),
+        "taxa_adm",
+        "yearly_pct",
     )
     keys = ["classe", "fee_band", "has_performance_fee"]
     return aggregate_with_median(funds, keys, "yearly_pct", F.avg("taxa_adm").alias("mean_fee")).select(

@@ -21,6 +21,7 @@ MIN_SHARED_DAYS = 60
 RIDGE = 1e-6
 
 _TOLERANCE = 1e-7
+_WEIGHTS = "request_id bigint, series_id string, n_dates bigint, weight double, volatility_pct double"
 
 
 def equal_weight_returns(returns: DataFrame) -> DataFrame:
@@ -30,8 +31,8 @@ def equal_weight_returns(returns: DataFrame) -> DataFrame:
         .groupBy("request_id", "month")
         .agg(F.count("*").alias("n_members"), F.avg("return_pct").alias("return_pct"))
     )
-    nav = F.product(1 + F.col("return_pct") / 100).over(Window.partitionBy("request_id").orderBy("month"))
-    return months.select("request_id", month_label("month").alias("period"), "n_members", "return_pct", nav.alias("nav"))
+    nav = F.product(1 + F.col("return_pct") / 100).over(Window.partitionBy("request_id").orderBy("month")).alias("nav")
+    return months.select("request_id", month_label("month").alias("period"), "n_members", "return_pct", nav)
 
 
 def minimum_variance(covariance: np.ndarray) -> np.ndarray:
@@ -80,7 +81,7 @@ def optimal_weights(returns: DataFrame, solve: Callable[[np.ndarray], np.ndarray
 
     A task holds one request at a time, with one packed row per id that the request lists.
     """
-    schema = StructType.fromDDL("request_id bigint, series_id string, n_dates bigint, weight double, volatility_pct double")
+    schema = StructType.fromDDL(_WEIGHTS)
     arrow_schema = to_arrow_schema(schema)
 
     def weigh(members: pa.Table) -> pa.Table:

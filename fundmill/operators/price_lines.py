@@ -10,6 +10,7 @@ from fundmill.operators.keep_last import keep_last, mark_superseded
 from fundmill.operators.register import registered_only
 from fundmill.scratch import materialize
 from fundmill.sources.pieces import FILE_ORDER, PRICE_FIELDS, PUBLICATION, scan_pieces
+from fundmill.sources.tables import literal_table
 
 PRICE_KEY = ["cnpj", "ref_date"]
 UNREADABLE = "unreadable"
@@ -31,17 +32,22 @@ def with_defects(scan: DataFrame) -> DataFrame:
 
 
 def month_sources(lines: DataFrame, register: DataFrame, priority: Sequence[str]) -> DataFrame:
-    """For each month ``ym``, the greatest ``priority`` among the lines of registered funds."""
+    """For each month ``ym``, the greatest ``priority`` among the lines of registered funds.
+
+    The result has one row per month. It is computed at once, so using it again costs nothing.
+    """
     fund_months = lines.select("cnpj", month_key().alias("ym"), *priority).distinct()
-    best = registered_only(fund_months, register).groupBy("ym").agg(F.max(F.struct(*priority)).alias("source"))
-    return best.select("ym", "source.*")
+    sources = (
+        registered_only(fund_months, register)
+        .groupBy("ym")
+        .agg(F.max(F.struct(*priority)).alias("source"))
+        .select("ym", "source.*")
+    )
+    return literal_table(lines.sparkSession, sources.collect(), sources.schema)
 
 
 def month_contents(lines: DataFrame, register: DataFrame, sources: DataFrame, values: Sequence[str]) -> DataFrame:
-    """What each month's source says: the last line per registered fund and day.
-
-    ``sources`` is a result of `month_sources`, so it has one row per month and can be broadcast.
-    """
+    """What the `month_sources` say: the ``values`` of the last line per registered fund and day."""
     chosen = lines.withColumn("ym", month_key()).join(F.broadcast(sources), sources.columns, "left_semi")
     return registered_only(keep_last(chosen, [*PRICE_KEY, *PUBLICATION], FILE_ORDER, values), register)
 

@@ -38,6 +38,7 @@ def coverage(quotas: DataFrame, register: DataFrame, rates: DataFrame) -> DataFr
     priced = dated & is_price()
     counted_after = F.when(priced, F.col("business_days"))
     counted_before = counted_after - F.col("is_business_day")
+    days_in_span = F.max(counted_after) - F.min(counted_before)
     funds = (
         with_business_clock(days, rates)
         .groupBy("cnpj")
@@ -49,7 +50,7 @@ def coverage(quotas: DataFrame, register: DataFrame, rates: DataFrame) -> DataFr
             F.count_if(priced).alias("n_prices"),
             F.min(F.when(priced, F.col("ref_date"))).alias("first_date"),
             F.max(F.when(priced, F.col("ref_date"))).alias("last_date"),
-            (F.max(counted_after) - F.min(counted_before) - F.sum(counted_after - counted_before)).alias("missing_days"),
+            (days_in_span - F.sum(F.when(priced, F.col("is_business_day")))).alias("missing_days"),
         )
     )
     registered = register.select("cnpj", F.lit(True).alias("registered"))
@@ -113,9 +114,9 @@ def active_funds(quotas: DataFrame) -> DataFrame:
     The feed is read once, into one sketch per month. A united theta sketch depends only on the set
     of ids, so neither resent rows nor their order can move an estimate.
     """
-    sketch = F.theta_sketch_agg(F.xxhash64("cnpj"), SKETCH_LOG_SIZE)
-    months = valid_prices(quotas).groupBy(month_start().alias("month")).agg(F.count("*").alias("n_rows"), sketch.alias("funds"))
-    # One row per month of history.
+    sketch = F.theta_sketch_agg(F.xxhash64("cnpj"), SKETCH_LOG_SIZE).alias("funds")
+    months = valid_prices(quotas).groupBy(month_start().alias("month")).agg(F.count("*").alias("n_rows"), sketch)
+    # This window has one row per month of history.
     timeline = Window.orderBy(month_number("month"))
 
     def estimate(months_back: int) -> Column:

@@ -14,6 +14,9 @@ from fundmill.sources.pieces import FILE_ORDER, PUBLICATION
 OPERATING = "EM FUNCIONAMENTO NORMAL"
 OPEN_ENDED = "Aberto"
 
+# The class under which reports list a fund that states none.
+UNCLASSIFIED = "unclassified"
+
 FEES = ["taxa_perfm", "taxa_adm"]
 ATTRIBUTES = ["denom_social", "classe", "rentab_fundo", *FEES]
 HISTORY = (

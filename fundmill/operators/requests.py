@@ -4,6 +4,8 @@ Returns are computed once per series. A request only cuts a window out of them,
 price table is shared by all requests.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,12 +83,8 @@ def _as_seen_in_window(series_id: str, log_return: str, base_date: str) -> Colum
     return F.when(F.datediff("start_date", base_date) > _lookback_days(series_id), 0.0).otherwise(F.col(log_return))
 
 
-def windowed_returns(members: DataFrame, returns: DataFrame) -> DataFrame:
-    """Each member's daily returns from its ``start_date`` to its ``end_date``.
-
-    ``returns`` may hold a separate copy of a series for each ``benchmark_id``.
-    """
-    keys = [key for key in ("series_id", "benchmark_id") if key in returns.columns]
+def windowed_returns(members: DataFrame, returns: DataFrame, keys: Sequence[str] = ("series_id",)) -> DataFrame:
+    """The daily returns that match each member on ``keys``, from its ``start_date`` to its ``end_date``."""
     return (
         fan_out_join(members, returns, keys, salt="request_id")
         .where(F.col("ref_date").between(F.col("start_date"), F.col("end_date")))

@@ -57,7 +57,8 @@ def rolling_risk(paired: DataFrame) -> DataFrame:
     head, n_head = F.col("head"), F.col("offset") + 1
     n_tail = TRADING_DAYS - n_head
     mean_gap = head["fund"] / n_head - tail("fund") / F.greatest(n_tail, F.lit(1))
-    squares = n_head * head["variance"] + n_tail * tail("variance") + mean_gap * mean_gap * n_head * n_tail / TRADING_DAYS
+    within_halves = n_head * head["variance"] + n_tail * tail("variance")
+    squares = within_halves + mean_gap * mean_gap * n_head * n_tail / TRADING_DAYS
     volatility = zero_below(annualized_volatility_pct(F.sqrt(squares / (TRADING_DAYS - 1))), ROLLING_FLAT_PCT)
     return halves.select(
         "cnpj",
@@ -76,7 +77,8 @@ def ewma_volatility(moves: DataFrame) -> DataFrame:
     """
     decay = F.pow(F.lit(EWMA_DECAY), "offset")
     weight = F.when(F.col("index") == 0, 1.0).otherwise(1 - EWMA_DECAY)
-    within_block = F.sum(weight * F.col("log_return") * F.col("log_return") / decay).over(so_far("cnpj", "block")) * decay
+    term = weight * F.col("log_return") * F.col("log_return")
+    within_block = F.sum(term / decay).over(so_far("cnpj", "block")) * decay
     at_block_end = F.when(F.col("offset") == _EWMA_BLOCK - 1, F.col("within_block"))
     inherited = F.coalesce(F.last(at_block_end, ignorenulls=True).over(before("cnpj")), F.lit(0.0))
     variance = F.col("within_block") + inherited * decay * EWMA_DECAY

@@ -78,7 +78,10 @@ def _log_yield(years: Column, value: Column) -> Column:
             share = F.exp(x * t - F.log(value))
             return F.array(sums[0] + share, sums[1] + share * t)
 
-        return F.aggregate(years, F.lit([0.0, 0.0]), add, lambda sums: x - F.log(sums[0]) * F.try_divide(sums[0], sums[1]))
+        def advance(sums: Column) -> Column:
+            return x - F.log(sums[0]) * F.try_divide(sums[0], sums[1])
+
+        return F.aggregate(years, F.lit([0.0, 0.0]), add, advance)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), F.lit(0.0), newton_step)
 

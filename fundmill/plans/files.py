@@ -81,7 +81,7 @@ def register_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each fund's versions of name, class and fees. Only snapshots that are new since the last run are read."""
     output_dir = output_dir or scratch_path(spark, "history")
-    history = StoredTable(spark, f"{output_dir}/register_history", f"{register.HISTORY}, part int", in_one_partition())
+    history = StoredTable(spark, f"{output_dir}/register_history", register.HISTORY, [in_one_partition()])
     merged = StoredTable(spark, f"{output_dir}/merged_snapshots", "file_name string, published_at timestamp_ntz")
 
     landing = TableLanding(spark, data_dir)

@@ -5,10 +5,9 @@ folder's flat table is adopted first; `first_load` alone starts from nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundmill import refresh
-from fundmill.functions.dates import month_key, month_label
+from fundmill.functions.dates import month_key
 from fundmill.market import Market
 from fundmill.operators import monthly_book
 from fundmill.reports import MarketReports
@@ -18,9 +17,6 @@ from fundmill.sources.stored_table import StoredTable, by_year
 from fundmill.sources.tables import read_table
 from fundmill.sources.warehouse import Warehouse
 
-# A monthly return has moved if it changed by more than this many percentage points.
-MATERIAL_CHANGE_PCT = 0.0001
-
 _ALL_TABLES = ("fund_register", "quotas", "cdi_rates", "loaded_files")
 
 
@@ -35,14 +31,14 @@ def refresh_register(spark: SparkSession, data_dir: str, output_dir: str | None
     """Replace the stored register with the operating, open funds of the newest snapshot."""
     warehouse = open_warehouse(spark, data_dir, output_dir, "fund_register")
     refresh.refresh_register(open_landing(spark, data_dir), warehouse)
-    return warehouse.register.read().drop("part")
+    return warehouse.register.read()
 
 
 def refresh_quotas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load new and restated price files, replacing whole months, and return the stored prices."""
     warehouse = open_warehouse(spark, data_dir, output_dir, "fund_register", "quotas", "loaded_files")
     refresh.refresh_prices(open_landing(spark, data_dir), warehouse)
-    return warehouse.prices.read().drop("ym")
+    return warehouse.prices.read()
 
 
 def refresh_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,7 +59,7 @@ def first_load(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Load the whole published history into an empty warehouse, and return the stored prices."""
     warehouse = open_warehouse(spark, data_dir, output_dir)
     refresh.refresh_warehouse(open_landing(spark, data_dir), warehouse)
-    return warehouse.prices.read().drop("ym")
+    return warehouse.prices.read()
 
 
 def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -98,24 +94,15 @@ def backfill_new_funds(spark: SparkSession, data_dir: str, output_dir: str | Non
 def restatement_impact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the prices, revise the stored monthly returns, and report those that moved."""
     warehouse = open_warehouse(spark, data_dir, output_dir, "fund_register", "quotas", "loaded_files")
-    book = StoredTable(spark, f"{warehouse.path}/monthly_returns", monthly_book.MONTHLY_BOOK, by_year("month"))
+    book = StoredTable(spark, f"{warehouse.path}/monthly_returns", monthly_book.MONTHLY_BOOK, [by_year("month")])
     if not book.exists():
         book.overwrite(monthly_book.chain_months(monthly_book.summarize_months(warehouse.prices.read())))
 
     load = refresh.write_prices(open_landing(spark, data_dir), warehouse)
     replaced, stored = list(load.month_sources), book.read()
-    fresh = monthly_book.summarize_months(warehouse.prices.read().where(F.col("ym").isin(replaced)))
+    fresh = monthly_book.summarize_months(warehouse.prices_in(replaced))
     revised = materialize(monthly_book.revisions(stored, stored.where(~month_key("month").isin(replaced)), fresh))
     book.merge(revised, lambda entries: monthly_book.apply_revisions(entries, revised), load.label)
     # Recording the files last makes a run that stopped halfway revise the same months again.
     refresh.record_prices(load, warehouse)
-
-    old_pct, new_pct = F.col("old.return_pct"), F.col("new.return_pct")
-    action = (
-        F.when(old_pct.isNull(), "insert")
-        .when(new_pct.isNull(), "delete")
-        .when(F.abs(new_pct - old_pct) > MATERIAL_CHANGE_PCT, "update")
-    )
-    return revised.where(action.isNotNull()).select(
-        "cnpj", month_label("month").alias("period"), action.alias("action"), old_pct.alias("old_pct"), new_pct.alias("new_pct")
-    )
+    return monthly_book.material_changes(revised)

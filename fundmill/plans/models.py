@@ -30,7 +30,9 @@ def return_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def fund_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's class as its prices suggest it, to fill missing classes and spot wrong ones."""
     market = Market(spark, data_dir)
-    return fund_profiles.predict_classes(market.valid_prices, market.register, market.rate_returns, market.index_returns)
+    return fund_profiles.predict_classes(
+        market.valid_prices, market.register, market.rate_returns, market.index_returns
+    )
 
 
 def fund_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

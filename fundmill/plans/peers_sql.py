@@ -54,7 +54,8 @@ QUARTILE_TRANSITIONS = f"""
 WITH {RETURNS},
 ranked AS (
     SELECT classe, year, cnpj, max(year) OVER (PARTITION BY classe) AS last_year,
-           (4 * (row_number() OVER (league ORDER BY round(s, 9) DESC, cnpj) - 1) // count(*) OVER league + 1)::INT AS quartile
+           (4 * (row_number() OVER (league ORDER BY round(s, 9) DESC, cnpj) - 1)
+            // count(*) OVER league + 1)::INT AS quartile
     FROM yearly JOIN fund_register USING (cnpj) WHERE classe IS NOT NULL AND n_obs >= 100
     WINDOW league AS (PARTITION BY classe, year)),
 moves AS (
@@ -89,7 +90,8 @@ picks AS (
     SELECT cnpj, (month + to_months(months_on))::DATE AS month, round(sum(s), 9) AS momentum
     FROM (SELECT *, unnest([1, 2, 3, 4, 5, 6]) AS months_on FROM monthly) GROUP BY 1, 2 HAVING count(*) = 6),
 ranked AS (
-    SELECT *, (5 * (row_number() OVER (field ORDER BY momentum DESC, cnpj) - 1) // count(*) OVER field + 1)::INT AS quintile
+    SELECT *, (5 * (row_number() OVER (field ORDER BY momentum DESC, cnpj) - 1)
+               // count(*) OVER field + 1)::INT AS quintile
     FROM picks WHERE month <= (SELECT max(month) FROM monthly) WINDOW field AS (PARTITION BY month))
 SELECT strftime(month, '%Y-%m') AS period, quintile, count(*) AS n_funds, avg(coalesce(return_pct, 0)) AS return_pct
 FROM ranked LEFT JOIN monthly USING (cnpj, month) GROUP BY 1, 2

@@ -14,8 +14,8 @@ from fundmill.sources.tables import SCHEMAS, read_table
 def compact_quotas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the raw prices by month with one row per fund and day; undated rows are set aside."""
     output_dir = output_dir or scratch_path(spark, "compacted")
-    schema = "cnpj string, ref_date date, quota double, n_versions bigint, n_values bigint, ym int"
-    compacted = StoredTable(spark, f"{output_dir}/compacted", schema, by_month(), sort_by=["cnpj", "ref_date"])
+    schema = "cnpj string, ref_date date, ym int, quota double, n_versions bigint, n_values bigint"
+    compacted = StoredTable(spark, f"{output_dir}/compacted", schema, [by_month()], sort_by=["cnpj", "ref_date"])
     undated = StoredTable(spark, f"{output_dir}/undated", SCHEMAS["quotas"])
     quotas = read_table(spark, data_dir, "quotas")
     run_together(
@@ -23,7 +23,7 @@ def compact_quotas(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: compacted.overwrite(quality.compact(quotas)),
         lambda: undated.overwrite(quotas.where(F.isnull("ref_date"))),
     )
-    return compacted.read().select("cnpj", "ref_date", "ym", "quota", "n_versions", "n_values")
+    return compacted.read()
 
 
 def fund_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

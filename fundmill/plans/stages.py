@@ -63,7 +63,7 @@ def yearly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's daily return beside each benchmark's, on the dates both have."""
     market = Market(spark, data_dir)
-    paired = calendar.beside_benchmarks(market.fund_returns, market.benchmark_returns)
+    paired = calendar.beside_each_benchmark(market.fund_returns, market.benchmark_returns)
     return paired.select("cnpj", "benchmark_id", "ref_date", "log_return", "bench_return")
 
 

@@ -15,7 +15,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.functions.dates import month_label, month_start
+from fundmill.functions.dates import month_key, month_label, month_start
 from fundmill.functions.finance import finite
 from fundmill.functions.formats import parse_compact_date
 from fundmill.operators import catalog, price_lines
@@ -119,19 +119,17 @@ def write_prices(landing: Landing, warehouse: Warehouse) -> PriceLoad:
     if not publications:
         return PriceLoad([], {})
 
-    spark, register = warehouse.spark, warehouse.register.read()
+    register = warehouse.register.read()
     with staged(price_lines.with_defects(landing.scan(PRICE_FILES, publications))) as scan:
         lines = scan.where(F.isnull("reason"))
-        # One row per month.
-        sources = price_lines.month_sources(lines, register, ["load_order"]).collect()
-        chosen = literal_table(spark, sources, "ym int, load_order bigint")
-        months = price_lines.month_contents(lines, register, chosen, ["quota"])
+        sources = price_lines.month_sources(lines, register, ["load_order", "file_name"])
+        months = price_lines.month_contents(lines, register, sources, ["quota"])
         run_together(
-            spark,
+            warehouse.spark,
             lambda: warehouse.prices.overwrite(months.withColumnRenamed("file_name", "source_file")),
             lambda: warehouse.rejected_lines.overwrite(scan.where(F.isnotnull("reason"))),
         )
-    return PriceLoad(publications, {ym: publications[order - 1].file_name for ym, order in sources})
+    return PriceLoad(publications, {source.ym: source.file_name for source in sources.collect()})
 
 
 def record_prices(load: PriceLoad, warehouse: Warehouse) -> None:
@@ -145,8 +143,7 @@ def log_prices(load: PriceLoad, warehouse: Warehouse, run_at: datetime) -> None:
     """Add to the load log how many months and rows each file supplied, counted as stored."""
     if not load.publications:
         return
-    replaced = warehouse.prices.read().where(F.col("ym").isin(list(load.month_sources)))
-    month_rows = dict(replaced.groupBy("ym").count().collect())
+    month_rows = dict(warehouse.prices_in(load.month_sources).groupBy(month_key()).count().collect())
     entries = []
     for name, published_at in dict(load.publications).items():
         supplied = [month_rows[ym] for ym, source in load.month_sources.items() if source == name]
@@ -193,7 +190,7 @@ def backfill(landing: Landing, warehouse: Warehouse, known_funds: DataFrame) ->
     All landed price files are read, whatever the manifest says. Stored rows never change.
     Returns the inserted rows.
     """
-    stored = warehouse.prices.read().drop("ym")
+    stored = warehouse.prices.read()
     register, publications = run_together(
         warehouse.spark,
         lambda: newest_register(landing),
@@ -256,13 +253,13 @@ def summarize(warehouse: Warehouse) -> DataFrame:
 def audit_manifest(warehouse: Warehouse) -> DataFrame:
     """The manifest with ``stored_rows``: how many stored prices or rates stand for each file."""
     name = F.col("file_name")
-    prices = warehouse.prices.read().groupBy(F.col("source_file").alias("file_name")).agg(F.count("*").alias("n_prices"))
+    prices = warehouse.prices.read().groupBy("source_file").agg(F.count("*").alias("n_prices"))
     rates = warehouse.rates.read().groupBy("ref_date").agg(F.count("*").alias("n_rates"))
     stored_rows = F.when(name.endswith(RATE_SUFFIX), F.col("n_rates")).otherwise(F.col("n_prices"))
     return (
         warehouse.loaded_files()
         .withColumn("ref_date", parse_compact_date(name))
-        .join(prices, "file_name", "left")
+        .join(prices, name == F.col("source_file"), "left")
         .join(rates, "ref_date", "left")
         .select("file_name", "last_modified", F.coalesce(stored_rows, F.lit(0)).alias("stored_rows"))
     )

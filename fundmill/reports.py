@@ -11,7 +11,7 @@ from fundmill.functions.dates import FIRST_DAY, LAST_DAY, in_history
 from fundmill.functions.finance import BENCHMARK_IDS, RATE_ID
 from fundmill.market import Market
 from fundmill.operators import comparison, performance, returns
-from fundmill.operators.calendar import beside_benchmarks, shared_dates
+from fundmill.operators.calendar import beside_own_benchmark, shared_dates
 from fundmill.operators.register import with_labels
 from fundmill.operators.requests import (
     FUND_LOOKBACK_DAYS,
@@ -99,7 +99,7 @@ class Reports:
         ids = [fund_ids] if isinstance(fund_ids, str) else list(fund_ids)
         first, last = _as_date(start, FIRST_DAY), _as_date(end, LAST_DAY)
         request = (1, None, ids, first, last, benchmark, best_start_date)
-        prices = returns.between_dates(market.prices, first - timedelta(FUND_LOOKBACK_DAYS), last)
+        prices = market.prices_between(first - timedelta(FUND_LOOKBACK_DAYS), last)
         requests = literal_table(market.spark, [request], SCHEMAS["report_requests"])
         return cls(market, requests, prices.where(F.col("cnpj").isin(ids)))
 
@@ -130,7 +130,7 @@ class Reports:
 
     def versus_benchmark(self) -> DataFrame:
         """Each listed series' accumulated return beside the benchmark's, on the dates both have."""
-        paired = windowed_benchmark(beside_benchmarks(self.listed_returns, self.benchmarks))
+        paired = windowed_benchmark(beside_own_benchmark(self.listed_returns, self.benchmarks))
         return performance.versus_benchmark(paired, MEMBER).select(*_KEY, "ref_date", "fund_pct", "bench_pct", "above")
 
     def details(self) -> DataFrame:

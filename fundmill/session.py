@@ -17,8 +17,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One refresh compiles more classes than the default cache of 100 holds.
+    # Most jobs start with the same stages. These two let them share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Prices compress so well that even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

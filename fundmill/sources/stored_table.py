@@ -1,11 +1,13 @@
 """A partitioned Parquet table whose writes are safe to repeat. It assumes one writer at a time."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fundmill.functions.dates import month_key
 from fundmill.session import cached
@@ -15,37 +17,49 @@ from fundmill.sources.tables import literal_table
 FUND_BUCKETS = 16
 
 
-def by_month(day: Column | str = "ref_date") -> dict[str, Column]:
-    """Partitioning by ``ym``, the month of a date."""
-    return {"ym": month_key(day)}
+class Partition(NamedTuple):
+    """A partition column, and the expression from which it is filled on writing."""
 
+    name: str
+    value: Column
 
-def by_year(day: Column | str = "ref_date") -> dict[str, Column]:
-    """Partitioning by the ``year`` of a date, for summaries that are too small to keep by month."""
-    return {"year": F.year(day)}
 
+def by_month(day: str = "ref_date") -> Partition:
+    """Partitions ``ym`` for the months of a date."""
+    return Partition("ym", month_key(day))
 
-def by_fund_bucket() -> dict[str, Column]:
-    """Partitioning by ``bucket``, a hash of the fund id, for tables with a few rows per fund."""
-    return {"bucket": F.pmod(F.hash("cnpj"), F.lit(FUND_BUCKETS))}
 
+def by_year(day: str = "ref_date") -> Partition:
+    """Partitions for the years of a date, for summaries that are too small to keep by month."""
+    return Partition("year", F.year(day))
 
-def in_one_partition() -> dict[str, Column]:
-    """A single partition, ``part``, so that the whole table is swapped only once it is written."""
-    return {"part": F.lit(0)}
+
+def by_fund_bucket() -> Partition:
+    """Partitions for a hash of the fund id, for tables with one row per fund."""
+    return Partition("bucket", F.pmod(F.hash("cnpj"), F.lit(FUND_BUCKETS)))
+
+
+def by_column(name: str) -> Partition:
+    """Partitions for the values of a column that the written rows bring along."""
+    return Partition(name, F.col(name))
+
+
+def in_one_partition() -> Partition:
+    """A single partition, so that the whole table is swapped only once its successor is written."""
+    return Partition("part", F.lit(0))
 
 
 @dataclass(frozen=True, eq=False)
 class StoredTable:
-    """A table at ``path`` with a fixed ``schema``, which includes its partition columns.
+    """A table at ``path`` with a fixed ``schema``.
 
-    ``partitions`` gives the expression from which each partition column is filled on writing.
+    Partition columns that the schema lacks are integers. They can prune a read but are not returned.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    partitions: Mapping[str, Column] = field(default_factory=dict)
+    partitions: Sequence[Partition] = ()
     sort_by: Sequence[str] = ()
 
     def exists(self) -> bool:
@@ -57,9 +71,15 @@ class StoredTable:
         if not self.exists():
             self.append(self._no_rows())
 
-    def read(self) -> DataFrame:
-        """The rows stored now; a table that does not exist has none."""
-        return self._read(self.path) if self.exists() else self._no_rows()
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows stored now, or those that meet a condition. A table that does not exist has none."""
+        rows = self._read(self.path) if self.exists() else self._no_rows()
+        return (rows if where is None else rows.where(where)).select(*self._columns.names)
+
+    def partitions_of(self, rows: DataFrame) -> Column:
+        """The condition that prunes a read to the top-level partitions in which ``rows`` would fall."""
+        name, value = self.partitions[0]
+        return F.col(name).isin([row[0] for row in rows.select(value).distinct().collect()])
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
@@ -86,7 +106,8 @@ class StoredTable:
 
         The new contents go to a journal first. If a run dies while it swaps partitions, the next
         call with the same ``label`` finishes the swap from there, so no stored row is lost.
-        ``combine`` must do no harm when its result is passed to it again.
+        ``combine`` must do no harm when its result is passed to it again, and must leave at least
+        one row in each partition.
         """
         journals = f"{self.path}/_journal"
         for name in children(self.spark, journals):
@@ -94,39 +115,44 @@ class StoredTable:
                 self.overwrite(self._read(f"{journals}/{name}"))
                 return
         if not self.exists():
-            self.overwrite(combine(self._no_rows()))
+            self.overwrite(combine(self.read()))
             return
-        merged = combine(self.read().where(self.partitions_of(changes)))
+        merged = combine(self.read(self.partitions_of(changes)))
         with staging_folder(self.spark, f"{journals}/{label}.") as journal:
             self._conform(merged).write.mode("append").parquet(journal)
             self.overwrite(self._read(journal))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: str) -> None:
-        """Insert ``rows``, replacing the stored rows that have the same ``keys``."""
-        new = self._conform(rows)
-        self.merge(rows, lambda stored: stored.join(new, list(keys), "left_anti").unionByName(new), label)
+        """Insert ``rows`` by a `merge`, replacing the stored rows that have the same ``keys``."""
+        new = rows.select(*self._columns.names)
+        self.merge(new, lambda stored: stored.join(new, list(keys), "left_anti").unionByName(new), label)
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter that prunes a read to the top-level partitions that ``rows`` fall in."""
-        name, value = next(iter(self.partitions.items()))
-        return F.col(name).isin([row[0] for row in rows.select(value).distinct().collect()])
+    @cached_property
+    def _columns(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    @cached_property
+    def _stored_columns(self) -> StructType:
+        hidden = [StructField(name, LongType()) for name, _ in self.partitions if name not in self._columns.names]
+        return StructType([*self._columns, *hidden])
 
     def _no_rows(self) -> DataFrame:
-        return literal_table(self.spark, [], self.schema)
+        return literal_table(self.spark, [], self._stored_columns)
 
     def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path)
+        return self.spark.read.schema(self._stored_columns).parquet(path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        typed = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)]
+        typed = [F.col(column.name).cast(column.dataType) for column in self._stored_columns]
         return rows.withColumns(dict(self.partitions)).select(*typed)
 
     def _overwrite(self, rows: DataFrame, partition_mode: str) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", partition_mode).parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        names = [partition.name for partition in self.partitions]
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        laid_out = self._conform(rows).hint("rebalance", *self.partitions)
+        laid_out = self._conform(rows).hint("rebalance", *names)
         if self.sort_by:
-            laid_out = laid_out.sortWithinPartitions(*self.partitions, *self.sort_by)
-        return laid_out.write.partitionBy(*self.partitions)
+            laid_out = laid_out.sortWithinPartitions(*names, *self.sort_by)
+        return laid_out.write.partitionBy(*names)

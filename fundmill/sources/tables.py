@@ -8,13 +8,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _PIECES = "piece_id bigint, file_name string, published_at timestamp_ntz, content binary"
+_REGISTER = "cnpj string, denom_social string, classe string, rentab_fundo string, taxa_perfm double, taxa_adm double"
 
 SCHEMAS = {
     "quotas": "row_id bigint, cnpj string, ref_date date, quota double",
-    "fund_register": (
-        "cnpj string, denom_social string, classe string, rentab_fundo string, "
-        "taxa_perfm double, taxa_adm double"
-    ),
+    "fund_register": _REGISTER,
     "cdi_rates": "ref_date date, cdi double",
     "index_prices": "ref_date date, adj_close double",
     "loaded_files": "file_name string, last_modified date",
@@ -35,9 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream of the files that are added to it."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
@@ -46,8 +42,8 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows of arguments as a DataFrame. Arrow puts them in the plan, so no task is needed."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -1,20 +1,25 @@
 """The tables that a refresh maintains, under one folder."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundmill.functions.dates import month_key
 from fundmill.session import run_together
 from fundmill.sources.rate_files import REJECTED_RATE_FILES
-from fundmill.sources.stored_table import StoredTable, by_month, in_one_partition
+from fundmill.sources.stored_table import StoredTable, by_column, by_month, in_one_partition
 from fundmill.sources.tables import SCHEMAS
 
+PRICES = "cnpj string, ref_date date, quota double, source_file string"
+RATES = "ref_date date, cdi double, d_factor double"
 REJECTED_LINES = (
-    "published_at timestamp_ntz, piece_id bigint, member_pos int, line_no bigint, "
-    "reason string, line string, file_name string"
+    "file_name string, published_at timestamp_ntz, piece_id bigint, member_pos int, line_no bigint, "
+    "reason string, line string"
 )
 LOAD_LOG = (
-    "run_at timestamp_ntz, file_name string, published_at timestamp_ntz, "
-    "months_replaced bigint, rows_written bigint"
+    "run_at timestamp_ntz, file_name string, published_at timestamp_ntz, months_replaced bigint, rows_written bigint"
 )
 
 
@@ -24,26 +29,24 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.register = StoredTable(
-            spark, f"{path}/register", f"{SCHEMAS['fund_register']}, part int", in_one_partition(), sort_by=["cnpj"]
-        )
+        self.register = StoredTable(spark, f"{path}/register", SCHEMAS["fund_register"], [in_one_partition()])
         # A month is the unit that the publisher restates. Within it, sorting lets a read of a few
         # funds skip row groups.
-        self.prices = StoredTable(
-            spark,
-            f"{path}/prices",
-            "cnpj string, ref_date date, quota double, source_file string, ym int",
-            by_month(),
-            sort_by=["cnpj", "ref_date"],
-        )
-        self.rates = StoredTable(spark, f"{path}/rates", "ref_date date, cdi double, d_factor double")
+        self.prices = StoredTable(spark, f"{path}/prices", PRICES, [by_month()], sort_by=["cnpj", "ref_date"])
+        self.rates = StoredTable(spark, f"{path}/rates", RATES)
         self.manifest = StoredTable(spark, f"{path}/manifest", SCHEMAS["loaded_files"])
         self.load_log = StoredTable(spark, f"{path}/load_log", LOAD_LOG)
-        self.rejected_lines = StoredTable(
-            spark, f"{path}/quarantine/lines", REJECTED_LINES, {"file_name": F.col("file_name")}
-        )
+        self.rejected_lines = StoredTable(spark, f"{path}/quarantine/lines", REJECTED_LINES, [by_column("file_name")])
         self.rejected_rate_files = StoredTable(spark, f"{path}/quarantine/rate_files", REJECTED_RATE_FILES)
 
+    def prices_in(self, months: Iterable[int]) -> DataFrame:
+        """The prices of some months, given as yyyyMM. No other month's files are opened."""
+        return self.prices.read(F.col("ym").isin(list(months)))
+
+    def prices_around(self, start: date, end: date) -> DataFrame:
+        """The prices of all months from that of ``start`` to that of ``end``."""
+        return self.prices.read(F.col("ym").between(month_key(F.lit(start)), month_key(F.lit(end))))
+
     def create_missing_tables(self) -> None:
         """Create those of the four main tables that do not exist yet."""
         tables = (self.register, self.prices, self.rates, self.manifest)

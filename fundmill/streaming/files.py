@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundmill.operators import price_lines
+from fundmill.operators.price_lines import PRICE_KEY, month_contents, month_sources, with_defects
 from fundmill.operators.register import ineligibility
 from fundmill.operators.returns import with_rate_factor
+from fundmill.scratch import staged
 from fundmill.session import cached, run_together
 from fundmill.sources.pieces import FILE_ORDER, PRICE_FIELDS, PUBLICATION, REGISTER_FIELDS, scan_pieces
 from fundmill.sources.rate_files import REJECTED_RATE_FILES, scan_rate_files
 from fundmill.sources.stored_table import by_fund_bucket, by_month, in_one_partition
 from fundmill.sources.warehouse import REJECTED_LINES
-from fundmill.streaming.feed import Feed, append_once
+from fundmill.streaming.feed import Feed, append_once, by_batch
 
 _LINE_ORIGIN = "file_name string, published_at timestamp_ntz, piece_id bigint, member_pos int, line_no bigint"
+_PRICES = f"cnpj string, ref_date date, quota double, {_LINE_ORIGIN}"
+_STATUS = f"cnpj string, first_file string, denom_social string, sit string, eligible boolean, {_LINE_ORIGIN}"
+_RATE_INDEX = "ref_date date, file_name string, d_factor double, nav double"
 
 
 class PriceFileFeed(Feed):
@@ -25,18 +29,17 @@ class PriceFileFeed(Feed):
     def __init__(self, spark: SparkSession, output_dir: str, register: DataFrame):
         super().__init__(spark, output_dir)
         self.register = register
-        schema = f"cnpj string, ref_date date, quota double, {_LINE_ORIGIN}, ym int"
-        self.prices = self._table("monthly_prices", schema, by_month(), *price_lines.PRICE_KEY)
-        self.rejected = self._batch_table("quarantine", REJECTED_LINES)
+        self.prices = self._table("monthly_prices", _PRICES, by_month(), sort_by=PRICE_KEY)
+        self.rejected = self._table("quarantine", REJECTED_LINES, by_batch())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(price_lines.with_defects(scan_pieces(batch, PRICE_FIELDS))) as scan:
-            arrived = scan.where(F.isnull("reason")).select(*price_lines.PRICE_KEY, "quota", *PUBLICATION, *FILE_ORDER)
+        with staged(with_defects(scan_pieces(batch, PRICE_FIELDS))) as scan:
+            arrived = scan.where(F.isnull("reason"))
 
             def combine(stored: DataFrame) -> DataFrame:
-                lines = stored.drop("ym").unionByName(arrived)
-                newest = price_lines.month_sources(lines, self.register, ["published_at", "file_name"])
-                return price_lines.month_contents(lines, self.register, newest, ["quota", *FILE_ORDER])
+                lines = stored.unionByName(arrived.select(*stored.columns))
+                newest = month_sources(lines, self.register, ["published_at", "file_name"])
+                return month_contents(lines, self.register, newest, ["quota", *FILE_ORDER])
 
             run_together(
                 self.spark,
@@ -45,8 +48,7 @@ class PriceFileFeed(Feed):
             )
 
     def result(self) -> DataFrame:
-        source_file = F.col("file_name").alias("source_file")
-        return self.prices.read().select(*price_lines.PRICE_KEY, "quota", source_file, "published_at")
+        return self.prices.read().select(*PRICE_KEY, "quota", F.col("file_name").alias("source_file"), "published_at")
 
 
 class FundStatusFeed(Feed):
@@ -54,55 +56,58 @@ class FundStatusFeed(Feed):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        schema = f"cnpj string, first_file string, {_LINE_ORIGIN}, denom_social string, sit string, eligible boolean, bucket int"
-        self.status = self._table("fund_status", schema, by_fund_bucket())
+        self.status = self._table("fund_status", _STATUS, by_fund_bucket())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def condense(lines: DataFrame) -> DataFrame:
-            latest = F.max(F.struct(*PUBLICATION, *FILE_ORDER, "denom_social", "sit", "eligible"))
-            funds = lines.groupBy("cnpj").agg(F.min("first_file").alias("first_file"), latest.alias("latest"))
-            return funds.select("cnpj", "first_file", "latest.*")
-
-        lines = scan_pieces(batch, REGISTER_FIELDS).where(F.isnotnull("cnpj"))
-        lines = lines.withColumns({"first_file": F.col("file_name"), "eligible": ineligibility().isNull()})
-        with cached(condense(lines)) as arrived:
-            self.status.merge(
-                arrived, lambda stored: condense(stored.drop("bucket").unionByName(arrived)), f"batch-{batch_id}"
-            )
+        lines = (
+            scan_pieces(batch, REGISTER_FIELDS)
+            .where(F.isnotnull("cnpj"))
+            .withColumns({"first_file": F.col("file_name"), "eligible": ineligibility().isNull()})
+        )
+        with cached(_first_and_last(lines)) as arrived:
+            self.status.merge(arrived, lambda stored: _first_and_last(stored.unionByName(arrived)), f"batch-{batch_id}")
 
     def result(self) -> DataFrame:
         last_file = F.col("file_name").alias("last_file")
         return self.status.read().select("cnpj", "first_file", last_file, "denom_social", "sit", "eligible")
 
 
+def _first_and_last(lines: DataFrame) -> DataFrame:
+    """Each fund's first file, and its last line by file name, publication time and file order."""
+    last_line = F.max(F.struct(*PUBLICATION, *FILE_ORDER, "denom_social", "sit", "eligible"))
+    funds = lines.groupBy("cnpj").agg(F.min("first_file").alias("first_file"), last_line.alias("last_line"))
+    return funds.select("cnpj", "first_file", "last_line.*")
+
+
 class RateIndexFeed(Feed):
     """Keeps the rate's compounded index current. A late file corrects all later days."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        schema = "ref_date date, file_name string, d_factor double, nav double, part int"
-        self.index = self._table("rate_index", schema, in_one_partition())
-        self.rejected = self._batch_table("quarantine", REJECTED_RATE_FILES)
+        self.index = self._table("rate_index", _RATE_INDEX, in_one_partition())
+        self.rejected = self._table("quarantine", REJECTED_RATE_FILES, by_batch())
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_rate_factor(scan_rate_files(stream))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        scan = scan_rate_files(batch)
-        arrived = with_rate_factor(scan.where(F.isnull("reason"))).select("ref_date", "file_name", "d_factor")
+        arrived = batch.where(F.isnull("reason")).select("ref_date", "file_name", "d_factor")
 
         def combine(stored: DataFrame) -> DataFrame:
             days = (
-                stored.select(*arrived.columns)
+                stored.drop("nav")
                 .unionByName(arrived)
                 .groupBy("ref_date")
                 .agg(F.min("file_name").alias("file_name"), F.min_by("d_factor", "file_name").alias("d_factor"))
             )
-            # One row per business day.
+            # This window has one row per business day.
             return days.withColumn("nav", F.product("d_factor").over(Window.orderBy("ref_date")))
 
         run_together(
             self.spark,
             lambda: self.index.merge(arrived, combine, f"batch-{batch_id}"),
-            lambda: append_once(self.rejected, scan.where(F.isnotnull("reason")), batch_id),
+            lambda: append_once(self.rejected, batch.where(F.isnotnull("reason")), batch_id),
         )
 
     def result(self) -> DataFrame:
-        return self.index.read().select("ref_date", "d_factor", "nav")
+        return self.index.read().drop("file_name")

@@ -7,7 +7,10 @@ from fundmill.operators.comparison import METRICS
 from fundmill.reports import Reports
 from fundmill.session import cached, run_together
 from fundmill.sources.tables import SCHEMAS
-from fundmill.streaming.feed import Feed, append_once
+from fundmill.streaming.feed import Feed, append_once, by_batch
+
+_METRICS = ", ".join(f"{name} double" for name in METRICS)
+_ANSWERS = f"request_id bigint, series_id string, label string, n_dates bigint, n_obs bigint, {_METRICS}"
 
 
 class ComparisonFeed(Feed):
@@ -16,11 +19,8 @@ class ComparisonFeed(Feed):
     def __init__(self, market: Market, output_dir: str):
         super().__init__(market.spark, output_dir)
         self.market = market
-        metrics = ", ".join(f"{name} double" for name in METRICS)
-        self.answers = self._batch_table(
-            "answers", f"request_id bigint, series_id string, label string, n_dates bigint, n_obs bigint, {metrics}"
-        )
-        self.rejected = self._batch_table("rejected_requests", SCHEMAS["report_requests"])
+        self.answers = self._table("answers", _ANSWERS, by_batch())
+        self.rejected = self._table("rejected_requests", SCHEMAS["report_requests"], by_batch())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -32,4 +32,4 @@ class ComparisonFeed(Feed):
             )
 
     def result(self) -> DataFrame:
-        return self.answers.read().drop("batch_id")
+        return self.answers.read()

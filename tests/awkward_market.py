@@ -57,7 +57,9 @@ def _series() -> tuple[list, list]:
     ]
     late = [rows.pop(index) for index in (1300, 1200, 700)]
     resent = [row for row in rows if row[0] == "master"] * 5
-    corrected = [("holidays", _WEEKDAYS[50], None), ("holidays", _WEEKDAYS[60], 11.0), ("broken", _BUSINESS_DAYS[9], 10.0)]
+    corrected = [
+        ("holidays", _WEEKDAYS[50], None), ("holidays", _WEEKDAYS[60], 11.0), ("broken", _BUSINESS_DAYS[9], 10.0)
+    ]
     quotas = [(row_id, *row) for row_id, row in enumerate(rows + resent + late + corrected, start=-5)]
     index_days = [date for i, date in enumerate(_WEEKDAYS) if i % 25 != 3 and not 200 < i < 208]
     index = spoil(walk("", index_days, 1, 0.001), {30: None, 90: 0})
@@ -102,14 +104,19 @@ def _requests() -> list[tuple]:
 
 def _searches() -> list[tuple]:
     texts = ["alfa master fundo de ações", "ＡＬＦＡ", "mastre alfa", "d ouro no 1", None, "  ", "📈", "zzz", "ii", "de"]
-    rows = [(number, moment("2020-01-01 09:00"), text, "feeder" if number % 2 else None) for number, text in enumerate(texts)]
+    rows = [
+        (number, moment("2020-01-01 09:00"), text, "feeder" if number % 2 else None)
+        for number, text in enumerate(texts)
+    ]
     return rows + rows[:2]
 
 
 def _price_files() -> list[tuple]:
     archive = zip_bytes(
         {
-            "z.csv": csv_bytes(_PRICE_HEADER, "master;2019-11-01;1", "master;2019-12-02;2", "new;2019-12-02;4", "new;2019-12-03;4"),
+            "z.csv": csv_bytes(
+                _PRICE_HEADER, "master;2019-11-01;1", "master;2019-12-02;2", "new;2019-12-02;4", "new;2019-12-03;4"
+            ),
             "a.csv": csv_bytes("vl_quota;x;dt_comptc;cnpj_fundo", "1.5;;2019-11-01;master", "", "3;;2019-10-01;feeder"),
         }
     )
@@ -136,8 +143,16 @@ def _price_files() -> list[tuple]:
         ("inf_diario_fi_201912.csv", "2020-01-05 08:00", december),
         ("inf_diario_fi_201912.csv", "2020-01-05 08:00", csv_bytes(_PRICE_HEADER, "master;2019-12-03;")),
         ("inf_diario_fi_201912.csv", "2020-01-05 08:00", b""),
-        ("inf_diario_fi_202001.csv", "2020-01-05 08:00", csv_bytes(_PRICE_HEADER, "master;2020-01-02;4", "flat;2020-01-02;5")),
-        ("inf_diario_fi_202001.csv", "2020-01-05 20:00", csv_bytes(_PRICE_HEADER, "master;2020-01-02;4.0", "flat;2020-01-02;")),
+        (
+            "inf_diario_fi_202001.csv",
+            "2020-01-05 08:00",
+            csv_bytes(_PRICE_HEADER, "master;2020-01-02;4", "flat;2020-01-02;5"),
+        ),
+        (
+            "inf_diario_fi_202001.csv",
+            "2020-01-05 20:00",
+            csv_bytes(_PRICE_HEADER, "master;2020-01-02;4.0", "flat;2020-01-02;"),
+        ),
         ("inf_diario_fi_202001.csv", "2020-01-06 20:00", csv_bytes(_PRICE_HEADER)),
         ("inf_diario_fi_202001.csv", "2020-01-07 20:00", csv_bytes(_PRICE_HEADER, "master;2020-01-03;6")),
         ("inf_diario_fi_202002.csv", "2020-02-04 08:00", csv_bytes(_PRICE_HEADER, "stranger;2020-02-03;1")),
@@ -147,11 +162,23 @@ def _price_files() -> list[tuple]:
 
 def _register_files() -> list[tuple]:
     snapshots = [
-        ("20200101", "2020-01-02 01:00", [f"master;ALFA ANTIGO;{_OPEN};10;20;1;Ações", f"feeder;BETA;{_OPEN};;;", f"flat;;{_OPEN};1"]),
-        ("20200101", "2020-01-02 01:00", [f'master;"ALFA ""A""; B";{_OPEN};-5;12.5;', "master;EXTINTO;CANCELADA;Aberto;10"]),
+        (
+            "20200101",
+            "2020-01-02 01:00",
+            [f"master;ALFA ANTIGO;{_OPEN};10;20;1;Ações", f"feeder;BETA;{_OPEN};;;", f"flat;;{_OPEN};1"],
+        ),
+        (
+            "20200101",
+            "2020-01-02 01:00",
+            [f'master;"ALFA ""A""; B";{_OPEN};-5;12.5;', "master;EXTINTO;CANCELADA;Aberto;10"],
+        ),
         ("20200115", "2020-01-16 01:00", [f"master;GAMA;{_OPEN};1", f"split;gama;{_OPEN};0.00"]),
         ("20200115", "2020-01-17 01:00", [f"feeder;BETA;{_OPEN};N/D;0;0.0", f";SEM ID;{_OPEN};1", "flat;;;Aberto;1"]),
-        ("20200201", "2020-02-05 06:00", [f"master;Beta!;{_OPEN};1", f"feeder;BETA;{_OPEN};1", f"new;NOVO;{_OPEN};1", f"flat;;{_OPEN};1"]),
+        (
+            "20200201",
+            "2020-02-05 06:00",
+            [f"master;Beta!;{_OPEN};1", f"feeder;BETA;{_OPEN};1", f"new;NOVO;{_OPEN};1", f"flat;;{_OPEN};1"],
+        ),
         ("20200202", "2020-02-05 06:00", ["feeder;BETA;EM FUNCIONAMENTO NORMAL;Fechado;1", f"flat;;{_OPEN};2"]),
     ]
     return [

@@ -135,7 +135,9 @@ class PlainWarehouse:
 
     def landed_prices(self) -> list[tuple[str, datetime, list]]:
         landed = publications(self.data_dir, "price_files")
-        return [(*entry, landed[entry]) for entry in self.entries("daily/HIST") + self.entries("daily") if entry in landed]
+        return [
+            (*entry, landed[entry]) for entry in self.entries("daily/HIST") + self.entries("daily") if entry in landed
+        ]
 
     def load_register(self) -> "PlainWarehouse":
         newest = max(self.entries("register"), key=lambda entry: entry[1], default=None)
@@ -170,5 +172,7 @@ class PlainWarehouse:
 
     def prices(self) -> list[tuple]:
         return [
-            (*key, quota, self.sources.get(month)) for month, prices in self.months.items() for key, quota in prices.items()
+            (*key, quota, self.sources.get(month))
+            for month, prices in self.months.items()
+            for key, quota in prices.items()
         ]

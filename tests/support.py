@@ -113,7 +113,9 @@ def zip_bytes(members: dict[str, bytes]) -> bytes:
 
 def html_page(*entries: tuple[str, str]) -> str:
     """A directory page that lists file names with their times."""
-    rows = "".join(f'<tr><td><a href="{name}">{name}</a></td><td>{time}  </td><td>1M</td></tr>\n' for name, time in entries)
+    rows = "".join(
+        f'<tr><td><a href="{name}">{name}</a></td><td>{time}  </td><td>1M</td></tr>\n' for name, time in entries
+    )
     return f"<html><body><table><tr><th>Name</th></tr>\n{rows}</table></body></html>"
 
 

@@ -20,7 +20,8 @@ def test_refresh_then_search_and_report(spark, awkward_dir, tmp_path, capsys):
     assert "Beta!" in capsys.readouterr().out
 
     main(["compare", "master", "new", "--benchmark", "ibov", "--output", f"{tmp_path}/report", *source])
-    assert {row.label for row in spark.read.parquet(f"{tmp_path}/report/details").collect()} == {"Beta!", "NOVO", "IBOV"}
+    details = spark.read.parquet(f"{tmp_path}/report/details")
+    assert {row.label for row in details.collect()} == {"Beta!", "NOVO", "IBOV"}
 
 
 def test_jobs_are_listed_and_run_by_name(awkward_dir, tmp_path, capsys):

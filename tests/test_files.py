@@ -64,7 +64,9 @@ def test_damage_in_a_later_member_spoils_the_whole_archive(spark):
 def test_odd_fields_are_read_whole(spark):
     long_id = 'x;"' * 50_000
     quoted = long_id.replace('"', '""')
-    content = csv_bytes(HEADER, f'"{quoted}";"2020-01-02";"1.5"', "a\x85b;2020-01-02\x85; 1", '5" disk;2020-1-2;1.', ";;")
+    content = csv_bytes(
+        HEADER, f'"{quoted}";"2020-01-02";"1.5"', "a\x85b;2020-01-02\x85; 1", '5" disk;2020-1-2;1.', ";;"
+    )
     scan = pieces.scan_pieces(landed(spark, "x.csv", content + b"last;0000-01-01;-0.5"), pieces.PRICE_FIELDS)
     assert_same_rows(
         scan.select("line_no", "cnpj", "ref_date", "quota"),
@@ -106,7 +108,9 @@ def test_validation_accounts_for_every_line(spark, data_dir, tmp_path):
             kept[cnpj, date] = quota
         rejected = [counts[reason] for reason in ("no_id", "bad_date", "unregistered", "superseded")]
         bad_quotas = sum(quota is None or quota <= 0 for quota in kept.values())
-        expected.append((*publication, len(parts), parts.count(None), len(lines_of(parts)), *rejected, len(kept), bad_quotas))
+        expected.append(
+            (*publication, len(parts), parts.count(None), len(lines_of(parts)), *rejected, len(kept), bad_quotas)
+        )
 
     assert_same_rows(files.price_file_validation(spark, data_dir, str(tmp_path)), expected)
     assert spark.read.parquet(f"{tmp_path}/rejected_lines").count() == sum(sum(row[5:9]) for row in expected)
@@ -119,7 +123,14 @@ def test_restatements_compare_each_publication_with_the_previous(spark, data_dir
         for key, parts in publications(data_dir, "price_files").items()
     ]
     expected = [
-        (name, time, *key, "added" if key not in old else "removed" if key not in new else "changed", old.get(key), new.get(key))
+        (
+            name,
+            time,
+            *key,
+            "added" if key not in old else "removed" if key not in new else "changed",
+            old.get(key),
+            new.get(key),
+        )
         for (old_name, _, old), (name, time, new) in pairwise(versions)
         for key in old | new
         if name == old_name and old.get(key, "absent") != new.get(key, "absent")
@@ -155,7 +166,9 @@ def test_funnel_gives_each_line_its_first_failed_rule(spark, data_dir):
     expected = []
     for key, group in groups.items():
         assets = [values[-1] for values in group if values[-1] is not None]
-        expected.append((*key, len(group), len({values[0] for values in group} - {None}), sum(assets) if assets else None))
+        expected.append(
+            (*key, len(group), len({values[0] for values in group} - {None}), sum(assets) if assets else None)
+        )
     assert_same_rows(files.register_funnel(spark, data_dir), expected)
 
 
@@ -166,7 +179,9 @@ def expected_history(data_dir: str) -> list[tuple]:
     for cnpj in set().union(*snapshots.values()):
         states = [(name, funds.get(cnpj)) for name, funds in snapshots.items()]
         runs = [list(run) for state, run in groupby(states, key=lambda item: item[1]) if state]
-        rows += [(cnpj, version, run[0][0], following.get(run[-1][0]), *run[0][1]) for version, run in enumerate(runs, 1)]
+        rows += [
+            (cnpj, version, run[0][0], following.get(run[-1][0]), *run[0][1]) for version, run in enumerate(runs, 1)
+        ]
     return rows
 
 

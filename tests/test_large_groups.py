@@ -34,7 +34,9 @@ def test_askers_of_a_hot_key_are_spread_and_lose_nothing(scattered):
     askers = scattered.range(3000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
     data = literal_table(scattered, [(-1, 1), (-1, 2), (1, 3), (-2, 4)], "key bigint, value int")
     joined = fan_out_join(askers, data, ["key"], salt="id", per_lane=50)
-    assert_same_rows(joined.select("id", "value"), [(1, 3)] + [(asker, v) for asker in range(0, 3000, 3) for v in (1, 2)])
+    assert_same_rows(
+        joined.select("id", "value"), [(1, 3)] + [(asker, v) for asker in range(0, 3000, 3) for v in (1, 2)]
+    )
     assert max(row["count"] for row in joined.groupBy("key", "lane").count().collect()) <= 2 * 100
 
 
@@ -55,8 +57,12 @@ def test_ranks_run_on_across_partitions(scattered):
     groups = defaultdict(list)
     for row in sorted(rows, key=lambda row: (-row[1], row[2])):
         groups[row[0]].append(row)
-    ranked = with_rank(literal_table(scattered, rows, "key string, score int, id int"), ["key"], [F.desc("score"), F.asc("id")])
-    assert_same_rows(ranked, [(*row, rank, len(group)) for group in groups.values() for rank, row in enumerate(group, 1)])
+    ranked = with_rank(
+        literal_table(scattered, rows, "key string, score int, id int"), ["key"], [F.desc("score"), F.asc("id")]
+    )
+    assert_same_rows(
+        ranked, [(*row, rank, len(group)) for group in groups.values() for rank, row in enumerate(group, 1)]
+    )
 
 
 def test_groups_follow_long_chains_and_hubs(scattered):

@@ -50,7 +50,8 @@ def test_style_clusters_are_tight_and_settled(spark, request, market):
     funds = run(models.fund_style_clusters, spark, data_dir)
     traits = run_sql(
         data_dir,
-        f"""SELECT cnpj, ln(100 * sqrt(252) * stddev_samp(log_return)), corr(log_return, bench_return), avg((log_return > 0)::INT)
+        f"""SELECT cnpj, ln(100 * sqrt(252) * stddev_samp(log_return)), corr(log_return, bench_return),
+                   avg((log_return > 0)::INT)
             FROM ({stages_sql.SHARED_DATES}) WHERE benchmark_id = 'ibov'
             GROUP BY cnpj HAVING count(*) >= 120 AND stddev_samp(log_return) > 0""",
     )
@@ -70,7 +71,9 @@ def test_ranker_names_the_picked_fund_of_most_held_out_searches(spark, large_sam
     assert predictions.search_id.is_unique
     assert (predictions.confidence.isna() == predictions.predicted_cnpj.isna()).all()
     assert predictions.confidence.dropna().between(0, 1).all()
-    picks = query(large_sample_dir, "SELECT DISTINCT search_id, cnpj FROM name_searches JOIN fund_register ON cnpj = chosen_cnpj")
+    picks = query(
+        large_sample_dir, "SELECT DISTINCT search_id, cnpj FROM name_searches JOIN fund_register ON cnpj = chosen_cnpj"
+    )
     held_out = predictions[predictions.held_out].merge(picks)
     right = held_out.predicted_cnpj == held_out.cnpj
     assert right.mean() >= 0.75
@@ -152,7 +155,9 @@ def test_hidden_returns_are_estimated_better_than_by_each_funds_median(spark, la
     assert_same_rows(estimates.drop(columns="predicted_return").itertuples(index=False), expected)
     assert np.isfinite(estimates.predicted_return).all()
     hidden = estimates.dropna()
-    error, naive = ((guess - hidden.actual_return).abs().median() for guess in (hidden.predicted_return, hidden.cnpj.map(medians)))
+    error, naive = (
+        (guess - hidden.actual_return).abs().median() for guess in (hidden.predicted_return, hidden.cnpj.map(medians))
+    )
     assert error <= 0.75 * naive
 
 

@@ -27,7 +27,9 @@ def weights_and_covariances(result, data_dir: str):
         shared = rows.pivot(index="ref_date", columns="series_id", values="log_return").dropna()
         if shared.shape[1] >= 2 and len(shared) >= 60:
             answer = answers.pop(request_id)
-            weights, covariance = answer.weight.to_numpy(), 252 * shared.cov().to_numpy() + 1e-6 * np.eye(shared.shape[1])
+            weights, covariance = answer.weight.to_numpy(), 252 * shared.cov().to_numpy() + 1e-6 * np.eye(
+                shared.shape[1]
+            )
             assert list(answer.series_id) == list(shared.columns)
             assert set(answer.n_dates) == {len(shared)}
             assert weights.min() >= 0
@@ -100,7 +102,9 @@ def test_garch_fit_is_as_likely_as_the_best_of_a_full_grid(spark, data_dir):
             variance = (1 - alpha - beta) * moves.var() + alpha * square + beta * variance
         assert min(fitted) >= 0
         assert sum(fitted) <= 0.99
-        assert (n_obs, log_likelihood, forecast_pct) == pytest.approx((len(moves), likelihood[0], 100 * math.sqrt(252 * variance[0])))
+        assert (n_obs, log_likelihood, forecast_pct) == pytest.approx(
+            (len(moves), likelihood[0], 100 * math.sqrt(252 * variance[0]))
+        )
         assert log_likelihood >= likelihood.max() - 1
     assert not fits
 
@@ -124,7 +128,8 @@ def test_intervals_agree_with_a_larger_independent_bootstrap(spark, data_dir):
 
 def test_quantiles_are_values_near_the_right_position(spark, data_dir):
     groups = defaultdict(list)
-    statement = f"WITH {RETURNS} SELECT classe, ref_date, r FROM daily JOIN fund_register USING (cnpj) WHERE classe NOTNULL"
+    statement = f"""WITH {RETURNS}
+        SELECT classe, ref_date, r FROM daily JOIN fund_register USING (cnpj) WHERE classe IS NOT NULL"""
     for classe, date, value in rows_of(run_sql(data_dir, statement)):
         groups[classe, f"{date:%Y-%m}"].append(value)
         groups[classe, "all"].append(value)

@@ -29,8 +29,8 @@ from tests.support import (
 
 
 def assert_same_tables(warehouse: Warehouse, plain: PlainWarehouse) -> None:
-    assert_same_rows(warehouse.register.read().drop("part"), [(cnpj, *rest) for cnpj, rest in plain.register.items()])
-    assert_same_rows(warehouse.prices.read().drop("ym"), plain.prices())
+    assert_same_rows(warehouse.register.read(), [(cnpj, *rest) for cnpj, rest in plain.register.items()])
+    assert_same_rows(warehouse.prices.read(), plain.prices())
     assert_same_rows(warehouse.rates.read().drop("d_factor"), plain.rates.items())
     assert_same_rows(warehouse.loaded_files(), plain.manifest.items())
 
@@ -81,7 +81,9 @@ def test_daily_run_summarizes_what_it_stored_and_a_second_changes_nothing(spark,
     expected = []
     for key, rows in groups.items():
         values = [value for _, value in rows if value is not None and math.isfinite(value)]
-        expected.append((*key, len(rows), len({cnpj for cnpj, _ in rows} - {None}) or None, sum(values) if values else None))
+        expected.append(
+            (*key, len(rows), len({cnpj for cnpj, _ in rows} - {None}) or None, sum(values) if values else None)
+        )
 
     assert_same_rows(loading.refresh_all(spark, data_dir, str(tmp_path)), expected)
     written = data_files(tmp_path, "prices", "rates", "manifest")
@@ -113,7 +115,8 @@ def test_interrupted_refresh_ends_like_an_unbroken_one(spark, data_dir, tmp_path
     plain = PlainWarehouse(data_dir).load_all()
     sources, rate_days = Counter(row[3] for row in plain.prices()), Counter(f"{date:%Y%m%d}" for date in plain.rates)
     expected = [
-        (name, date, rate_days[name[:8]] if name.endswith(".txt") else sources[name]) for name, date in plain.manifest.items()
+        (name, date, rate_days[name[:8]] if name.endswith(".txt") else sources[name])
+        for name, date in plain.manifest.items()
     ]
     assert_same_rows(loading.refresh_restart(spark, data_dir, str(tmp_path)), expected)
     assert_same_tables(Warehouse(spark, str(tmp_path)), plain)
@@ -167,7 +170,7 @@ def test_backfill_inserts_the_history_of_new_funds_once(spark, data_dir, tmp_pat
     assert expected
     assert_same_rows(loading.backfill_new_funds(spark, data_dir, str(tmp_path)), expected)
     assert_same_rows(loading.backfill_new_funds(spark, data_dir, str(tmp_path)), [])
-    assert_same_rows(Warehouse(spark, str(tmp_path)).prices.read().drop("ym"), plain.prices() + expected)
+    assert_same_rows(Warehouse(spark, str(tmp_path)).prices.read(), plain.prices() + expected)
 
 
 def test_a_mirror_of_the_publishers_folders_loads_and_restates(spark, tmp_path):
@@ -196,6 +199,8 @@ def test_a_mirror_of_the_publishers_folders_loads_and_restates(spark, tmp_path):
     publish("daily/inf_diario_fi_202001.csv", prices("a;2020-01-02;2.5"), "2020-02-04 12:00")
     publish("rates/20200102.txt", b"000000440\r\n", "2020-02-04 12:00")
     refresh.refresh_warehouse(landing, warehouse)
-    assert_same_rows(warehouse.prices.read().select("ref_date", "quota"), [(day("2019-12-30"), 1.0), (day("2020-01-02"), 2.5)])
+    assert_same_rows(
+        warehouse.prices.read().select("ref_date", "quota"), [(day("2019-12-30"), 1.0), (day("2020-01-02"), 2.5)]
+    )
     assert_same_rows(warehouse.rates.read(), [(day("2020-01-02"), 4.4, 1.0001708856)])
     assert data_files(tmp_path, "warehouse/prices/ym=201912") == december

@@ -120,7 +120,9 @@ def test_comparison_details(market, options, expected):
 )
 def test_correlation_is_null_where_a_side_is_flat_on_the_shared_days(market, benchmark_id, expected):
     matrix = Reports.ask(market, ["A", "B"], benchmark=benchmark_id).correlations()
-    assert_same_rows(matrix.where("series_a < series_b").select("series_a", "series_b", "corr"), expected, tolerance=1e-6)
+    assert_same_rows(
+        matrix.where("series_a < series_b").select("series_a", "series_b", "corr"), expected, tolerance=1e-6
+    )
 
 
 def test_unknown_benchmark_is_refused(market):

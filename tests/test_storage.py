@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundmill.scratch import materialize, scratch_scope, shared_folder
-from fundmill.sources.stored_table import StoredTable, in_one_partition
+from fundmill.sources.stored_table import Partition, StoredTable, in_one_partition
 from fundmill.sources.tables import literal_table
 from tests.support import assert_same_rows
 
@@ -17,7 +17,7 @@ def rows(spark, *values):
 
 
 def by_tens(spark, path) -> StoredTable:
-    return StoredTable(spark, str(path), "key int, value string, tens int", {"tens": F.expr("key div 10")})
+    return StoredTable(spark, str(path), "key int, value string", [Partition("tens", F.expr("key div 10"))])
 
 
 def test_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
@@ -25,7 +25,7 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table.upsert(rows(spark, (1, "a"), (2, "b"), (11, "c")), ["key"], "first")
     untouched = set(tmp_path.glob("table/tens=1/*"))
     table.upsert(rows(spark, (2, "B"), (3, "d")), ["key"], "second")
-    assert_same_rows(table.read().drop("tens"), [(1, "a"), (2, "B"), (3, "d"), (11, "c")])
+    assert_same_rows(table.read(), [(1, "a"), (2, "B"), (3, "d"), (11, "c")])
     assert set(tmp_path.glob("table/tens=1/*")) == untouched
     assert not list(tmp_path.glob("table/_journal/*"))
 
@@ -44,15 +44,15 @@ def test_a_merge_that_dies_while_swapping_partitions_is_finished_from_its_journa
         with pytest.raises(RuntimeError):
             table.upsert(rows(spark, (2, "B")), ["key"], "change")
     table.upsert(rows(spark, (2, "B")), ["key"], "change")
-    assert_same_rows(table.read().drop("tens"), [(1, "a"), (2, "B")])
+    assert_same_rows(table.read(), [(1, "a"), (2, "B")])
 
 
 def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path):
-    table = StoredTable(spark, f"{tmp_path}/table", "key int, value int, part int", in_one_partition())
+    table = StoredTable(spark, f"{tmp_path}/table", "key int, value int", [in_one_partition()])
     table.replace_all(rows(spark, (1, "10")))
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         table.replace_all(rows(spark, (2, "no number")))
-    assert_same_rows(table.read().drop("part"), [(1, 10)])
+    assert_same_rows(table.read(), [(1, 10)])
 
 
 def test_a_table_whose_first_write_failed_does_not_exist(spark, tmp_path):

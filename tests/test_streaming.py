@@ -12,8 +12,9 @@ from fundmill.market import Market
 from fundmill.plans import reports_sql, streams, streams_sql
 from fundmill.sources.stored_table import StoredTable
 from fundmill.sources.tables import stream_table
+from fundmill.streaming.alerts import DrawdownAlertFeed
 from fundmill.streaming.files import FundStatusFeed, PriceFileFeed, RateIndexFeed
-from fundmill.streaming.prices import DailyCoverageFeed, DrawdownAlertFeed, LatestPriceFeed, MonthlyReturnFeed
+from fundmill.streaming.prices import DailyCoverageFeed, LatestPriceFeed, MonthlyReturnFeed
 from fundmill.streaming.requests import ComparisonFeed
 from tests.plain_loader import failed_rule, months_of, publications, values_of
 from tests.support import assert_same_rows, day, read_rows, run_sql, write_table
@@ -43,9 +44,13 @@ FEEDS = {
     "fund status": (lambda m, out: FundStatusFeed(m.spark, out), "register_files", last_statuses),
     "rate index": (lambda m, out: RateIndexFeed(m.spark, out), "rate_files", stated_by(streams_sql.RATE_INDEX)),
     "latest price": (lambda m, out: LatestPriceFeed(m.spark, out), "quotas", stated_by(streams_sql.LATEST_PRICES)),
-    "monthly returns": (lambda m, out: MonthlyReturnFeed(m.spark, out), "quotas", stated_by(streams_sql.MONTHLY_RETURNS)),
+    "monthly returns": (
+        lambda m, out: MonthlyReturnFeed(m.spark, out), "quotas", stated_by(streams_sql.MONTHLY_RETURNS)
+    ),
     "alerts": (lambda m, out: DrawdownAlertFeed(m.spark, out), "quotas", stated_by(streams_sql.DRAWDOWN_ALERTS)),
-    "coverage": (lambda m, out: DailyCoverageFeed(m.spark, out, m.register), "quotas", stated_by(streams_sql.DAILY_COVERAGE)),
+    "coverage": (
+        lambda m, out: DailyCoverageFeed(m.spark, out, m.register), "quotas", stated_by(streams_sql.DAILY_COVERAGE)
+    ),
     "comparisons": (ComparisonFeed, "report_requests", stated_by(reports_sql.COMPARISON_DETAILS)),
 }
 
@@ -108,5 +113,6 @@ def test_a_peak_is_alerted_once_across_batches(spark, tmp_path):
         land(tmp_path, "quotas", number, rows)
     alerts = DrawdownAlertFeed(spark, f"{tmp_path}/kept").catch_up(stream_table(spark, str(tmp_path), "quotas", 1))
     assert_same_rows(
-        alerts.select("ref_date", "peak_date"), [(day("2020-01-03"), day("2020-01-01")), (day("2020-01-07"), day("2020-01-06"))]
+        alerts.select("ref_date", "peak_date"),
+        [(day("2020-01-03"), day("2020-01-01")), (day("2020-01-07"), day("2020-01-06"))],
     )
