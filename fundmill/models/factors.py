@@ -1,4 +1,4 @@
-"""The common factors behind fund returns, and the returns they imply for days a fund left out.
+"""The common factors behind fund returns.
 
 The funds-by-funds correlation matrix grows with the square of the market, but has the same
 eigenvalues as the days-by-days product of the same returns. That one is at most a year wide and is
@@ -6,42 +6,26 @@ a plain sum over funds, so Spark adds it up and only it is decomposed.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.functions.finance import FLAT_SQUARES, TRADING_DAYS
-from fundmill.operators.calendar import on_dates_of
 from fundmill.operators.correlation import centre
-from fundmill.operators.packing import as_matrix, pack_series
+from fundmill.operators.packing import matrix_slices, pack_series
 from fundmill.scratch import materialize
 
-N_REPORTED_FACTORS = 3
-MIN_FACTOR_DAYS = 240
-N_FILLING_FACTORS = 10
-MIN_FILLING_DAYS = 120
+N_FACTORS = 3
+MIN_DAYS = 240
 
-_CELLS_PER_SLICE = 2_000_000
 _RANK_TOLERANCE = 1e-10
-# Returns are capped at this many typical moves, so that a typing error cannot become a factor.
-_OUTLIER_LIMIT = 8
-_RIDGE = 0.02
 
 
-def _matrices(batches: Iterator[pa.RecordBatch], days: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    step = max(1, _CELLS_PER_SLICE // max(1, len(days)))
-    for batch in batches:
-        for start in range(0, batch.num_rows, step):
-            funds = batch.slice(start, step)
-            yield funds, as_matrix(funds, days)
-
-
-def _day_products(
+def day_products(
     packed: DataFrame, days: np.ndarray, scale: Callable[[np.ndarray], np.ndarray], periods: Sequence[slice]
 ) -> list[np.ndarray]:
     """For each period of ``days``, ``Z'Z`` over all funds, where ``Z`` is the scaled returns and a 1."""
@@ -49,7 +33,7 @@ def _day_products(
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = [np.zeros((width, width)) for width in widths]
-        for _, returns in _matrices(batches, days):
+        for _, returns in matrix_slices(batches, days):
             scaled = scale(returns)
             for total, period in zip(sums, periods, strict=True):
                 block = np.column_stack([scaled[:, period], np.ones(len(scaled))])
@@ -69,7 +53,7 @@ def _day_products(
     return products
 
 
-def _leading_factors(product: np.ndarray, n_factors: int) -> tuple[np.ndarray, np.ndarray]:
+def leading_factors(product: np.ndarray, n_factors: int) -> tuple[np.ndarray, np.ndarray]:
     """The share of variance and the daily values of each factor, signed so that funds mostly follow it."""
     by_day, fund_totals = product[:-1, :-1], product[-1, :-1]
     eigenvalues, vectors = np.linalg.eigh(by_day)
@@ -78,7 +62,8 @@ def _leading_factors(product: np.ndarray, n_factors: int) -> tuple[np.ndarray, n
     return eigenvalues[leading] / by_day.trace(), factors * np.where(fund_totals @ factors < 0, -1, 1)
 
 
-def _day_numbers(calendar: DataFrame) -> np.ndarray:
+def day_numbers(calendar: DataFrame) -> np.ndarray:
+    """A benchmark's dates in order, counted from 1970 like those of a packed series."""
     return np.array(sorted(row[0] for row in calendar.select(F.unix_date("ref_date")).collect()), np.int32)
 
 
@@ -91,14 +76,14 @@ def _to_unit_length(returns: np.ndarray) -> np.ndarray:
 
 def return_factors(returns: DataFrame, rates: DataFrame) -> DataFrame:
     """Each fund's correlation with the leading principal components of the latest year's returns."""
-    days = _day_numbers(rates)[-TRADING_DAYS:]
+    days = day_numbers(rates)[-TRADING_DAYS:]
     in_year = returns.where(F.unix_date("ref_date").isin(days.tolist()))
-    packed = materialize(pack_series(in_year, ["cnpj"]).where(F.size("days") >= MIN_FACTOR_DAYS))
-    (product,) = _day_products(packed, days, _to_unit_length, [slice(None)])
-    shares, factors = _leading_factors(product, N_REPORTED_FACTORS)
+    packed = materialize(pack_series(in_year, ["cnpj"]).where(F.size("days") >= MIN_DAYS))
+    (product,) = day_products(packed, days, _to_unit_length, [slice(None)])
+    shares, factors = leading_factors(product, N_FACTORS)
 
     def loadings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for funds, matrix in _matrices(batches, days):
+        for funds, matrix in matrix_slices(batches, days):
             scaled = _to_unit_length(matrix)
             fund, factor = np.nonzero(np.outer(scaled.any(axis=1), shares))
             yield pa.record_batch(
@@ -111,59 +96,3 @@ def return_factors(returns: DataFrame, rates: DataFrame) -> DataFrame:
             )
 
     return packed.mapInArrow(loadings, "cnpj string, factor int, loading double, explained_share double")
-
-
-def _robust_scores(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each fund's returns in typical moves from its median, 0 if missing; that median; and that move."""
-    median = np.nanmedian(returns, axis=1, keepdims=True)
-    typical = np.nanmedian(np.abs(returns - median), axis=1, keepdims=True)
-    scores = np.nan_to_num((returns - median) / np.where(typical > 0, typical, np.inf))
-    return scores.clip(-_OUTLIER_LIMIT, _OUTLIER_LIMIT), median, typical
-
-
-def _explained(scores: np.ndarray, known: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """Regress each fund on the factors over its known days, and return the fit on all days."""
-    normal = np.tensordot(known, factors[:, :, None] * factors[:, None, :], 1) + _RIDGE * np.eye(factors.shape[1])
-    return np.linalg.solve(normal, (scores @ factors)[:, :, None])[:, :, 0] @ factors.T
-
-
-def fill_missing_returns(returns: DataFrame, rates: DataFrame) -> DataFrame:
-    """Estimate the business-day returns that a fund lacks from its exposure to that year's factors.
-
-    To show the accuracy, funds whose id ends in 0 or 5 have their returns on each month's 15th
-    hidden from the model; those rows come with the ``actual_return``.
-    """
-    days = _day_numbers(rates)
-    _, starts = np.unique(days.astype("datetime64[D]").astype("datetime64[Y]"), return_index=True)
-    years = [slice(*bounds) for bounds in pairwise([*starts, len(days)])]
-
-    fund, day = Window.partitionBy("cnpj"), F.unix_date("ref_date")
-    hidden = (F.dayofmonth("ref_date") == 15) & F.right("cnpj", F.lit(1)).isin("0", "5")
-    reported = (
-        on_dates_of(returns, rates)
-        .withColumns({"first_day": F.min(day).over(fund), "last_day": F.max(day).over(fund)})
-        .withColumn("n_obs", F.count("*").over(fund))
-        .where(F.col("n_obs") >= MIN_FILLING_DAYS)
-    )
-    packed = materialize(pack_series(reported.where(~hidden), ["cnpj", "first_day", "last_day"]))
-    products = _day_products(packed, days, lambda matrix: _robust_scores(matrix)[0], years)
-    factors = [_leading_factors(product, N_FILLING_FACTORS)[1] for product in products]
-
-    def estimates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for funds, matrix in _matrices(batches, days):
-            (scores, median, typical), known = _robust_scores(matrix), ~np.isnan(matrix)
-            fitted = [_explained(scores[:, year], known[:, year], factors[index]) for index, year in enumerate(years)]
-            alive = (funds["first_day"].to_numpy()[:, None] <= days) & (days <= funds["last_day"].to_numpy()[:, None])
-            row, column = np.nonzero(alive & ~known)
-            yield pa.record_batch(
-                {
-                    "cnpj": funds["cnpj"].take(row),
-                    "ref_date": pa.array(days[column], pa.date32()),
-                    "predicted_return": (median + typical * np.hstack(fitted))[row, column],
-                }
-            )
-
-    predicted = packed.mapInArrow(estimates, "cnpj string, ref_date date, predicted_return double")
-    actual = reported.where(hidden).select("cnpj", "ref_date", F.col("log_return").alias("actual_return"))
-    # A fund all of whose returns are hidden has no model.
-    return actual.join(predicted, ["cnpj", "ref_date"], "full").fillna(0.0, "predicted_return")

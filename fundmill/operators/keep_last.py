@@ -6,19 +6,20 @@ the shuffle, so a key that is resent millions of times costs one row per task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.scratch import materialize
 
 
-def _position(order: Sequence[str]) -> Column:
-    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
-
-
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key, with the ``values`` of the row that comes last by ``order``, nulls included."""
-    return rows.groupBy(*keys).agg(*(F.max_by(name, _position(order)).alias(name) for name in values))
+    groups = rows.groupBy(*keys)
+    if len(order) == 1:
+        # Without a struct in its buffer Spark aggregates by hashing, and need not sort.
+        return groups.agg(*(F.max_by(name, order[0]).alias(name) for name in values))
+    last = F.max(F.struct(*dict.fromkeys([*order, *values]))).alias("last")
+    return groups.agg(last).select(*keys, *(f"last.{name}" for name in values))
 
 
 def mark_superseded(rows: DataFrame, keys: Sequence[str], order: Sequence[str], verdict: str) -> DataFrame:
@@ -27,10 +28,10 @@ def mark_superseded(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     repeated = materialize(
         rows.where(undecided)
         .groupBy(*keys)
-        .agg(F.count("*").alias("n_rows"), F.max(_position(order)).alias("last_position"))
+        .agg(F.count("*").alias("n_rows"), F.max(F.struct(*order)).alias("last_position"))
         .where("n_rows > 1")
     )
-    superseded = undecided & (_position(order) < F.col("last_position"))
+    superseded = undecided & (F.struct(*order) < F.col("last_position"))
     return (
         rows.join(repeated, list(keys), "left")
         .withColumn(verdict, F.when(superseded, "superseded").otherwise(F.col(verdict)))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+_CELLS_PER_SLICE = 2_000_000
+
 
 def pack_series(rows: DataFrame, keys: Sequence[str], value: str = "log_return") -> DataFrame:
     """One row per key, with its ``days`` (counted from 1970) and ``values`` as arrays in date order."""
@@ -38,6 +40,17 @@ def as_matrix(packed: pa.Table | pa.RecordBatch, calendar: np.ndarray | None = N
     return matrix
 
 
+def matrix_slices(
+    batches: Iterator[pa.RecordBatch], calendar: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches of packed series in slices, each with its `as_matrix`, of a bounded number of cells."""
+    step = max(1, _CELLS_PER_SLICE // max(1, len(calendar)))
+    for batch in batches:
+        for start in range(0, batch.num_rows, step):
+            part = batch.slice(start, step)
+            yield part, as_matrix(part, calendar)
+
+
 def map_series(packed: DataFrame, fit: Callable[[np.ndarray], tuple | None], schema: str) -> DataFrame:
     """Reduce each fund's values to the columns in ``schema`` by ``fit``; None leaves the fund out."""
     result = StructType.fromDDL(f"cnpj string, {schema}")

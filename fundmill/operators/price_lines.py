@@ -9,11 +9,10 @@ from fundmill.functions.dates import month_key
 from fundmill.operators.keep_last import keep_last, mark_superseded
 from fundmill.operators.register import registered_only
 from fundmill.scratch import materialize
-from fundmill.sources.pieces import FILE_ORDER, PRICE_FIELDS, PUBLICATION, scan_pieces
+from fundmill.sources.pieces import FILE_ORDER, PRICE_FIELDS, PUBLICATION, UNREADABLE, scan_pieces
 from fundmill.sources.tables import literal_table
 
 PRICE_KEY = ["cnpj", "ref_date"]
-UNREADABLE = "unreadable"
 # Why a line is not stored, in the order in which the reasons are tested.
 LINE_REASONS = ("no_id", "bad_date", "unregistered", "superseded")
 

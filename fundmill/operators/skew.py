@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundmill.session import SHUFFLE_PARTITIONS
+
 
 def fan_out_join(
     askers: DataFrame, data: DataFrame, keys: Sequence[str], salt: str, per_lane: int = 128
@@ -29,5 +31,5 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Naming the number of partitions keeps adaptive execution from merging them by their size.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)

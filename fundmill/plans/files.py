@@ -1,6 +1,6 @@
 """Jobs that inspect what the publishers have listed and what has landed, without a warehouse."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.operators import catalog, price_lines, register
@@ -10,15 +10,20 @@ from fundmill.sources.landing import PRICE_FILES, REGISTER_FILES, TableLanding
 from fundmill.sources.listings import page_entries
 from fundmill.sources.pieces import PRICE_FIELDS, REGISTER_FIELDS, Publication
 from fundmill.sources.stored_table import StoredTable, in_one_partition
-from fundmill.sources.tables import read_table
+from fundmill.sources.tables import literal_table, read_table
+
+_MERGED_SNAPSHOTS = "file_name string, published_at timestamp_ntz, n_pieces bigint"
 
 
 def listing_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every saved directory page, with its format and location."""
     pages = read_table(spark, data_dir, "listings")
-    is_current = F.col("listing_id") == F.max("listing_id").over(Window.partitionBy("folder"))
-    return catalog.with_location(page_entries(pages.withColumn("is_current", is_current))).select(
-        "listing_id", "pos", "folder", "file_name", "url_date", "file_format", "path", "is_current"
+    current = pages.groupBy("folder").agg(F.max("listing_id").alias("listing_id"), F.lit(True).alias("is_current"))
+    return (
+        catalog.with_location(page_entries(pages))
+        .join(current, ["listing_id", "folder"], "left")
+        .fillna(False, "is_current")
+        .select("listing_id", "pos", "folder", "file_name", "url_date", "file_format", "path", "is_current")
     )
 
 
@@ -29,24 +34,22 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.file_status(landing.catalog(), manifest, landing.pieces(PRICE_FILES), landing.rate_files())
 
 
-def _deliver_price_lines(scan: DataFrame, output_dir: str | None, *origin: str) -> DataFrame:
-    """Store a scan and, read off that copy, the list of its unreadable pieces."""
-    output_dir = output_dir or scratch_path(scan.sparkSession, "scan")
-    stored = deliver(output_dir, scan=scan.drop("line"))
-    deliver(output_dir, unreadable_pieces=pieces.unreadable_pieces(stored))
-    return pieces.readable_lines(stored).select(*origin, "cnpj", "ref_date", "quota")
+def _set_unreadable_aside(scan: DataFrame, output_dir: str | None, *origin: str) -> DataFrame:
+    """Write the list of a scan's unreadable pieces, and return its prices with their ``origin``."""
+    deliver(output_dir or scratch_path(scan.sparkSession, "scan"), unreadable_pieces=pieces.unreadable_pieces(scan))
+    return pieces.readable_lines(scan).select(*origin, "cnpj", "ref_date", "quota")
 
 
 def price_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed lines of every landed price CSV, whatever its layout; unreadable pieces are set aside."""
     scan = pieces.scan_csv_pieces(read_table(spark, data_dir, "price_files"), PRICE_FIELDS)
-    return _deliver_price_lines(scan, output_dir, "piece_id", "line_no", "file_name")
+    return _set_unreadable_aside(scan, output_dir, "piece_id", "line_no", "file_name")
 
 
 def price_zip_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed lines of every member of every landed archive; unreadable pieces are set aside."""
     scan = pieces.scan_archive_pieces(read_table(spark, data_dir, "price_files"), PRICE_FIELDS)
-    return _deliver_price_lines(scan, output_dir, "piece_id", "member_pos", "line_no", "file_name", "member_name")
+    return _set_unreadable_aside(scan, output_dir, "piece_id", "member_pos", "line_no", "file_name", "member_name")
 
 
 def price_file_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,15 +85,19 @@ def register_history(spark: SparkSession, data_dir: str, output_dir: str | None
     """Each fund's versions of name, class and fees. Only snapshots that are new since the last run are read."""
     output_dir = output_dir or scratch_path(spark, "history")
     history = StoredTable(spark, f"{output_dir}/register_history", register.HISTORY, [in_one_partition()])
-    merged = StoredTable(spark, f"{output_dir}/merged_snapshots", "file_name string, published_at timestamp_ntz")
+    merged = StoredTable(spark, f"{output_dir}/merged_snapshots", _MERGED_SNAPSHOTS)
 
     landing = TableLanding(spark, data_dir)
-    snapshots = landing.pieces(REGISTER_FILES).groupBy("file_name").agg(F.max("published_at").alias("published_at"))
-    # A republished snapshot invalidates the history from its own day on. There is one a day at most.
-    first_new = snapshots.subtract(merged.read()).agg(F.min("file_name")).scalar()
-    pending = sorted(Publication(*row) for row in snapshots.where(F.col("file_name") >= first_new).collect())
+    snapshots = (
+        landing.pieces(REGISTER_FILES)
+        .groupBy("file_name")
+        .agg(F.max("published_at").alias("published_at"), F.count("*").alias("n_pieces"))
+    )
+    # A snapshot that has changed invalidates the history from its own day on. There is one a day at most.
+    first_changed = snapshots.subtract(merged.read()).agg(F.min("file_name")).scalar()
+    pending = sorted(snapshots.where(F.col("file_name") >= first_changed).collect())
     if pending:
-        lines = landing.scan(REGISTER_FILES, pending)
-        history.replace_all(register.merge_snapshots(history.read(), lines, [name for name, _ in pending]))
-        merged.overwrite(snapshots)
-    return history.read().drop("part")
+        lines = landing.scan(REGISTER_FILES, [Publication(row.file_name, row.published_at) for row in pending])
+        history.replace_all(register.merge_snapshots(history.read(), lines, [row.file_name for row in pending]))
+        merged.append(literal_table(spark, pending, _MERGED_SNAPSHOTS))
+    return history.read()

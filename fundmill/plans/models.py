@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.market import Market
-from fundmill.models import anomalies, bootstrap, closure, factors, fund_profiles, volatility
+from fundmill.models import anomalies, bootstrap, closure, factors, fund_profiles, imputation, volatility
 from fundmill.models.search_ranker import predict_choices
 from fundmill.operators.calendar import shared_dates
 from fundmill.operators.returns import price_moves
@@ -18,7 +18,7 @@ def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the returns that funds failed to report, from how the other funds moved."""
     market = Market(spark, data_dir)
-    return factors.fill_missing_returns(market.fund_returns, market.rates)
+    return imputation.fill_missing_returns(market.fund_returns, market.rates)
 
 
 def return_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from fundmill.session import cached
 def logged_requests(spark: SparkSession, data_dir: str) -> Reports:
     """The reports on all of the data folder's ``report_requests``."""
     market = Market(spark, data_dir)
-    return Reports(market, market.table("report_requests"))
+    return Reports.answer(market, market.table("report_requests"))
 
 
 def series_returns(spark: SparkSession, data_dir: str) -> DataFrame:

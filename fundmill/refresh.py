@@ -25,7 +25,7 @@ from fundmill.scratch import materialize, staged
 from fundmill.session import run_together
 from fundmill.sources.landing import PRICE_FILES, REGISTER_FILES, Landing
 from fundmill.sources.listings import RATE_SUFFIX
-from fundmill.sources.pieces import Publication
+from fundmill.sources.pieces import UNREADABLE, Publication
 from fundmill.sources.rate_files import scan_rate_files
 from fundmill.sources.tables import SCHEMAS, literal_table
 from fundmill.sources.warehouse import LOAD_LOG, Warehouse
@@ -83,17 +83,23 @@ def _steps(landing: Landing, warehouse: Warehouse, run_at: datetime | None) -> I
     yield Step.RATES_RECORDED
 
 
-def newest_register(landing: Landing) -> DataFrame | None:
-    """The eligible funds of the newest listed snapshot; None if there is none or it has not landed."""
+def _scan_newest_snapshot(landing: Landing) -> DataFrame | None:
+    """The lines of the newest listed register snapshot; None if there is none or it has not landed."""
     snapshot = catalog.landed_publications(catalog.latest_snapshot(landing.catalog()), landing.pieces(REGISTER_FILES))
-    return clean_register(landing.scan(REGISTER_FILES, snapshot)) if snapshot else None
+    return landing.scan(REGISTER_FILES, snapshot) if snapshot else None
 
 
 def refresh_register(landing: Landing, warehouse: Warehouse) -> None:
-    """Replace the stored register with the newest snapshot, if that has landed."""
-    register = newest_register(landing)
-    if register is not None:
-        warehouse.register.replace_all(register)
+    """Replace the stored register with the eligible funds of the newest snapshot, if that has landed."""
+    scan = _scan_newest_snapshot(landing)
+    if scan is None:
+        return
+    unreadable = scan.where(F.isnull("line_no")).withColumn("reason", F.lit(UNREADABLE))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.register.replace_all(clean_register(scan)),
+        lambda: warehouse.rejected_lines.overwrite(unreadable),
+    )
 
 
 def refresh_prices(landing: Landing, warehouse: Warehouse) -> PriceLoad:
@@ -191,14 +197,14 @@ def backfill(landing: Landing, warehouse: Warehouse, known_funds: DataFrame) ->
     Returns the inserted rows.
     """
     stored = warehouse.prices.read()
-    register, publications = run_together(
+    snapshot, publications = run_together(
         warehouse.spark,
-        lambda: newest_register(landing),
+        lambda: _scan_newest_snapshot(landing),
         lambda: catalog.landed_publications(catalog.price_entries(landing.catalog()), landing.pieces(PRICE_FILES)),
     )
-    if register is None or not publications:
+    if snapshot is None or not publications:
         return stored.limit(0)
-    newcomers = materialize(register.select("cnpj").join(known_funds, "cnpj", "left_anti"))
+    newcomers = materialize(clean_register(snapshot).select("cnpj").join(known_funds, "cnpj", "left_anti"))
     history = price_lines.fund_histories(landing.scan(PRICE_FILES, publications), newcomers)
     already_stored = stored.join(newcomers, "cnpj", "left_semi")
     missing = materialize(history.join(already_stored, price_lines.PRICE_KEY, "left_anti"))

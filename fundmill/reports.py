@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.functions.dates import FIRST_DAY, LAST_DAY, in_history
-from fundmill.functions.finance import BENCHMARK_IDS, RATE_ID
+from fundmill.functions.finance import BENCHMARK_IDS, INDEX_ID, RATE_ID
 from fundmill.market import Market
 from fundmill.operators import comparison, performance, returns
 from fundmill.operators.calendar import beside_own_benchmark, shared_dates
@@ -64,20 +64,24 @@ class MarketReports:
 
 
 class Reports:
-    """The answers to a table of requests with the columns of ``report_requests``. All are lazy.
+    """The answers to requests with the columns of ``report_requests``. All are lazy.
 
-    ``prices`` may narrow the market's prices to those that the requests can need.
+    Start from `answer` for a table of requests, or from `ask` for a single one. Both narrow the
+    market's prices to those that the requests can need.
     """
 
-    def __init__(self, market: Market, requests: DataFrame, prices: DataFrame | None = None):
+    def __init__(self, market: Market, requests: DataFrame, prices: DataFrame, index_prices: DataFrame):
         self.market = market
         self.requests = requests
-        if prices is None:
-            # Where the ids are few enough to broadcast, Spark applies this filter at the scan.
-            listed_ids = requests.select(F.explode("fund_ids").alias("cnpj")).distinct()
-            prices = market.prices.join(listed_ids, "cnpj", "left_semi")
-        self.benchmarks = returns.benchmark_returns(market.rates, market.index_prices)
-        self.series = returns.series_returns(prices, market.rates, market.index_prices)
+        self.benchmarks = returns.benchmark_returns(market.rates, index_prices)
+        self.series = returns.series_returns(prices, market.rates, index_prices)
+
+    @classmethod
+    def answer(cls, market: Market, requests: DataFrame) -> "Reports":
+        """The reports for every row of ``requests``."""
+        # Where the ids are few enough to broadcast, Spark applies this filter at the scan.
+        listed_ids = requests.select(F.explode("fund_ids").alias("cnpj")).distinct()
+        return cls(market, requests, market.prices.join(listed_ids, "cnpj", "left_semi"), market.index_prices)
 
     @classmethod
     def ask(
@@ -99,9 +103,12 @@ class Reports:
         ids = [fund_ids] if isinstance(fund_ids, str) else list(fund_ids)
         first, last = _as_date(start, FIRST_DAY), _as_date(end, LAST_DAY)
         request = (1, None, ids, first, last, benchmark, best_start_date)
-        prices = market.prices_between(first - timedelta(FUND_LOOKBACK_DAYS), last)
-        requests = literal_table(market.spark, [request], SCHEMAS["report_requests"])
-        return cls(market, requests, prices.where(F.col("cnpj").isin(ids)))
+        prices = market.prices_between(first - timedelta(FUND_LOOKBACK_DAYS), last).where(F.col("cnpj").isin(ids))
+        if INDEX_ID in (benchmark, *ids):
+            index_prices = market.index_prices
+        else:
+            index_prices = literal_table(market.spark, [], SCHEMAS["index_prices"])
+        return cls(market, literal_table(market.spark, [request], SCHEMAS["report_requests"]), prices, index_prices)
 
     @cached_property
     def listed_returns(self) -> DataFrame:

@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmill.session import run_together
+from fundmill.session import is_local, run_together
 from fundmill.sources.filesystem import staging_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     own_folder = tempfile.mkdtemp(prefix="fundmill-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep the block's scratch files in a new folder of their own, and remove it when the block ends.
+    """Keep the block's scratch files in a new folder of their own, and remove it if the block succeeds.
 
     Results are lazy and may read scratch files, so they must be stored or shown inside the block.
     """

@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these settings; they only make the jobs faster.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -28,7 +30,15 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Leave ``master`` unset under ``spark-submit``, which supplies it."""
     builder = SparkSession.builder.appName("fundmill").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and not spark.conf.get(SHUFFLE_PARTITIONS, None):
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -20,6 +20,9 @@ from fundmill.functions.formats import ENCODING, parse_date, parse_number, parse
 from fundmill.sources.archives import expand_archives
 
 ARCHIVE_SUFFIX = ".zip"
+# The reason under which an unreadable piece is quarantined.
+UNREADABLE = "unreadable"
+
 PUBLICATION = ["file_name", "published_at"]
 FILE_ORDER = ["piece_id", "member_pos", "line_no"]
 

@@ -1,5 +1,6 @@
 """A partitioned Parquet table whose writes are safe to repeat. It assumes one writer at a time."""
 
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -83,7 +84,9 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
-        self._writer(rows).mode("append").parquet(self.path)
+        # Under Hadoop's default attempt id, the commit would also publish what a killed write left.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows).mode("append").options(**attempt).parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in and leave the others alone.

@@ -24,7 +24,7 @@ class ComparisonFeed(Feed):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            reports = Reports(self.market, batch)
+            reports = Reports.answer(self.market, batch)
             run_together(
                 self.spark,
                 lambda: append_once(self.answers, reports.details(), batch_id),

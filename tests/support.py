@@ -6,6 +6,7 @@ import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -119,6 +120,12 @@ def html_page(*entries: tuple[str, str]) -> str:
     return f"<html><body><table><tr><th>Name</th></tr>\n{rows}</table></body></html>"
 
 
+@cache
+def trigrams(folded: str) -> frozenset[str]:
+    """The three-character runs of a text's words, each word with a space at both ends."""
+    return frozenset(f" {word} "[start : start + 3] for word in folded.split() for start in range(len(word)))
+
+
 def components(nodes: Iterable[str], links: Iterable[Sequence[str]]) -> dict[str, set[str]]:
     """For each node, all nodes that chains of links tie it to."""
     groups = {node: {node} for node in nodes}

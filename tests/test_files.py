@@ -191,6 +191,6 @@ def test_history_holds_each_run_of_equal_attributes(spark, data_dir):
 
 def test_history_is_the_same_when_snapshots_are_merged_as_they_land(spark, awkward_dir, tmp_path):
     all_pieces = read_rows(awkward_dir, "register_files")
-    for step, n_landed in enumerate((2, 3, 4, 5, 6, 6)):
+    for step, n_landed in enumerate((1, 3, 4, 6, 6)):
         data_dir = write_tables(tmp_path / f"day{step}", register_files=all_pieces[:n_landed])
         assert_same_rows(files.register_history(spark, data_dir, f"{tmp_path}/kept"), expected_history(data_dir))

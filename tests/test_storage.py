@@ -55,6 +55,13 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path):
     assert_same_rows(table.read(), [(1, 10)])
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/table", "key int, value string")
+    rows(spark, (1, "left over")).write.parquet(f"{table.path}/_temporary/0/task_1_0001_m_000000")
+    table.append(rows(spark, (1, "a")))
+    assert_same_rows(table.read(), [(1, "a")])
+
+
 def test_a_table_whose_first_write_failed_does_not_exist(spark, tmp_path):
     table = by_tens(spark, tmp_path / "table")
     (tmp_path / "table/.spark-staging-1").mkdir(parents=True)
