@@ -22,8 +22,8 @@ from fundmill.operators.correlation import correlation_matrix
 from fundmill.operators.packing import pack_series
 from fundmill.operators.requests import MEMBER, windowed_returns
 from fundmill.operators.returns import accumulated_pct
-from fundmill.operators.skew import spread
 from fundmill.operators.tiles import BLOCK_SIZE
+from fundmill.session import spread
 
 METRICS = ["volatility_pct", "sharpe", "annualized_return_pct", "total_return_pct"]
 

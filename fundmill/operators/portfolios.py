@@ -11,16 +11,18 @@ from pyspark.sql.types import StructType
 
 from fundmill.functions.dates import month_label
 from fundmill.functions.finance import RATE_ID, TRADING_DAYS
+from fundmill.operators.correlation import centre
 from fundmill.operators.packing import as_matrix, pack_series
 from fundmill.operators.performance import monthly_returns
 from fundmill.operators.requests import MEMBER
-from fundmill.operators.skew import spread
+from fundmill.session import spread
 
 MIN_SHARED_DAYS = 60
 # Added to each yearly variance, so that flat and identical funds still have one best mix.
 RIDGE = 1e-6
 
-_TOLERANCE = 1e-7
+_TOLERANCE = 1e-9
+_MAX_STEPS = 500
 _WEIGHTS = "request_id bigint, series_id string, n_dates bigint, weight double, volatility_pct double"
 
 
@@ -35,51 +37,55 @@ def equal_weight_returns(returns: DataFrame) -> DataFrame:
     return months.select("request_id", month_label("month").alias("period"), "n_members", "return_pct", nav)
 
 
-def minimum_variance(covariance: np.ndarray) -> np.ndarray:
-    """Long-only holdings of least variance, to scale, by Lawson and Hanson's active-set method.
+def _solve(shocks: np.ndarray, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve ``(shocks shocks' + diagonal) x = target`` in the space of funds or of days, whichever is smaller."""
+    n_funds, n_days = shocks.shape
+    if n_funds <= n_days:
+        return np.linalg.solve(shocks @ shocks.T + np.diag(diagonal), target)
+    scaled = shocks / diagonal[:, None]
+    return target / diagonal - scaled @ np.linalg.solve(np.eye(n_days) + shocks.T @ scaled, target @ scaled)
 
-    Minimizing ``x'Cx / 2 - sum(x)`` over ``x >= 0`` gives the same mix without a budget constraint.
-    """
-    holdings = np.zeros(len(covariance))
-    held = np.zeros(len(covariance), bool)
-    while (gain := np.where(held, 0, 1 - covariance @ holdings)).max() > _TOLERANCE:
-        held[gain.argmax()] = True
-        total_before = holdings.sum()
-        while True:
-            target = np.zeros_like(holdings)
-            target[held] = np.linalg.solve(covariance[np.ix_(held, held)], np.ones(held.sum()))
-            short = np.flatnonzero(target < 0)
-            if not len(short):
-                break
-            reach = holdings[short] / (holdings[short] - target[short])
-            holdings += reach.min() * (target - holdings)
-            held[short[reach.argmin()]] = False
-        holdings = target
-        # The total rises with every true improvement; otherwise only rounding is left to gain.
-        if holdings.sum() <= total_before:
-            break
-    return holdings
-
-
-def risk_parity(covariance: np.ndarray) -> np.ndarray:
-    """Holdings that contribute equal risk, to scale: the minimum of ``x'Cx / 2 - sum(ln x)``.
-
-    That function is self-concordant, so damped Newton steps always converge (Spinu, 2013).
+
+def _balance(shocks: np.ndarray, reward: float, contribution: float) -> np.ndarray:
+    """The positive holdings ``x`` at which ``x * (Cx - reward)`` is ``contribution`` for every fund.
+
+    ``C`` is ``shocks shocks'`` plus the ridge. This is a primal-dual interior-point method, which
+    needs a few dozen Newton steps however many funds there are and however alike.
     """
-    holdings = 1 / np.sqrt(covariance.diagonal())
-    decrement = np.inf
-    while decrement > _TOLERANCE:
-        gradient = covariance @ holdings - 1 / holdings
-        step = np.linalg.solve(covariance + np.diag(holdings**-2), gradient)
-        decrement = np.sqrt(abs(gradient @ step))
-        holdings -= step / (1 + decrement)
-    return holdings
+    volatility = np.sqrt((shocks**2).sum(axis=1) + RIDGE)
+    reward *= volatility.min()
+    # Funds that hedge each other can be held far beyond their own risk; it is quicker to start above.
+    start = max(1, reward**2 / RIDGE)
+    holdings, slack = start / volatility, start * volatility
+    for _ in range(_MAX_STEPS):
+        marginal = shocks @ (holdings @ shocks) + RIDGE * holdings - reward
+        products = holdings * slack
+        if max(np.abs(products - contribution).max(), np.abs((marginal - slack) / volatility).max()) < _TOLERANCE:
+            return holdings
+        pull = max(contribution, products.mean() / 10) / holdings
+        step = _solve(shocks, RIDGE + slack / holdings, pull - marginal)
+        slack_step = pull - slack - slack / holdings * step
+        # Stop short of the point at which a holding or a slack would reach zero.
+        length = 0.98 / max(0.98, (-step / holdings).max(), (-slack_step / slack).max())
+        holdings, slack = holdings + length * step, slack + length * slack_step
+    raise ArithmeticError("The portfolio weights did not converge.")
+
+
+def minimum_variance(shocks: np.ndarray) -> np.ndarray:
+    """Long-only holdings of least variance, to scale: all that are held have the same marginal risk."""
+    return _balance(shocks, reward=1, contribution=0)
+
+
+def risk_parity(shocks: np.ndarray) -> np.ndarray:
+    """Holdings that all contribute the same risk, to scale."""
+    return _balance(shocks, reward=0, contribution=1)
 
 
 def optimal_weights(returns: DataFrame, solve: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Weigh each request's series, the rate aside, by ``solve`` of their covariance on shared days.
+    """Weigh each request's series, the rate aside, by their returns on the days that all have.
 
-    A task holds one request at a time, with one packed row per id that the request lists.
+    ``solve`` gets those returns as shocks, centred and scaled so that their products are the yearly
+    covariances. A task holds one request at a time, with one packed row per id that it lists.
     """
     schema = StructType.fromDDL(_WEIGHTS)
     arrow_schema = to_arrow_schema(schema)
@@ -91,10 +97,10 @@ def optimal_weights(returns: DataFrame, solve: Callable[[np.ndarray], np.ndarray
         n_members, n_dates = shared.shape
         if n_members < 2 or n_dates < MIN_SHARED_DAYS:
             return arrow_schema.empty_table()
-        covariance = TRADING_DAYS * np.cov(shared) + RIDGE * np.eye(n_members)
-        holdings = solve(covariance)
+        shocks = centre(shared) * np.sqrt(TRADING_DAYS / (n_dates - 1))
+        holdings = solve(shocks)
         weights = holdings / holdings.sum()
-        volatility_pct = 100 * np.sqrt(weights @ covariance @ weights)
+        volatility_pct = 100 * np.sqrt(((weights @ shocks) ** 2).sum() + RIDGE * (weights**2).sum())
         figures = [np.full(n_members, n_dates), weights, np.full(n_members, volatility_pct)]
         return pa.table([members["request_id"], members["series_id"], *figures], schema=arrow_schema)
 

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.session import SHUFFLE_PARTITIONS
-
 
 def fan_out_join(
     askers: DataFrame, data: DataFrame, keys: Sequence[str], salt: str, per_lane: int = 128
@@ -23,13 +21,3 @@ def fan_out_join(
     copied = data.join(lanes, keys).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
     # Broadcasting the askers would put all lanes of a key back into the task that holds its data.
     return dealt.drop("n_lanes").hint("merge").join(copied.drop("n_lanes"), [*keys, "lane"])
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` for a step whose cost is in computing, not in bytes.
-
-    Naming the number of partitions keeps adaptive execution from merging them by their size.
-    """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)

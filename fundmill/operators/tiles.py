@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fundmill.operators.skew import spread
+from fundmill.session import spread
 
 BLOCK_SIZE = 512
 

@@ -64,8 +64,7 @@ def requested_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requested_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deliver each requested series' performance table and accumulated return, and return the table."""
-    reports = logged_requests(spark, data_dir)
-    with cached(reports.series):
+    with logged_requests(spark, data_dir).sharing_returns() as reports:
         return deliver(
             output_dir or scratch_path(spark, "performance"),
             performance_table=reports.performance_table(),
@@ -98,8 +97,7 @@ def compare_funds(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Requests with an unknown benchmark are set aside in a table of their own.
     """
-    reports = logged_requests(spark, data_dir)
-    with cached(reports.series):
+    with logged_requests(spark, data_dir).sharing_returns() as reports:
         return deliver(
             output_dir or scratch_path(spark, "comparison"),
             details=reports.details(),

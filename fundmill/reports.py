@@ -1,6 +1,8 @@
 """Returns, performance and comparison reports: on the whole market, or on one request or millions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import cached_property
 
@@ -22,16 +24,17 @@ from fundmill.operators.requests import (
     windowed_benchmark,
     windowed_returns,
 )
+from fundmill.scratch import staged
 from fundmill.sources.tables import SCHEMAS, literal_table
 
 _KEY = ["request_id", "series_id"]
 
 
+@dataclass(frozen=True)
 class MarketReports:
     """The reports on every fund over all dates. All are lazy."""
 
-    def __init__(self, market: Market):
-        self.market = market
+    market: Market
 
     def returns(self) -> DataFrame:
         """Daily log return, growth of one unit and accumulated percentage of funds, index and rate."""
@@ -63,6 +66,7 @@ class MarketReports:
         return screened.select("benchmark_id", "series_id", "n_obs", *comparison.METRICS)
 
 
+@dataclass(frozen=True)
 class Reports:
     """The answers to requests with the columns of ``report_requests``. All are lazy.
 
@@ -70,18 +74,22 @@ class Reports:
     market's prices to those that the requests can need.
     """
 
-    def __init__(self, market: Market, requests: DataFrame, prices: DataFrame, index_prices: DataFrame):
-        self.market = market
-        self.requests = requests
-        self.benchmarks = returns.benchmark_returns(market.rates, index_prices)
-        self.series = returns.series_returns(prices, market.rates, index_prices)
+    market: Market
+    requests: DataFrame
+    series: DataFrame
+    benchmarks: DataFrame
+
+    @classmethod
+    def _over(cls, market: Market, requests: DataFrame, prices: DataFrame, index_prices: DataFrame) -> "Reports":
+        series = returns.series_returns(prices, market.rates, index_prices)
+        return cls(market, requests, series, returns.benchmark_returns(market.rates, index_prices))
 
     @classmethod
     def answer(cls, market: Market, requests: DataFrame) -> "Reports":
         """The reports for every row of ``requests``."""
         # Where the ids are few enough to broadcast, Spark applies this filter at the scan.
         listed_ids = requests.select(F.explode("fund_ids").alias("cnpj")).distinct()
-        return cls(market, requests, market.prices.join(listed_ids, "cnpj", "left_semi"), market.index_prices)
+        return cls._over(market, requests, market.prices.join(listed_ids, "cnpj", "left_semi"), market.index_prices)
 
     @classmethod
     def ask(
@@ -108,7 +116,14 @@ class Reports:
             index_prices = market.index_prices
         else:
             index_prices = literal_table(market.spark, [], SCHEMAS["index_prices"])
-        return cls(market, literal_table(market.spark, [request], SCHEMAS["report_requests"]), prices, index_prices)
+        requests = literal_table(market.spark, [request], SCHEMAS["report_requests"])
+        return cls._over(market, requests, prices, index_prices)
+
+    @contextmanager
+    def sharing_returns(self) -> Iterator["Reports"]:
+        """The same reports over a stored copy of the daily returns, for running several inside the block."""
+        with staged(self.series) as series:
+            yield replace(self, series=series)
 
     @cached_property
     def listed_returns(self) -> DataFrame:

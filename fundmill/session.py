@@ -1,4 +1,4 @@
-"""Spark session set-up, and helpers for running several actions on one session."""
+"""Spark session set-up, and helpers that decide how work runs on it."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -25,6 +25,8 @@ SETTINGS = {
     # Prices compress so well that even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
 }
+# On a single machine, more tasks than this only add overhead.
+_LOCAL_TASKS_PER_CORE = 2
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,6 +43,18 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` for a step whose cost is in computing, not in bytes.
+
+    Naming the number of partitions keeps adaptive execution from merging them by their size.
+    """
+    spark = rows.sparkSession
+    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if is_local(spark):
+        configured = min(configured, _LOCAL_TASKS_PER_CORE * cores)
+    return rows.repartition(max(configured, cores), *keys)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in order.
 

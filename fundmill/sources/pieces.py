@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.functions.formats import ENCODING, parse_date, parse_number, parse_text, split_fields, unquote
+from fundmill.session import spread
 from fundmill.sources.archives import expand_archives
 
 ARCHIVE_SUFFIX = ".zip"
@@ -62,7 +63,7 @@ REGISTER_FIELDS = (
 
 def _positions(header_line: Column, fields: Sequence[Field]) -> Column:
     """Where each field stands in a header line, from 1; 0 if it is missing."""
-    names = F.transform(split_fields(F.upper(F.rtrim(header_line, F.lit("\r\n")))), unquote)
+    names = F.transform(split_fields(F.upper(F.translate(header_line, "\r\n", ""))), unquote)
     wanted = F.lit([field.header for field in fields])
     return F.transform(wanted, lambda header: F.array_position(names, header).cast("int"))
 
@@ -87,7 +88,9 @@ def _scan_blocks(blocks: DataFrame, fields: Sequence[Field]) -> DataFrame:
     others_complete = F.forall("headers", lambda line: ~F.array_contains(_positions(line, fields), 0))
     readable = ~F.array_contains("positions", 0) & others_complete
     lines = (
-        blocks.withColumn("text", F.decode("content", ENCODING))
+        # Parsing costs far more than moving the bytes, and one archive or row group may hold most of them.
+        spread(blocks, "file_name", "piece_id", "member_pos", "lines_before")
+        .withColumn("text", F.decode("content", ENCODING))
         .withColumn("positions", _positions(F.substring_index(text, "\n", 1), fields))
         .withColumn("lines", F.when(readable, F.array_remove(F.split(text, r"\r?\n"), "")))
         .select("*", F.posexplode_outer("lines").alias("index", "line"))

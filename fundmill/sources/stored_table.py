@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fundmill.functions.dates import month_key
-from fundmill.session import cached
+from fundmill.scratch import staged
 from fundmill.sources.filesystem import SUCCESS_MARKER, children, exists, has_output, staging_folder
 from fundmill.sources.tables import literal_table
 
@@ -98,11 +98,11 @@ class StoredTable:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Replace a table that is kept `in_one_partition`, even by no rows at all."""
-        with cached(rows):
-            if rows.isEmpty():
+        with staged(rows) as successor:
+            if successor.isEmpty():
                 self._overwrite(self._no_rows(), "static")
             else:
-                self.overwrite(rows)
+                self.overwrite(successor)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
         """Rewrite the partitions that ``changes`` fall in as ``combine(their stored rows)``.

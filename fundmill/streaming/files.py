@@ -7,7 +7,7 @@ from fundmill.operators.price_lines import PRICE_KEY, month_contents, month_sour
 from fundmill.operators.register import ineligibility
 from fundmill.operators.returns import with_rate_factor
 from fundmill.scratch import staged
-from fundmill.session import cached, run_together
+from fundmill.session import run_together
 from fundmill.sources.pieces import FILE_ORDER, PRICE_FIELDS, PUBLICATION, REGISTER_FIELDS, scan_pieces
 from fundmill.sources.rate_files import REJECTED_RATE_FILES, scan_rate_files
 from fundmill.sources.stored_table import by_fund_bucket, by_month, in_one_partition
@@ -64,7 +64,7 @@ class FundStatusFeed(Feed):
             .where(F.isnotnull("cnpj"))
             .withColumns({"first_file": F.col("file_name"), "eligible": ineligibility().isNull()})
         )
-        with cached(_first_and_last(lines)) as arrived:
+        with staged(_first_and_last(lines)) as arrived:
             self.status.merge(arrived, lambda stored: _first_and_last(stored.unionByName(arrived)), f"batch-{batch_id}")
 
     def result(self) -> DataFrame:

@@ -25,13 +25,14 @@ series = st.lists(st.dictionaries(st.integers(0, 9), daily_values), min_size=1,
 
 
 @st.composite
-def covariances(draw) -> np.ndarray:
+def fund_shocks(draw) -> np.ndarray:
     """Of funds that may be flat, identical, opposite or a million times apart in volatility."""
     generator = np.random.default_rng(draw(st.integers(0, 10_000)))
     drivers = generator.standard_normal((draw(st.integers(1, 30)), 60))
     scales = draw(st.lists(st.sampled_from([0, 1e-6, 1e-4, 0.01, -0.01, 0.5]), min_size=2, max_size=70))
+    scales *= draw(st.sampled_from([1, 5]))
     mixes = generator.choice([0, 1, 0.3], (len(scales), len(drivers)))
-    return 252 * np.cov(np.array(scales)[:, None] * mixes @ drivers) + RIDGE * np.eye(len(scales))
+    return 2 * np.array(scales)[:, None] * mixes @ drivers
 
 
 @many_examples
@@ -68,13 +69,14 @@ def test_correlation_uses_exactly_the_shared_days(funds):
 
 
 @many_examples
-@given(covariances())
-def test_optimizers_converge_on_degenerate_covariances(covariance):
-    weights = minimum_variance(covariance)
+@given(fund_shocks())
+def test_optimizers_converge_on_degenerate_covariances(shocks):
+    covariance = shocks @ shocks.T + RIDGE * np.eye(len(shocks))
+    weights = minimum_variance(shocks)
     weights /= weights.sum()
     assert weights.min() >= 0
     assert (covariance @ weights).min() >= (weights @ covariance @ weights) * (1 - 1e-4)
 
-    holdings = risk_parity(covariance)
+    holdings = risk_parity(shocks)
     assert holdings.min() > 0
     assert holdings * (covariance @ holdings) == pytest.approx(1, abs=1e-4)
