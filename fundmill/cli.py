@@ -6,11 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmill import refresh
 from fundmill.functions.finance import BENCHMARK_IDS, RATE_ID
 from fundmill.jobs import all_jobs, keeps_tables
+from fundmill.maintenance import summarize
 from fundmill.market import Market
 from fundmill.operators.search import find_funds
+from fundmill.refresh import refresh_warehouse
 from fundmill.reports import Reports
 from fundmill.scratch import deliver, scratch_scope
 from fundmill.session import build_session
@@ -22,8 +23,8 @@ Results = dict[str, DataFrame]
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> Results:
     warehouse = Warehouse(spark, args.warehouse)
-    refresh.refresh_warehouse(open_landing(spark, args.landing), warehouse, run_at=datetime.now())
-    return {"summary": refresh.summarize(warehouse)}
+    refresh_warehouse(open_landing(spark, args.landing), warehouse, run_at=datetime.now())
+    return {"summary": summarize(warehouse)}
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> Results:

@@ -61,9 +61,12 @@ def predict_classes(
     funds = with_features(funds, [F.col(name) for name in behaviour.columns if name not in ("cnpj", "n_prices")])
     identity = ["cnpj", "classe", "held_out"]
     examples = funds.where(F.isnotnull("classe") & ~F.col("held_out"))
-    n_examples = examples.count()
-    if not n_examples:
-        return funds.selectExpr(*identity, "string(NULL) AS predicted_classe", "double(NULL) AS confidence")
+    n_examples, lowest, highest = examples.agg(F.count("*"), F.min("classe"), F.max("classe")).first()
+    if lowest == highest:
+        # With one class to learn from, or none, there is nothing to tell apart.
+        only = F.lit(lowest).cast("string")
+        certainty = F.when(only.isNotNull(), 1.0)
+        return funds.select(*identity, only.alias("predicted_classe"), certainty.alias("confidence"))
 
     classes = StringIndexer(inputCol="classe", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
     forest = RandomForestClassifier(numTrees=60, maxDepth=7, minInstancesPerNode=2, seed=0)

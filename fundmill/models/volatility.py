@@ -67,7 +67,7 @@ def monthly_forecast(returns: DataFrame) -> DataFrame:
     if examples.isEmpty():
         predicted = rows.withColumn("prediction", F.lit(0.0))
     else:
-        regression = LinearRegression(solver="normal", regParam=0.001, fitIntercept=False)
+        regression = LinearRegression(solver="normal", regParam=0.001)
         predicted = regression.fit(examples.withColumn("label", F.log("actual_pct") - last_level)).transform(rows)
     return predicted.where(is_test).select(
         "cnpj",

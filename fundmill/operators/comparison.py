@@ -24,6 +24,7 @@ from fundmill.operators.requests import MEMBER, windowed_returns
 from fundmill.operators.returns import accumulated_pct
 from fundmill.operators.tiles import BLOCK_SIZE
 from fundmill.session import spread
+from fundmill.sources.tables import literal_table
 
 METRICS = ["volatility_pct", "sharpe", "annualized_return_pct", "total_return_pct"]
 
@@ -63,8 +64,7 @@ def curves(panel: DataFrame) -> DataFrame:
     acc_return = F.when(F.isnotnull("log_return"), accumulated_pct(MEMBER)).alias("acc_return")
     is_benchmark = (F.col("series_id") == F.col("benchmark_id")).alias("is_benchmark")
     any_dates, complete = (
-        part.select("request_id", "series_id", "ref_date", is_benchmark, acc_return)
-        for part in _by_date_rule(panel)
+        part.select("request_id", "series_id", "ref_date", is_benchmark, acc_return) for part in _by_date_rule(panel)
     )
     return any_dates.unionByName(complete)
 
@@ -129,7 +129,8 @@ def screen(register: DataFrame, fund_returns: DataFrame, benchmarks: DataFrame)
     fund_moments = _moments(beside_each_benchmark(fund_returns, benchmarks), "cnpj", "benchmark_id")
     registered = funds.join(fund_moments, ["cnpj", "benchmark_id"], "left").withColumnRenamed("cnpj", "series_id")
 
-    ids = register.sparkSession.tvf.explode(F.lit(list(BENCHMARK_IDS))).toDF("series_id")
+    # A row without a return makes sure that even a benchmark without dates has its moments.
+    ids = literal_table(register.sparkSession, zip(BENCHMARK_IDS), "series_id string")
     own = _moments(benchmarks.unionByName(ids, allowMissingColumns=True), "series_id")
     own = own.withColumn("benchmark_id", F.col("series_id"))
     yardsticks = own.select("benchmark_id", F.col("n_obs").alias("n_dates"), F.col("log_sum").alias("bench_sum"))

@@ -16,6 +16,7 @@ from fundmill.functions.finance import (
     RATE_ID,
     daily_rate_factor,
     daily_rate_return,
+    finite,
     growth_pct,
     is_price,
 )
@@ -48,7 +49,7 @@ def valid_prices(prices: DataFrame) -> DataFrame:
 
 
 def daily_factors(prices: DataFrame, key: str = "cnpj") -> DataFrame:
-    """Add ``d_factor``: the quota over the latest earlier valid one, which is from ``base_date``.
+    """Add ``d_factor``: the quota over ``base_quota``, the latest earlier valid one, from ``base_date``.
 
     A missing, zero, negative or infinite price counts as unchanged and is skipped as a base.
     """
@@ -56,14 +57,14 @@ def daily_factors(prices: DataFrame, key: str = "cnpj") -> DataFrame:
     base = F.last(F.when(valid, F.col("quota")), ignorenulls=True).over(before(key))
     base_date = F.last(F.when(valid, F.col("ref_date")), ignorenulls=True).over(before(key))
     factor = F.coalesce(F.when(valid, F.col("quota")) / base, F.lit(1.0))
-    return prices.withColumns({"d_factor": factor, "base_date": base_date})
+    return prices.withColumns({"d_factor": factor, "base_quota": base, "base_date": base_date})
 
 
 def price_returns(prices: DataFrame, key: str = "cnpj") -> DataFrame:
     """The ``log_return`` of every row of a price table, and the ``base_date`` it is measured from."""
-    return daily_factors(prices, key).select(
-        key, "ref_date", F.log("d_factor").alias("log_return"), "base_date"
-    )
+    # The ratio is the more exact, but it overflows between absurd prices.
+    log_return = F.coalesce(F.log(finite(F.col("d_factor"))), F.log("quota") - F.log("base_quota"))
+    return daily_factors(prices, key).select(key, "ref_date", log_return.alias("log_return"), "base_date")
 
 
 def price_moves(prices: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ folder's flat table is adopted first; `first_load` alone starts from nothing.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmill import refresh
+from fundmill import maintenance, refresh
 from fundmill.functions.dates import month_key
 from fundmill.market import Market
 from fundmill.operators import monthly_book
@@ -23,7 +23,7 @@ _ALL_TABLES = ("fund_register", "quotas", "cdi_rates", "loaded_files")
 def open_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None, *adopted: str) -> Warehouse:
     """The warehouse at ``output_dir``, started where necessary from the ``adopted`` input tables."""
     warehouse = Warehouse(spark, output_dir or scratch_path(spark, "warehouse"))
-    refresh.adopt(warehouse, **{name: read_table(spark, data_dir, name) for name in adopted})
+    maintenance.adopt(warehouse, **{name: read_table(spark, data_dir, name) for name in adopted})
     return warehouse
 
 
@@ -52,7 +52,7 @@ def refresh_all(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """The daily run: refresh register, prices and rates, and summarize what is stored afterwards."""
     warehouse = open_warehouse(spark, data_dir, output_dir, *_ALL_TABLES)
     refresh.refresh_warehouse(open_landing(spark, data_dir), warehouse)
-    return refresh.summarize(warehouse)
+    return maintenance.summarize(warehouse)
 
 
 def first_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
     path = open_warehouse(spark, data_dir, output_dir, *_ALL_TABLES).path
     for stop_after in (refresh.Step.PRICES_WRITTEN, refresh.Step.RATES_WRITTEN, None):
         refresh.refresh_warehouse(open_landing(spark, data_dir), Warehouse(spark, path), stop_after=stop_after)
-    return refresh.audit_manifest(Warehouse(spark, path))
+    return maintenance.audit_manifest(Warehouse(spark, path))
 
 
 def refresh_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

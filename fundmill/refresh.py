@@ -9,22 +9,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum, auto
-from functools import partial, reduce
 from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.functions.dates import month_key, month_label, month_start
-from fundmill.functions.finance import finite
-from fundmill.functions.formats import parse_compact_date
+from fundmill.functions.dates import month_key
 from fundmill.operators import catalog, price_lines
 from fundmill.operators.register import clean_register
-from fundmill.operators.returns import latest_prices, with_rate_factor
+from fundmill.operators.returns import with_rate_factor
 from fundmill.scratch import materialize, staged
 from fundmill.session import run_together
 from fundmill.sources.landing import PRICE_FILES, REGISTER_FILES, Landing
-from fundmill.sources.listings import RATE_SUFFIX
 from fundmill.sources.pieces import UNREADABLE, Publication
 from fundmill.sources.rate_files import scan_rate_files
 from fundmill.sources.tables import SCHEMAS, literal_table
@@ -102,11 +98,9 @@ def refresh_register(landing: Landing, warehouse: Warehouse) -> None:
     )
 
 
-def refresh_prices(landing: Landing, warehouse: Warehouse) -> PriceLoad:
+def refresh_prices(landing: Landing, warehouse: Warehouse) -> None:
     """Load and record the new and restated price files."""
-    load = write_prices(landing, warehouse)
-    record_prices(load, warehouse)
-    return load
+    record_prices(write_prices(landing, warehouse), warehouse)
 
 
 def refresh_rates(landing: Landing, warehouse: Warehouse) -> None:
@@ -210,62 +204,3 @@ def backfill(landing: Landing, warehouse: Warehouse, known_funds: DataFrame) ->
     missing = materialize(history.join(already_stored, price_lines.PRICE_KEY, "left_anti"))
     warehouse.prices.append(missing)
     return missing
-
-
-def adopt(
-    warehouse: Warehouse,
-    *,
-    fund_register: DataFrame | None = None,
-    quotas: DataFrame | None = None,
-    cdi_rates: DataFrame | None = None,
-    loaded_files: DataFrame | None = None,
-) -> None:
-    """Start a warehouse from flat tables that were kept elsewhere. Tables that it has stay as they are."""
-    imports = [
-        (warehouse.register, fund_register, lambda rows: rows),
-        (warehouse.prices, quotas, lambda rows: latest_prices(rows).withColumn("source_file", F.lit(None))),
-        (warehouse.rates, cdi_rates, lambda rows: with_rate_factor(rows.distinct())),
-        (warehouse.manifest, loaded_files, lambda rows: rows.distinct()),
-    ]
-    writes = [
-        partial(table.overwrite, convert(rows))
-        for table, rows, convert in imports
-        if rows is not None and not table.exists()
-    ]
-    run_together(warehouse.spark, *writes)
-
-
-def summarize(warehouse: Warehouse) -> DataFrame:
-    """Rows, funds and a checksum of the values per stored table and month, to reconcile a load."""
-
-    def totals(name: str, rows: DataFrame, value: Column) -> DataFrame:
-        month = month_start() if "ref_date" in rows.columns else F.lit(None).cast("date")
-        n_funds = F.count_distinct("cnpj") if "cnpj" in rows.columns else F.lit(None).cast("bigint")
-        counted = rows.groupBy(month.alias("month")).agg(
-            F.count("*").alias("n_rows"), n_funds.alias("n_funds"), F.sum(finite(value)).alias("value_sum")
-        )
-        period = F.coalesce(month_label("month"), F.lit("all"))
-        return counted.select(F.lit(name).alias("table_name"), period.alias("period"), *counted.columns[1:])
-
-    tables = [
-        totals("register", warehouse.register.read(), F.col("taxa_adm")),
-        totals("quotas", warehouse.prices.read(), F.col("quota")),
-        totals("rates", warehouse.rates.read(), F.col("cdi")),
-        totals("manifest", warehouse.loaded_files(), F.lit(None).cast("double")),
-    ]
-    return reduce(DataFrame.unionByName, tables)
-
-
-def audit_manifest(warehouse: Warehouse) -> DataFrame:
-    """The manifest with ``stored_rows``: how many stored prices or rates stand for each file."""
-    name = F.col("file_name")
-    prices = warehouse.prices.read().groupBy("source_file").agg(F.count("*").alias("n_prices"))
-    rates = warehouse.rates.read().groupBy("ref_date").agg(F.count("*").alias("n_rates"))
-    stored_rows = F.when(name.endswith(RATE_SUFFIX), F.col("n_rates")).otherwise(F.col("n_prices"))
-    return (
-        warehouse.loaded_files()
-        .withColumn("ref_date", parse_compact_date(name))
-        .join(prices, name == F.col("source_file"), "left")
-        .join(rates, "ref_date", "left")
-        .select("file_name", "last_modified", F.coalesce(stored_rows, F.lit(0)).alias("stored_rows"))
-    )

@@ -174,6 +174,11 @@ def test_typing_errors_score_high_and_the_prices_after_them_do_not(spark, sample
     assert (ordinary.score > 0.5).mean() < 0.01
 
 
+def test_a_single_training_class_is_predicted_for_everyone(spark, awkward_dir, tmp_path):
+    one_class = altered(awkward_dir, tmp_path, "fund_register", lambda cnpj, name, _, *rest: (cnpj, name, "x", *rest))
+    assert set(run(models.fund_class_model, spark, one_class).predicted_classe) == {"x"}
+
+
 @pytest.mark.parametrize(
     ("job", "estimate"),
     [

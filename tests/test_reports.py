@@ -59,6 +59,12 @@ def test_invalid_prices_count_as_unchanged(spark, tmp_path):
     assert column(reports.series_returns(spark, data_dir), "nav") == pytest.approx([1, 1, 1.1, 1.1, 1.21])
 
 
+def test_absurd_prices_still_give_finite_returns(spark, tmp_path):
+    quotas = [(number, "A", DAYS[number], quota) for number, quota in enumerate([1e300, 1e-300, 1e300])]
+    returns = reports.series_returns(spark, write_tables(tmp_path, quotas=quotas))
+    assert column(returns, "log_return") == pytest.approx([0, -1381.551056, 1381.551056])
+
+
 def test_performance_table_has_all_twelve_months(market):
     assert_same_rows(
         Reports.ask(market, "A").performance_table().drop("request_id"),
