@@ -34,9 +34,13 @@ def as_matrix(packed: pa.Table | pa.RecordBatch, calendar: np.ndarray | None = N
     days = pc.list_flatten(packed["days"]).to_numpy()
     rows = np.repeat(np.arange(packed.num_rows), pc.list_value_length(packed["days"]).to_numpy())
     if calendar is None:
-        calendar = np.unique(days)
-    matrix = np.full((packed.num_rows, len(calendar)), np.nan)
-    matrix[rows, np.searchsorted(calendar, days)] = pc.list_flatten(packed["values"]).to_numpy()
+        offsets = days - days.min(initial=np.iinfo(days.dtype).max)
+        occurs = np.bincount(offsets) > 0
+        columns, n_columns = (occurs.cumsum() - 1)[offsets], occurs.sum()
+    else:
+        columns, n_columns = np.searchsorted(calendar, days), len(calendar)
+    matrix = np.full((packed.num_rows, n_columns), np.nan)
+    matrix[rows, columns] = pc.list_flatten(packed["values"]).to_numpy()
     return matrix
 
 
