@@ -29,5 +29,6 @@ def _interval(excess: np.ndarray) -> tuple:
 def excess_return_intervals(paired: DataFrame) -> DataFrame:
     """Each fund's yearly log return over the benchmark in percent, with a 90% bootstrap interval."""
     excess = (F.col("log_return") - F.col("bench_return")) * (100 * TRADING_DAYS)
-    packed = pack_series(paired.withColumn("excess", excess), ["cnpj"], "excess").where(F.size("values") >= MIN_DAYS)
-    return map_series(packed, _interval, "n_obs bigint, excess_pct double, low_pct double, high_pct double")
+    packed = pack_series(paired.withColumn("excess", excess), ["cnpj"], "excess", in_order=True)
+    schema = "n_obs bigint, excess_pct double, low_pct double, high_pct double"
+    return map_series(packed.where(F.size("values") >= MIN_DAYS), _interval, schema)

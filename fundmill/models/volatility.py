@@ -110,6 +110,6 @@ def _fit_garch(returns: np.ndarray) -> tuple | None:
 
 def garch_forecast(moves: DataFrame) -> DataFrame:
     """Fit GARCH(1,1) with variance targeting to each fund with a year of moves, and forecast a day."""
-    packed = pack_series(moves, ["cnpj"]).where(F.size("values") >= TRADING_DAYS)
+    packed = pack_series(moves, ["cnpj"], in_order=True).where(F.size("values") >= TRADING_DAYS)
     schema = "n_obs bigint, alpha double, beta double, log_likelihood double, forecast_pct double"
     return map_series(packed, _fit_garch, schema)

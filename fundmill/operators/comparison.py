@@ -53,10 +53,12 @@ def aligned_panel(members: DataFrame, returns: DataFrame, benchmarks: DataFrame)
 
     The gaps are filled once per series and benchmark, before the rows are copied to the requests.
     """
-    wanted = spread(members.select("series_id", "benchmark_id").distinct(), "series_id")
+    keys = ["series_id", "benchmark_id"]
+    spans = members.groupBy(*keys).agg(F.min("start_date").alias("first_day"), F.max("end_date").alias("last_day"))
+    days = with_benchmark_dates(spread(spans, *keys), benchmarks).where("ref_date BETWEEN first_day AND last_day")
     # The optimizer takes the expanded calendar for as small as its inputs, and would broadcast it.
-    filled = with_benchmark_dates(wanted, benchmarks).join(returns.hint("merge"), ["series_id", "ref_date"], "left")
-    return windowed_returns(members, filled, ["series_id", "benchmark_id"])
+    filled = days.select(*keys, "ref_date").join(returns.hint("merge"), ["series_id", "ref_date"], "left")
+    return windowed_returns(members, filled, keys)
 
 
 def curves(panel: DataFrame) -> DataFrame:

@@ -16,12 +16,12 @@ from pyspark.sql.types import StructType
 _CELLS_PER_SLICE = 2_000_000
 
 
-def pack_series(rows: DataFrame, keys: Sequence[str], value: str = "log_return") -> DataFrame:
-    """One row per key, with its ``days`` (counted from 1970) and ``values`` as arrays in date order."""
-    point = F.struct(F.unix_date("ref_date").alias("day"), F.col(value).alias("value"))
+def pack_series(rows: DataFrame, keys: Sequence[str], value: str = "log_return", in_order: bool = False) -> DataFrame:
+    """One row per key, with its ``days`` (counted from 1970) and ``values``; by date only if ``in_order``."""
+    points = F.collect_list(F.struct(F.unix_date("ref_date").alias("day"), F.col(value).alias("value")))
     return (
         rows.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .agg((F.sort_array(points) if in_order else points).alias("points"))
         .select(*keys, F.col("points.day").alias("days"), F.col("points.value").alias("values"))
     )
 

@@ -1,5 +1,7 @@
 """What all jobs owe: a result on empty tables, and plans that would hold on a cluster."""
 
+from pathlib import Path
+
 import pytest
 
 from fundmill.jobs import all_jobs
@@ -8,6 +10,8 @@ from fundmill.plans import fact_sheets, loading, reports
 from fundmill.reports import Reports
 from tests.support import write_tables
 
+JOB_LIST = (Path(__file__).parents[1] / "JOBS.md").read_text()
+
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
@@ -29,8 +33,10 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("job", all_jobs().values())
-def test_job_runs_on_empty_tables_and_joins_only_on_keys(spark, empty_dir, plan_of, job):
+def test_job_runs_on_empty_tables_with_its_documented_columns_and_joins_only_on_keys(spark, empty_dir, plan_of, job):
     result = job(spark, empty_dir)
+    (entry,) = (line for line in JOB_LIST.splitlines() if line.startswith(f"| `{job.__name__}` |"))
+    assert entry.endswith(f"| {', '.join(result.columns)} |")
     plan = plan_of(result)
     assert "CartesianProduct" not in plan
     assert "NestedLoopJoin" not in plan
