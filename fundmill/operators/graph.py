@@ -44,7 +44,7 @@ def _number_nodes(ids_a: pa.Array, ids_b: pa.Array) -> tuple[np.ndarray, np.ndar
     return pc.index_in(ids_a, nodes).to_numpy(), pc.index_in(ids_b, nodes).to_numpy(), nodes
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _collapse(links: DataFrame) -> DataFrame:
     """Point every ``node`` at the lowest ``parent`` that its own batch of links connects it to."""
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,12 +77,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the lowest id it is connected to, ``parent``; the lowest has no row.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), whose passes grow with the logarithm of the longest chain. Contracting each batch
+    Beyond" (2014), whose passes grow with the logarithm of the longest chain. Collapsing each batch
     of links in between saves passes without ever holding a component in one task.
     """
-    pointers = _contract(links.select("id_a", "id_b"))
+    pointers = _collapse(links.select("id_a", "id_b"))
     while not _are_stars(pointers):
-        pointers = _contract(_small_star(_large_star(pointers)))
+        pointers = _collapse(_small_star(_large_star(pointers)))
     return pointers
 
 

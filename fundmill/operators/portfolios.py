@@ -22,6 +22,7 @@ MIN_SHARED_DAYS = 60
 RIDGE = 1e-6
 
 _TOLERANCE = 1e-9
+_ROUNDING = 1e-14
 _MAX_STEPS = 500
 _WEIGHTS = "request_id bigint, series_id string, n_dates bigint, weight double, volatility_pct double"
 
@@ -60,7 +61,9 @@ def _balance(shocks: np.ndarray, reward: float, contribution: float) -> np.ndarr
     for _ in range(_MAX_STEPS):
         marginal = shocks @ (holdings @ shocks) + RIDGE * holdings - reward
         products = holdings * slack
-        if max(np.abs(products - contribution).max(), np.abs((marginal - slack) / volatility).max()) < _TOLERANCE:
+        error = max(np.abs(products - contribution).max(), np.abs((marginal - slack) / volatility).max())
+        # Large holdings that offset each other leave more rounding in the marginal risks.
+        if error < _TOLERANCE + _ROUNDING * (holdings @ volatility):
             return holdings
         pull = max(contribution, products.mean() / 10) / holdings
         step = _solve(shocks, RIDGE + slack / holdings, pull - marginal)

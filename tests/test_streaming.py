@@ -56,9 +56,11 @@ FEEDS = {
 
 
 def land(folder: Path, table: str, number: int, rows: list[tuple]) -> None:
-    path = folder / f"{table}.parquet" / f"part-{number}.parquet"
+    """Add a file to a table. It is hidden until it is complete, as Spark's file source requires."""
+    path = folder / f"{table}.parquet" / f".part-{number}"
     write_table(path, table, rows)
     os.utime(path, (1_600_000_000 + number,) * 2)
+    path.rename(path.with_name(f"part-{number}.parquet"))
 
 
 def crash_after_writes(monkeypatch, n_writes: int) -> None:
@@ -106,6 +108,19 @@ def test_status_is_that_of_each_funds_last_line(spark, sample_dir):
     assert_same_rows(streams.stream_fund_status(spark, sample_dir), last_statuses(sample_dir))
 
 
+def test_a_running_feed_picks_up_files_as_they_land(spark, tmp_path):
+    land(tmp_path, "quotas", 0, [(1, "a", day("2020-01-03"), 2.0)])
+    feed = LatestPriceFeed(spark, f"{tmp_path}/kept")
+    query = feed.start(stream_table(spark, str(tmp_path), "quotas"), processingTime="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        land(tmp_path, "quotas", 1, [(2, "a", day("2020-01-02"), 9.0)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(feed.result(), [("a", day("2020-01-03"), 2.0, 2)])
+
+
 def test_a_peak_is_alerted_once_across_batches(spark, tmp_path):
     batches = [[(1, 100), (2, 95)], [(3, 89), (4, 100)], [(5, 80), (2, 500)], [(6, 101), (7, 90)]]
     for number, batch in enumerate(batches):

@@ -5,7 +5,7 @@ import statistics
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from fundmill.operators.correlation import correlate
@@ -28,11 +28,11 @@ series = st.lists(st.dictionaries(st.integers(0, 9), daily_values), min_size=1,
 def fund_shocks(draw) -> np.ndarray:
     """Of funds that may be flat, identical, opposite or a million times apart in volatility."""
     generator = np.random.default_rng(draw(st.integers(0, 10_000)))
-    drivers = generator.standard_normal((draw(st.integers(1, 30)), 60))
+    factors = generator.standard_normal((draw(st.integers(1, 30)), 60))
     scales = draw(st.lists(st.sampled_from([0, 1e-6, 1e-4, 0.01, -0.01, 0.5]), min_size=2, max_size=70))
     scales *= draw(st.sampled_from([1, 5]))
-    mixes = generator.choice([0, 1, 0.3], (len(scales), len(drivers)))
-    return 2 * np.array(scales)[:, None] * mixes @ drivers
+    mixes = generator.choice([0, 1, 0.3], (len(scales), len(factors)))
+    return 2 * np.array(scales)[:, None] * mixes @ factors
 
 
 @many_examples
@@ -70,6 +70,7 @@ def test_correlation_uses_exactly_the_shared_days(funds):
 
 @many_examples
 @given(fund_shocks())
+@example(np.outer([6, -6, 1.8, -1.8] * 8, np.sin(np.arange(60))))
 def test_optimizers_converge_on_degenerate_covariances(shocks):
     covariance = shocks @ shocks.T + RIDGE * np.eye(len(shocks))
     weights = minimum_variance(shocks)
