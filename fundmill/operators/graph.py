@@ -1,4 +1,4 @@
-"""Groups and spanning trees over links between funds. A link is a row with ``id_a`` and ``id_b``."""
+"""Groups and spanning trees over links. A link is a row with ``id_a`` and ``id_b``, both text or both numbers."""
 
 from collections.abc import Iterator
 from functools import reduce
@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundmill.operators.skew import salted_lookup
 from fundmill.scratch import materialize
 
 LINKS_PER_TASK = 500_000
@@ -54,12 +55,14 @@ def _collapse(links: DataFrame) -> DataFrame:
             pointers = pa.record_batch({"node": nodes, "parent": nodes.take(label)})
             yield pointers.filter(label != np.arange(len(nodes)))
 
-    return materialize(links.distinct().mapInArrow(stars, "node string, parent string"))
+    id_type = links.dtypes[0][1]
+    return materialize(links.distinct().mapInArrow(stars, f"node {id_type}, parent {id_type}"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     lowest = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("lowest"))
-    return links.join(lowest, "parent", "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
+    moved = salted_lookup(links, lowest, "parent", "node")
+    return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundmill.session import SHUFFLE_PARTITIONS
+
 
 def fan_out_join(
     askers: DataFrame, data: DataFrame, keys: Sequence[str], salt: str, per_lane: int = 128
@@ -21,3 +23,15 @@ def fan_out_join(
     copied = data.join(lanes, keys).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
     # Broadcasting the askers would put all lanes of a key back into the task that holds its data.
     return dealt.drop("n_lanes").hint("merge").join(copied.drop("n_lanes"), [*keys, "lane"])
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, *salt: str) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` with few rows per ``key``, however many of the rows share a key.
+
+    The ``salt`` columns deal a key's rows over as many lanes as there are shuffle partitions. The
+    table's rows are copied only to the lanes in use, so a rare key still costs one copy.
+    """
+    n_lanes = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    dealt = rows.withColumn("lane", F.pmod(F.xxhash64(*salt), F.lit(n_lanes)))
+    copies = dealt.select(key, "lane").distinct().join(table, key)
+    return dealt.join(copies, [key, "lane"], "left").drop("lane")
