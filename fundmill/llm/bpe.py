@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fundmill.llm.batches import batched_function, binary_array, flat_bytes, per_worker
-from fundmill.llm.chunks import ChunkEncoder
+from fundmill.llm.chunks import ID_LISTS, ChunkEncoder
 from fundmill.llm.corpus import or_empty
 
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
@@ -80,7 +80,7 @@ class PrefixEncoder:
         self._merged = {halves: age for age, halves in self._halves.items()}
         self._ids = [vocabulary[token] for token in ages]
         self._automaton = self._build_automaton(list(spellings.values()))
-        self._compatible = lru_cache(_MEMO_SIZE)(self._stay_apart)
+        self._compatible: dict[int, bool] = {}
         self._word_ids = lru_cache(_MEMO_SIZE)(self._encode_word)
 
     def _build_automaton(self, spellings: list[str]) -> ahocorasick.Automaton:
@@ -110,12 +110,20 @@ class PrefixEncoder:
         return False
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
-        compatible, last = self._compatible, [None] * len(word)
+        if len(self._compatible) > _MEMO_SIZE:
+            self._compatible.clear()
+        compatible, n_tokens, last = self._compatible, len(self._ids), [None] * len(word)
         for end, match in self._automaton.iter(word[:-1] + chr(ord(word[-1]) + self._end_shift)):
             if last[end] is None:
                 token, length = match
-                if length > end or compatible(last[end - length][0], token):
-                    last[end] = match
+                if length <= end:
+                    before = last[end - length][0]
+                    fits = compatible.get(pair := before * n_tokens + token)
+                    if fits is None:
+                        fits = compatible[pair] = self._stay_apart(before, token)
+                    if not fits:
+                        continue
+                last[end] = match
         ids, end = [], len(word) - 1
         while end >= 0:
             token, length = last[end]
@@ -177,7 +185,8 @@ def _load_encoder(content: bytes) -> ChunkEncoder:
     definition = json.loads(content)
     encoder = PrefixEncoder(definition)
     takes_in_space = any(re.search("[ \n]", token["content"]) for token in definition["added_tokens"])
-    return ChunkEncoder(lambda texts: [encoder.encode(text) for text in texts], b"" if takes_in_space else b" \n")
+    separators = b"" if takes_in_space else b" \n"
+    return ChunkEncoder(lambda chunks: pa.array([encoder.encode(chunk) for chunk in chunks], ID_LISTS), separators)
 
 
 def load_decoder(content: bytes, extra_tokens: tuple[str, ...] = ()) -> Decoder:

@@ -6,6 +6,7 @@ long text takes, and lets a worker encode a frequent word once instead of at eve
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,35 +21,38 @@ from fundmill.llm.batches import BATCH_BYTES, balanced_ranges, binary_array, fla
 REMEMBERED_CHUNKS = 800_000
 REMEMBERED_BYTES = 48 << 20
 
-_BYTES_PER_CALL = 64 << 10
+_BYTES_PER_CALL = 4 << 10
 # A cut inside a run of white space is not safe, nor one after the sign that sentencepiece writes for a space.
 _ENDS_A_SPACE = [sign.encode()[-1] for sign in map(chr, range(0x3001)) if sign.isspace() or sign == "▁"]
 _PROBES = [" It's  a test, of the\n\n cuts:\t1 23 é ́x \n end ", "New York\nin the year 2000 .", "a b", " ", ""]
 
-BatchEncode = Callable[[list[str]], list[list[int]]]
+ID_LISTS = pa.list_(pa.uint32())
 
 
 class ChunkEncoder:
     """Applies ``encode`` to the chunks of texts and remembers the most used ones.
 
-    A text is cut before each of the ``separators`` that follows a visible character. With
+    A text is cut before each of the ``separators`` that follows a visible character. ``encode`` returns
+    the `ID_LISTS` of some chunks that meet at such cuts, so it may read them as one text. With
     ``implied_space`` the tokenizer supplies a space before its input, so a chunk's own is left off.
     A tokenizer that encodes a few probe texts differently once they are cut is given whole texts.
     """
 
-    def __init__(self, encode: BatchEncode, separators: bytes = b" \n", implied_space: bool = False):
+    def __init__(self, encode: Callable[[list[str]], pa.Array], separators: bytes = b" \n", implied_space: bool = False):
         self._encode, self._separators, self._implied_space = encode, separators, implied_space
         self._visible = ~np.isin(np.arange(256), _ENDS_A_SPACE)
         self._chunks = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._ids = pa.array([], ID_LISTS)
         self._uses = np.zeros(0, np.int64)
-        if self.encode(pa.array(_PROBES))[0].tolist() != [token for ids in encode(_PROBES) for token in ids]:
+        uncut = [token for probe in _PROBES for token in encode([probe])[0].as_py()]
+        if self.encode(pa.array(_PROBES))[0].tolist() != uncut:
             self._separators = b""
+            self._keep_only(np.arange(0))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's offsets in it."""
         chunks, firsts = self._cut(texts)
-        lists = pa.chunked_array([self._ids.take(rows) for rows in self._rows(chunks, BATCH_BYTES)], self._ids.type)
+        lists = pa.chunked_array([self._ids.take(rows) for rows in self._rows(chunks, BATCH_BYTES)], ID_LISTS)
         return pc.list_flatten(lists).to_numpy(), running_offsets(pc.list_value_length(lists).to_numpy())[firsts]
 
     def count(self, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
@@ -86,17 +90,25 @@ class ChunkEncoder:
             yield rows
 
     def _encode_new(self, chunks: pa.Array) -> Iterator[pa.Array]:
-        for start, stop in balanced_ranges(flat_bytes(chunks)[1], _BYTES_PER_CALL):
-            texts = [chunk[self._implied_space :].decode(errors="replace") for chunk in chunks[start:stop].to_pylist()]
-            yield pa.array(self._encode(texts), self._ids.type)
+        data, offsets = flat_bytes(chunks)
+        seams = offsets[1:-1]
+        is_cut = np.isin(data[seams], list(self._separators)) & self._visible[data[seams - 1]]
+        goes_on = is_cut & (seams // _BYTES_PER_CALL == offsets[:-2] // _BYTES_PER_CALL)
+        content, skipped = data.tobytes(), int(self._implied_space)
+        for first, last in pairwise(np.unique([0, *np.flatnonzero(~goes_on) + 1, len(chunks)])):
+            edges = pairwise(offsets[first : last + 1].tolist())
+            yield self._encode([content[start + skipped : stop].decode(errors="replace") for start, stop in edges])
 
     def _forget_rare_chunks(self) -> None:
         while len(self._chunks) > REMEMBERED_CHUNKS or self._chunks.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            kept = np.argsort(self._uses, kind="stable")[(len(self._uses) + 1) // 2 :]
-            self._chunks, self._ids, self._uses = self._chunks.take(kept), self._ids.take(kept), self._uses[kept]
+            self._keep_only(np.argsort(self._uses, kind="stable")[(len(self._uses) + 1) // 2 :])
 
+    def _keep_only(self, rows: np.ndarray) -> None:
+        self._chunks, self._ids, self._uses = self._chunks.take(rows), self._ids.take(rows), self._uses[rows]
 
-def _load_tokenizers(definition: bytes, special_as_text: bool) -> ChunkEncoder:
+
+def load_tokenizers(definition: bytes, special_as_text: bool = False) -> ChunkEncoder:
+    """The tokenizers library on the content of a ``tokenizer.json``."""
     # Spark gives a task one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_buffer(definition)
@@ -104,17 +116,25 @@ def _load_tokenizers(definition: bytes, special_as_text: bool) -> ChunkEncoder:
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = special_as_text
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(chunks: list[str]) -> pa.Array:
+        # The library's cost per input exceeds that per word, so the batch goes in as one text.
+        encoding = tokenizer.encode("".join(chunks), add_special_tokens=False)
+        firsts = np.searchsorted([start for start, _ in encoding.offsets], running_offsets([*map(len, chunks[:-1])]))
+        return pa.ListArray.from_arrays(np.append(firsts, len(encoding)), np.array(encoding.ids, np.uint32))
 
     added = tokenizer.get_added_tokens_decoder().values()
     takes_in_space = any(token.rstrip or " " in token.content or "\n" in token.content for token in added)
     return ChunkEncoder(encode, b"") if takes_in_space else ChunkEncoder(encode)
 
 
-def _load_sentencepiece(definition: bytes) -> ChunkEncoder:
+def load_sentencepiece(definition: bytes) -> ChunkEncoder:
+    """The sentencepiece library on the content of a ``.model`` file."""
     processor = SentencePieceProcessor(model_proto=definition)
-    return ChunkEncoder(lambda texts: processor.encode(texts, num_threads=1), b" ", implied_space=True)
+
+    def encode(chunks: list[str]) -> pa.Array:
+        return pa.array(processor.encode(chunks, num_threads=1), ID_LISTS)
+
+    return ChunkEncoder(encode, b" ", implied_space=True)
 
 
 def library_encoder(spark: SparkSession, path: str, special_as_text: bool = False) -> Callable[[], ChunkEncoder]:
@@ -125,5 +145,5 @@ def library_encoder(spark: SparkSession, path: str, special_as_text: bool = Fals
     """
     definition = Path(path).read_bytes()
     if Path(path).suffix == ".model":
-        return per_worker(spark, _load_sentencepiece, definition)
-    return per_worker(spark, _load_tokenizers, definition, special_as_text)
+        return per_worker(spark, load_sentencepiece, definition)
+    return per_worker(spark, load_tokenizers, definition, special_as_text)

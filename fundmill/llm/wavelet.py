@@ -5,17 +5,25 @@ stably sorted by the bit above. Rank and select on these planes lead from a posi
 the same token on the next, so ids are read, counted and found without unpacking the shard.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+_IDS_PER_STEP = 1 << 15
 _WORDS_PER_BLOCK = 8
 _BLOCK_BITS = 64 * _WORDS_PER_BLOCK
 _LOW_BITS = np.array([(1 << n) - 1 for n in range(65)], np.uint64)
 
 
-def _zeros_then_ones(bits: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.flatnonzero(~bits), np.flatnonzero(bits)])
+def _moves(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """The stable sort by ``bits`` in steps that fit the cache: a stretch, places in it, and where they go."""
+    targets = [0, len(bits) - np.count_nonzero(bits)]
+    for start in range(0, len(bits), _IDS_PER_STEP):
+        stretch = slice(start, start + _IDS_PER_STEP)
+        for bit, places in enumerate(map(np.flatnonzero, (~bits[stretch], bits[stretch]))):
+            yield stretch, places, slice(targets[bit], targets[bit] + len(places))
+            targets[bit] += len(places)
 
 
 @dataclass(frozen=True)
@@ -32,10 +40,13 @@ class WaveletMatrix:
         largest = int(ids.max(initial=1))
         ids, n_levels = ids.astype(np.min_scalar_type(largest)), largest.bit_length()
         packed = np.zeros((n_levels, (len(ids) // _BLOCK_BITS + 1) * _BLOCK_BITS // 8), np.uint8)
+        below = np.empty_like(ids)
         for level in range(n_levels):
             bits = ids & (1 << (n_levels - 1 - level)) != 0
             packed[level, : (len(ids) + 7) // 8] = np.packbits(bits, bitorder="little")
-            ids = ids.take(_zeros_then_ones(bits))
+            for stretch, places, target in _moves(bits):
+                below[target] = ids[stretch].take(places)
+            ids, below = below, ids
         planes = packed.view("<u8").reshape(n_levels, -1, _WORDS_PER_BLOCK)
         ones = np.bitwise_count(planes).sum(axis=2)
         return cls(len(ids), planes, (ones.cumsum(axis=1) - ones).astype("<u4"))
@@ -103,10 +114,11 @@ class WaveletMatrix:
 
     def unpack(self) -> np.ndarray:
         """All ids in order. Undoing the sorts is far cheaper than an access per position."""
-        id_type = np.min_scalar_type((1 << len(self.planes)) - 1)
-        ids = np.zeros(self.size, id_type)
+        ids, above = np.zeros((2, self.size), np.min_scalar_type((1 << len(self.planes)) - 1))
         for level in reversed(range(len(self.planes))):
             bits = np.unpackbits(self.planes[level].view(np.uint8), count=self.size, bitorder="little").view(bool)
             ids[self._n_zeros(level) :] |= 1 << (len(self.planes) - 1 - level)
-            ids[_zeros_then_ones(bits)] = ids.copy()
+            for stretch, places, target in _moves(bits):
+                above[stretch][places] = ids[target]
+            ids, above = above, ids
         return ids.astype("<u4")
