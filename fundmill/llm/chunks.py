@@ -80,15 +80,23 @@ class ChunkEncoder:
         """For each batch of equal bytes, the rows of its chunks in the table of ids as it then is."""
         for start, stop in balanced_ranges(flat_bytes(chunks)[1], batch_bytes):
             self._forget_rare_chunks()
-            n_known = len(self._chunks)
-            numbered = pa.concat_arrays([self._chunks, chunks[start:stop]]).dictionary_encode()
-            rows = numbered.indices.to_numpy()[n_known:]
-            uses = np.bincount(rows, minlength=len(numbered.dictionary))
-            uses[:n_known] += self._uses
-            self._ids = pa.concat_arrays([self._ids, *self._encode_new(numbered.dictionary[n_known:])])
-            self._chunks, self._uses = numbered.dictionary, uses
+            numbered = chunks[start:stop].dictionary_encode()
+            rows = self._look_up(numbered.dictionary)[numbered.indices.to_numpy()]
+            self._uses += np.bincount(rows, minlength=len(self._uses))
             yield rows
 
+    def _look_up(self, distinct: pa.Array) -> np.ndarray:
+        """The row of each chunk, after adding those that are new."""
+        # Probing the batch with the remembered chunks needs a far smaller hash table than the other way round.
+        places = pc.index_in(self._chunks, distinct)
+        rows = np.full(len(distinct), -1, np.int32)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._chunks) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, *self._encode_new(new)])
+        self._chunks, self._uses = pa.concat_arrays([self._chunks, new]), np.pad(self._uses, (0, len(new)))
+        return rows
+
     def _encode_new(self, chunks: pa.Array) -> Iterator[pa.Array]:
         data, offsets = flat_bytes(chunks)
         seams = offsets[1:-1]
