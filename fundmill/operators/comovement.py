@@ -1,35 +1,24 @@
 """Which funds move together. Each job correlates tile by tile and keeps only what it reports."""
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.operators.correlation import centre, correlate, correlated_pairs
+from fundmill.operators.correlation import correlate, correlated_pairs
 from fundmill.operators.graph import forest_links, spanning_forest, with_groups
 from fundmill.operators.order_statistics import top_k
-from fundmill.operators.packing import as_matrix, pack_series
+from fundmill.operators.packing import pack_series
 from fundmill.operators.register import classified_funds, fund_families
 from fundmill.operators.tiles import BLOCK_SIZE, Tile, map_tiles, with_block_count
-from fundmill.scratch import materialize
 
 MIN_SHARED_DAYS = 120
 N_PEERS = 5
 CLONE_CORRELATION = 0.99
-TWIN_CORRELATION = 0.995
-TWIN_SHARED_DAYS = 200
 
 # Correlations are ranked at this precision, so that ids and not rounding noise decide near-ties.
 _RANK_DECIMALS = 7
 _FUND_PAIR = {"id_a": "cnpj_a", "id_b": "cnpj_b"}
 
-# The spans of days of the year that are hashed, and in how many bands each. Two twins' hashes of
-# the whole year differ if one of them starts late or stops early, but some quarter's will agree.
-_HASHED_SPANS = {(0, 366): 20, (0, 91): 10, (91, 182): 10, (182, 274): 10, (274, 366): 10}
-_BITS_PER_BAND = 64
-
 
 def _members(returns: DataFrame, funds: DataFrame, group: str, min_days: int, block_size: int) -> DataFrame:
     packed = pack_series(returns, ["cnpj"]).where(F.size("days") >= min_days)
@@ -117,50 +106,5 @@ def clone_groups(returns: DataFrame, register: DataFrame, block_size: int = BLOC
 def correlation_tree(returns: DataFrame, register: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The maximum spanning forest of the correlations within each class."""
     members = _members(returns, classified_funds(register), "classe", MIN_SHARED_DAYS, block_size)
-    forest = spanning_forest(_tile_forests(members, "classe"), "classe")
+    forest = spanning_forest(_tile_forests(members, "classe"))
     return forest.withColumnsRenamed(_FUND_PAIR).select("cnpj_a", "cnpj_b", "classe", "corr")
-
-
-def _hash_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash each fund-year by the side of fixed random hyperplanes that its centred returns lie on."""
-    generator = np.random.default_rng(0)
-    planes = {
-        span: generator.standard_normal((span[1] - span[0], n_bands * _BITS_PER_BAND), np.float32)
-        for span, n_bands in _HASHED_SPANS.items()
-    }
-    for batch in batches:
-        year = as_matrix(batch, np.arange(366))
-        sides = [centre(year[:, slice(*span)]).astype(np.float32) @ normals > 0 for span, normals in planes.items()]
-        hashes = np.packbits(np.hstack(sides), axis=1).view(np.int64)
-        yield batch.select(["year", "cnpj"]).append_column("hashes", pa.array(list(hashes), pa.list_(pa.int64())))
-
-
-def yearly_twins(returns: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Pairs of any two funds that moved almost identically in a year. A few may be missed.
-
-    Funds are compared only if they share a locality-sensitive hash (Charikar, 2002), and then
-    exactly. Buckets with the same lowest member are compared as one group, so funds that collide in
-    many bands are not shuffled once for each.
-    """
-    new_year = F.unix_date(F.make_date("year", F.lit(1), F.lit(1)))
-    packed = materialize(
-        pack_series(returns.withColumn("year", F.year("ref_date")), ["cnpj", "year"])
-        .where((F.size("days") >= TWIN_SHARED_DAYS) & (F.array_min("values") < F.array_max("values")))
-        .withColumn("days", F.transform("days", lambda day: day - new_year))
-    )
-    bucket = ["year", "band", "hash"]
-    hashed = (
-        packed.mapInArrow(_hash_bands, "year int, cnpj string, hashes array<bigint>")
-        .select("year", "cnpj", F.posexplode("hashes").alias("band", "hash"))
-        # A fund that is flat over a span lies on every plane, which says nothing about its twins.
-        .where("hash != 0")
-    )
-    leaders = hashed.groupBy(*bucket).agg(F.min("cnpj").alias("leader"), F.count("*").alias("n_funds"))
-    groups = materialize(hashed.join(leaders.where("n_funds > 1"), bucket).select("year", "leader", "cnpj").distinct())
-    members = packed.join(with_block_count(groups, ["year", "leader"], block_size), ["cnpj", "year"])
-    return (
-        correlated_pairs(members, ["year", "leader"], "cnpj", TWIN_SHARED_DAYS, TWIN_CORRELATION)
-        .withColumnsRenamed(_FUND_PAIR)
-        .groupBy("year", "cnpj_a", "cnpj_b", "n_obs")
-        .agg(F.max("corr").alias("corr"))
-    )

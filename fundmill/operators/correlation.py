@@ -29,20 +29,30 @@ def _two_pass_sums(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...
     return (x * x).sum(axis=1), (y * y).sum(axis=1), (x * y).sum(axis=1)
 
 
+def _calendars(present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a mask as ones and zeros, and which of them each row is."""
+    first_rows = {}
+    first_equal = [first_rows.setdefault(days.tobytes(), row) for row, days in enumerate(present)]
+    distinct = list(first_rows.values())
+    return present[distinct].astype(float), np.searchsorted(distinct, first_equal)
+
+
 def correlate(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
     """Left-by-right matrices of the number of shared days and the correlation, NaN if a side is flat.
 
-    Products with the masks of present days give every pair's sums at once. The few pairs for which
-    that one-pass formula is inaccurate, such as a fund that is stale on the shared days, are redone.
+    Products with the masks of present days give every pair's sums at once. Series with the same days
+    share a mask, so where calendars are equal only one product is large. The few pairs for which the
+    one-pass formula is inaccurate, such as a fund that is stale on the shared days, are redone.
     """
     series = as_matrix(tile.rows)
-    centred, ones = centre(series), (~np.isnan(series)).astype(float)
-    x, y, has_x, has_y = centred[tile.left], centred[tile.right], ones[tile.left], ones[tile.right]
+    centred, present = centre(series), ~np.isnan(series)
+    x, y = centred[tile.left], centred[tile.right]
+    (has_x, mask_of_x), (has_y, mask_of_y) = _calendars(present[tile.left]), _calendars(present[tile.right])
 
-    n_obs = has_x @ has_y.T
+    n_obs = (has_x @ has_y.T)[mask_of_x][:, mask_of_y]
     divisor = np.maximum(n_obs, 1)
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    raw_xx, raw_yy = (x * x) @ has_y.T, has_x @ (y * y).T
+    sum_x, sum_y = (x @ has_y.T)[:, mask_of_y], (has_x @ y.T)[mask_of_x]
+    raw_xx, raw_yy = ((x * x) @ has_y.T)[:, mask_of_y], (has_x @ (y * y).T)[mask_of_x]
     xx, yy = raw_xx - sum_x**2 / divisor, raw_yy - sum_y**2 / divisor
     xy = x @ y.T - sum_x * sum_y / divisor
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fundmill.operators.skew import salted_lookup
 from fundmill.scratch import materialize
 
-LINKS_PER_TASK = 500_000
+LINKS_PER_STEP = 500_000
 
 _LINK_ORDER = ("cost", "id_a", "id_b")
 
@@ -45,47 +45,61 @@ def _number_nodes(ids_a: pa.Array, ids_b: pa.Array) -> tuple[np.ndarray, np.ndar
     return pc.index_in(ids_a, nodes).to_numpy(), pc.index_in(ids_b, nodes).to_numpy(), nodes
 
 
-def _collapse(links: DataFrame) -> DataFrame:
-    """Point every ``node`` at the lowest ``parent`` that its own batch of links connects it to."""
-
-    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, nodes = _number_nodes(*batch.columns)
-            label = label_components(a, b, len(nodes))
-            pointers = pa.record_batch({"node": nodes, "parent": nodes.take(label)})
-            yield pointers.filter(label != np.arange(len(nodes)))
-
-    id_type = links.dtypes[0][1]
-    return materialize(links.distinct().mapInArrow(stars, f"node {id_type}, parent {id_type}"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    lowest = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("lowest"))
-    moved = salted_lookup(links, lowest, "parent", "node")
-    return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
-    return links.join(lowest, "node").select(F.explode(F.array("node", "parent")), "lowest")
+def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    a, b, nodes = _number_nodes(*links.columns)
+    label = label_components(a, b, len(nodes))
+    return pa.record_batch({"node": nodes, "parent": nodes.take(label)}).filter(label != np.arange(len(nodes)))
 
 
-def _are_stars(links: DataFrame) -> bool:
-    roles = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "id"))
-    tangled = roles.groupBy("id").agg(((F.max("is_child") == 1) & (F.count("*") > 1)).alias("tangled"))
-    return tangled.where("tangled").isEmpty()
+def _collapse(links: DataFrame, links_per_step: int) -> DataFrame:
+    """Point every ``node`` at the lowest ``parent`` that its own step of consecutive links connects it to."""
 
-
-def connected_components(links: DataFrame) -> DataFrame:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, n_pending = [], 0
+        for batch in batches:
+            pending, n_pending = [*pending, batch], n_pending + len(batch)
+            if n_pending >= links_per_step:
+                step = pa.concat_batches(pending)
+                # The last node's links may go on, so they wait for the next step unless they fill this one.
+                cut = step["node"].index(step["node"][-1]).as_py() or len(step)
+                yield _stars(step[:cut])
+                pending, n_pending = [step[cut:]], len(step) - cut
+        if n_pending:
+            yield _stars(pa.concat_batches(pending))
+
+    return materialize(links.mapInArrow(collapse, links.schema.toNullable()))
+
+
+def _tangled(pointers: DataFrame, links_per_step: int) -> DataFrame:
+    """The nodes that have a parent and some other link, with their ``lowest`` parent and the lanes they need."""
+    ends = pointers.select(F.explode(F.array("node", "parent")).alias("end"), "parent")
+    n_lanes = F.ceil(F.count("*") / links_per_step).cast("int").alias("n_lanes")
+    nodes = ends.groupBy("end").agg(F.min("parent").alias("lowest"), F.count("*").alias("n_links"), n_lanes)
+    tangled = nodes.where((F.col("lowest") < F.col("end")) & (F.col("n_links") > 1))
+    return materialize(tangled.select(F.col("end").alias("parent"), "lowest", "n_lanes"))
+
+
+def _large_star(pointers: DataFrame, tangled: DataFrame) -> DataFrame:
+    """Hand each tangled node's children to its lowest parent. A hub's children are dealt into lanes."""
+    hubs = tangled.where("n_lanes > 1").drop("lowest")
+    lane = F.pmod(F.hash("node"), F.coalesce("n_lanes", F.lit(1)))
+    dealt = pointers.join(hubs, "parent", "left").select("node", "parent", lane.alias("lane"))
+    copies = tangled.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
+    return dealt.join(copies, ["parent", "lane"], "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
+
+
+def connected_components(links: DataFrame, links_per_step: int = LINKS_PER_STEP) -> DataFrame:
     """Each linked ``node`` with the lowest id it is connected to, ``parent``; the lowest has no row.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), whose passes grow with the logarithm of the longest chain. Collapsing each batch
-    of links in between saves passes without ever holding a component in one task.
+    Beyond" (2014), whose passes grow with the logarithm of the longest chain. Its small-star step is
+    taken for about ``links_per_step`` links at once, which saves passes and bounds what a task holds.
     """
-    pointers = _collapse(links.select("id_a", "id_b"))
-    while not _are_stars(pointers):
-        pointers = _collapse(_small_star(_large_star(pointers)))
+    pointers = _collapse(links.select(F.col("id_a").alias("node"), F.col("id_b").alias("parent")), links_per_step)
+    while not (tangled := _tangled(pointers, links_per_step)).isEmpty():
+        # A node leaves each step with one parent, so its links are few however many it started with.
+        by_node = _large_star(pointers, tangled).repartition("node").sortWithinPartitions("node")
+        pointers = _collapse(by_node, links_per_step)
     return pointers
 
 
@@ -93,47 +107,34 @@ def with_groups(funds: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``group_id``, the lowest id that each fund is tied to, and ``group_size``."""
     pointers = connected_components(links).toDF("cnpj", "group_id")
     sizes = pointers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    return (
-        funds.join(pointers, "cnpj", "left")
-        .withColumn("group_id", F.coalesce("group_id", "cnpj"))
-        .join(sizes, "group_id", "left")
-        .fillna(1, "group_size")
-    )
+    grouped = funds.join(pointers, "cnpj", "left").withColumn("group_id", F.coalesce("group_id", "cnpj"))
+    return salted_lookup(grouped, sizes, "group_id", "cnpj").fillna(1, "group_size")
 
 
 def _merge_ends(links: DataFrame, chosen: DataFrame) -> DataFrame:
     """Fuse the trees that ``chosen`` joins, keeping only the best link between any two that remain."""
     pointers = connected_components(chosen)
-    for end in ("id_a", "id_b"):
-        links = links.join(pointers.toDF(end, "parent"), end, "left")
+    for end, other in (("id_a", "id_b"), ("id_b", "id_a")):
+        links = salted_lookup(links, pointers.toDF(end, "parent"), end, other)
         links = links.withColumn(end, F.coalesce("parent", end)).drop("parent")
     return (
         links.where("id_a != id_b")
-        .groupBy(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "group")
+        .groupBy(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))
         .agg(F.min("link").alias("link"))
     )
 
 
-def _finish_forest(links: pa.Table) -> pa.Table:
-    best_first = links.sort_by([(pc.field("link", name), "ascending") for name in _LINK_ORDER])
-    a, b, nodes = _number_nodes(best_first["id_a"].combine_chunks(), best_first["id_b"].combine_chunks())
-    return best_first.filter(forest_links(a, b, len(nodes)))
-
-
-def spanning_forest(links: DataFrame, group: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """The links of the minimum spanning forest by ``cost``, then ids. No link may leave its ``group``.
+def spanning_forest(links: DataFrame) -> DataFrame:
+    """The links of the minimum spanning forest by ``cost``, then ids.
 
-    Borůvka passes, each of which at least halves the number of trees, run as joins until no group
-    has more than ``links_per_task`` links left between its trees. Tasks then finish the groups.
+    In each Borůvka pass every tree takes its best link to another, which at least halves their number.
     """
     payload = [name for name in links.columns if name not in _LINK_ORDER]
-    link = F.struct(*_LINK_ORDER, *payload).alias("link")
-    pending = materialize(links.select("id_a", "id_b", F.col(group).alias("group"), link))
-    forest = []
-    while not pending.groupBy("group").count().where(F.col("count") > links_per_task).isEmpty():
+    pending = materialize(links.select("id_a", "id_b", F.struct(*_LINK_ORDER, *payload).alias("link")))
+    forest = [pending.limit(0)]
+    while not pending.isEmpty():
         best = F.min(F.struct("link", "id_a", "id_b")).alias("best")
         by_tree = pending.withColumn("tree", F.explode(F.array("id_a", "id_b"))).groupBy("tree")
         forest.append(materialize(by_tree.agg(best).select("best.*").distinct()))
         pending = materialize(_merge_ends(pending, forest[-1]))
-    forest.append(pending.groupBy("group").applyInArrow(_finish_forest, pending.schema))
     return reduce(DataFrame.unionByName, (part.select("link.*") for part in forest))

@@ -1,17 +1,20 @@
 """Pairwise work within groups of any size, without a join that lists the pairs.
 
 A group is dealt into blocks, and a tile is two blocks, or one block with itself. Every pair of the
-group lies in exactly one tile. A tile is a task's unit of work: its pairs exist only as a matrix in
-memory, and only those that matter leave it. A large group therefore means more tiles, never larger.
+group lies in exactly one tile. Its pairs exist only as a matrix in memory, and only those that matter
+leave it. A large group therefore means more tiles, never larger.
+
+Blocks travel in bundles. A task receives two bundles once and works through all tiles between them,
+so a row is shuffled once per bundle of its group and not once per block.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +22,7 @@ from pyspark.sql.types import StructType
 from fundmill.session import spread
 
 BLOCK_SIZE = 512
+BLOCKS_PER_BUNDLE = 12
 
 
 class Tile(NamedTuple):
@@ -46,6 +50,15 @@ def with_block_count(members: DataFrame, group: Sequence[str], block_size: int =
     return members.join(sizes.select(*group, F.ceil(F.col("count") / block_size).alias("n_blocks")), list(group))
 
 
+def _tiles(rows: pa.Table, low_bundle: int, high_bundle: int) -> Iterator[Tile]:
+    blocks = rows["block"].to_numpy()
+    low, high = (np.unique(blocks[blocks // BLOCKS_PER_BUNDLE == bundle]) for bundle in (low_bundle, high_bundle))
+    for a, b in combinations_with_replacement(low, 2) if low_bundle == high_bundle else product(low, high):
+        inside = (blocks == a) | (blocks == b)
+        left = np.flatnonzero(blocks[inside] == a)
+        yield Tile(rows.filter(inside), left, left if a == b else np.flatnonzero(blocks[inside] == b))
+
+
 def map_tiles(
     members: DataFrame, group: Sequence[str], key: str, work: Callable[[Tile], Mapping], schema: str
 ) -> DataFrame:
@@ -56,24 +69,24 @@ def map_tiles(
     result = StructType([*members.select(*group).schema, *StructType.fromDDL(schema)]).toNullable()
     arrow_schema = to_arrow_schema(result)
 
-    def run(tile_key: tuple, rows: pa.Table) -> pa.Table:
-        *group_values, low_block, high_block = tile_key
-        rows = rows.sort_by(key)
-        left = right = np.flatnonzero(pc.equal(rows["block"], low_block))
-        if low_block != high_block:
-            right = np.flatnonzero(pc.equal(rows["block"], high_block))
-        if not (len(left) and len(right)):
-            return arrow_schema.empty_table()
-        columns = work(Tile(rows, left, right))
-        n_rows = len(next(iter(columns.values())))
-        constants = {name: pa.repeat(value, n_rows) for name, value in zip(group, group_values, strict=True)}
-        return pa.table({**constants, **columns}, arrow_schema)
-
-    tile = [*group, "low_block", "high_block"]
+    def run(pair_key: tuple, rows: pa.Table) -> pa.Table:
+        *group_values, low_bundle, high_bundle = pair_key
+        found = [arrow_schema.empty_table()]
+        for tile in _tiles(rows.sort_by(key), low_bundle.as_py(), high_bundle.as_py()):
+            columns = work(tile)
+            n_rows = len(next(iter(columns.values())))
+            constants = {name: pa.repeat(value, n_rows) for name, value in zip(group, group_values, strict=True)}
+            found.append(pa.table({**constants, **columns}, arrow_schema))
+        return pa.concat_tables(found)
+
+    def bundle_of(block: Column) -> Column:
+        return F.floor(block / BLOCKS_PER_BUNDLE)
+
+    pair, own = [*group, "low_bundle", "high_bundle"], bundle_of(F.col("block"))
     placed = (
         members.withColumn("block", F.pmod(F.xxhash64(key), "n_blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks").cast("int") - 1)))
-        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
+        .withColumn("other", F.explode(F.sequence(F.lit(0), bundle_of(F.col("n_blocks") - 1))))
+        .withColumns({"low_bundle": F.least(own, "other"), "high_bundle": F.greatest(own, "other")})
         .drop("n_blocks", "other")
     )
-    return spread(placed, *tile).groupBy(*tile).applyInArrow(run, result)
+    return spread(placed, *pair).groupBy(*pair).applyInArrow(run, result)

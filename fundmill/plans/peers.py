@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmill.market import Market
-from fundmill.operators import comovement, peers
+from fundmill.operators import comovement, peers, twins
 
 
 def class_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +79,4 @@ def correlation_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of funds, across the whole market, that moved almost identically in a year."""
-    return comovement.yearly_twins(Market(spark, data_dir).business_day_returns)
+    return twins.yearly_twins(Market(spark, data_dir).business_day_returns)

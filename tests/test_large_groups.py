@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from fundmill.market import Market
 from fundmill.operators import comovement, comparison
-from fundmill.operators.graph import spanning_forest, with_groups
+from fundmill.operators.graph import connected_components, spanning_forest, with_groups
 from fundmill.operators.order_statistics import aggregate_with_median, with_rank
-from fundmill.operators.skew import fan_out_join
+from fundmill.operators.skew import fan_out_join, salted_lookup
 from fundmill.plans import peers, peers_sql, reports, reports_sql
 from fundmill.sources.tables import literal_table
 from tests.support import assert_matches_sql, assert_same_rows, components, greedy_forest, rows_of, run_sql, settings
@@ -77,8 +77,23 @@ def test_groups_follow_long_chains_and_hubs(scattered):
     assert_same_rows(grouped.select("cnpj", "group_id", "group_size"), expected)
 
 
-@pytest.mark.parametrize("links_per_task", [4, 1000])
-def test_spanning_forest_is_the_greedy_one(scattered, links_per_task):
+def test_components_are_the_same_when_a_step_holds_only_a_few_links(scattered):
+    nodes = list(range(-60, 60))
+    random.Random(5).shuffle(nodes)
+    links = [*pairwise(nodes[:40]), *((59, node) for node in nodes[40:80]), *((0, node) for node in nodes[80:])]
+    pointers = connected_components(literal_table(scattered, links, "id_a bigint, id_b bigint"), links_per_step=5)
+    assert_same_rows(pointers, [(node, min(group)) for node, group in components(nodes, links).items() if node > min(group)])
+
+
+def test_a_lookup_spreads_a_hot_key_and_keeps_unmatched_rows(scattered):
+    rows = scattered.range(3000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 3))
+    found = salted_lookup(rows, literal_table(scattered, [(1, "one")], "key bigint, value string"), "key", "id")
+    counts = found.groupBy("key", "value").count()
+    assert_same_rows(counts, [(1, "one", 1000), (2, None, 1000), (None, None, 1000)])
+    assert found.select("key", F.spark_partition_id()).distinct().where("key = 1").count() > 2
+
+
+def test_spanning_forest_is_the_greedy_one(scattered):
     chance = random.Random(3)
     links = [
         (f"{group}{a:02d}", f"{group}{b:02d}", group, float(chance.randrange(20)))
@@ -87,7 +102,7 @@ def test_spanning_forest_is_the_greedy_one(scattered, links_per_task):
         if chance.random() < 0.5
     ]
     frame = literal_table(scattered, links, "id_a string, id_b string, classe string, cost double")
-    forest = spanning_forest(frame, "classe", links_per_task)
+    forest = spanning_forest(frame)
     assert_same_rows(forest.select(*frame.columns), greedy_forest(sorted(links, key=lambda link: (link[3], link))))
 
 

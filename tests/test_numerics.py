@@ -2,12 +2,15 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from fundmill.operators.twins import yearly_twins
 from fundmill.plans import fact_sheets, models, peers, portfolios, quality, reports_sql, stages_sql
 from fundmill.plans.common_sql import DATED, PRICES, RETURNS, VALID
 from tests.support import assert_same_rows, daily_returns, day, rows_of, run_sql, write_tables
@@ -177,3 +180,20 @@ def test_twins_all_qualify_and_few_are_missed(spark, request, market):
     found = rows_of(peers.yearly_twins(spark, data_dir))
     assert_same_rows(found, [(*key, *twins[key]) for key in {row[:3] for row in found}])
     assert len(found) >= 0.9 * len(twins) > 0
+
+
+def test_twins_are_found_despite_late_starts_early_stops_and_a_volatile_quarter(spark):
+    generator = np.random.default_rng(0)
+    dates = np.busday_offset("2019-01-02", np.arange(259))
+    parts, cases = [], {}
+    for pair, (late, early, quarter) in enumerate(list(product((0, 20, 29), (0, 25), range(4))) * 20):
+        first = generator.standard_normal(len(dates)) * np.where(np.arange(len(dates)) // 65 == quarter, 4, 1)
+        noise, shared = generator.standard_normal(len(dates)), slice(late, len(dates) - early)
+        noise -= np.polyval(np.polyfit(first[shared], noise[shared], 1), first)
+        second = first + noise * first[shared].std() / noise[shared].std() * math.tan(math.acos(0.9951))
+        for side, values, own in (("a", first, slice(late, None)), ("b", second, slice(len(dates) - early))):
+            parts.append(pa.table({"cnpj": [f"{pair}{side}"] * len(dates[own]), "ref_date": dates[own], "log_return": values[own]}))
+        cases[f"{pair}a", f"{pair}b"] = late, early
+    found = {row[1:3] for row in rows_of(yearly_twins(spark.createDataFrame(pa.concat_tables(parts).combine_chunks())))}
+    assert found <= set(cases)
+    assert min(Counter(cases[pair] for pair in found)[case] for case in cases.values()) >= 0.9 * 80
