@@ -101,7 +101,10 @@ def optimal_weights(returns: DataFrame, solve: Callable[[np.ndarray], np.ndarray
         if n_members < 2 or n_dates < MIN_SHARED_DAYS:
             return arrow_schema.empty_table()
         shocks = centre(shared) * np.sqrt(TRADING_DAYS / (n_dates - 1))
-        holdings = solve(shocks)
+        try:
+            holdings = solve(shocks)
+        except (ArithmeticError, np.linalg.LinAlgError) as error:
+            raise ArithmeticError(f"No weights were found for request {members['request_id'][0]}: {error}") from error
         weights = holdings / holdings.sum()
         volatility_pct = 100 * np.sqrt(((weights @ shocks) ** 2).sum() + RIDGE * (weights**2).sum())
         figures = [np.full(n_members, n_dates), weights, np.full(n_members, volatility_pct)]

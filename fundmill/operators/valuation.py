@@ -4,6 +4,8 @@ A price holds until the fund's next one. Knowing that span, each price row picks
 answers for, so these as-of lookups need no join.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ MIN_PAYMENTS = 12
 DAYS_PER_YEAR = 365
 
 _NEWTON_STEPS = 20
+_RESIDUAL_LIMIT = 1e-11
 
 
 def _at_end(column: str) -> Column:
@@ -70,20 +73,24 @@ def trailing_returns(prices: DataFrame, rates: DataFrame) -> DataFrame:
 def _log_yield(years: Column, value: Column) -> Column:
     """The ``x`` at which ``exp(x * t)`` adds up to ``value`` over the positive times ``t`` in ``years``.
 
-    The log of that sum is convex and rising in ``x``, so Newton's method converges from any start.
+    The log of that sum is convex and rising in ``x``, so Newton's method converges from any start. The
+    result is put back into the sum, and is null unless that gives ``value``.
     """
 
-    def newton_step(x: Column, _: Column) -> Column:
+    def evaluate(x: Column, finish: Callable[[Column, Column], Column]) -> Column:
         def add(sums: Column, t: Column) -> Column:
             share = F.exp(x * t - F.log(value))
             return F.array(sums[0] + share, sums[1] + share * t)
 
-        def advance(sums: Column) -> Column:
-            return x - F.log(sums[0]) * F.try_divide(sums[0], sums[1])
+        return F.aggregate(years, F.lit([0.0, 0.0]), add, lambda sums: finish(sums[0], sums[1]))
+
+    def newton_step(x: Column, _: Column) -> Column:
+        return evaluate(x, lambda share, slope: x - F.log(share) * F.try_divide(share, slope))
 
-        return F.aggregate(years, F.lit([0.0, 0.0]), add, advance)
+    def if_solved(x: Column) -> Column:
+        return evaluate(x, lambda share, _: F.when(F.abs(share - 1) < _RESIDUAL_LIMIT, x))
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), F.lit(0.0), newton_step)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), F.lit(0.0), newton_step, if_solved)
 
 
 def savings_plan_yield(prices: DataFrame) -> DataFrame:
