@@ -1,10 +1,20 @@
 """Expressions on fund names and search texts."""
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+FOLDED_ALPHABET = b" 0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+_LETTER_CODES = bytes.maketrans(FOLDED_ALPHABET, bytes(range(len(FOLDED_ALPHABET))))
+
+
+def letter_codes(folded: str) -> np.ndarray:
+    """Within a task: the place in `FOLDED_ALPHABET` of each character of a folded text."""
+    return np.frombuffer(folded.encode().translate(_LETTER_CODES), np.uint8)
+
 
 def _decompose(texts: pd.Series) -> pd.Series:
     return texts.str.normalize("NFKD")

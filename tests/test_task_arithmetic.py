@@ -1,6 +1,7 @@
 """The NumPy steps that run inside tasks, on generated input and without Spark."""
 
 import statistics
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -8,16 +9,20 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from fundmill.functions.weighted_ratio import blend, blend_bounds
 from fundmill.operators.correlation import correlate
 from fundmill.operators.graph import forest_links, label_components
 from fundmill.operators.portfolios import RIDGE, minimum_variance, risk_parity
 from fundmill.operators.tiles import Tile
 from fundmill.operators.trigram_join import shared_trigrams
 from tests.support import components, greedy_forest, trigrams
+from tests.test_names import blend as plain_blend
 
 many_examples = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 
 texts = st.lists(st.lists(st.text("AB1Z", min_size=1, max_size=6), min_size=1, max_size=4).map(" ".join), min_size=1)
+words = st.text("ABC1", min_size=1, max_size=9) | st.sampled_from(["DE", "FUNDO", "INVESTIMENTO"])
+long_texts = st.lists(st.lists(words, min_size=1, max_size=10).map(" ".join), min_size=1, max_size=2)
 links = st.lists(st.tuples(st.integers(0, 14), st.integers(0, 14)), max_size=40)
 # A rate that stays flat, small moves, and the huge ones of a mistyped price.
 daily_values = st.sampled_from([0.0, 0.000247, 0.000248, -0.013, 0.02, 4.6, -4.6])
@@ -81,3 +86,14 @@ def test_optimizers_converge_on_degenerate_covariances(shocks):
     holdings = risk_parity(shocks)
     assert holdings.min() > 0
     assert holdings * (covariance @ holdings) == pytest.approx(1, abs=1e-4)
+
+
+@many_examples
+@given(long_texts, long_texts, st.integers(0, 100))
+@example(["ALFA FUNDO DE ACOES " * 7 + "I"], ["FUNDO DE ACOES BETA " * 8 + "II", "ACOES ALFA " * 6 + "DI"], 0)
+def test_blend_follows_its_definition_and_never_exceeds_its_bound(left, right, floor):
+    a, b = (np.array(side, object) for side in zip(*product(left, right), strict=True))
+    expected = np.array([*map(plain_blend, a, b)])
+    assert blend(a, b).tolist() == expected.tolist()
+    assert np.maximum(blend(a, b, floor), floor - 1).tolist() == np.maximum(expected, floor - 1).tolist()
+    assert (blend_bounds(np.array(left, object), np.array(right, object)).ravel() >= expected).all()
