@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BYTES_PER_BATCH = 32 << 30
+
 _PIECES = "piece_id bigint, file_name string, published_at timestamp_ntz, content binary"
 _REGISTER = "cnpj string, denom_social string, classe string, rentab_fundo string, taxa_perfm double, taxa_adm double"
 
@@ -34,10 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read an input table as a stream of the files that are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read an input table as a stream of the files that are added to it, oldest first.
+
+    A backlog is taken in batches of ``files_per_batch`` files, by default of about `BYTES_PER_BATCH`.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.schema(SCHEMAS[name]).option(*limit)
     # The file source accepts a single file, and not only a folder, if its path is a glob.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from fundmill.operators.returns import before, by_date, so_far, valid_prices
 from fundmill.scratch import staged
-from fundmill.sources.stored_table import by_fund_bucket
+from fundmill.streaming.batch_log import newest_per
 from fundmill.streaming.feed import Feed, append_once, by_batch
 
 ALERT_BELOW_PEAK = 0.9
 
 _ALERTS = "cnpj string, ref_date date, quota double, peak_date date, peak_quota double, drawdown_pct double"
-_ROWS = "array<struct<ref_date: date, quota: double>>"
-_PEAKS = f"cnpj string, batch_id bigint, memory {_ROWS}, memory_before {_ROWS}"
+_PEAKS = "cnpj string, memory array<struct<ref_date: date, quota: double>>"
 
 
 class DrawdownAlertFeed(Feed):
@@ -20,14 +19,14 @@ class DrawdownAlertFeed(Feed):
 
     Batches must arrive in ``row_id`` order. Of a fund's past only three rows matter: its peak, the
     alert on that peak, and its latest price. Those are stored, and put in front of its next batch
-    without a ``row_id``. The three from before a batch are stored too, in case it is repeated.
+    without a ``row_id``.
 
     Spark's keyed state would send all resent rows of a fund to one task. Here they are combined first.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.peaks = self._table("peaks", _PEAKS, by_fund_bucket())
+        self.peaks = self._log("peaks", _PEAKS, newest_per("cnpj"), sort_by=["cnpj"])
         self.alerts = self._table("alerts", _ALERTS, by_batch())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -37,19 +36,12 @@ class DrawdownAlertFeed(Feed):
         first_of_day = batch.groupBy("cnpj", "ref_date").agg(
             F.min("row_id").alias("row_id"), F.min_by("quota", "row_id").alias("quota")
         )
-        memory = F.when(F.col("batch_id") == batch_id, F.col("memory_before")).otherwise(F.col("memory"))
-        remembered = self.peaks.read().select("cnpj", F.inline(memory))
+        remembered = self.peaks.around(batch, batch_id).select("cnpj", F.inline("memory"))
         prices = _with_alerts(_in_time(remembered.unionByName(first_of_day, allowMissingColumns=True)))
-
-        is_new, row = F.isnotnull("row_id"), F.struct("ref_date", "quota")
-        with staged(prices.where(F.col("alerts") | F.col("still_matters") | ~is_new)) as notable:
-            append_once(self.alerts, notable.where(F.col("alerts") & is_new), batch_id)
-            funds = notable.groupBy("cnpj").agg(
-                F.max(F.when(is_new, batch_id)).alias("batch_id"),
-                F.collect_list(F.when(F.col("still_matters"), row)).alias("memory"),
-                F.collect_list(F.when(~is_new, row)).alias("memory_before"),
-            )
-            self.peaks.upsert(funds.where(F.isnotnull("batch_id")), ["cnpj"], f"batch-{batch_id}")
+        with staged(prices.where("alerts OR still_matters")) as notable:
+            append_once(self.alerts, notable.where("alerts AND row_id IS NOT NULL"), batch_id)
+            memory = F.collect_list(F.struct("ref_date", "quota")).alias("memory")
+            self.peaks.add(notable.where("still_matters").groupBy("cnpj").agg(memory), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundmill.operators.price_lines import PRICE_KEY, month_contents, month_sources, with_defects
-from fundmill.operators.register import ineligibility
+from fundmill.functions.dates import month_key
+from fundmill.operators.keep_last import keep_last
+from fundmill.operators.price_lines import PRICE_KEY, with_defects
+from fundmill.operators.register import ineligibility, registered_only
 from fundmill.operators.returns import with_rate_factor
 from fundmill.scratch import staged
 from fundmill.session import run_together
 from fundmill.sources.pieces import FILE_ORDER, PRICE_FIELDS, PUBLICATION, REGISTER_FIELDS, scan_pieces
 from fundmill.sources.rate_files import REJECTED_RATE_FILES, scan_rate_files
-from fundmill.sources.stored_table import by_fund_bucket, by_month, in_one_partition
+from fundmill.sources.stored_table import in_one_partition
 from fundmill.sources.warehouse import REJECTED_LINES
 from fundmill.streaming.feed import Feed, append_once, by_batch
 
@@ -29,21 +31,15 @@ class PriceFileFeed(Feed):
     def __init__(self, spark: SparkSession, output_dir: str, register: DataFrame):
         super().__init__(spark, output_dir)
         self.register = register
-        self.prices = self._table("monthly_prices", _PRICES, by_month(), sort_by=PRICE_KEY)
+        self.prices = self._log("monthly_prices", _PRICES, _newest_months, sort_by=PRICE_KEY)
         self.rejected = self._table("quarantine", REJECTED_LINES, by_batch())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with staged(with_defects(scan_pieces(batch, PRICE_FIELDS))) as scan:
-            arrived = scan.where(F.isnull("reason"))
-
-            def combine(stored: DataFrame) -> DataFrame:
-                lines = stored.unionByName(arrived.select(*stored.columns))
-                newest = month_sources(lines, self.register, ["published_at", "file_name"])
-                return month_contents(lines, self.register, newest, ["quota", *FILE_ORDER])
-
+            arrived = registered_only(scan.where(F.isnull("reason")), self.register)
             run_together(
                 self.spark,
-                lambda: self.prices.merge(arrived, combine, f"batch-{batch_id}"),
+                lambda: self.prices.add(arrived, batch_id),
                 lambda: append_once(self.rejected, scan.where(F.isnotnull("reason")), batch_id),
             )
 
@@ -51,12 +47,21 @@ class PriceFileFeed(Feed):
         return self.prices.read().select(*PRICE_KEY, "quota", F.col("file_name").alias("source_file"), "published_at")
 
 
+def _newest_months(lines: DataFrame) -> DataFrame:
+    """Per fund and day, the last line of the month's newest publication."""
+    dated = lines.withColumn("ym", month_key())
+    # One row per month.
+    newest = dated.groupBy("ym").agg(F.max(F.struct("published_at", "file_name")).alias("source")).select("ym", "source.*")
+    current = dated.join(F.broadcast(newest), newest.columns, "left_semi")
+    return keep_last(current, [*PRICE_KEY, *PUBLICATION], FILE_ORDER, ["quota", *FILE_ORDER])
+
+
 class FundStatusFeed(Feed):
     """Keeps the last known name and status of every fund that a register snapshot ever held."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.status = self._table("fund_status", _STATUS, by_fund_bucket())
+        self.status = self._log("fund_status", _STATUS, _first_and_last, sort_by=["cnpj"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines = (
@@ -64,8 +69,7 @@ class FundStatusFeed(Feed):
             .where(F.isnotnull("cnpj"))
             .withColumns({"first_file": F.col("file_name"), "eligible": ineligibility().isNull()})
         )
-        with staged(_first_and_last(lines)) as arrived:
-            self.status.merge(arrived, lambda stored: _first_and_last(stored.unionByName(arrived)), f"batch-{batch_id}")
+        self.status.add(lines, batch_id)
 
     def result(self) -> DataFrame:
         last_file = F.col("file_name").alias("last_file")

@@ -1,30 +1,47 @@
 """The feed of report requests."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 
 from fundmill.market import Market
 from fundmill.operators.comparison import METRICS
+from fundmill.operators.requests import compared_members
+from fundmill.operators.returns import benchmark_returns, series_returns
 from fundmill.reports import Reports
 from fundmill.session import cached, run_together
+from fundmill.sources.stored_table import in_one_partition
 from fundmill.sources.tables import SCHEMAS
 from fundmill.streaming.feed import Feed, append_once, by_batch
 
+_RETURNS = "series_id string, ref_date date, log_return double, base_date date"
 _METRICS = ", ".join(f"{name} double" for name in METRICS)
 _ANSWERS = f"request_id bigint, series_id string, label string, n_dates bigint, n_obs bigint, {_METRICS}"
 
 
 class ComparisonFeed(Feed):
-    """Answers each comparison request exactly once, from a market that stays fixed."""
+    """Answers each comparison request exactly once, from a market that stays fixed while the feed runs.
+
+    The market's daily returns are stored by the first batch, and again only if its files have changed.
+    """
 
     def __init__(self, market: Market, output_dir: str):
         super().__init__(market.spark, output_dir)
         self.market = market
+        self.derived = series_returns(market.prices, market.rates, market.index_prices)
+        edition = sha256(repr(sorted(self.derived.inputFiles())).encode()).hexdigest()
+        self.series = self._table(f"returns/{edition}", _RETURNS, in_one_partition(), sort_by=["series_id", "ref_date"])
         self.answers = self._table("answers", _ANSWERS, by_batch())
         self.rejected = self._table("rejected_requests", SCHEMAS["report_requests"], by_batch())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.series.exists():
+            self.series.overwrite(self.derived)
         with cached(batch):
-            reports = Reports.answer(self.market, batch)
+            asked_for = compared_members(batch).select("series_id").distinct()
+            series = self.series.read().join(asked_for, "series_id", "left_semi")
+            benchmarks = benchmark_returns(self.market.rates, self.market.index_prices)
+            reports = Reports(self.market, batch, series, benchmarks)
             run_together(
                 self.spark,
                 lambda: append_once(self.answers, reports.details(), batch_id),

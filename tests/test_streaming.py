@@ -5,19 +5,23 @@ import random
 from collections.abc import Callable
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fundmill.market import Market
 from fundmill.plans import reports_sql, streams, streams_sql
 from fundmill.sources.stored_table import StoredTable
-from fundmill.sources.tables import stream_table
+from fundmill.sources.tables import literal_table, stream_table
 from fundmill.streaming.alerts import DrawdownAlertFeed
+from fundmill.streaming.batch_log import BatchLog
+from fundmill.streaming.feed import Feed
 from fundmill.streaming.files import FundStatusFeed, PriceFileFeed, RateIndexFeed
 from fundmill.streaming.prices import DailyCoverageFeed, LatestPriceFeed, MonthlyReturnFeed
 from fundmill.streaming.requests import ComparisonFeed
 from tests.plain_loader import failed_rule, months_of, publications, values_of
-from tests.support import assert_same_rows, day, read_rows, run_sql, write_table
+from tests.support import assert_same_rows, csv_bytes, day, moment, read_rows, run_sql, write_table, write_tables
 
 
 def newest_months(data_dir: str) -> list[tuple]:
@@ -131,3 +135,50 @@ def test_a_peak_is_alerted_once_across_batches(spark, tmp_path):
         alerts.select("ref_date", "peak_date"),
         [(day("2020-01-03"), day("2020-01-01")), (day("2020-01-07"), day("2020-01-06"))],
     )
+
+
+def test_a_log_gives_the_same_through_compactions_retries_and_empty_batches(spark, tmp_path):
+    def totals(rows):
+        return rows.groupBy("cnpj").agg(F.sum("n").alias("n"))
+
+    log, total = BatchLog(spark, str(tmp_path), "cnpj string, n bigint", totals, compact_every=2), 0
+    for batch_id, amount in enumerate([1, 10, 0, 100, 1000, 0, 10_000]):
+        changes = literal_table(spark, [("a", amount)] if amount else [], "cnpj string, n bigint")
+        for _ in range(1 + batch_id % 2):
+            log.add(changes, batch_id)
+        if amount and total:
+            assert_same_rows(log.around(changes, batch_id), [("a", total)])
+        total += amount
+        assert_same_rows(log.read(), [("a", total)])
+    assert len(list(tmp_path.glob("slot=*"))) == 3
+
+
+def rows_for(table: str, funds: list[str], date: str, number: int) -> list[tuple]:
+    """Input that gives each of the funds one price or one line of the register."""
+    if table == "quotas":
+        return [(number + place, cnpj, day(date), 1.0 + number) for place, cnpj in enumerate(funds)]
+    header = "CNPJ_FUNDO;DT_COMPTC;VL_QUOTA;DENOM_SOCIAL;SIT;CONDOM;VL_PATRIM_LIQ;TAXA_PERFM;TAXA_ADM;CLASSE;RENTAB_FUNDO"
+    return [(number, "file.csv", moment("2020-02-01"), csv_bytes(header, *(f"{cnpj};{date};1" for cnpj in funds)))]
+
+
+@pytest.mark.parametrize("name", [name for name in FEEDS if name not in ("rate index", "comparisons")])
+def test_a_batch_of_one_row_writes_a_few_rows_however_many_funds_are_stored(spark, tmp_path, name):
+    build, table, _ = FEEDS[name]
+    funds = [f"fund {number}" for number in range(500)]
+    market = Market(spark, write_tables(tmp_path / "fixed", fund_register=[(cnpj, "", "", "", 0.0, 0.0) for cnpj in funds]))
+    written = []
+    for number, (some, date) in enumerate([(funds, "2020-01-02"), (funds[:1], "2020-01-03")]):
+        land(tmp_path, table, number, rows_for(table, some, date, 1000 * number))
+        build(market, f"{tmp_path}/kept").catch_up(stream_table(spark, str(tmp_path), table))
+        written.append(set(tmp_path.glob("kept/**/*.parquet")))
+    assert written[0] < written[1]
+    assert sum(pq.read_metadata(file).num_rows for file in written[1] - written[0]) in (1, 2)
+
+
+def test_a_backlog_is_taken_in_bounded_batches_and_compacted_without_loss(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(Feed, "compact_every", 2)
+    for number in range(3):
+        land(tmp_path, "quotas", number, read_rows(awkward_dir, "quotas")[number::3])
+    result = streams.stream_monthly_returns(spark, str(tmp_path), f"{tmp_path}/kept", files_per_batch=1)
+    assert len(list(tmp_path.glob("kept/checkpoint/commits/[0-9]"))) == 3
+    assert_same_rows(result, run_sql(awkward_dir, streams_sql.MONTHLY_RETURNS))
