@@ -34,6 +34,7 @@ _BYTE_OF_SIGN = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
 # The last sign of a word is moved up by this much where the vocabulary marks word ends.
 _WORD_END_SHIFT = 0x200
 _MEMO_SIZE = 1 << 17
+_MEMO_WORD_SIGNS = 32
 
 
 def _check_supported(definition: dict) -> None:
@@ -139,7 +140,7 @@ class PrefixEncoder:
                 ids.append(self._added[part])
             else:
                 for word, _ in self._find_words(self._normalize(part)):
-                    ids += self._word_ids(word)
+                    ids += self._word_ids(word) if len(word) <= _MEMO_WORD_SIGNS else self._encode_word(word)
         return ids
 
 

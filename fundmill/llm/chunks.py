@@ -38,7 +38,9 @@ class ChunkEncoder:
     A tokenizer that encodes a few probe texts differently once they are cut is given whole texts.
     """
 
-    def __init__(self, encode: Callable[[list[str]], pa.Array], separators: bytes = b" \n", implied_space: bool = False):
+    def __init__(
+        self, encode: Callable[[list[str]], pa.Array], separators: bytes = b" \n", implied_space: bool = False
+    ):
         self._encode, self._separators, self._implied_space = encode, separators, implied_space
         self._visible = ~np.isin(np.arange(256), _ENDS_A_SPACE)
         self._chunks = pa.array([], pa.binary())

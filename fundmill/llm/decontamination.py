@@ -60,7 +60,7 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, broadcast_bytes: int) -> DataFrame:
     """A row for every occurrence of an item's window, marked ``is_hit``, and at least one for every document."""
     windows = materialize(benchmark_windows(benchmark, window_words))
-    size = F.sum(F.octet_length("window") + _BYTES_PER_ENTRY)
+    size = F.sum(F.octet_length(F.concat_ws("", "window", "item_id")) + _BYTES_PER_ENTRY)
     lengths, n_bytes = windows.agg(F.collect_set("window_length"), size).first()
     stretches = (
         _with_words(keyed_texts(docs), "key")
@@ -76,7 +76,8 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, broadcast_by
         candidates = _shuffled_lookup(stretches.withColumn("seen", seen).drop("words", "hashes"), windows)
         seen = F.col("seen")
     stop = F.col("start") + F.col("length")
-    is_hit = F.when(F.col("window").isNotNull(), (stop <= F.col("n_words")) & (seen == F.col("window"))).otherwise(False)
+    is_equal = (stop <= F.col("n_words")) & (seen == F.col("window"))
+    is_hit = F.when(F.isnotnull("window"), is_equal).otherwise(False)
     marked = candidates.select("key", "n_words", "start", stop.alias("stop"), "item_id", is_hit.alias("is_hit"))
     return marked.where("start = 0 OR is_hit")
 
@@ -145,7 +146,8 @@ def cut_contaminated_spans(
     def outside_spans(pieces: Column) -> Column:
         def gap(number: Column) -> Column:
             first = F.coalesce(2 * F.get("spans", number - 1)["stop"], F.lit(0))
-            return F.slice(pieces, first + 1, F.coalesce(2 * F.get("spans", number)["start"] + 1, F.size(pieces)) - first)
+            stop = F.coalesce(2 * F.get("spans", number)["start"] + 1, F.size(pieces))
+            return F.slice(pieces, first + 1, stop - first)
 
         return F.flatten(F.transform(F.sequence(F.lit(0), F.size("spans")), gap))
 
@@ -154,6 +156,7 @@ def cut_contaminated_spans(
     text = F.col("row.text")
     # With a space in front, separators and words alternate and word n is piece 2n + 1.
     pieces = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(f"[{_SEPARATORS}]++|[^{_SEPARATORS}]++"), 0)
-    cut = F.when(F.col("spans").isNull(), text).otherwise(F.substr(F.concat_ws("", let(pieces, outside_spans)), F.lit(2)))
+    rest = F.substr(F.concat_ws("", let(pieces, outside_spans)), F.lit(2))
+    cut = F.when(F.col("spans").isNull(), text).otherwise(rest)
     marked = keyed_rows(docs).join(spans, "key", "left")
     return marked.select(F.col("row").withField("text", cut).alias("row")).select("row.*")

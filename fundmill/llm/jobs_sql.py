@@ -13,7 +13,8 @@ WITH split AS (
     SELECT line_key, max(doc_id) AS keeper FROM keyed WHERE length(line_key) >= 40
     GROUP BY line_key HAVING count(DISTINCT doc_id) >= 5
 ), marked AS (
-    SELECT doc_id, line, number, coalesce(doc_id < keeper, false) AS dropped FROM keyed LEFT JOIN common USING (line_key)
+    SELECT doc_id, line, number, coalesce(doc_id < keeper, false) AS dropped
+    FROM keyed LEFT JOIN common USING (line_key)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT dropped), '')) AS kept_sha256

@@ -24,7 +24,10 @@ _TELLING_SHAPES = {
         "+1 (%##) ###-####", "(%##) ###-####", "%##-###-####", "%##.###.####", "+44 ## #### ####", "+49 ### #######",
         "0% ## ## ## ##", "+%##########", "1-8##-###-####", "0%# #### ####",
     ),
-    "iban": ("DE??##################", "DE?? #### #### #### #### ##", "ES?? #### #### #### #### ####", "GB??BANK" + 14 * "#"),
+    "iban": (
+        "DE??##################", "DE?? #### #### #### #### ##", "ES?? #### #### #### #### ####",
+        "GB??BANK##############",
+    ),
     "ssn": ("1##-%#-%###", "4##-%#-%###", "5##-#%-###%"),
     "secret": ("sk_live_#" + 24 * "*", "sk-#" + 40 * "*"),
 }

@@ -64,9 +64,10 @@ _CERTAIN = {
     ),
     "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda value: 8 <= len(_digits(value)) <= 15),
 }
+_AT, _DOT = r" ?@ ?| ?[\[(]at[\])] ?", r"\.| ?[\[(]dot[\])] ?"
 # Loose formats, which the model has to confirm.
 _PROPOSERS = (
-    ("email", r"(?i)(?<![\w.%+-])[\w.%+-]{1,64}(?: ?@ ?| ?[\[(]at[\])] ?)(?:[\w-]{1,63}(?:\.| ?[\[(]dot[\])] ?)){1,8}\w+"),
+    ("email", rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}(?:{_AT})(?:[\w-]{{1,63}}(?:{_DOT})){{1,8}}\w+"),
     ("ip", r"(?<![0-9])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])"),
     ("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     ("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
@@ -76,7 +77,7 @@ _PROPOSERS = (
 _COMPILED_PROPOSERS = [(kind, re.compile(pattern)) for kind, pattern in _PROPOSERS]
 _NUMBER_GROUP = re.compile(r"\+?(?:\([0-9]{1,5}\)[0-9]*|[0-9]+)(?:[.-][0-9]+){0,5}")
 _TRIGGER = re.compile(TRIGGER)
-_DATE = re.compile(r"(?:19|20)[0-9]{2}[.-][01][0-9][.-][0-3][0-9](?![0-9])|[0-3][0-9][.-][0-3][0-9][.-](?:19|20)[0-9]{2}")
+_DATE = re.compile(r"(?:19|20)\d\d[.-][01]\d[.-][0-3]\d(?!\d)|[0-3]\d[.-][0-3]\d[.-](?:19|20)\d\d", re.ASCII)
 _CHECKS = {
     "ip": _is_ip,
     "card": lambda value: passes_luhn(_digits(value)),

@@ -132,7 +132,7 @@ class TokenShards:
         shards = self._shards
         if (start, stop) != (0, _END_OF_STORE):
             # A filter on the part reaches the scan, where the files' statistics skip all other shards.
-            holding = [F.coalesce(F.max(F.when(F.col("before") <= at, F.col("part"))), F.lit(0)) for at in (start, stop)]
+            holding = [F.zeroifnull(F.max(F.when(F.col("before") <= at, F.col("part")))) for at in (start, stop)]
             shards = shards.where(F.col("part").between(*self._parts.agg(*holding).first()))
         placed = shards.join(F.broadcast(self._parts), "part").withColumn("start", F.col("before") + F.col("offset"))
         overlapping = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)

@@ -164,4 +164,9 @@ def plain_certain_spans(text: str | None) -> list[tuple[str, int, int]]:
         ("card", r"[0-9]([\x20-]?[0-9])+", is_card),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     ]
-    return [(kind, *m.span()) for kind, pattern, valid in rules for m in re.finditer(pattern, text or "") if valid(m[0])]
+    return [
+        (kind, *match.span())
+        for kind, pattern, is_valid in rules
+        for match in re.finditer(pattern, text or "")
+        if is_valid(match[0])
+    ]

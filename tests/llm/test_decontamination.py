@@ -58,7 +58,11 @@ def test_hits_are_the_same_by_broadcast_and_by_shuffle(spark, benchmark, broadca
 
 def test_colliding_hashes_mark_nothing(spark, benchmark, monkeypatch):
     full_hash = F.xxhash64
-    monkeypatch.setattr(F, "xxhash64", lambda value: full_hash(value) if isinstance(value, str) else full_hash(value) % 2)
+
+    def weak_hash(value):
+        return full_hash(value) if isinstance(value, str) else full_hash(value) % 2
+
+    monkeypatch.setattr(F, "xxhash64", weak_hash)
     assert_same_rows(spelled_out(find_contamination(documents(spark, ROWS), benchmark)), expected())
 
 

@@ -54,7 +54,7 @@ def corpus_dir(samples, tmp_path_factory) -> str:
     """The smallest sample corpus, with awkward texts and a short benchmark item added."""
     folder = tmp_path_factory.mktemp("corpus")
     added = {
-        "documents": [{"doc_id": -number, "text": text and text[:3000]} for number, (_, text) in enumerate(ODD_ROWS, 1)],
+        "documents": [{"doc_id": -n, "text": text and text[:3000]} for n, (_, text) in enumerate(ODD_ROWS, 1)],
         "benchmark": [{"item_id": 1000, "text": "Twice; over"}],
     }
     for name, rows in added.items():

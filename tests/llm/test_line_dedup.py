@@ -44,5 +44,6 @@ def test_keys_that_cross_partitions_and_batches_are_judged_as_one(spark, min_doc
 def test_odd_rows_keep_their_columns_and_their_null_texts(spark):
     long_text = "\n".join(NOTICE if number % 2 else str(number) for number in range(60_000))
     rows = [*ODD_ROWS, *((doc_id, f"{text}\n{NOTICE}") for doc_id, text in ODD_ROWS), (8, long_text)]
-    expected = [(doc_id, text and kept) for (doc_id, text), (*_, kept) in zip(rows, plain_line_dedup(rows), strict=True)]
+    kept = [row[-1] for row in plain_line_dedup(rows)]
+    expected = [(doc_id, text and rest) for (doc_id, text), rest in zip(rows, kept, strict=True)]
     assert_same_rows(drop_repeated_lines(documents(spark, rows)), with_extras(expected))
