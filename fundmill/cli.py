@@ -11,7 +11,8 @@ from fundmill.jobs import all_jobs, keeps_tables
 from fundmill.maintenance import summarize
 from fundmill.market import Market
 from fundmill.operators.search import find_funds
-from fundmill.refresh import refresh_warehouse
+from fundmill.preview import preview_refresh
+from fundmill.refresh import refresh_index, refresh_warehouse
 from fundmill.reports import Reports
 from fundmill.scratch import deliver, scratch_scope
 from fundmill.session import build_session
@@ -23,7 +24,12 @@ Results = dict[str, DataFrame]
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> Results:
     warehouse = Warehouse(spark, args.warehouse)
-    refresh_warehouse(open_landing(spark, args.landing), warehouse, run_at=datetime.now())
+    landing = open_landing(spark, args.landing)
+    if args.dry_run:
+        return {"preview": preview_refresh(landing, warehouse)}
+    refresh_warehouse(landing, warehouse, run_at=datetime.now())
+    if args.index:
+        refresh_index(spark.read.parquet(args.index), warehouse)
     return {"summary": summarize(warehouse)}
 
 
@@ -88,6 +94,8 @@ def _parser() -> argparse.ArgumentParser:
     load = command("refresh", _refresh, shown, "load new and restated files into a warehouse")
     load.add_argument("--landing", required=True, help="the landed tables, or a mirror of the publishers' folders")
     load.add_argument("--warehouse", required=True, help="the warehouse folder; it is created if it is missing")
+    load.add_argument("--index", help="also store the equity index from this Parquet table")
+    load.add_argument("--dry-run", action="store_true", help="only report what would be loaded and changed")
     command("search", _search, market, "find fund ids by approximate name").add_argument("texts", nargs="+")
     command("returns", _returns, window, "daily returns and the growth of one unit")
     command("performance", _performance, against, "returns by month and year, and the view against a benchmark")

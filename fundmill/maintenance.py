@@ -21,6 +21,7 @@ def adopt(
     quotas: DataFrame | None = None,
     cdi_rates: DataFrame | None = None,
     loaded_files: DataFrame | None = None,
+    index_prices: DataFrame | None = None,
 ) -> None:
     """Start a warehouse from flat tables that were kept elsewhere. Tables that it has stay as they are."""
     imports = [
@@ -28,6 +29,7 @@ def adopt(
         (warehouse.prices, quotas, lambda rows: latest_prices(rows).withColumn("source_file", F.lit(None))),
         (warehouse.rates, cdi_rates, lambda rows: with_rate_factor(rows.distinct())),
         (warehouse.manifest, loaded_files, lambda rows: rows.distinct()),
+        (warehouse.index, index_prices, lambda rows: rows),
     ]
     writes = [
         partial(table.overwrite, convert(rows))

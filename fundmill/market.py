@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from fundmill.functions.dates import in_history
 from fundmill.operators import returns
 from fundmill.operators.calendar import on_dates_of
+from fundmill.sources.filesystem import exists
+from fundmill.sources.landing import Landing, open_landing
 from fundmill.sources.tables import read_table
 from fundmill.sources.warehouse import Warehouse
 
@@ -16,9 +18,9 @@ from fundmill.sources.warehouse import Warehouse
 class Market:
     """Prices, register, rate and index, and the daily returns that follow from them.
 
-    Prices, register and rates come from a warehouse if there is one at ``warehouse_dir``, by default
-    the data folder itself, and else from the flat input tables. The index is always the
-    ``index_prices`` table of ``data_dir``. No table is touched before it is asked for.
+    They come from a warehouse if there is one at ``warehouse_dir``, by default the data folder itself,
+    and else from the flat input tables. An input table that the data folder lacks is looked for where
+    the warehouse was last refreshed from. No table is touched before it is asked for.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None):
@@ -29,9 +31,31 @@ class Market:
         if warehouse_dir and not self.warehouse:
             raise FileNotFoundError(f"There is no warehouse at {warehouse_dir}; run a refresh first.")
 
+    def _folder_of(self, name: str) -> str:
+        if self.warehouse and not exists(self.spark, f"{self.data_dir}/{name}.parquet"):
+            return self.warehouse.landing_path() or self.data_dir
+        return self.data_dir
+
     def table(self, name: str) -> DataFrame:
-        """An input table of the data folder, as it is."""
-        return read_table(self.spark, self.data_dir, name)
+        """An input table, as it is."""
+        return read_table(self.spark, self._folder_of(name), name)
+
+    @cached_property
+    def landing(self) -> Landing:
+        """What has arrived from the publishers."""
+        return open_landing(self.spark, self._folder_of("listings"))
+
+    @cached_property
+    def loaded_files(self) -> DataFrame:
+        """The manifest, with one row per file."""
+        return self.warehouse.loaded_files() if self.warehouse else self.table("loaded_files").distinct()
+
+    @cached_property
+    def quotas(self) -> DataFrame:
+        """All stored price rows with a ``row_id``. A warehouse has no repeats to order, so there it is 0."""
+        if self.warehouse:
+            return self.prices.select(F.lit(0).cast("long").alias("row_id"), "*")
+        return self.table("quotas")
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -58,7 +82,8 @@ class Market:
     @cached_property
     def index_prices(self) -> DataFrame:
         """The equity index's close on each trading day."""
-        return self.table("index_prices")
+        is_stored = self.warehouse and self.warehouse.index.exists()
+        return self.warehouse.index.read() if is_stored else self.table("index_prices")
 
     @cached_property
     def valid_prices(self) -> DataFrame:

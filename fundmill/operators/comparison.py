@@ -61,16 +61,20 @@ def aligned_panel(members: DataFrame, returns: DataFrame, benchmarks: DataFrame)
     return windowed_returns(members, filled, keys)
 
 
-def curves(panel: DataFrame) -> DataFrame:
-    """The accumulated returns of an `aligned_panel`: null on a day without a return, resuming after."""
+def tracked_panel(panel: DataFrame) -> DataFrame:
+    """The rows of an `aligned_panel` that count, with ``acc_return``: null without a return, resuming after."""
     acc_return = F.when(F.isnotnull("log_return"), accumulated_pct(MEMBER)).alias("acc_return")
-    is_benchmark = (F.col("series_id") == F.col("benchmark_id")).alias("is_benchmark")
-    any_dates, complete = (
-        part.select("request_id", "series_id", "ref_date", is_benchmark, acc_return) for part in _by_date_rule(panel)
-    )
+    kept = ["request_id", "series_id", "benchmark_id", "ref_date", "log_return"]
+    any_dates, complete = (part.select(*kept, acc_return) for part in _by_date_rule(panel))
     return any_dates.unionByName(complete)
 
 
+def curves(tracked: DataFrame) -> DataFrame:
+    """The accumulated returns of a `tracked_panel`."""
+    is_benchmark = (F.col("series_id") == F.col("benchmark_id")).alias("is_benchmark")
+    return tracked.select("request_id", "series_id", "ref_date", is_benchmark, "acc_return")
+
+
 def _moments(returns: DataFrame, *keys: str) -> DataFrame:
     return returns.groupBy(*keys).agg(
         F.count("log_return").alias("n_obs"),

@@ -67,13 +67,16 @@ def fund_histories(lines: DataFrame, funds: DataFrame) -> DataFrame:
 
 def judge_lines(scan: DataFrame, register: DataFrame) -> DataFrame:
     """Add to every row of a scan the first ``reason`` not to keep it, null if it is kept."""
-    unregistered = F.when(F.isnull("registered"), "unregistered")
-    return (
-        scan.join(register.select("cnpj", F.lit(True).alias("registered")), "cnpj", "left")
-        .withColumn("reason", F.coalesce(_defect(), unregistered))
+    checked = scan.withColumn("reason", _defect())
+    # Lines without an id or a date go around the joins, where they would all meet in one task.
+    judged = (
+        checked.where(F.isnull("reason"))
+        .join(register.select("cnpj", F.lit(True).alias("registered")), "cnpj", "left")
+        .withColumn("reason", F.when(F.isnull("registered"), "unregistered"))
         .drop("registered")
         .transform(mark_superseded, [*PRICE_KEY, *PUBLICATION], FILE_ORDER, "reason")
     )
+    return judged.unionByName(checked.where(F.isnotnull("reason")))
 
 
 def validation_summary(pieces: DataFrame, judged: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmill.functions.dates import in_history, month_label, month_number, month_start
-from fundmill.functions.finance import is_price
+from fundmill.functions.finance import finite, is_price
 from fundmill.operators.calendar import with_business_clock
 from fundmill.operators.returns import by_date, valid_prices
 from fundmill.operators.runs import aggregate_runs
@@ -83,12 +83,8 @@ def stale_runs(prices: DataFrame, min_prices: int = STALE_RUN_PRICES) -> DataFra
     )
 
 
-def jumps(prices: DataFrame) -> DataFrame:
-    """Implausible moves between valid prices, by ``kind``.
-
-    A 'spike' is undone by the next price, its 'rebound', and so looks like a typing error. A 'shift'
-    lasts, as a split of the units would. A fund's last price is 'unconfirmed'.
-    """
+def _with_jumps(prices: DataFrame) -> DataFrame:
+    """Add each valid price's ``ratio`` to the one before, and the ``kind`` of jump if it is one."""
     history = by_date("cnpj")
     ratio = F.col("ratio")
     is_jump = (ratio > JUMP_RATIO) | (ratio < 1 / JUMP_RATIO)
@@ -102,10 +98,36 @@ def jumps(prices: DataFrame) -> DataFrame:
     return (
         prices.withColumns({"prev_quota": F.lag("quota").over(history), "next_quota": F.lead("quota").over(history)})
         .withColumn("ratio", F.col("quota") / F.col("prev_quota"))
-        .withColumn("kind", kind)
-        .where(is_jump)
-        .select("cnpj", "ref_date", "quota", "prev_quota", "ratio", "kind")
+        .withColumn("kind", F.when(is_jump, kind))
+    )
+
+
+def jumps(prices: DataFrame) -> DataFrame:
+    """Implausible moves between valid prices, by ``kind``.
+
+    A 'spike' is undone by the next price, its 'rebound', and so looks like a typing error. A 'shift'
+    lasts, as a split of the units would. A fund's last price is 'unconfirmed'.
+    """
+    found = _with_jumps(prices).where(F.isnotnull("kind"))
+    return found.select("cnpj", "ref_date", "quota", "prev_quota", "ratio", "kind")
+
+
+def repair(prices: DataFrame) -> DataFrame:
+    """Give each price the ``reason`` to drop it, 'invalid' or 'spike', or else its value in the fund's latest units.
+
+    Every shift of `jumps` counts as a split or merger of units. ``factor`` is the product of the later
+    ones, so ``adjusted_quota`` does not move on the day of a shift and the last price never changes.
+    """
+    later = Window.partitionBy("cnpj").orderBy(F.desc("ref_date")).rowsBetween(Window.unboundedPreceding, -1)
+    factor = F.coalesce(F.product(F.when(F.col("kind") == "shift", F.col("ratio"))).over(later), F.lit(1.0))
+    repaired = _with_jumps(valid_prices(prices)).withColumn("factor", finite(factor)).select(
+        *prices.columns,
+        "factor",
+        finite(F.col("quota") * F.col("factor")).alias("adjusted_quota"),
+        F.when(F.col("kind") == "spike", "spike").alias("reason"),
     )
+    invalid = prices.where(in_history() & ~is_price().eqNullSafe(True)).withColumn("reason", F.lit("invalid"))
+    return repaired.unionByName(invalid, allowMissingColumns=True)
 
 
 def active_funds(quotas: DataFrame) -> DataFrame:

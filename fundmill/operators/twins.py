@@ -66,7 +66,8 @@ def _hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets_span = own_late == late if late else own_early == early
             funds = batch.select(["year", "cnpj"]).take(rows[owners])
             buckets = (span * _N_BANDS + bands) << _BITS_PER_BAND | hashes[owners, bands]
-            yield pa.record_batch([*funds.columns, buckets, sets_span[rows[owners]]], ["year", "cnpj", "bucket", "sets_span"])
+            columns = [*funds.columns, buckets, sets_span[rows[owners]]]
+            yield pa.record_batch(columns, ["year", "cnpj", "bucket", "sets_span"])
 
 
 def yearly_twins(returns: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:

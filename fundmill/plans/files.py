@@ -1,23 +1,26 @@
-"""Jobs that inspect what the publishers have listed and what has landed, without a warehouse."""
+"""Jobs that inspect what the publishers have listed and what has landed, without changing a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundmill.operators import catalog, price_lines, register
+from fundmill.market import Market
+from fundmill.operators import catalog, price_history, price_lines, register
 from fundmill.scratch import deliver, materialize, scratch_path, staged
+from fundmill.session import run_together
 from fundmill.sources import pieces
-from fundmill.sources.landing import PRICE_FILES, REGISTER_FILES, TableLanding
+from fundmill.sources.landing import PRICE_FILES
 from fundmill.sources.listings import page_entries
 from fundmill.sources.pieces import PRICE_FIELDS, REGISTER_FIELDS, Publication
-from fundmill.sources.stored_table import StoredTable, in_one_partition
-from fundmill.sources.tables import literal_table, read_table
+from fundmill.sources.stored_table import StoredTable, by_month, in_one_partition
+from fundmill.sources.tables import literal_table
+from fundmill.sources.warehouse import REJECTED_LINES
 
 _MERGED_SNAPSHOTS = "file_name string, published_at timestamp_ntz, n_pieces bigint"
 
 
 def listing_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every saved directory page, with its format and location."""
-    pages = read_table(spark, data_dir, "listings")
+    pages = Market(spark, data_dir).table("listings")
     current = pages.groupBy("folder").agg(F.max("listing_id").alias("listing_id"), F.lit(True).alias("is_current"))
     return (
         catalog.with_location(page_entries(pages))
@@ -29,34 +32,35 @@ def listing_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the refresh: which listed files are new, restated or current, and what has landed."""
-    landing = TableLanding(spark, data_dir)
-    manifest = read_table(spark, data_dir, "loaded_files").distinct()
+    market = Market(spark, data_dir)
+    landing, manifest = market.landing, market.loaded_files
     return catalog.file_status(landing.catalog(), manifest, landing.pieces(PRICE_FILES), landing.rate_files())
 
 
 def _set_unreadable_aside(scan: DataFrame, output_dir: str | None, *origin: str) -> DataFrame:
     """Write the list of a scan's unreadable pieces, and return its prices with their ``origin``."""
-    deliver(output_dir or scratch_path(scan.sparkSession, "scan"), unreadable_pieces=pieces.unreadable_pieces(scan))
-    return pieces.readable_lines(scan).select(*origin, "cnpj", "ref_date", "quota")
+    stored = materialize(scan.drop("line"))
+    deliver(output_dir or scratch_path(scan.sparkSession, "scan"), unreadable_pieces=pieces.unreadable_pieces(stored))
+    return pieces.readable_lines(stored).select(*origin, "cnpj", "ref_date", "quota")
 
 
 def price_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed lines of every landed price CSV, whatever its layout; unreadable pieces are set aside."""
-    scan = pieces.scan_csv_pieces(read_table(spark, data_dir, "price_files"), PRICE_FIELDS)
+    scan = pieces.scan_csv_pieces(Market(spark, data_dir).table("price_files"), PRICE_FIELDS)
     return _set_unreadable_aside(scan, output_dir, "piece_id", "line_no", "file_name")
 
 
 def price_zip_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed lines of every member of every landed archive; unreadable pieces are set aside."""
-    scan = pieces.scan_archive_pieces(read_table(spark, data_dir, "price_files"), PRICE_FIELDS)
+    scan = pieces.scan_archive_pieces(Market(spark, data_dir).table("price_files"), PRICE_FIELDS)
     return _set_unreadable_aside(scan, output_dir, "piece_id", "member_pos", "line_no", "file_name", "member_name")
 
 
 def price_file_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Account for every line of every price publication, and quarantine the rejected ones."""
-    landed = read_table(spark, data_dir, "price_files")
+    landed = Market(spark, data_dir).table("price_files")
     with staged(pieces.scan_pieces(landed, PRICE_FIELDS)) as scan:
-        judged = price_lines.judge_lines(scan, read_table(spark, data_dir, "fund_register"))
+        judged = price_lines.judge_lines(scan, Market(spark, data_dir).register)
         return deliver(
             output_dir or scratch_path(spark, "validation"),
             summary=price_lines.validation_summary(landed, judged),
@@ -67,12 +71,28 @@ def price_file_validation(spark: SparkSession, data_dir: str, output_dir: str |
 
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices that were added, removed or changed each time a file was published again."""
-    return price_lines.restatements(read_table(spark, data_dir, "price_files"))
+    return price_lines.restatements(Market(spark, data_dir).table("price_files"))
+
+
+def point_in_time_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep every version of the prices, and give each request's fund returns as known then and as known now."""
+    market, output_dir = Market(spark, data_dir), output_dir or scratch_path(spark, "history")
+    history = StoredTable(
+        spark, f"{output_dir}/price_history", price_history.PRICE_HISTORY, [by_month()], sort_by=price_lines.PRICE_KEY
+    )
+    rejected = StoredTable(spark, f"{output_dir}/quarantine/history_lines", REJECTED_LINES)
+    with staged(price_lines.with_defects(pieces.scan_pieces(market.table("price_files"), PRICE_FIELDS))) as scan:
+        run_together(
+            spark,
+            lambda: history.overwrite(price_history.price_versions(scan.where(F.isnull("reason")), market.register)),
+            lambda: rejected.overwrite(scan.where(F.isnotnull("reason"))),
+        )
+    return price_history.returns_as_known(market.table("report_requests"), history.read(), market.register)
 
 
 def register_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines of every landed register snapshot, whatever its layout."""
-    scan = pieces.scan_pieces(read_table(spark, data_dir, "register_files"), REGISTER_FIELDS)
+    scan = pieces.scan_pieces(Market(spark, data_dir).table("register_files"), REGISTER_FIELDS)
     return pieces.readable_lines(scan).drop("line", "member_name")
 
 
@@ -87,17 +107,15 @@ def register_history(spark: SparkSession, data_dir: str, output_dir: str | None
     history = StoredTable(spark, f"{output_dir}/register_history", register.HISTORY, [in_one_partition()])
     merged = StoredTable(spark, f"{output_dir}/merged_snapshots", _MERGED_SNAPSHOTS)
 
-    landing = TableLanding(spark, data_dir)
-    snapshots = (
-        landing.pieces(REGISTER_FILES)
-        .groupBy("file_name")
-        .agg(F.max("published_at").alias("published_at"), F.count("*").alias("n_pieces"))
-    )
+    landed = Market(spark, data_dir).table("register_files")
+    newest = F.max("published_at").alias("published_at")
+    snapshots = landed.groupBy("file_name").agg(newest, F.count("*").alias("n_pieces"))
     # A snapshot that has changed invalidates the history from its own day on. There is one a day at most.
     first_changed = snapshots.subtract(merged.read()).agg(F.min("file_name")).scalar()
     pending = sorted(snapshots.where(F.col("file_name") >= first_changed).collect())
     if pending:
-        lines = landing.scan(REGISTER_FILES, [Publication(row.file_name, row.published_at) for row in pending])
+        publications = [Publication(row.file_name, row.published_at) for row in pending]
+        lines = pieces.scan_pieces(pieces.of_publications(landed, publications), REGISTER_FIELDS)
         history.replace_all(register.merge_snapshots(history.read(), lines, [row.file_name for row in pending]))
         merged.append(literal_table(spark, pending, _MERGED_SNAPSHOTS))
     return history.read()

@@ -5,19 +5,21 @@ folder's flat table is adopted first; `first_load` alone starts from nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundmill import maintenance, refresh
-from fundmill.functions.dates import month_key
+from fundmill.functions.finance import INDEX_ID
 from fundmill.market import Market
 from fundmill.operators import monthly_book
+from fundmill.preview import preview_refresh
 from fundmill.reports import MarketReports
-from fundmill.scratch import materialize, scratch_path
+from fundmill.return_book import ReturnBook
+from fundmill.scratch import scratch_path
 from fundmill.sources.landing import TableLanding, open_landing
-from fundmill.sources.stored_table import StoredTable, by_year
 from fundmill.sources.tables import read_table
 from fundmill.sources.warehouse import Warehouse
 
-_ALL_TABLES = ("fund_register", "quotas", "cdi_rates", "loaded_files")
+STORED_TABLES = ("fund_register", "quotas", "cdi_rates", "loaded_files")
 
 
 def open_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None, *adopted: str) -> Warehouse:
@@ -50,7 +52,7 @@ def refresh_rates(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def refresh_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The daily run: refresh register, prices and rates, and summarize what is stored afterwards."""
-    warehouse = open_warehouse(spark, data_dir, output_dir, *_ALL_TABLES)
+    warehouse = open_warehouse(spark, data_dir, output_dir, *STORED_TABLES)
     refresh.refresh_warehouse(open_landing(spark, data_dir), warehouse)
     return maintenance.summarize(warehouse)
 
@@ -64,7 +66,7 @@ def first_load(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rehearse recovery: stop a refresh twice between data and manifest, finish it, and audit it."""
-    path = open_warehouse(spark, data_dir, output_dir, *_ALL_TABLES).path
+    path = open_warehouse(spark, data_dir, output_dir, *STORED_TABLES).path
     for stop_after in (refresh.Step.PRICES_WRITTEN, refresh.Step.RATES_WRITTEN, None):
         refresh.refresh_warehouse(open_landing(spark, data_dir), Warehouse(spark, path), stop_after=stop_after)
     return maintenance.audit_manifest(Warehouse(spark, path))
@@ -72,15 +74,35 @@ def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def refresh_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh once for each visit on which listings were saved, and return the load log."""
-    warehouse = open_warehouse(spark, data_dir, output_dir, *_ALL_TABLES)
+    warehouse = open_warehouse(spark, data_dir, output_dir, *STORED_TABLES)
     for (visit,) in sorted(read_table(spark, data_dir, "listings").select("fetched_at").distinct().collect()):
         refresh.refresh_warehouse(TableLanding(spark, data_dir, as_of=visit), warehouse, run_at=visit)
     return warehouse.load_log.read()
 
 
+def refresh_preview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A dry run on a warehouse: the files that the next refresh would load, and the prices each would change.
+
+    A warehouse that has never been refreshed is first brought to the earliest saved listings.
+    """
+    warehouse = open_warehouse(spark, data_dir, output_dir, *STORED_TABLES)
+    if not warehouse.landing_path():
+        (first_visit,) = read_table(spark, data_dir, "listings").agg(F.min("fetched_at")).first()
+        refresh.refresh_warehouse(TableLanding(spark, data_dir, as_of=first_visit), warehouse)
+    return preview_refresh(open_landing(spark, data_dir), warehouse)
+
+
+def warehouse_index_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the index, refresh, and from the warehouse alone follow every fund's return beside the index's."""
+    warehouse = open_warehouse(spark, data_dir, output_dir, *STORED_TABLES)
+    refresh.refresh_index(read_table(spark, data_dir, "index_prices"), warehouse)
+    refresh.refresh_warehouse(open_landing(spark, data_dir), warehouse)
+    return MarketReports(Market(spark, warehouse.path)).versus_benchmark(INDEX_ID)
+
+
 def refresh_and_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From landed files to figures: refresh, then compare every registered fund with both benchmarks."""
-    warehouse = open_warehouse(spark, data_dir, output_dir, *_ALL_TABLES)
+    warehouse = open_warehouse(spark, data_dir, output_dir, *STORED_TABLES)
     refresh.refresh_warehouse(open_landing(spark, data_dir), warehouse)
     return MarketReports(Market(spark, data_dir, warehouse.path)).details()
 
@@ -94,15 +116,7 @@ def backfill_new_funds(spark: SparkSession, data_dir: str, output_dir: str | Non
 def restatement_impact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the prices, revise the stored monthly returns, and report those that moved."""
     warehouse = open_warehouse(spark, data_dir, output_dir, "fund_register", "quotas", "loaded_files")
-    book = StoredTable(spark, f"{warehouse.path}/monthly_returns", monthly_book.MONTHLY_BOOK, [by_year("month")])
-    if not book.exists():
-        book.overwrite(monthly_book.chain_months(monthly_book.summarize_months(warehouse.prices.read())))
-
-    load = refresh.write_prices(open_landing(spark, data_dir), warehouse)
-    replaced, stored = list(load.month_sources), book.read()
-    fresh = monthly_book.summarize_months(warehouse.prices_in(replaced))
-    revised = materialize(monthly_book.revisions(stored, stored.where(~month_key("month").isin(replaced)), fresh))
-    book.merge(revised, lambda entries: monthly_book.apply_revisions(entries, revised), load.label)
-    # Recording the files last makes a run that stopped halfway revise the same months again.
-    refresh.record_prices(load, warehouse)
-    return monthly_book.material_changes(revised)
+    book = ReturnBook(warehouse)
+    book.open()
+    refresh.refresh_prices(open_landing(spark, data_dir), warehouse)
+    return monthly_book.material_changes(book.revise())

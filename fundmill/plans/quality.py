@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from fundmill.market import Market
 from fundmill.operators import quality
-from fundmill.scratch import scratch_path
+from fundmill.scratch import scratch_path, staged
 from fundmill.session import run_together
 from fundmill.sources.stored_table import StoredTable, by_month
-from fundmill.sources.tables import SCHEMAS, read_table
+from fundmill.sources.tables import SCHEMAS
+
+_REPAIRED = "cnpj string, ref_date date, quota double, factor double, adjusted_quota double"
+_DROPPED = "cnpj string, ref_date date, quota double, reason string"
 
 
 def compact_quotas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -17,7 +20,7 @@ def compact_quotas(spark: SparkSession, data_dir: str, output_dir: str | None =
     schema = "cnpj string, ref_date date, ym int, quota double, n_versions bigint, n_values bigint"
     compacted = StoredTable(spark, f"{output_dir}/compacted", schema, [by_month()], sort_by=["cnpj", "ref_date"])
     undated = StoredTable(spark, f"{output_dir}/undated", SCHEMAS["quotas"])
-    quotas = read_table(spark, data_dir, "quotas")
+    quotas = Market(spark, data_dir).quotas
     run_together(
         spark,
         lambda: compacted.overwrite(quality.compact(quotas)),
@@ -29,7 +32,7 @@ def compact_quotas(spark: SparkSession, data_dir: str, output_dir: str | None =
 def fund_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile register and prices: each fund's history, faulty rows and missing business days."""
     market = Market(spark, data_dir)
-    return quality.coverage(market.table("quotas"), market.register, market.rates)
+    return quality.coverage(market.quotas, market.register, market.rates)
 
 
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +51,20 @@ def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.jumps(Market(spark, data_dir).valid_prices)
 
 
+def repaired_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write prices fit for analysis, without typing errors and with unit splits adjusted away."""
+    output_dir = output_dir or scratch_path(spark, "repaired")
+    repaired = StoredTable(spark, f"{output_dir}/repaired_prices", _REPAIRED, sort_by=["cnpj", "ref_date"])
+    dropped = StoredTable(spark, f"{output_dir}/quarantine/prices", _DROPPED)
+    with staged(quality.repair(Market(spark, data_dir).prices)) as judged:
+        run_together(
+            spark,
+            lambda: repaired.overwrite(judged.where(F.isnull("reason"))),
+            lambda: dropped.overwrite(judged.where(F.isnotnull("reason"))),
+        )
+    return repaired.read()
+
+
 def active_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many funds reported in each month, in the trailing year and ever."""
-    return quality.active_funds(read_table(spark, data_dir, "quotas"))
+    return quality.active_funds(Market(spark, data_dir).quotas)

@@ -63,3 +63,14 @@ SELECT cnpj, ref_date, quota, prev_quota, quota / prev_quota AS ratio,
             WHEN next_quota IS NULL THEN 'unconfirmed' ELSE 'shift' END AS kind
 FROM around WHERE ratio NOT BETWEEN 2e0 / 3 AND 1.5
 """
+
+REPAIRED_PRICES = f"""
+WITH {PRICES}, jumps AS ({PRICE_JUMPS})
+SELECT cnpj, ref_date, quota, if(isfinite(scale), scale, NULL) AS factor,
+       if(isfinite(quota * scale), quota * scale, NULL) AS adjusted_quota
+FROM (
+    SELECT kept.*, coalesce(product(shift.ratio ORDER BY shift.ref_date DESC), 1) AS scale
+    FROM (SELECT * FROM prices ANTI JOIN (SELECT * FROM jumps WHERE kind = 'spike') USING (cnpj, ref_date)) AS kept
+    LEFT JOIN jumps AS shift ON shift.cnpj = kept.cnpj AND shift.kind = 'shift' AND shift.ref_date > kept.ref_date
+    GROUP BY ALL)
+"""

@@ -32,7 +32,7 @@ def accumulated_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fund_versus_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fund's accumulated return beside the rate's, over the dates both have."""
-    return MarketReports(Market(spark, data_dir)).versus_rate()
+    return MarketReports(Market(spark, data_dir)).versus_benchmark()
 
 
 def fund_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def fund_performance(spark: SparkSession, data_dir: str, output_dir: str | None
             output_dir or scratch_path(spark, "performance"),
             performance_table=reports.performance_table(),
             accumulated_return=reports.accumulated_return(),
-            versus_rate=reports.versus_rate(),
+            versus_rate=reports.versus_benchmark(),
         )
 
 
@@ -97,7 +97,7 @@ def compare_funds(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Requests with an unknown benchmark are set aside in a table of their own.
     """
-    with logged_requests(spark, data_dir).sharing_returns() as reports:
+    with logged_requests(spark, data_dir).sharing_panel() as reports:
         return deliver(
             output_dir or scratch_path(spark, "comparison"),
             details=reports.details(),

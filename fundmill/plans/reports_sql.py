@@ -72,13 +72,14 @@ SELECT cnpj, ref_date, 100 * (exp(sum(r) OVER (PARTITION BY cnpj ORDER BY ref_da
 FROM daily
 """
 
-FUND_VERSUS_RATE = f"""
-WITH {RETURNS}, {RATE}
+_FUND_VERSUS = """
 SELECT cnpj, ref_date, 100 * (exp(sum(r) OVER so_far) - 1) AS fund_pct,
        100 * (exp(sum(b) OVER so_far) - 1) AS bench_pct, fund_pct - bench_pct > 1e-9 AS above
-FROM daily JOIN rate USING (ref_date)
+FROM daily JOIN {benchmark} USING (ref_date)
 WINDOW so_far AS (PARTITION BY cnpj ORDER BY ref_date)
 """
+FUND_VERSUS_RATE = f"WITH {RETURNS}, {RATE} {_FUND_VERSUS.format(benchmark='rate')}"
+FUND_VERSUS_INDEX = f"WITH {RETURNS}, {BENCHMARKS} {_FUND_VERSUS.format(benchmark='equity')}"
 
 GAIN_OR_LOSS = f"""
 WITH {RETURNS},

@@ -9,7 +9,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum, auto
-from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,11 +43,6 @@ class PriceLoad:
     publications: list[Publication]
     month_sources: dict[int, str]
 
-    @property
-    def label(self) -> str:
-        """A name that is the same whenever the same publications are loaded."""
-        return sha256(repr(self.publications).encode()).hexdigest()
-
 
 def refresh_warehouse(
     landing: Landing, warehouse: Warehouse, run_at: datetime | None = None, stop_after: Step | None = None
@@ -65,6 +59,7 @@ def refresh_warehouse(
 
 def _steps(landing: Landing, warehouse: Warehouse, run_at: datetime | None) -> Iterator[Step]:
     warehouse.create_missing_tables()
+    warehouse.remember_landing(landing.path)
     refresh_register(landing, warehouse)
     yield Step.REGISTER_WRITTEN
     load = write_prices(landing, warehouse)
@@ -79,7 +74,7 @@ def _steps(landing: Landing, warehouse: Warehouse, run_at: datetime | None) -> I
     yield Step.RATES_RECORDED
 
 
-def _scan_newest_snapshot(landing: Landing) -> DataFrame | None:
+def scan_newest_snapshot(landing: Landing) -> DataFrame | None:
     """The lines of the newest listed register snapshot; None if there is none or it has not landed."""
     snapshot = catalog.landed_publications(catalog.latest_snapshot(landing.catalog()), landing.pieces(REGISTER_FILES))
     return landing.scan(REGISTER_FILES, snapshot) if snapshot else None
@@ -87,7 +82,7 @@ def _scan_newest_snapshot(landing: Landing) -> DataFrame | None:
 
 def refresh_register(landing: Landing, warehouse: Warehouse) -> None:
     """Replace the stored register with the eligible funds of the newest snapshot, if that has landed."""
-    scan = _scan_newest_snapshot(landing)
+    scan = scan_newest_snapshot(landing)
     if scan is None:
         return
     unreadable = scan.where(F.isnull("line_no")).withColumn("reason", F.lit(UNREADABLE))
@@ -108,14 +103,24 @@ def refresh_rates(landing: Landing, warehouse: Warehouse) -> None:
     record_rates(write_rates(landing, warehouse), warehouse)
 
 
+def refresh_index(index_prices: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the stored equity index. Its closes are adjusted, so they are published as a whole history."""
+    warehouse.index.replace_all(index_prices)
+
+
+def changed_publications(landing: Landing, warehouse: Warehouse) -> list[Publication]:
+    """The landed price files that are new or restated, in load order."""
+    changed = catalog.changed_files(catalog.price_entries(landing.catalog()), warehouse.loaded_files())
+    return catalog.landed_publications(changed, landing.pieces(PRICE_FILES))
+
+
 def write_prices(landing: Landing, warehouse: Warehouse) -> PriceLoad:
     """Replace each month that a changed file covers with the last-listed such file's prices.
 
     Only funds in the stored register are loaded: one that has left it loses the reloaded months,
     and one that has joined gets no others until `backfill` runs.
     """
-    changed = catalog.changed_files(catalog.price_entries(landing.catalog()), warehouse.loaded_files())
-    publications = catalog.landed_publications(changed, landing.pieces(PRICE_FILES))
+    publications = changed_publications(landing, warehouse)
     if not publications:
         return PriceLoad([], {})
 
@@ -140,7 +145,10 @@ def record_prices(load: PriceLoad, warehouse: Warehouse) -> None:
 
 
 def log_prices(load: PriceLoad, warehouse: Warehouse, run_at: datetime) -> None:
-    """Add to the load log how many months and rows each file supplied, counted as stored."""
+    """Add to the load log how many months and rows each file supplied, counted as stored.
+
+    A file that is already logged under ``run_at``, by an attempt that then stopped, is not logged again.
+    """
     if not load.publications:
         return
     month_rows = dict(warehouse.prices_in(load.month_sources).groupBy(month_key()).count().collect())
@@ -148,7 +156,16 @@ def log_prices(load: PriceLoad, warehouse: Warehouse, run_at: datetime) -> None:
     for name, published_at in dict(load.publications).items():
         supplied = [month_rows[ym] for ym, source in load.month_sources.items() if source == name]
         entries.append((run_at, name, published_at, len(supplied), sum(supplied)))
-    warehouse.load_log.append(literal_table(warehouse.spark, entries, LOAD_LOG))
+    log = warehouse.load_log
+    log.append(literal_table(warehouse.spark, entries, LOAD_LOG).join(log.read(), ["run_at", "file_name"], "left_anti"))
+
+
+def scan_unseen_rates(landing: Landing, warehouse: Warehouse) -> DataFrame:
+    """`scan_rate_files` for the listed files that have landed and were never loaded."""
+    unseen = catalog.unseen_rate_files(landing.catalog(), warehouse.manifest.read())
+    # One name per day on a listing page. As a filter they keep the other files from being opened.
+    names = [row.file_name for row in unseen.collect()]
+    return scan_rate_files(landing.rate_files().where(F.col("file_name").isin(names)))
 
 
 def write_rates(landing: Landing, warehouse: Warehouse) -> list[str]:
@@ -156,10 +173,7 @@ def write_rates(landing: Landing, warehouse: Warehouse) -> list[str]:
 
     Bad files stay out of the manifest, so that they are tried again in case they get repaired.
     """
-    unseen = catalog.unseen_rate_files(landing.catalog(), warehouse.manifest.read())
-    # One name per day on a listing page. As a filter they keep the other files from being opened.
-    names = [row.file_name for row in unseen.collect()]
-    scan = scan_rate_files(landing.rate_files().where(F.col("file_name").isin(names)))
+    scan = scan_unseen_rates(landing, warehouse)
     accepted = scan.where(F.isnull("reason"))
 
     def append_accepted() -> list[str]:
@@ -193,7 +207,7 @@ def backfill(landing: Landing, warehouse: Warehouse, known_funds: DataFrame) ->
     stored = warehouse.prices.read()
     snapshot, publications = run_together(
         warehouse.spark,
-        lambda: _scan_newest_snapshot(landing),
+        lambda: scan_newest_snapshot(landing),
         lambda: catalog.landed_publications(catalog.price_entries(landing.catalog()), landing.pieces(PRICE_FILES)),
     )
     if snapshot is None or not publications:

@@ -23,6 +23,7 @@ from fundmill.operators.requests import (
     unknown_benchmark_requests,
     windowed_benchmark,
     windowed_returns,
+    with_defaults,
 )
 from fundmill.scratch import staged
 from fundmill.sources.tables import SCHEMAS, literal_table
@@ -56,9 +57,11 @@ class MarketReports:
         acc_return = returns.accumulated_pct(["cnpj"]).alias("acc_return")
         return self.market.fund_returns.select("cnpj", "ref_date", acc_return)
 
-    def versus_rate(self) -> DataFrame:
-        """Each fund's accumulated return beside the rate's, on the dates both have."""
-        return performance.versus_benchmark(shared_dates(self.market.fund_returns, self.market.rate_returns))
+    def versus_benchmark(self, benchmark: str = RATE_ID) -> DataFrame:
+        """Each fund's accumulated return beside the rate's or the index's, on the dates both have."""
+        _check_benchmark(benchmark)
+        daily = self.market.rate_returns if benchmark == RATE_ID else self.market.index_returns
+        return performance.versus_benchmark(shared_dates(self.market.fund_returns, daily))
 
     def details(self) -> DataFrame:
         """Volatility, Sharpe ratio, annualized and total return of the register against both benchmarks."""
@@ -78,6 +81,7 @@ class Reports:
     requests: DataFrame
     series: DataFrame
     benchmarks: DataFrame
+    stored_panel: DataFrame | None = None
 
     @classmethod
     def _over(cls, market: Market, requests: DataFrame, prices: DataFrame, index_prices: DataFrame) -> "Reports":
@@ -87,9 +91,14 @@ class Reports:
     @classmethod
     def answer(cls, market: Market, requests: DataFrame) -> "Reports":
         """The reports for every row of ``requests``."""
+        prices = market.prices
+        if market.warehouse:
+            windows = with_defaults(requests)
+            first, last = windows.agg(F.date_sub(F.min("start_date"), FUND_LOOKBACK_DAYS), F.max("end_date")).first()
+            prices = market.prices_between(first or FIRST_DAY, last or LAST_DAY)
         # Where the ids are few enough to broadcast, Spark applies this filter at the scan.
         listed_ids = requests.select(F.explode("fund_ids").alias("cnpj")).distinct()
-        return cls._over(market, requests, market.prices.join(listed_ids, "cnpj", "left_semi"), market.index_prices)
+        return cls._over(market, requests, prices.join(listed_ids, "cnpj", "left_semi"), market.index_prices)
 
     @classmethod
     def ask(
@@ -106,8 +115,7 @@ class Reports:
         ``start`` and ``end`` are inclusive; None or 'all' leaves that side open. ``best_start_date``
         restricts a comparison to the dates on which every series has a return.
         """
-        if benchmark not in BENCHMARK_IDS:
-            raise ValueError(f"The benchmark must be one of {BENCHMARK_IDS}, not {benchmark!r}.")
+        _check_benchmark(benchmark)
         ids = [fund_ids] if isinstance(fund_ids, str) else list(fund_ids)
         first, last = _as_date(start, FIRST_DAY), _as_date(end, LAST_DAY)
         request = (1, None, ids, first, last, benchmark, best_start_date)
@@ -125,6 +133,17 @@ class Reports:
         with staged(self.series) as series:
             yield replace(self, series=series)
 
+    @contextmanager
+    def sharing_panel(self) -> Iterator["Reports"]:
+        """The same reports over one stored panel, so that the returns are copied to the requests only once."""
+        with staged(self._tracked_panel()) as panel:
+            yield replace(self, stored_panel=panel)
+
+    def _tracked_panel(self) -> DataFrame:
+        if self.stored_panel is not None:
+            return self.stored_panel
+        return comparison.tracked_panel(comparison.aligned_panel(self.members, self.series, self.benchmarks))
+
     @cached_property
     def listed_returns(self) -> DataFrame:
         """The daily returns of each listed series, on its own dates inside the window."""
@@ -138,6 +157,8 @@ class Reports:
     @cached_property
     def panel(self) -> DataFrame:
         """The daily returns that count in each comparison."""
+        if self.stored_panel is not None:
+            return self.stored_panel.where(F.isnotnull("log_return"))
         return comparison.observed_panel(self.members, self.series, self.benchmarks)
 
     def returns(self) -> DataFrame:
@@ -162,7 +183,7 @@ class Reports:
 
     def curves(self) -> DataFrame:
         """The accumulated return of each series in a comparison, on every one of its dates."""
-        return comparison.curves(comparison.aligned_panel(self.members, self.series, self.benchmarks))
+        return comparison.curves(self._tracked_panel())
 
     def correlations(self) -> DataFrame:
         """The correlation matrix of each comparison, one row per cell."""
@@ -173,6 +194,11 @@ class Reports:
         return unknown_benchmark_requests(self.requests)
 
 
+def _check_benchmark(benchmark: str) -> None:
+    if benchmark not in BENCHMARK_IDS:
+        raise ValueError(f"The benchmark must be one of {BENCHMARK_IDS}, not {benchmark!r}.")
+
+
 def _as_date(bound: date | str | None, open_end: date) -> date:
     if bound in (None, "all"):
         return open_end

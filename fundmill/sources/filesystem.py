@@ -1,7 +1,9 @@
 """File checks through Hadoop, so that they work on every storage system Spark can read."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from datetime import datetime, timedelta
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,6 +11,14 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
+class Entry(NamedTuple):
+    """A file or folder, with its modification time in UTC."""
+
+    name: str
+    modified_at: datetime
+    is_folder: bool
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -26,6 +36,44 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [child.getPath().getName() for child in system.listStatus(location)] if system.exists(location) else []
 
 
+def entries(spark: SparkSession, path: str) -> list[Entry]:
+    """What is directly inside a folder, by name; nothing if it does not exist."""
+    system, location = _locate(spark, path)
+    found = []
+    for child in system.listStatus(location) if system.exists(location) else []:
+        modified_at = datetime(1970, 1, 1) + timedelta(milliseconds=child.getModificationTime())
+        found.append(Entry(child.getPath().getName(), modified_at, child.isDirectory()))
+    return sorted(found)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in the form that means the same from any working folder."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if there is none."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return ""
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def has_output(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` was ever committed. A failed one leaves only hidden entries."""
     system, location = _locate(spark, f"{path}/{{{SUCCESS_MARKER},[^._]*}}")

@@ -1,20 +1,23 @@
 """What has arrived from the publishers: a catalog of their files, and those files' bytes."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from fnmatch import fnmatchcase
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmill.functions.formats import ENCODING
 from fundmill.sources import listings, pieces
-from fundmill.sources.filesystem import exists
+from fundmill.sources.filesystem import Entry, entries, exists, size_of
 from fundmill.sources.pieces import Field, Publication
-from fundmill.sources.tables import SCHEMAS, literal_table, read_table
+from fundmill.sources.tables import literal_table, read_table
+
+_CONTENTS = "piece_id bigint, file_name string, content binary"
 
 
 class FileKind(NamedTuple):
@@ -30,7 +33,9 @@ PRICE_FILES = FileKind("price_files", listings.PRICE_FOLDERS, pieces.PRICE_FIELD
 
 
 class Landing(ABC):
-    """The input of a refresh."""
+    """The input of a refresh, which lies at ``path``."""
+
+    path: str
 
     @abstractmethod
     def catalog(self) -> DataFrame:
@@ -54,17 +59,17 @@ class TableLanding(Landing):
     """Listings and files that a fetcher has saved as tables, optionally as they stood at ``as_of``."""
 
     spark: SparkSession
-    data_dir: str
+    path: str
     as_of: datetime | None = None
 
     def catalog(self) -> DataFrame:
-        pages = read_table(self.spark, self.data_dir, "listings")
+        pages = read_table(self.spark, self.path, "listings")
         if self.as_of:
             pages = pages.where(F.col("fetched_at") <= F.lit(self.as_of.isoformat()).cast("timestamp_ntz"))
         return listings.page_entries(listings.current_pages(pages).select("folder", "body"))
 
     def pieces(self, kind: FileKind) -> DataFrame:
-        return read_table(self.spark, self.data_dir, kind.table)
+        return read_table(self.spark, self.path, kind.table)
 
     def scan(self, kind: FileKind, publications: Sequence[Publication]) -> DataFrame:
         any_archive = any(name.endswith(pieces.ARCHIVE_SUFFIX) for name, _ in publications)
@@ -72,55 +77,78 @@ class TableLanding(Landing):
         return scan(pieces.of_publications(self.pieces(kind), publications), kind.fields)
 
     def rate_files(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "rate_files")
+        return read_table(self.spark, self.path, "rate_files")
 
 
 @dataclass(frozen=True)
 class FolderLanding(Landing):
-    """A mirror of the publishers' four folders. A file's modification time is its publication time.
+    """A mirror of the publishers' four folders. A modification time, read as UTC, is a publication time.
 
     A CSV is read by as many tasks as its size calls for. An archive cannot be split, and must be
-    under 2 GB.
+    under 2 GB. A publication may also be a folder of its name that holds its pieces, named by their numbers.
     """
 
     spark: SparkSession
     path: str
 
     def catalog(self) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy("folder").orderBy("file_name"))
-        return self._read([*listings.FILE_NAMES, listings.RATE_FOLDER]).select(
-            "folder", position.alias("pos"), "file_name", F.col("published_at").alias("url_date")
-        )
+        rows = [
+            (folder, pos, entry.name, None if folder == listings.RATE_FOLDER else entry.modified_at)
+            for folder in (*listings.FILE_NAMES, listings.RATE_FOLDER)
+            for pos, entry in enumerate(self._published([folder]).values(), start=1)
+        ]
+        return literal_table(self.spark, rows, "folder string, pos int, file_name string, url_date timestamp_ntz")
 
     def pieces(self, kind: FileKind) -> DataFrame:
-        return self._read(kind.folders)
+        return self._pieces_of(self._published(kind.folders))
 
     def scan(self, kind: FileKind, publications: Sequence[Publication]) -> DataFrame:
-        archives = pieces.of_publications(self.pieces(kind), publications)
-        text = pieces.of_publications(self._read(kind.folders, by_line=True), publications)
-        return pieces.scan_archive_pieces(archives, kind.fields).unionByName(
-            pieces.scan_text_files(text.where(~pieces.is_archive()), kind.fields)
-        )
+        whole, by_line = {}, {}
+        for path, entry in self._published(kind.folders).items():
+            if (entry.name, entry.modified_at) in publications:
+                (whole if entry.is_folder or entry.name.endswith(pieces.ARCHIVE_SUFFIX) else by_line)[path] = entry
+        text = self._read(list(by_line), "text").join(self._times(by_line), "file_name")
+        lines, blocks = (pieces.of_publications(rows, publications) for rows in (text, self._pieces_of(whole)))
+        return pieces.scan_pieces(blocks, kind.fields).unionByName(pieces.scan_text_files(lines, kind.fields))
 
     def rate_files(self) -> DataFrame:
-        return self._read([listings.RATE_FOLDER]).select("file_name", F.decode("content", ENCODING).alias("content"))
-
-    def _read(self, folders: Sequence[str], by_line: bool = False) -> DataFrame:
-        parts = [self._read_folder(folder, by_line).withColumn("folder", F.lit(folder)) for folder in folders]
-        return reduce(DataFrame.unionByName, parts)
-
-    def _read_folder(self, folder: str, by_line: bool) -> DataFrame:
-        location = f"{self.path}/{folder}"
-        if not exists(self.spark, location):
-            return literal_table(self.spark, [], SCHEMAS["price_files"])
-        source, content = ("text", "value") if by_line else ("binaryFile", "content")
-        files = self.spark.read.format(source).option("pathGlobFilter", listings.name_pattern(folder)).load(location)
+        folder = f"{self.path}/{listings.RATE_FOLDER}"
+        files = self._read([folder] if exists(self.spark, folder) else [], "binaryFile")
+        return files.select("file_name", F.decode("content", ENCODING).alias("content"))
+
+    def _published(self, folders: Sequence[str]) -> dict[str, Entry]:
+        """The entries that have their folder's kind of name, by path."""
+        return {
+            f"{self.path}/{folder}/{entry.name}": entry
+            for folder in folders
+            for entry in entries(self.spark, f"{self.path}/{folder}")
+            if fnmatchcase(entry.name, listings.name_pattern(folder))
+        }
+
+    def _times(self, published: dict[str, Entry]) -> DataFrame:
+        rows = [(entry.name, entry.modified_at) for entry in published.values()]
+        return F.broadcast(literal_table(self.spark, rows, "file_name string, published_at timestamp_ntz"))
+
+    def _pieces_of(self, published: dict[str, Entry]) -> DataFrame:
+        single = self._read([path for path, entry in published.items() if not entry.is_folder], "binaryFile")
+        split = self._read([path for path, entry in published.items() if entry.is_folder], "binaryFile", in_pieces=True)
+        # Spark's readers pass over empty files, but an empty publication has landed too.
+        empty = [(0, entry.name, b"") for path, entry in published.items() if not size_of(self.spark, path)]
+        found = single.unionByName(split).unionByName(literal_table(self.spark, empty, _CONTENTS))
+        return found.join(self._times(published), "file_name")
+
+    def _read(self, paths: list[str], source: str, in_pieces: bool = False) -> DataFrame:
+        if not paths:
+            return literal_table(self.spark, [], _CONTENTS)
+        piece_id, name = F.col("_metadata.file_block_start"), F.col("_metadata.file_name")
+        if in_pieces:
+            piece_id, name = name.try_cast("bigint"), F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        files = self.spark.read.format(source).load([re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path) for path in paths])
         return files.select(
-            F.col("_metadata.file_block_start").alias("piece_id"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("published_at"),
-            F.col(content).cast("binary").alias("content"),
-        )
+            piece_id.alias("piece_id"),
+            F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            F.col("value" if source == "text" else "content").cast("binary").alias("content"),
+        ).where(F.isnotnull("piece_id"))
 
 
 def open_landing(spark: SparkSession, path: str) -> Landing:

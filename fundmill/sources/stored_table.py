@@ -15,8 +15,6 @@ from fundmill.scratch import staged
 from fundmill.sources.filesystem import SUCCESS_MARKER, children, exists, has_output, staging_folder
 from fundmill.sources.tables import literal_table
 
-FUND_BUCKETS = 16
-
 
 class Partition(NamedTuple):
     """A partition column, and the expression from which it is filled on writing."""
@@ -35,11 +33,6 @@ def by_year(day: str = "ref_date") -> Partition:
     return Partition("year", F.year(day))
 
 
-def by_fund_bucket() -> Partition:
-    """Partitions for a hash of the fund id, for tables with one row per fund."""
-    return Partition("bucket", F.pmod(F.hash("cnpj"), F.lit(FUND_BUCKETS)))
-
-
 def by_column(name: str) -> Partition:
     """Partitions for the values of a column that the written rows bring along."""
     return Partition(name, F.col(name))
@@ -82,6 +75,14 @@ class StoredTable:
         name, value = self.partitions[0]
         return F.col(name).isin([row[0] for row in rows.select(value).distinct().collect()])
 
+    def versions(self) -> dict:
+        """For each top-level partition, a number that changes whenever its files do. No column is read."""
+        if not self.exists():
+            return {}
+        name = self.partitions[0].name
+        files = self._read(self.path).select(name, F.col("_metadata.file_name").alias("file")).distinct()
+        return dict(files.groupBy(name).agg(F.bit_xor(F.xxhash64("file"))).collect())
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
         # Under Hadoop's default attempt id, the commit would also publish what a killed write left.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fundmill.functions.dates import month_key
 from fundmill.session import run_together
+from fundmill.sources.filesystem import qualified, read_note, write_note
 from fundmill.sources.rate_files import REJECTED_RATE_FILES
 from fundmill.sources.stored_table import StoredTable, by_column, by_month, in_one_partition
 from fundmill.sources.tables import SCHEMAS
@@ -24,7 +25,7 @@ LOAD_LOG = (
 
 
 class Warehouse:
-    """Register, prices, rates and the manifest of loaded files, with a quarantine and a load log."""
+    """Register, prices, rates, index and the manifest of loaded files, with a quarantine and a load log."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -34,6 +35,7 @@ class Warehouse:
         # funds skip row groups.
         self.prices = StoredTable(spark, f"{path}/prices", PRICES, [by_month()], sort_by=["cnpj", "ref_date"])
         self.rates = StoredTable(spark, f"{path}/rates", RATES)
+        self.index = StoredTable(spark, f"{path}/index", SCHEMAS["index_prices"], [in_one_partition()])
         self.manifest = StoredTable(spark, f"{path}/manifest", SCHEMAS["loaded_files"])
         self.load_log = StoredTable(spark, f"{path}/load_log", LOAD_LOG)
         self.rejected_lines = StoredTable(spark, f"{path}/quarantine/lines", REJECTED_LINES, [by_column("file_name")])
@@ -52,6 +54,16 @@ class Warehouse:
         tables = (self.register, self.prices, self.rates, self.manifest)
         run_together(self.spark, *(table.create for table in tables))
 
+    def landing_path(self) -> str:
+        """Where the last full refresh found its files; empty if none has run."""
+        return read_note(self.spark, f"{self.path}/landing.txt")
+
+    def remember_landing(self, path: str) -> None:
+        """Note where the files come from, so that jobs on this warehouse can find them too."""
+        path = qualified(self.spark, path)
+        if self.landing_path() != path:
+            write_note(self.spark, f"{self.path}/landing.txt", path)
+
     def record_files(self, loaded: DataFrame) -> None:
         """Upsert manifest entries. They are appended, so a failed write cannot lose older ones."""
         self.manifest.append(loaded)

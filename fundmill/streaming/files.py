@@ -51,7 +51,8 @@ def _newest_months(lines: DataFrame) -> DataFrame:
     """Per fund and day, the last line of the month's newest publication."""
     dated = lines.withColumn("ym", month_key())
     # One row per month.
-    newest = dated.groupBy("ym").agg(F.max(F.struct("published_at", "file_name")).alias("source")).select("ym", "source.*")
+    source = F.max(F.struct("published_at", "file_name")).alias("source")
+    newest = dated.groupBy("ym").agg(source).select("ym", "source.*")
     current = dated.join(F.broadcast(newest), newest.columns, "left_semi")
     return keep_last(current, [*PRICE_KEY, *PUBLICATION], FILE_ORDER, ["quota", *FILE_ORDER])
 

@@ -82,7 +82,8 @@ def test_components_are_the_same_when_a_step_holds_only_a_few_links(scattered):
     random.Random(5).shuffle(nodes)
     links = [*pairwise(nodes[:40]), *((59, node) for node in nodes[40:80]), *((0, node) for node in nodes[80:])]
     pointers = connected_components(literal_table(scattered, links, "id_a bigint, id_b bigint"), links_per_step=5)
-    assert_same_rows(pointers, [(node, min(group)) for node, group in components(nodes, links).items() if node > min(group)])
+    lowest = {node: min(group) for node, group in components(nodes, links).items()}
+    assert_same_rows(pointers, [(node, parent) for node, parent in lowest.items() if node != parent])
 
 
 def test_a_lookup_spreads_a_hot_key_and_keeps_unmatched_rows(scattered):

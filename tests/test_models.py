@@ -5,7 +5,10 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from fundmill.market import Market
+from fundmill.models.imputation import fill_missing_returns
 from fundmill.plans import models, quality_sql, stages_sql
 from fundmill.plans.common_sql import PRICES, RETURNS
 from fundmill.sources.tables import SCHEMAS
@@ -161,6 +164,15 @@ def test_hidden_returns_are_estimated_better_than_by_each_funds_median(spark, la
     assert error <= 0.75 * naive
 
 
+def test_hidden_returns_have_no_effect_on_any_estimate(spark, sample_dir):
+    market = Market(spark, sample_dir)
+    hidden = (F.dayofmonth("ref_date") == 15) & F.col("cnpj").rlike("[05]$")
+    changed = market.fund_returns.withColumn("log_return", F.when(hidden, 0.5).otherwise(F.col("log_return")))
+    before, after = (fill_missing_returns(returns, market.rates) for returns in (market.fund_returns, changed))
+    assert after.where("actual_return = 0.5").count() > 0
+    assert_same_rows(after.drop("actual_return"), before.drop("actual_return"))
+
+
 def test_typing_errors_score_high_and_the_prices_after_them_do_not(spark, sample_dir):
     scores = run(models.price_anomaly_scores, spark, sample_dir)
     jumps = query(sample_dir, quality_sql.PRICE_JUMPS)[["cnpj", "ref_date", "kind", "prev_quota"]]

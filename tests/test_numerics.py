@@ -192,7 +192,8 @@ def test_twins_are_found_despite_late_starts_early_stops_and_a_volatile_quarter(
         noise -= np.polyval(np.polyfit(first[shared], noise[shared], 1), first)
         second = first + noise * first[shared].std() / noise[shared].std() * math.tan(math.acos(0.9951))
         for side, values, own in (("a", first, slice(late, None)), ("b", second, slice(len(dates) - early))):
-            parts.append(pa.table({"cnpj": [f"{pair}{side}"] * len(dates[own]), "ref_date": dates[own], "log_return": values[own]}))
+            ids = [f"{pair}{side}"] * len(dates[own])
+            parts.append(pa.table({"cnpj": ids, "ref_date": dates[own], "log_return": values[own]}))
         cases[f"{pair}a", f"{pair}b"] = late, early
     found = {row[1:3] for row in rows_of(yearly_twins(spark.createDataFrame(pa.concat_tables(parts).combine_chunks())))}
     assert found <= set(cases)

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fundmill.jobs import all_jobs
 from fundmill.market import Market
@@ -33,11 +34,20 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("job", all_jobs().values())
-def test_job_runs_on_empty_tables_with_its_documented_columns_and_joins_only_on_keys(spark, empty_dir, plan_of, job):
+def test_job_runs_on_empty_tables_with_its_documented_columns_and_joins_only_on_keys(
+    spark, empty_dir, plan_of, monkeypatch, job
+):
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_plan_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
     result = job(spark, empty_dir)
     (entry,) = (line for line in JOB_LIST.splitlines() if line.startswith(f"| `{job.__name__}` |"))
     assert entry.endswith(f"| {', '.join(result.columns)} |")
-    plan = plan_of(result)
+    plan = "".join([*plans, plan_of(result)])
     assert "CartesianProduct" not in plan
     assert "NestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fundmill.market import Market
 from fundmill.plans import reports_sql, streams, streams_sql
+from fundmill.sources.pieces import PRICE_FIELDS, REGISTER_FIELDS
 from fundmill.sources.stored_table import StoredTable
 from fundmill.sources.tables import literal_table, stream_table
 from fundmill.streaming.alerts import DrawdownAlertFeed
@@ -157,7 +158,7 @@ def rows_for(table: str, funds: list[str], date: str, number: int) -> list[tuple
     """Input that gives each of the funds one price or one line of the register."""
     if table == "quotas":
         return [(number + place, cnpj, day(date), 1.0 + number) for place, cnpj in enumerate(funds)]
-    header = "CNPJ_FUNDO;DT_COMPTC;VL_QUOTA;DENOM_SOCIAL;SIT;CONDOM;VL_PATRIM_LIQ;TAXA_PERFM;TAXA_ADM;CLASSE;RENTAB_FUNDO"
+    header = ";".join(field.header for field in (*PRICE_FIELDS, *REGISTER_FIELDS[1:]))
     return [(number, "file.csv", moment("2020-02-01"), csv_bytes(header, *(f"{cnpj};{date};1" for cnpj in funds)))]
 
 
@@ -165,7 +166,8 @@ def rows_for(table: str, funds: list[str], date: str, number: int) -> list[tuple
 def test_a_batch_of_one_row_writes_a_few_rows_however_many_funds_are_stored(spark, tmp_path, name):
     build, table, _ = FEEDS[name]
     funds = [f"fund {number}" for number in range(500)]
-    market = Market(spark, write_tables(tmp_path / "fixed", fund_register=[(cnpj, "", "", "", 0.0, 0.0) for cnpj in funds]))
+    register = [(cnpj, "", "", "", 0.0, 0.0) for cnpj in funds]
+    market = Market(spark, write_tables(tmp_path / "fixed", fund_register=register))
     written = []
     for number, (some, date) in enumerate([(funds, "2020-01-02"), (funds[:1], "2020-01-03")]):
         land(tmp_path, table, number, rows_for(table, some, date, 1000 * number))
