@@ -19,6 +19,7 @@ from fundmill.llm.shingles import shingle_hashes
 from fundmill.operators.graph import connected_components, label_components
 from fundmill.operators.skew import salted_lookup
 from fundmill.scratch import materialize, staged
+from fundmill.session import spread
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -94,7 +95,7 @@ def _tie_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: in
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_verified_links(*rows, max_distance) for rows in _whole_cells(batches))
 
-    buckets = _buckets(fingerprints, max_distance)
+    buckets = _buckets(spread(fingerprints, "fingerprint"), max_distance)
     sizes = buckets.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks"))
     with staged(sizes.where("n_blocks > 1")) as crowded:
         n_blocks = F.coalesce("n_blocks", F.lit(1))
@@ -104,11 +105,11 @@ def _tie_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: in
             F.pmod(F.hash("fingerprint"), n_blocks).alias("own"),
             F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other"),
         )
-        cells = dealt.select(
-            "bucket", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"), "fingerprint"
-        )
-        links = cells.repartition(*_CELL).sortWithinPartitions(*_CELL).mapInArrow(verify, "id_a long, id_b long")
-        return connected_components(links).toDF("fingerprint", "group")
+        blocks = {"block_a": F.least("own", "other"), "block_b": F.greatest("own", "other")}
+        cells = dealt.withColumns(blocks).drop("own", "other").repartition(*_CELL).sortWithinPartitions(*_CELL)
+        # Links are few next to keys. Stored, they are read by few tasks, each of which can settle more of them.
+        with staged(cells.mapInArrow(verify, "id_a long, id_b long")) as links:
+            return connected_components(links).toDF("fingerprint", "group")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> DataFrame:
