@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 T = TypeVar("T")
 
@@ -46,6 +46,7 @@ def batched_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> C
         for values in batches:
             for start, stop in balanced_ranges(flat_bytes(values)[1]):
                 yield compute(values[start:stop])
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_batches, returns)
 

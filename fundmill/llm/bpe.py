@@ -33,7 +33,7 @@ _BYTE_OF_SIGN = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
 }
 # The last sign of a word is moved up by this much where the vocabulary marks word ends.
 _WORD_END_SHIFT = 0x200
-_MEMO_SIZE = 1 << 17
+_MEMO_SIZE = 1 << 16
 _MEMO_WORD_SIGNS = 32
 
 

@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 
 from fundmill.llm.batches import BATCH_BYTES, balanced_ranges, binary_array, flat_bytes, per_worker, running_offsets
 
-REMEMBERED_CHUNKS = 800_000
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_CHUNKS = 600_000
+REMEMBERED_BYTES = 32 << 20
 
 _BYTES_PER_CALL = 4 << 10
 # A cut inside a run of white space is not safe, nor one after the sign that sentencepiece writes for a space.
@@ -89,7 +89,7 @@ class ChunkEncoder:
 
     def _look_up(self, distinct: pa.Array) -> np.ndarray:
         """The row of each chunk, after adding those that are new."""
-        # Probing the batch with the remembered chunks needs a far smaller hash table than the other way round.
+        # Probing the batch with the remembered chunks needs a far smaller hash table than the reverse.
         places = pc.index_in(self._chunks, distinct)
         rows = np.full(len(distinct), -1, np.int32)
         rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())

@@ -1,6 +1,5 @@
 """Finding personal data. Every address, number and key here is made up for the test."""
 
-import re
 import time
 
 import numpy as np
