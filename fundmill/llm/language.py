@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from fundmill.llm.batches import batched_function, flat_bytes, running_offsets
 from fundmill.llm.gru import PADDING, Network, initial_network, label_probabilities, train
-from fundmill.operators.order_statistics import top_k
+from fundmill.scratch import materialize
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
 WINDOW_BYTES = 128
 
+_LETTER = r"\p{L}"
 _PASSAGE_BYTES = 1024
 _WINDOWS_AT_ONCE = 1024
 _TRAINING_WINDOW_BYTES = 48
@@ -36,20 +37,24 @@ class LanguageModel(NamedTuple):
 
 
 def _if_has_letter(text: Column) -> Column:
-    return F.when(text.rlike(r"\p{L}"), text).otherwise("")
+    return F.when(text.rlike(_LETTER), text).otherwise("")
 
 
 def _sample_passages(labelled: DataFrame, per_language: int, max_samples: int) -> pa.Table:
-    """One passage, at a place that its hash picks, from each of the rows with the lowest hashes."""
+    """One passage, at a place that its hash picks, from the rows with each language's lowest hashes.
+
+    A row's hash and the size of its language tell about where it ranks, so no language is gathered in a task.
+    """
+    known = labelled.select("doc_id", "text", F.col("lang").cast("string")).where(F.col("lang").isNotNull())
+    sizes = materialize(known.groupBy("lang").count())
     draw = F.xxhash64("doc_id", "text")
     start = F.pmod(draw, F.greatest(F.octet_length("text") - _PASSAGE_BYTES, F.lit(0)) + 1).cast("int") + 1
-    passages = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        F.col("lang").cast("string"),
-        draw.alias("draw"),
+    passages = known.where(F.col("text").rlike(_LETTER)).join(sizes, "lang").select(
+        ((draw / 2.0**64 + 0.5) * F.col("count")).alias("rank"),
+        "lang",
         F.substring(F.col("text").cast("binary"), start, _PASSAGE_BYTES).alias("passage"),
     )
-    ranked = top_k(passages, ["lang"], ["draw"], per_language)
-    return ranked.orderBy("rank", "lang").limit(max_samples).toArrow()
+    return passages.where(F.col("rank") <= per_language).orderBy(*passages.columns).limit(max_samples).toArrow()
 
 
 def fit_language_model(
@@ -62,7 +67,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn the values of ``lang`` from ``text``; ``doc_id`` only helps to draw the sample.
 
-    The sample is a passage of 1 KB from at most ``per_language`` rows of each language and at most
+    The sample is a passage of 1 KB from about ``per_language`` rows of each language and at most
     ``max_samples`` rows in all, and does not depend on the partitioning. Rows with a null language or
     without a letter are left out; if none remains, the model knows no language. The defaults suit a
     handful of languages. Raise ``hidden_size`` and ``n_steps`` for more.
