@@ -95,7 +95,7 @@ def _tie_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: in
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_verified_links(*rows, max_distance) for rows in _whole_cells(batches))
 
-    buckets = _buckets(spread(fingerprints, "fingerprint"), max_distance)
+    buckets = _buckets(spread(fingerprints), max_distance)
     sizes = buckets.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks"))
     with staged(sizes.where("n_blocks > 1")) as crowded:
         n_blocks = F.coalesce("n_blocks", F.lit(1))
