@@ -1,10 +1,15 @@
 """From raw documents to token ids: filter by language, remove repeats and benchmark passages, encode.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last return
-the columns that they were given. Each result is stored before the next stage reads it, so a lost
+the columns that they were given. Texts of any length are processed whole, extra columns may have any name,
+and an empty table gives an empty one. Each result is stored before the next stage reads it, so a lost
 executor costs only tasks of the stage that is running.
+
+    spark-submit --py-files fundmill.zip corpus_pipeline.py <data folder> <new output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +20,24 @@ from fundmill.llm.jobs import VOCABULARY, fit_on_training_folds
 from fundmill.llm.language import keep_identified
 from fundmill.llm.line_dedup import drop_repeated_lines
 from fundmill.llm.simhash import drop_near_duplicates
-from fundmill.scratch import materialize
+from fundmill.scratch import materialize, scratch_scope
+from fundmill.session import build_session
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those in which no language learned from ``lang`` has the majority."""
+    """Drop documents without a letter, and those in which no language learned from ``lang`` has the majority.
+
+    Null and empty texts go. A row with a null id or language is not learned from, but is judged like any
+    other. If no row can be learned from, no language is known and every document goes.
+    """
     return keep_identified(docs, fit_on_training_folds(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the long lines that five or more documents share, and bring ``n_chars`` up to date."""
+    """Take out the long lines that five or more documents share, and bring ``n_chars`` up to date.
+
+    Every row stays. A null text stays null, rows with one id count once, and rows without one are left alone.
+    """
     cleaned = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -32,17 +45,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group whose SimHashes are linked within three bits."""
+    """Keep the document with the smallest id of each group whose SimHashes are linked within three bits.
+
+    Texts that are null or have no words form one group. Of repeated rows one stays; a null id sorts last.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with an item of ``benchmark``, or all of a shorter one."""
+    """Drop documents that share ten consecutive words with an item of ``benchmark``, or all of a shorter one.
+
+    Null and empty texts are clean. Rows that are repeated or have no id are each judged by their own text.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``n_tokens`` and binary ``ids``, with digests of the ids and of the text they decode to."""
+    """Each document's ``n_tokens`` and binary ``ids``, with digests of the ids and of the text they decode to.
+
+    Every row gives one, also a repeated one or one without an id. A null or empty text has no ids.
+    """
     encoded = encode_documents(docs, tokenizer_file(VOCABULARY), with_decoded=True)
     digests = {"ids_sha256": F.sha2("ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
     return encoded.withColumns(digests).drop("decoded")
@@ -63,3 +85,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store its result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with the tables documents and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

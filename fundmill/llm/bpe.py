@@ -3,7 +3,8 @@
 A sequence of tokens is the encoding of its text exactly if each two neighbours are the encoding of
 theirs (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). So every prefix of a word
 has one possible last token: the one that ends there and is compatible with the last token of what
-precedes it. No merge is ever carried out, and the time is linear in the length of the word.
+precedes it. An Aho-Corasick automaton lists the tokens that are suffixes of each prefix, and the last
+tokens are then followed backwards. No merge is ever carried out, and the time is linear in the word.
 
 Ids travel as binary, four little-endian bytes each. `unpack_ids` turns them into an array.
 """

@@ -46,10 +46,8 @@ class ChunkEncoder:
         self._chunks = pa.array([], pa.binary())
         self._ids = pa.array([], ID_LISTS)
         self._uses = np.zeros(0, np.int64)
-        uncut = [token for probe in _PROBES for token in encode([probe])[0].as_py()]
-        if self.encode(pa.array(_PROBES))[0].tolist() != uncut:
+        if not self._cuts_are_safe():
             self._separators = b""
-            self._keep_only(np.arange(0))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's offsets in it."""
@@ -63,6 +61,13 @@ class ChunkEncoder:
         lengths = [pc.list_value_length(self._ids).take(rows) for rows in self._rows(chunks, batch_bytes)]
         return np.diff(running_offsets(pa.chunked_array(lengths, pa.int32()).to_numpy())[firsts])
 
+    def _cuts_are_safe(self) -> bool:
+        chunks, _ = self._cut(pa.array(_PROBES))
+        alone = pa.concat_arrays([next(self._encode_new(chunks[row : row + 1])) for row in range(len(chunks))])
+        together = pa.concat_arrays(list(self._encode_new(chunks)))
+        uncut = pa.concat_arrays([self._encode([probe]) for probe in _PROBES])
+        return alone.equals(together) and alone.flatten().equals(uncut.flatten())
+
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All chunks, and the number of chunks before each text and in all."""
         data, offsets = flat_bytes(texts)

@@ -24,6 +24,7 @@ WINDOW_BYTES = 128
 _LETTER = r"\p{L}"
 _PASSAGE_BYTES = 1024
 _WINDOWS_AT_ONCE = 1024
+_PROBABILITIES_AT_ONCE = 1 << 21
 _TRAINING_WINDOW_BYTES = 48
 _TRAINING_WINDOWS = 96
 _LEARNING_RATE = 0.06
@@ -101,8 +102,9 @@ def _label_bytes(network: Network, texts: pa.Array) -> Iterator[tuple[np.ndarray
     """For some windows at a time, in order: the text that each belongs to, and `label_probabilities`."""
     data, offsets = flat_bytes(texts)
     firsts = running_offsets(-(-np.diff(offsets) // WINDOW_BYTES))
-    for first in range(0, firsts[-1], _WINDOWS_AT_ONCE):
-        numbers = np.arange(first, min(first + _WINDOWS_AT_ONCE, firsts[-1]))
+    at_once = min(_WINDOWS_AT_ONCE, _PROBABILITIES_AT_ONCE // (WINDOW_BYTES * len(network.bias)) + 1)
+    for first in range(0, firsts[-1], at_once):
+        numbers = np.arange(first, min(first + at_once, firsts[-1]))
         owners = np.searchsorted(firsts, numbers, "right") - 1
         starts = offsets[owners] + WINDOW_BYTES * (numbers - firsts[owners])
         yield owners, label_probabilities(network, _windows(data, starts, offsets[owners + 1], WINDOW_BYTES))
@@ -166,8 +168,8 @@ def keep_identified(
     """The rows, with all their columns, whose language is one of ``languages`` with at least ``min_score``.
 
     By default any learned language will do, so only texts without letters or a leading language go.
+    Repeated rows stay repeated, and other columns, the id included, may be null.
     """
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
     judged = docs.select(F.struct("*").alias("row"), predict_language(F.col("text"), model).alias("found"))
-    accepted = F.exists(F.array("found"), lambda found: found["lang_pred"].isin(wanted) & (found["score"] >= min_score))
-    return judged.where(accepted).select("row.*")
+    return judged.where(F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)).select("row.*")

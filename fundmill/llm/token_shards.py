@@ -134,6 +134,7 @@ class TokenShards:
             # A filter on the part reaches the scan, where the files' statistics skip all other shards.
             holding = [F.zeroifnull(F.max(F.when(F.col("before") <= at, F.col("part")))) for at in (start, stop)]
             shards = shards.where(F.col("part").between(*self._parts.agg(*holding).first()))
+        # There is one part per shuffle partition of the job that wrote the store.
         placed = shards.join(F.broadcast(self._parts), "part").withColumn("start", F.col("before") + F.col("offset"))
         overlapping = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
         return placed.where(overlapping).mapInArrow(each_shard, schema)

@@ -13,6 +13,7 @@ import corpus_pipeline
 from fundmill.llm import jobs, jobs_sql
 from fundmill.llm.corpus import read_corpus_table
 from fundmill.scratch import materialize
+from fundmill.sources.tables import literal_table
 from tests.llm.support import (
     ODD_ROWS,
     WORD_BPE,
@@ -133,6 +134,15 @@ def test_personal_data_keeps_every_certain_span_and_leaves_plain_prose_alone(spa
         assert not spans or re.search(r"@|[0-9]{3}|[0-9]\.[0-9]+\.[0-9]|=", texts[doc_id])
 
 
+@pytest.mark.parametrize(("name", "n_lost"), list(zip(dict(corpus_pipeline.STAGES), [4, 0, 3, 2, 0], strict=True)))
+def test_each_stage_takes_nulls_repeats_and_clashing_columns_itself(spark, corpus_dir, name, n_lost):
+    rows = [(doc_id, text, "en" if doc_id else None, None, None) for doc_id, text in ODD_ROWS]
+    docs = with_clashes(literal_table(spark, rows, read_corpus_table(spark, corpus_dir, "documents").schema))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir)
+    assert name == "bpe_encoding" or result.dtypes == docs.dtypes
+    assert len(result.collect()) == len(rows) - n_lost
+
+
 def test_each_pipeline_stage_does_its_whole_job_on_what_the_last_one_kept(spark, corpus_dir):
     given = read_corpus_table(spark, corpus_dir, "documents")
     docs = with_clashes(given.unionByName(given.where("doc_id BETWEEN 0 AND 9")))

@@ -86,10 +86,12 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
     assert {(doc_id, score) for doc_id, lang, score in found if lang == "und"} == {(7, 0), (3, 0), (-5, 0), (6, 0)}
 
 
-def test_the_filter_keeps_clean_rows_and_drops_those_without_a_leading_language(spark, model, held_out):
+def test_the_filter_keeps_clean_rows_and_drops_those_without_a_leading_language(spark, model, held_out, capsys):
     clean = [(None, text_in(held_out, "es", 500)), *[(1, text_in(held_out, "fr", 500))] * 2]
     babel = " ".join(text_in(held_out, language, 500) for language in model.languages)
     docs = documents(spark, [*clean, (2, babel), (3, None), (4, "404")])
+    keep_identified(docs, model).explain()
+    assert capsys.readouterr().out.count("in_batches(") == 1
     assert_same_rows(keep_identified(docs, model), with_extras(clean))
     assert_same_rows(keep_identified(docs, model, languages=["es"]), with_extras(clean[:1]))
 

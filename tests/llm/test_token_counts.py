@@ -56,12 +56,31 @@ def test_forgetting_chunks_changes_nothing(monkeypatch):
     assert chunked.count(pa.array([text]), batch_bytes=100).tolist() == [len(whole(text))]
 
 
-def test_a_tokenizer_that_cuts_would_change_gets_whole_texts():
-    definition = json.loads(Path(tokenizer_file(BYTE_BPE)).read_bytes())
-    definition["normalizer"] = {"type": "Replace", "pattern": {"String": " "}, "content": ""}
-    expected = Tokenizer.from_str(json.dumps(definition)).encode("some thing new").ids
-    ids, _ = chunks.load_tokenizers(json.dumps(definition).encode()).encode(pa.array(["some", "some thing new"]))
-    assert ids.tolist()[1:] == expected
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"normalizer": {"type": "Replace", "pattern": {"String": " "}, "content": ""}},
+        {"pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": True, "trim_offsets": True}},
+    ],
+)
+def test_a_tokenizer_that_cuts_would_change_gets_whole_texts(change):
+    definition = json.dumps(json.loads(Path(tokenizer_file(BYTE_BPE)).read_bytes()) | change)
+    whole, chunked = Tokenizer.from_str(definition), chunks.load_tokenizers(definition.encode())
+    for text in ("some thing", "some thing\nnew", "some"):
+        assert chunked.encode(pa.array([text]))[0].tolist() == whole.encode(text).ids
+
+
+def test_a_frequent_word_is_encoded_once():
+    seen = []
+
+    def by_length(texts: list[str]) -> pa.Array:
+        seen.extend(texts)
+        return pa.array([[*map(len, text.split())] for text in texts], chunks.ID_LISTS)
+
+    chunked = chunks.ChunkEncoder(by_length)
+    seen.clear()
+    assert [chunked.count(pa.array([" over and" * 500])).tolist() for _ in range(2)] == [[1000], [1000]]
+    assert seen == [" over", " and"]
 
 
 def test_batches_hold_about_equal_bytes():
