@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 6 << 20
 
 T = TypeVar("T")
 

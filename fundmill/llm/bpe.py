@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fundmill.llm.batches import batched_function, binary_array, flat_bytes, per_worker
-from fundmill.llm.chunks import ID_LISTS, ChunkEncoder
+from fundmill.llm.chunks import ID_LISTS, ChunkEncoder, folds_openings, word_cuts
 from fundmill.llm.corpus import or_empty
 
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
@@ -60,6 +60,7 @@ class PrefixEncoder:
     def __init__(self, definition: dict):
         model, vocabulary = definition["model"], definition["model"]["vocab"]
         front = Tokenizer.from_str(json.dumps(definition | {"model": model | {"vocab": {}, "merges": []}}))
+        self.folds = folds_openings(front)
         self._normalize = front.normalizer.normalize_str if front.normalizer is not None else str
         self._find_words = front.pre_tokenizer.pre_tokenize_str
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
@@ -186,9 +187,8 @@ def read_definition(path: str) -> bytes:
 def _load_encoder(content: bytes) -> ChunkEncoder:
     definition = json.loads(content)
     encoder = PrefixEncoder(definition)
-    takes_in_space = any(re.search("[ \n]", token["content"]) for token in definition["added_tokens"])
-    separators = b"" if takes_in_space else b" \n"
-    return ChunkEncoder(lambda chunks: pa.array([encoder.encode(chunk) for chunk in chunks], ID_LISTS), separators)
+    may_cut = word_cuts(token["content"] for token in definition["added_tokens"])
+    return ChunkEncoder(lambda chunks: pa.array([*map(encoder.encode, chunks)], ID_LISTS), may_cut, encoder.folds)
 
 
 def load_decoder(content: bytes, extra_tokens: tuple[str, ...] = ()) -> Decoder:

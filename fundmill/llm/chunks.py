@@ -5,8 +5,11 @@ long text takes, and lets a worker encode a frequent word once instead of at eve
 """
 
 import os
-from collections.abc import Callable, Iterator
+import re
+import string
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -18,41 +21,82 @@ from tokenizers import Tokenizer
 
 from fundmill.llm.batches import BATCH_BYTES, balanced_ranges, binary_array, flat_bytes, per_worker, running_offsets
 
-REMEMBERED_CHUNKS = 600_000
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_CHUNKS = 1_500_000
+REMEMBERED_BYTES = 64 << 20
+ID_LISTS = pa.list_(pa.uint32())
 
 _BYTES_PER_CALL = 4 << 10
 # A cut inside a run of white space is not safe, nor one after the sign that sentencepiece writes for a space.
 _ENDS_A_SPACE = [sign.encode()[-1] for sign in map(chr, range(0x3001)) if sign.isspace() or sign == "▁"]
-_PROBES = [" It's  a test, of the\n\n cuts:\t1 23 é ́x \n end ", "New York\nin the year 2000 .", "a b", " ", ""]
+_FIRST_MARK_BYTE = "\u0300".encode()[0]
+_PUNCTUATION = b'!"#$%&)*,.:;?'
+_PROBES = [" It's  a test, of the\n\n cuts:\t1 23 é ́x \n end ", "New York.\nIn 2000 (e.g. U.S.A.)!", " ", ""]
+
+
+def cut_rule(spaces: bytes, punctuation: bytes = b"", uncut: Iterable[str] = ()) -> np.ndarray:
+    """For every two bytes, whether a text may be cut between them.
+
+    Cuts lie before ``spaces`` that follow a visible character and before ``punctuation`` that follows an
+    ASCII letter, but never between two bytes that are neighbours in one of the strings in ``uncut``.
+    """
+    rule = np.zeros((256, 256), bool)
+    rule[np.ix_(np.setdiff1d(range(256), _ENDS_A_SPACE), list(spaces))] = True
+    rule[np.ix_(list(string.ascii_letters.encode()), list(punctuation))] = True
+    for text in uncut:
+        for pair in pairwise(text.encode()):
+            rule[pair] = False
+    return rule
 
-ID_LISTS = pa.list_(pa.uint32())
+
+def word_cuts(added_tokens: Iterable[str]) -> np.ndarray:
+    """The `cut_rule` for tokenizers that first split a text into words, numbers and punctuation."""
+    return cut_rule(b" \n", _PUNCTUATION, added_tokens)
+
+
+def folds_openings(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer cannot tell a line feed from a space, nor a word's first letter from its lower case."""
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.normalizer is None or any(re.search(r"^[A-Za-z]|\s", token) for token in added):
+        return False
+    return tokenizer.normalizer.normalize_str(f"x\n{string.ascii_uppercase}") == f"x {string.ascii_lowercase}"
+
+
+def _fold_openings(data: np.ndarray) -> np.ndarray:
+    folded = np.where(data == ord("\n"), ord(" "), data)
+    capitals = np.flatnonzero((folded[:-2] == ord(" ")) & (data[1:-1] >= ord("A")) & (data[1:-1] <= ord("Z"))) + 1
+    # Some accents compose only with the small letter, so a capital before a combining mark stays.
+    folded[capitals[data[capitals + 1] < _FIRST_MARK_BYTE]] += ord("a") - ord("A")
+    return folded
 
 
 class ChunkEncoder:
     """Applies ``encode`` to the chunks of texts and remembers the most used ones.
 
-    A text is cut before each of the ``separators`` that follows a visible character. ``encode`` returns
-    the `ID_LISTS` of some chunks that meet at such cuts, so it may read them as one text. With
-    ``implied_space`` the tokenizer supplies a space before its input, so a chunk's own is left off.
+    ``encode`` returns the `ID_LISTS` of some chunks that meet where the `cut_rule` ``may_cut`` allows, so it
+    may read them as one text. With ``implied_space`` the tokenizer supplies a space before its input, so a
+    chunk's own is left off. With ``folds`` (see `folds_openings`), "\\nWord" is remembered as " word".
     A tokenizer that encodes a few probe texts differently once they are cut is given whole texts.
     """
 
     def __init__(
-        self, encode: Callable[[list[str]], pa.Array], separators: bytes = b" \n", implied_space: bool = False
+        self,
+        encode: Callable[[list[str]], pa.Array],
+        may_cut: np.ndarray,
+        folds: bool = False,
+        implied_space: bool = False,
     ):
-        self._encode, self._separators, self._implied_space = encode, separators, implied_space
-        self._visible = ~np.isin(np.arange(256), _ENDS_A_SPACE)
+        self._encode, self._may_cut, self._folds, self._implied_space = encode, may_cut, folds, implied_space
         self._chunks = pa.array([], pa.binary())
         self._ids = pa.array([], ID_LISTS)
         self._uses = np.zeros(0, np.int64)
         if not self._cuts_are_safe():
-            self._separators = b""
+            self._may_cut, self._folds = cut_rule(b""), False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's offsets in it."""
         chunks, firsts = self._cut(texts)
-        lists = pa.chunked_array([self._ids.take(rows) for rows in self._rows(chunks, BATCH_BYTES)], ID_LISTS)
+        # Batches of whole texts run a little over their size, which is no reason to cut them in two.
+        lists = pa.chunked_array([self._ids.take(rows) for rows in self._rows(chunks, 2 * BATCH_BYTES)], ID_LISTS)
         return pc.list_flatten(lists).to_numpy(), running_offsets(pc.list_value_length(lists).to_numpy())[firsts]
 
     def count(self, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
@@ -68,16 +112,23 @@ class ChunkEncoder:
         uncut = pa.concat_arrays([self._encode([probe]) for probe in _PROBES])
         return alone.equals(together) and alone.flatten().equals(uncut.flatten())
 
+    def _are_cuts(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
+        # A character from U+00C0 to U+07FF is never a space, though its last byte may look like the end of one.
+        first, last = data.take(places - 2, mode="clip"), data.take(places - 1, mode="clip")
+        before = np.where((first >= 0xC3) & (first <= 0xDF), first, last)
+        return self._may_cut.take(before.astype(np.uint16) << 8 | data.take(places))
+
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All chunks, and the number of chunks before each text and in all."""
         data, offsets = flat_bytes(texts)
+        if self._folds:
+            data = _fold_openings(data)
         if self._implied_space:
             data, offsets = np.insert(data, offsets[:-1], ord(" ")), offsets + np.arange(len(offsets))
         is_cut = np.zeros(len(data) + 1, bool)
-        for separator in self._separators:
-            before = np.flatnonzero(data[1:] == separator)
-            is_cut[before + 1] = self._visible[data[before]]
-        # A separator that ends its text stays with the last chunk.
+        places = np.flatnonzero(data <= max(_PUNCTUATION))
+        is_cut[places] = self._are_cuts(data, places)
+        # A space that ends its text stays with the last chunk.
         is_cut[offsets[1:] - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -107,8 +158,7 @@ class ChunkEncoder:
     def _encode_new(self, chunks: pa.Array) -> Iterator[pa.Array]:
         data, offsets = flat_bytes(chunks)
         seams = offsets[1:-1]
-        is_cut = np.isin(data[seams], list(self._separators)) & self._visible[data[seams - 1]]
-        goes_on = is_cut & (seams // _BYTES_PER_CALL == offsets[:-2] // _BYTES_PER_CALL)
+        goes_on = self._are_cuts(data, seams) & (seams // _BYTES_PER_CALL == offsets[:-2] // _BYTES_PER_CALL)
         content, skipped = data.tobytes(), int(self._implied_space)
         for first, last in pairwise(np.unique([0, *np.flatnonzero(~goes_on) + 1, len(chunks)])):
             edges = pairwise(offsets[first : last + 1].tolist())
@@ -134,12 +184,15 @@ def load_tokenizers(definition: bytes, special_as_text: bool = False) -> ChunkEn
     def encode(chunks: list[str]) -> pa.Array:
         # The library's cost per input exceeds that per word, so the batch goes in as one text.
         encoding = tokenizer.encode("".join(chunks), add_special_tokens=False)
-        firsts = np.searchsorted([start for start, _ in encoding.offsets], running_offsets([*map(len, chunks[:-1])]))
-        return pa.ListArray.from_arrays(np.append(firsts, len(encoding)), np.array(encoding.ids, np.uint32))
+        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(encoding))
+        firsts = np.searchsorted(starts, running_offsets([*map(len, chunks[:-1])]))
+        edges = np.append(firsts, len(encoding)).astype(np.int32)
+        return pa.ListArray.from_arrays(edges, np.array(encoding.ids, np.uint32))
 
+    # An added token with the option rstrip takes in the white space after it.
     added = tokenizer.get_added_tokens_decoder().values()
-    takes_in_space = any(token.rstrip or " " in token.content or "\n" in token.content for token in added)
-    return ChunkEncoder(encode, b"") if takes_in_space else ChunkEncoder(encode)
+    may_cut = word_cuts(token.content + space * token.rstrip for token in added for space in " \n")
+    return ChunkEncoder(encode, may_cut, folds_openings(tokenizer))
 
 
 def load_sentencepiece(definition: bytes) -> ChunkEncoder:
@@ -149,7 +202,7 @@ def load_sentencepiece(definition: bytes) -> ChunkEncoder:
     def encode(chunks: list[str]) -> pa.Array:
         return pa.array(processor.encode(chunks, num_threads=1), ID_LISTS)
 
-    return ChunkEncoder(encode, b" ", implied_space=True)
+    return ChunkEncoder(encode, cut_rule(b" "), implied_space=True)
 
 
 def library_encoder(spark: SparkSession, path: str, special_as_text: bool = False) -> Callable[[], ChunkEncoder]:

@@ -44,6 +44,7 @@ ODD_ROWS = [
 
 many_examples = settings(max_examples=200, deadline=None, derandomize=True, database=None)
 _FRAGMENTS = [*" \n\t\u00a0\u3000▁'.-0aAeéßİΣ\u0301\u0323\u0344ᄀ\u1161日😀", "  ", "the", "'ll", "ing", "<|endoftext|>"]
+_FRAGMENTS += [" J\u030c", "\nThe", "<|ENDOFTEXT|>", "!", "×", "\u2029", "я"]
 awkward_texts = st.lists(st.sampled_from(_FRAGMENTS) | st.characters(codec="utf-8"), max_size=30).map("".join)
 
 

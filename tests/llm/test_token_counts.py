@@ -77,7 +77,7 @@ def test_a_frequent_word_is_encoded_once():
         seen.extend(texts)
         return pa.array([[*map(len, text.split())] for text in texts], chunks.ID_LISTS)
 
-    chunked = chunks.ChunkEncoder(by_length)
+    chunked = chunks.ChunkEncoder(by_length, chunks.cut_rule(b" "))
     seen.clear()
     assert [chunked.count(pa.array([" over and" * 500])).tolist() for _ in range(2)] == [[1000], [1000]]
     assert seen == [" over", " and"]
