@@ -38,7 +38,8 @@ def row_key(doc_id: Column, text_hash: Column) -> Column:
     The text's hash tells apart rows that share an id. Structs join on equal fields even if those are
     null, so rows without an id find their results too, and do not all land in one task.
     """
-    return F.struct(doc_id.cast("long").alias("doc_id"), text_hash.alias("text_hash"))
+    # Stored keys come back with nullable fields. Joining them to any other type would cost a later shuffle.
+    return F.struct(doc_id, text_hash).cast("struct<doc_id long, text_hash long>")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

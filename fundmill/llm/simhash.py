@@ -160,6 +160,7 @@ def drop_near_duplicates(
     Between equal ids the hash of the text decides. Of rows equal in both, any one stays.
     """
     leaders = _leaders(_grouped(docs, shingle_words, max_distance, block_size))
-    kept = keyed_rows(docs).join(leaders.select(F.col("leader").alias("key")), "key", "left_semi")
+    # Leaders are distinct, so an inner join only filters. Unlike a semi join it lets the window reuse its shuffle.
+    kept = keyed_rows(docs).join(leaders.select(F.col("leader").alias("key")), "key")
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return kept.withColumn("copy", copy).where("copy = 1").select("row.*")

@@ -1,6 +1,7 @@
 """SimHash groups, against comparing every pair of fingerprints."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -12,6 +13,7 @@ from xxhash import xxh64_intdigest
 from fundmill.llm.golay import error_patterns, fuzzy_keys, nearby_codewords, plan_tables
 from fundmill.llm.shingles import shingle_hashes
 from fundmill.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
+from fundmill.scratch import materialize
 from fundmill.sources.tables import literal_table
 from tests.llm.support import (
     ODD_ROWS,
@@ -118,3 +120,10 @@ def test_every_row_gets_the_smallest_id_that_it_reaches(spark, expected):
 def test_one_row_of_each_group_stays_with_its_columns(spark, expected):
     kept = {row for row, (doc_id, _, leader, _) in zip(ROWS, expected, strict=True) if doc_id == leader}
     assert_same_rows(drop_near_duplicates(documents(spark, ROWS)), with_extras(kept))
+
+
+def test_dropping_shuffles_the_texts_only_once(spark, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_near_duplicates(materialize(documents(spark, ODD_ROWS))).explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(row|text)#", columns)) for columns in exchanges) == 1
