@@ -25,6 +25,7 @@ REMEMBERED_CHUNKS = 1_500_000
 REMEMBERED_BYTES = 64 << 20
 ID_LISTS = pa.list_(pa.uint32())
 
+_LOOKUP_BYTES = 12 << 20
 _BYTES_PER_CALL = 4 << 10
 # A cut inside a run of white space is not safe, nor one after the sign that sentencepiece writes for a space.
 _ENDS_A_SPACE = [sign.encode()[-1] for sign in map(chr, range(0x3001)) if sign.isspace() or sign == "▁"]
@@ -95,8 +96,7 @@ class ChunkEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's offsets in it."""
         chunks, firsts = self._cut(texts)
-        # Batches of whole texts run a little over their size, which is no reason to cut them in two.
-        lists = pa.chunked_array([self._ids.take(rows) for rows in self._rows(chunks, 2 * BATCH_BYTES)], ID_LISTS)
+        lists = pa.chunked_array([self._ids.take(rows) for rows in self._rows(chunks, _LOOKUP_BYTES)], ID_LISTS)
         return pc.list_flatten(lists).to_numpy(), running_offsets(pc.list_value_length(lists).to_numpy())[firsts]
 
     def count(self, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> np.ndarray:

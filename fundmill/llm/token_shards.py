@@ -25,6 +25,7 @@ SHARD_TOKENS = 4 << 20
 
 _END_OF_STORE = 2**63 - 1
 _LOOKUPS_PER_STEP = 1 << 16
+_TEXT_BYTES_PER_BATCH = 6 << 20
 _TOKENS_PER_BATCH = 1 << 20
 _SHARD_SCHEMA = (
     "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, planes binary, ranks binary"
@@ -35,7 +36,7 @@ Document = tuple[int | None, np.ndarray]
 
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: ChunkEncoder, end_id: int) -> Iterator[Document]:
     for batch in batches:
-        for start, stop in balanced_ranges(flat_bytes(batch["text"])[1]):
+        for start, stop in balanced_ranges(flat_bytes(batch["text"])[1], _TEXT_BYTES_PER_BATCH):
             ids, offsets = encoder.encode(batch["text"][start:stop])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             yield from zip(batch["doc_id"][start:stop].to_pylist(), np.split(ids, offsets[1:-1]), strict=True)
