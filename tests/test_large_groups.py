@@ -5,6 +5,7 @@ import statistics
 from collections import defaultdict
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from fundmill.operators import comovement, comparison
 from fundmill.operators.graph import connected_components, spanning_forest, with_groups
 from fundmill.operators.order_statistics import aggregate_with_median, with_rank
 from fundmill.operators.skew import fan_out_join, salted_lookup
+from fundmill.operators.tiles import BLOCKS_PER_BUNDLE, map_tiles
 from fundmill.plans import peers, peers_sql, reports, reports_sql
 from fundmill.sources.tables import literal_table
 from tests.support import assert_matches_sql, assert_same_rows, components, greedy_forest, rows_of, run_sql, settings
@@ -121,6 +123,16 @@ def test_correlations_are_the_same_in_tiny_tiles(scattered, data_dir, operator,
     assert_matches_sql(operator(market.business_day_returns, market.register, block_size=2), data_dir, statement)
 
 
+def test_every_pair_lies_in_one_tile_across_several_bundles(spark):
+    def list_pairs(tile):
+        _, lower, higher = tile.pairs(np.ones((len(tile.left), len(tile.right)), bool))
+        return {"a": tile.rows["id"].take(lower), "b": tile.rows["id"].take(higher)}
+
+    members = spark.range(60).withColumns({"group": F.lit("all"), "n_blocks": F.lit(3 * BLOCKS_PER_BUNDLE + 1)})
+    pairs = map_tiles(members, ["group"], "id", list_pairs, "a bigint, b bigint")
+    assert_same_rows(pairs.drop("group"), combinations(range(60), 2))
+
+
 def test_a_long_request_is_correlated_in_tiles(scattered, awkward_dir):
     asked = reports.logged_requests(scattered, awkward_dir)
     matrix = comparison.correlations(asked.members, asked.panel, block_size=2)
