@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fundmill.llm.batches import batched_function, binary_array, flat_bytes, per_worker
-from fundmill.llm.chunks import ID_LISTS, ChunkEncoder, folds_openings, word_cuts
+from fundmill.llm.chunks import ChunkEncoder, folds_openings, word_cuts
 from fundmill.llm.corpus import or_empty
+from fundmill.llm.plain_words import ID_LISTS, PlainWords
 
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -60,7 +61,7 @@ class PrefixEncoder:
     def __init__(self, definition: dict):
         model, vocabulary = definition["model"], definition["model"]["vocab"]
         front = Tokenizer.from_str(json.dumps(definition | {"model": model | {"vocab": {}, "merges": []}}))
-        self.folds = folds_openings(front)
+        self.folds, self.words = folds_openings(front), PlainWords(front, self._encode_word)
         self._normalize = front.normalizer.normalize_str if front.normalizer is not None else str
         self._find_words = front.pre_tokenizer.pre_tokenize_str
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
@@ -188,7 +189,11 @@ def _load_encoder(content: bytes) -> ChunkEncoder:
     definition = json.loads(content)
     encoder = PrefixEncoder(definition)
     may_cut = word_cuts(token["content"] for token in definition["added_tokens"])
-    return ChunkEncoder(lambda chunks: pa.array([*map(encoder.encode, chunks)], ID_LISTS), may_cut, encoder.folds)
+
+    def encode(chunks: list[str]) -> pa.Array:
+        return pa.array([*map(encoder.encode, chunks)], ID_LISTS)
+
+    return ChunkEncoder(encode, may_cut, encoder.folds, words=encoder.words)
 
 
 def load_decoder(content: bytes, extra_tokens: tuple[str, ...] = ()) -> Decoder:

@@ -20,10 +20,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from fundmill.llm.batches import BATCH_BYTES, balanced_ranges, binary_array, flat_bytes, per_worker, running_offsets
+from fundmill.llm.plain_words import ID_LISTS, PlainWords
 
 REMEMBERED_CHUNKS = 1_500_000
 REMEMBERED_BYTES = 64 << 20
-ID_LISTS = pa.list_(pa.uint32())
 
 _LOOKUP_BYTES = 12 << 20
 _BYTES_PER_CALL = 4 << 10
@@ -77,6 +77,7 @@ class ChunkEncoder:
     may read them as one text. With ``implied_space`` the tokenizer supplies a space before its input, so a
     chunk's own is left off. With ``folds`` (see `folds_openings`), "\\nWord" is remembered as " word".
     A tokenizer that encodes a few probe texts differently once they are cut is given whole texts.
+    The chunks that ``words`` accepts go to it instead of ``encode``.
     """
 
     def __init__(
@@ -85,8 +86,10 @@ class ChunkEncoder:
         may_cut: np.ndarray,
         folds: bool = False,
         implied_space: bool = False,
+        words: PlainWords | None = None,
     ):
         self._encode, self._may_cut, self._folds, self._implied_space = encode, may_cut, folds, implied_space
+        self._words = words
         self._chunks = pa.array([], pa.binary())
         self._ids = pa.array([], ID_LISTS)
         self._uses = np.zeros(0, np.int64)
@@ -150,9 +153,12 @@ class ChunkEncoder:
         rows = np.full(len(distinct), -1, np.int32)
         rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         new = distinct.filter(rows < 0)
-        rows[rows < 0] = len(self._chunks) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, *self._encode_new(new)])
-        self._chunks, self._uses = pa.concat_arrays([self._chunks, new]), np.pad(self._uses, (0, len(new)))
+        is_plain = self._words.accepts(new) if self._words else np.zeros(len(new), bool)
+        others, plain = new.filter(~is_plain), new.filter(is_plain)
+        rows[np.flatnonzero(rows < 0)[np.argsort(is_plain, kind="stable")]] = len(self._chunks) + np.arange(len(new))
+        plain_ids = self._words.encode(plain) if len(plain) else ()
+        self._ids = pa.concat_arrays([self._ids, *self._encode_new(others), *plain_ids])
+        self._chunks, self._uses = pa.concat_arrays([self._chunks, others, plain]), np.pad(self._uses, (0, len(new)))
         return rows
 
     def _encode_new(self, chunks: pa.Array) -> Iterator[pa.Array]:
@@ -192,7 +198,9 @@ def load_tokenizers(definition: bytes, special_as_text: bool = False) -> ChunkEn
     # An added token with the option rstrip takes in the white space after it.
     added = tokenizer.get_added_tokens_decoder().values()
     may_cut = word_cuts(token.content + space * token.rstrip for token in added for space in " \n")
-    return ChunkEncoder(encode, may_cut, folds_openings(tokenizer))
+    tokenize = tokenizer.model.tokenize
+    words = PlainWords(tokenizer, lambda word: [token.id for token in tokenize(word)])
+    return ChunkEncoder(encode, may_cut, folds_openings(tokenizer), words=words)
 
 
 def load_sentencepiece(definition: bytes) -> ChunkEncoder:
