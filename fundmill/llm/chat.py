@@ -10,6 +10,9 @@ is doubled and a marker gets one after its first sign, so no content can pose as
 Sorting conversations by their turns puts them in the depth-first order of their prefix tree. Tasks
 read ranges of that order and close a tree whenever it is full. An opening that a third of all
 conversations share is thus spread over many tasks and stands once in each of many trees.
+
+A conversation whose first turn no other has can share nothing. A pass over hashes finds those, and
+they become roots in the task that assembled them, so their texts are shuffled only once.
 """
 
 import json
@@ -28,7 +31,9 @@ from pyspark.sql.types import StructType
 from fundmill.llm.batches import balanced_ranges, flat_bytes, per_worker, running_offsets
 from fundmill.llm.bpe import load_decoder, read_definition
 from fundmill.llm.chunks import ChunkEncoder, library_encoder
-from fundmill.llm.corpus import or_empty
+from fundmill.llm.corpus import let, or_empty
+from fundmill.operators.skew import salted_lookup
+from fundmill.scratch import materialize, staged
 
 MARKERS = ("[INST]", "[/INST]", "[ROLE]", "[/ROLE]", "</s>")
 TREE_TOKENS = 8192
@@ -140,15 +145,41 @@ def _formatted(
                 yield conv_id, turns[first:last]
 
 
-def _in_tree_order(conversations: DataFrame) -> DataFrame:
-    """Each conversation's escaped ``turns``, range-partitioned and sorted so that equal openings adjoin."""
-    content = F.struct(_escape(or_empty("role")).alias("role"), _escape(or_empty()).alias("text"))
-    placed = F.struct(F.col("turn").isNull(), "turn", content.alias("content"))
+def _keyed_turns(conversations: DataFrame) -> DataFrame:
+    """Each row's ``role`` and ``text``, the ``key`` of its conversation and its ``place`` in that."""
     alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
-    grouped = conversations.groupBy(F.col("conv_id").cast("long").alias("conv_id"), alone)
-    whole = grouped.agg(F.sort_array(F.collect_list(placed))["content"].alias("turns"))
-    keyed = whole.select("conv_id", "turns", F.transform("turns", lambda turn: F.xxhash64(turn)).alias("path"))
-    return keyed.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").drop("path")
+    return conversations.select(
+        F.struct("conv_id", alone).cast("struct<conv_id long, alone long>").alias("key"),
+        F.struct(F.col("turn").isNull(), "turn").alias("place"),
+        or_empty("role").alias("role"),
+        or_empty().alias("text"),
+    )
+
+
+def _sharing_an_opening(turns: DataFrame) -> DataFrame:
+    """The ``key`` of each conversation whose first turn another has too. Every turn tied for first counts."""
+    hashed = F.sort_array(F.collect_set(F.struct("place", F.xxhash64("role", "text").alias("opening"))))
+    firsts = let(hashed, lambda own: F.filter(own, lambda turn: turn["place"] == own[0]["place"]))["opening"]
+    by_key = turns.groupBy("key").agg(firsts.alias("firsts"))
+    with staged(by_key.select("key", F.explode("firsts").alias("opening"))) as openings:
+        shared = openings.groupBy("opening").count().where("count > 1")
+        return materialize(salted_lookup(openings, shared, "opening", "key").where("count > 1").select("key"))
+
+
+def _in_tree_order(conversations: DataFrame) -> DataFrame:
+    """Each ``conv_id`` with its escaped ``turns``, partitioned and sorted so that equal openings adjoin."""
+    turns = _keyed_turns(conversations)
+    sharing = _sharing_an_opening(turns)
+    content = F.struct(*(_escape(F.col(name)).alias(name) for name in ("role", "text"))).alias("content")
+    whole = turns.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("place", content)))["content"].alias("turns"))
+    lone = whole.join(sharing, "key", "left_anti").sortWithinPartitions("key")
+    related = (
+        whole.join(sharing, "key", "left_semi")
+        .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
+        .repartitionByRange("path", "key")
+        .sortWithinPartitions("path", "key")
+    )
+    return related.drop("path").unionByName(lone).select("key.conv_id", "turns")
 
 
 def _first_marker_id(tokenizer_path: str) -> int:
