@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundmill.models.learning import with_features, with_probability
 from fundmill.operators.search import folded_funds, folded_searches
+from fundmill.operators.skew import salted_lookup
 from fundmill.operators.trigram_join import best_names
 from fundmill.scratch import materialize
 from fundmill.session import run_together
@@ -57,12 +58,12 @@ def predict_choices(searches: DataFrame, register: DataFrame) -> DataFrame:
         .withColumns({f"rival_{name}": F.lead(name).over(best_first) for name in ("cnpj", "shared", "n_picks")})
         .where("rank = 1")
     )
-    answers = materialize(texts.join(winners, "text", "left"))
+    answers = materialize(salted_lookup(texts, winners, "text", "search_id"))
 
     registered = register.select(F.col("cnpj").alias("chosen_cnpj"))
     examples = (
         answers.where(F.isnotnull("cnpj"))
-        .join(registered, "chosen_cnpj", "left_semi")
+        .transform(salted_lookup, registered, "chosen_cnpj", "search_id", how="left_semi")
         .withColumn("was_right", F.col("cnpj") == F.col("chosen_cnpj"))
         .transform(_with_evidence, F.col("chosen_cnpj"))
     )

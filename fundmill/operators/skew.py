@@ -25,13 +25,14 @@ def fan_out_join(
     return dealt.drop("n_lanes").hint("merge").join(copied.drop("n_lanes"), [*keys, "lane"])
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, *salt: str) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` with few rows per ``key``, however many of the rows share a key.
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, *salt: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` to a ``table`` with few rows per ``key``, however many of the rows share a key.
 
     The ``salt`` columns deal a key's rows over as many lanes as there are shuffle partitions. The
-    table's rows are copied only to the lanes in use, so a rare key still costs one copy.
+    table's rows are copied only to the lanes in use, so a rare key still costs one copy. ``how`` is
+    "left", "inner" or "left_semi".
     """
     n_lanes = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     dealt = rows.withColumn("lane", F.pmod(F.xxhash64(*salt), F.lit(n_lanes)))
     copies = dealt.select(key, "lane").distinct().join(table, key)
-    return dealt.join(copies, [key, "lane"], "left").drop("lane")
+    return dealt.join(copies, [key, "lane"], how).drop("lane")

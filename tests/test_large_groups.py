@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundmill.market import Market
-from fundmill.operators import comovement, comparison
+from fundmill.operators import comovement, comparison, search
 from fundmill.operators.graph import connected_components, spanning_forest, with_groups
 from fundmill.operators.order_statistics import aggregate_with_median, with_rank
 from fundmill.operators.skew import fan_out_join, salted_lookup
@@ -96,6 +96,17 @@ def test_a_lookup_spreads_a_hot_key_and_keeps_unmatched_rows(scattered):
     assert found.select("key", F.spark_partition_id()).distinct().where("key = 1").count() > 2
 
 
+def test_searches_for_a_popular_text_are_spread_and_each_gets_its_whole_menu(scattered):
+    searches = scattered.range(900).selectExpr("id AS search_id", "if(id % 3 = 0, 'popular', string(id)) AS text")
+    menu = [("popular", "a", 1, 90.0), ("popular", "b", 2, 80.0)]
+    matches = literal_table(scattered, menu, "text string, name string, rank int, score double")
+    names = literal_table(scattered, ["a1A", "b2B"], "name string, cnpj string, denom_social string")
+    found = search.resolve(matches, searches, names)
+    entries = [(1, "1", "A", 90.0), (2, "2", "B", 80.0)]
+    assert_same_rows(found, [(search_id, *entry) for search_id in range(0, 900, 3) for entry in entries])
+    assert found.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_spanning_forest_is_the_greedy_one(scattered):
     chance = random.Random(3)
     links = [
