@@ -35,13 +35,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, cut_by_size: bool = True
+) -> DataFrame:
     """Read an input table as a stream of the files that are added to it, oldest first.
 
     A backlog is taken in batches of ``files_per_batch`` files, by default of about `BYTES_PER_BATCH`.
+    Without ``cut_by_size`` the default is a single batch, for a feed that must put all rows in order itself.
     """
-    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
-    reader = spark.readStream.schema(SCHEMAS[name]).option(*limit)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif cut_by_size:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # The file source accepts a single file, and not only a folder, if its path is a glob.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -11,15 +11,21 @@ from fundmill.streaming.feed import Feed, append_once, by_batch
 ALERT_BELOW_PEAK = 0.9
 
 _ALERTS = "cnpj string, ref_date date, quota double, peak_date date, peak_quota double, drawdown_pct double"
-_PEAKS = "cnpj string, memory array<struct<ref_date: date, quota: double>>"
+_PEAKS = "cnpj string, memory array<struct<ref_date: date, quota: double>>, last_row_id bigint"
+_OUT_OF_ORDER = (
+    "Row %s of fund %s arrived after its row %s was applied. Prices must arrive in row_id order; "
+    "take the whole table as one batch into a new output folder."
+)
 
 
 class DrawdownAlertFeed(Feed):
     """Raises one alert per peak when a fund's price falls more than 10% below it.
 
-    Batches must arrive in ``row_id`` order. Of a fund's past only three rows matter: its peak, the
-    alert on that peak, and its latest price. Those are stored, and put in front of its next batch
-    without a ``row_id``.
+    Of a fund's past only three rows matter: its peak, the alert on that peak, and its latest price.
+    Those are stored, and put in front of its next batch without a ``row_id``.
+
+    A batch may hold its rows in any order, but a fund's batches must follow ``row_id``. Alerts are never
+    withdrawn, so a row that belongs before its fund's latest price fails the batch before anything is stored.
 
     Spark's keyed state would send all resent rows of a fund to one task. Here they are combined first.
     """
@@ -36,22 +42,28 @@ class DrawdownAlertFeed(Feed):
         first_of_day = batch.groupBy("cnpj", "ref_date").agg(
             F.min("row_id").alias("row_id"), F.min_by("quota", "row_id").alias("quota")
         )
-        remembered = self.peaks.around(batch, batch_id).select("cnpj", F.inline("memory"))
+        remembered = self.peaks.around(batch, batch_id).select("cnpj", "last_row_id", F.inline("memory"))
         prices = _with_alerts(_in_time(remembered.unionByName(first_of_day, allowMissingColumns=True)))
         with staged(prices.where("alerts OR still_matters")) as notable:
             append_once(self.alerts, notable.where("alerts AND row_id IS NOT NULL"), batch_id)
             memory = F.collect_list(F.struct("ref_date", "quota")).alias("memory")
-            self.peaks.add(notable.where("still_matters").groupBy("cnpj").agg(memory), batch_id)
+            last_row_id = F.max(F.coalesce("row_id", "last_row_id")).alias("last_row_id")
+            self.peaks.add(notable.where("still_matters").groupBy("cnpj").agg(memory, last_row_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
 def _in_time(prices: DataFrame) -> DataFrame:
-    """The rows that are dated later than all that arrived before them."""
+    """The rows that are dated later than all that arrived before them. One below ``last_row_id`` is an error."""
     earlier = Window.partitionBy("cnpj").orderBy("row_id", "ref_date").rowsBetween(Window.unboundedPreceding, -1)
-    tracked = prices.withColumn("seen_until", F.max("ref_date").over(earlier))
-    return tracked.where("seen_until IS NULL OR ref_date > seen_until").drop("seen_until")
+    tracked = prices.withColumns(
+        {"seen_until": F.max("ref_date").over(earlier), "applied_until": F.max("last_row_id").over(earlier)}
+    )
+    refusal = F.raise_error(F.format_string(_OUT_OF_ORDER, "row_id", "cnpj", "applied_until"))
+    is_later = F.expr("seen_until IS NULL OR ref_date > seen_until")
+    accepted = F.when(F.col("row_id") < F.col("applied_until"), refusal).otherwise(is_later)
+    return tracked.where(accepted).drop("seen_until", "applied_until")
 
 
 def _with_alerts(prices: DataFrame) -> DataFrame:

@@ -138,6 +138,31 @@ def test_a_peak_is_alerted_once_across_batches(spark, tmp_path):
     )
 
 
+def test_alerts_follow_row_ids_in_a_large_backlog_whose_files_landed_out_of_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fundmill.sources.tables.BYTES_PER_BATCH", 1)
+    for number, (row_id, quota) in enumerate([(2, 80.0), (3, 70.0), (1, 100.0)]):
+        land(tmp_path, "quotas", number, [(row_id, "a", day(f"2020-01-0{row_id}"), quota)])
+    alerts = streams.stream_drawdown_alerts(spark, str(tmp_path))
+    assert_same_rows(alerts, [("a", day("2020-01-02"), 80.0, day("2020-01-01"), 100.0, 20.0)])
+
+
+def test_alerts_refuse_a_row_that_belongs_before_an_applied_price_of_its_fund(spark, tmp_path):
+    def catch_up(folder):
+        return streams.stream_drawdown_alerts(spark, str(tmp_path), f"{tmp_path}/{folder}").select("cnpj", "quota")
+
+    land(tmp_path, "quotas", 0, [(1, "b", day("2020-01-01"), 10.0), (5, "a", day("2020-01-02"), 80.0)])
+    catch_up("kept")
+    # Neither a lower row_id of another fund nor a resent price is out of order.
+    land(tmp_path, "quotas", 1, [(2, "b", day("2020-01-02"), 5.0), (6, "a", day("2020-01-02"), 81.0)])
+    assert_same_rows(catch_up("kept"), [("b", 5.0)])
+    written = set(tmp_path.glob("kept/**/*.parquet"))
+    land(tmp_path, "quotas", 2, [(4, "a", day("2020-01-01"), 100.0)])
+    with pytest.raises(StreamingQueryException, match="Row 4 of fund a arrived after its row 5"):
+        catch_up("kept")
+    assert set(tmp_path.glob("kept/**/*.parquet")) == written
+    assert_same_rows(catch_up("rebuilt"), [("a", 80.0), ("b", 5.0)])
+
+
 def test_a_log_gives_the_same_through_compactions_retries_and_empty_batches(spark, tmp_path):
     def totals(rows):
         return rows.groupBy("cnpj").agg(F.sum("n").alias("n"))
