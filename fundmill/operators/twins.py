@@ -4,19 +4,23 @@ A hash tells on which side of some fixed random hyperplanes a fund's centred ret
 2002). Twins hash alike only over days that both have, and only if those hold most of what moved them.
 So the year has a grid of starts and of stops, a fund hashes every span between them that it covers
 and could share with a twin, and two funds meet in the longest span that both cover.
+
+No grid avoids every pause between a start and a stop, and a single missed day may hold most of what
+moved the twin. A fund that pauses is therefore not hashed, but compared with every fund of its year.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.operators.correlation import centre, correlated_pairs
+from fundmill.operators.correlation import centre, correlate, correlated_pairs
 from fundmill.operators.packing import as_matrix, pack_series
-from fundmill.operators.tiles import BLOCK_SIZE, with_block_count
+from fundmill.operators.tiles import BLOCK_SIZE, BLOCKS_PER_BUNDLE, Tile, with_block_count
 from fundmill.scratch import materialize
 from fundmill.session import spread
 
@@ -29,7 +33,7 @@ _GRID_DAYS = 14
 # A fund that misses no more than this at an end of the year, as all do over a holiday, covers that end.
 _GRACE_DAYS = 4
 _BITS_PER_BAND = 48
-# A span leaves out some shared days and a fund may skip a few, so twins can look twice as far apart.
+# A span leaves out some shared days and a fund may lack a few at its ends, so twins can look twice as far apart.
 _BIT_AGREES = 1 - math.acos(1 - 2 * (1 - TWIN_CORRELATION)) / math.pi
 _N_BANDS = math.ceil(math.log(1 - RECALL) / math.log(1 - _BIT_AGREES**_BITS_PER_BAND))
 
@@ -70,11 +74,59 @@ def _hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["year", "cnpj", "bucket", "sets_span"])
 
 
+def _with_pauses(packed: DataFrame) -> DataFrame:
+    """Add whether a fund ``pauses``: between its first and last day it lacks one that another fund has."""
+    days = packed.select("year", F.explode("days").alias("day"))
+    calendars = materialize(days.groupBy("year").agg(F.sort_array(F.collect_set("day")).alias("calendar")))
+    first, last = (F.array_position("calendar", end("days")) for end in (F.array_min, F.array_max))
+    return packed.join(calendars, "year").withColumn("pauses", F.size("days") < last - first + 1).drop("calendar")
+
+
+def _twins_across_pauses(funds: DataFrame, block_size: int) -> DataFrame:
+    """All twins of which exactly one pauses. A task compares a bundle of each kind, tile by tile."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("cnpj")
+        pauses = rows["pauses"].to_numpy()
+        blocks = (
+            np.split(side, range(block_size, len(side), block_size))
+            for side in (np.flatnonzero(pauses), np.flatnonzero(~pauses))
+        )
+        found = []
+        for left, right in product(*blocks):
+            both = np.concatenate([left, right])
+            n_obs, corr = correlate(Tile(rows.take(both), *np.split(np.arange(len(both)), [len(left)])))
+            cells = np.nonzero((n_obs >= TWIN_SHARED_DAYS) & (corr >= TWIN_CORRELATION))
+            a, b = np.sort([left[cells[0]], right[cells[1]]], axis=0)
+            ids = {"year": rows["year"].take(a), "id_a": rows["cnpj"].take(a), "id_b": rows["cnpj"].take(b)}
+            found.append(pa.table({**ids, "n_obs": n_obs[cells], "corr": corr[cells]}))
+        return pa.concat_tables(found)
+
+    def bundles(is_own_kind: Column, count: str) -> Column:
+        own, every = F.array(F.pmod(F.xxhash64("cnpj"), count)), F.sequence(F.lit(0), F.col(count) - 1)
+        return F.explode(F.when(is_own_kind, own).otherwise(every))
+
+    pausing, bundle_size = F.col("pauses"), block_size * BLOCKS_PER_BUNDLE
+    counts = funds.groupBy("year").agg(
+        F.ceil(F.count_if(pausing) / bundle_size).alias("n_pausing"),
+        F.ceil(F.count_if(~pausing) / bundle_size).alias("n_steady"),
+    )
+    placed = (
+        funds.join(counts.where("n_pausing > 0 AND n_steady > 0"), "year")
+        .withColumn("pausing_bundle", bundles(pausing, "n_pausing"))
+        .withColumn("steady_bundle", bundles(~pausing, "n_steady"))
+    )
+    pair = ["year", "pausing_bundle", "steady_bundle"]
+    schema = "year int, id_a string, id_b string, n_obs bigint, corr double"
+    return spread(placed, *pair).groupBy(*pair).applyInArrow(compare, schema)
+
+
 def yearly_twins(returns: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The pairs that reach `TWIN_CORRELATION` on at least `TWIN_SHARED_DAYS` days of a year. A few may be missed.
 
-    Funds are compared only if they share a hash, and then exactly. Buckets with the same leader are
-    compared as one group, so funds that collide in many bands are not shuffled once for each.
+    Funds without a pause are compared only if they share a hash, and then exactly. Buckets with the same
+    leader are compared as one group, so funds that collide in many bands are not shuffled once for each.
+    No twin of a fund that pauses is missed; that work grows with those funds times all funds of a year.
     """
     new_year = F.unix_date(F.make_date("year", F.lit(1), F.lit(1)))
     packed = materialize(
@@ -82,13 +134,19 @@ def yearly_twins(returns: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
         .where((F.size("days") >= TWIN_SHARED_DAYS) & (F.array_min("values") < F.array_max("values")))
         .withColumn("days", F.transform("days", lambda day: day - new_year))
     )
-    hashed = spread(packed, "cnpj").mapInArrow(_hash_spans, "year int, cnpj string, bucket bigint, sets_span boolean")
+    funds = _with_pauses(packed)
+    steady = funds.where("NOT pauses")
+    hashed = spread(steady, "cnpj").mapInArrow(_hash_spans, "year int, cnpj string, bucket bigint, sets_span boolean")
     # Where no fund sets the span, all in the bucket share a longer one and have their chance there.
     leaders = hashed.where("sets_span").groupBy("year", "bucket").agg(F.min(F.xxhash64("cnpj")).alias("leader"))
-    groups = materialize(hashed.join(leaders, ["year", "bucket"]).select("year", "leader", "cnpj").distinct())
+    colliding = hashed.join(leaders, ["year", "bucket"]).select("year", "leader", "cnpj").distinct()
+    pausing = funds.where("pauses").select("year", F.lit(0).alias("leader"), "cnpj")
+    groups = materialize(colliding.unionByName(pausing))
     members = packed.join(with_block_count(groups, ["year", "leader"], block_size), ["cnpj", "year"])
     return (
         correlated_pairs(members, ["year", "leader"], "cnpj", TWIN_SHARED_DAYS, TWIN_CORRELATION)
+        .drop("leader")
+        .unionByName(_twins_across_pauses(funds, block_size))
         .groupBy("year", F.col("id_a").alias("cnpj_a"), F.col("id_b").alias("cnpj_b"), "n_obs")
         .agg(F.max("corr").alias("corr"))
     )

@@ -198,3 +198,29 @@ def test_twins_are_found_despite_late_starts_early_stops_and_a_volatile_quarter(
     found = {row[1:3] for row in rows_of(yearly_twins(spark.createDataFrame(pa.concat_tables(parts).combine_chunks())))}
     assert found <= set(cases)
     assert min(Counter(cases[pair] for pair in found)[case] for case in cases.values()) >= 0.9 * 80
+
+
+@pytest.mark.parametrize("block_size", [512, 16])
+def test_twins_are_all_found_despite_pauses_within_the_year(spark, block_size):
+    generator = np.random.default_rng(0)
+    dates = np.busday_offset("2019-01-02", np.arange(259))
+    pauses = {f"{length} days": (np.r_[110 : 110 + length], []) for length in (10, 20, 30, 45)} | {
+        "both funds": (np.r_[55:75], np.r_[185:205]),
+        "every quarter": ([], np.r_[20:30, 90:100, 150:160, 220:230]),
+        "every week": ([], np.r_[2:255:5]),
+    }
+    parts, cases, twins = [], {}, []
+    for pair, (case, quarter) in enumerate(list(product(pauses, range(5))) * 8):
+        first = generator.standard_normal(len(dates)) * np.where(np.arange(len(dates)) // 65 == quarter, 4, 1)
+        own_days = [np.setdiff1d(np.arange(len(dates)), pause) for pause in pauses[case]]
+        noise, shared = generator.standard_normal(len(dates)), np.intersect1d(*own_days)
+        noise -= np.polyval(np.polyfit(first[shared], noise[shared], 1), first)
+        second = first + noise * first[shared].std() / noise[shared].std() * math.tan(math.acos(0.9951))
+        for side, values, own in zip("ab", (first, second), own_days, strict=True):
+            ids = [f"{pair}{side}"] * len(own)
+            parts.append(pa.table({"cnpj": ids, "ref_date": dates[own], "log_return": values[own]}))
+        cases[f"{pair}a"] = case
+        twins.append((2019, f"{pair}a", f"{pair}b", len(shared), 0.9951))
+    found = rows_of(yearly_twins(spark.createDataFrame(pa.concat_tables(parts).combine_chunks()), block_size))
+    assert Counter(cases[row[1]] for row in found) == Counter(cases.values())
+    assert_same_rows(found, twins)
