@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.session import SHUFFLE_PARTITIONS
+from fundmill.session import SHUFFLE_PARTITIONS, portion_count
+
+# For sizing tasks, an asker is taken to receive about a year of daily rows.
+_ROWS_PER_ASKER = 256
 
 
 def fan_out_join(
@@ -15,14 +18,17 @@ def fan_out_join(
 
     Adaptive execution sees skew only in the input of a join, but here small inputs multiply. So the
     askers of a key are dealt into lanes by their ``salt`` column, and each lane gets a copy of the
-    data; a key with few askers has one lane. The result is partitioned by ``keys`` and ``lane``.
+    data; a key with few askers has one lane. The result is partitioned by ``keys`` and ``lane``,
+    into a number of tasks that grows with both inputs.
     """
     keys = list(keys)
     lanes = askers.groupBy(*keys).agg(F.ceil(F.count("*") / per_lane).cast("int").alias("n_lanes"))
     dealt = askers.join(lanes, keys).withColumn("lane", F.pmod(F.hash(salt), "n_lanes"))
     copied = data.join(lanes, keys).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
+    n_tasks = max(portion_count(data), portion_count(askers, _ROWS_PER_ASKER))
+    dealt, copied = (side.drop("n_lanes").repartition(n_tasks, *keys, "lane") for side in (dealt, copied))
     # Broadcasting the askers would put all lanes of a key back into the task that holds its data.
-    return dealt.drop("n_lanes").hint("merge").join(copied.drop("n_lanes"), [*keys, "lane"])
+    return dealt.hint("merge").join(copied, [*keys, "lane"])
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, *salt: str, how: str = "left") -> DataFrame:
