@@ -9,10 +9,11 @@ from fundmill.functions.finance import FLAT_SQUARES
 from fundmill.operators.packing import as_matrix
 from fundmill.operators.tiles import Tile, map_tiles
 
+PAIRS = "id_a string, id_b string, n_obs bigint, corr double"
+
 # A sum of squares that shrinks by more than this factor when it is centred has lost too many digits.
 _CANCELLATION_LIMIT = 1e-4
 _PAIRS_PER_PASS = 1024
-_PAIRS = "id_a string, id_b string, n_obs bigint, corr double"
 
 
 def centre(series: np.ndarray) -> np.ndarray:
@@ -65,18 +66,19 @@ def correlate(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
     return n_obs.astype(np.int64), np.clip(xy / np.sqrt(np.where(defined, xx * yy, np.nan)), -1, 1)
 
 
+def qualifying_pairs(tile: Tile, key: str, min_obs: int, min_corr: float | None) -> dict:
+    """Within a task: the pairs of a tile that reach both limits, in the columns of `PAIRS`."""
+    n_obs, corr = correlate(tile)
+    wanted = n_obs >= min_obs
+    cells, lower, higher = tile.pairs(wanted if min_corr is None else wanted & (corr >= min_corr))
+    return _pair_columns(tile, key, lower, higher, n_obs[cells], corr[cells])
+
+
 def correlated_pairs(
     members: DataFrame, group: Sequence[str], key: str, min_obs: int = 0, min_corr: float | None = None
 ) -> DataFrame:
     """The pairs of each group that reach both limits: ``id_a`` before ``id_b``, ``n_obs`` and ``corr``."""
-
-    def qualifying(tile: Tile) -> dict:
-        n_obs, corr = correlate(tile)
-        wanted = n_obs >= min_obs
-        cells, lower, higher = tile.pairs(wanted if min_corr is None else wanted & (corr >= min_corr))
-        return _pair_columns(tile, key, lower, higher, n_obs[cells], corr[cells])
-
-    return map_tiles(members, group, key, qualifying, _PAIRS)
+    return map_tiles(members, group, key, lambda tile: qualifying_pairs(tile, key, min_obs, min_corr), PAIRS)
 
 
 def correlation_matrix(members: DataFrame, group: Sequence[str], key: str) -> DataFrame:
@@ -90,7 +92,7 @@ def correlation_matrix(members: DataFrame, group: Sequence[str], key: str) -> Da
             parts.append((tile.left, tile.left, n_obs.diagonal(), np.sign(corr.diagonal())))
         return _pair_columns(tile, key, *map(np.concatenate, zip(*parts, strict=True)))
 
-    return map_tiles(members, group, key, all_cells, _PAIRS)
+    return map_tiles(members, group, key, all_cells, PAIRS)
 
 
 def _pair_columns(tile: Tile, key: str, a: np.ndarray, b: np.ndarray, n_obs: np.ndarray, corr: np.ndarray) -> dict:

@@ -11,16 +11,16 @@ moved the twin. A fund that pauses is therefore not hashed, but compared with ev
 
 import math
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmill.operators.correlation import centre, correlate, correlated_pairs
+from fundmill.operators.correlation import PAIRS, centre, correlated_pairs, qualifying_pairs
+from fundmill.operators.graph import connected_components
 from fundmill.operators.packing import as_matrix, pack_series
-from fundmill.operators.tiles import BLOCK_SIZE, BLOCKS_PER_BUNDLE, Tile, with_block_count
+from fundmill.operators.tiles import BLOCK_SIZE, Tile, map_tiles, with_block_count
 from fundmill.scratch import materialize
 from fundmill.session import spread
 
@@ -68,10 +68,10 @@ def _hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A fund that is flat over a span lies on every plane, which says nothing about its twins.
             owners, bands = np.nonzero(hashes)
             sets_span = own_late == late if late else own_early == early
-            funds = batch.select(["year", "cnpj"]).take(rows[owners])
+            funds = batch.select(["year", "fund"]).take(rows[owners])
             buckets = (span * _N_BANDS + bands) << _BITS_PER_BAND | hashes[owners, bands]
             columns = [*funds.columns, buckets, sets_span[rows[owners]]]
-            yield pa.record_batch(columns, ["year", "cnpj", "bucket", "sets_span"])
+            yield pa.record_batch(columns, ["year", "fund", "bucket", "sets_span"])
 
 
 def _with_pauses(packed: DataFrame) -> DataFrame:
@@ -83,49 +83,38 @@ def _with_pauses(packed: DataFrame) -> DataFrame:
 
 
 def _twins_across_pauses(funds: DataFrame, block_size: int) -> DataFrame:
-    """All twins of which exactly one pauses. A task compares a bundle of each kind, tile by tile."""
-
-    def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("cnpj")
-        pauses = rows["pauses"].to_numpy()
-        blocks = (
-            np.split(side, range(block_size, len(side), block_size))
-            for side in (np.flatnonzero(pauses), np.flatnonzero(~pauses))
-        )
-        found = []
-        for left, right in product(*blocks):
-            both = np.concatenate([left, right])
-            n_obs, corr = correlate(Tile(rows.take(both), *np.split(np.arange(len(both)), [len(left)])))
-            cells = np.nonzero((n_obs >= TWIN_SHARED_DAYS) & (corr >= TWIN_CORRELATION))
-            a, b = np.sort([left[cells[0]], right[cells[1]]], axis=0)
-            ids = {"year": rows["year"].take(a), "id_a": rows["cnpj"].take(a), "id_b": rows["cnpj"].take(b)}
-            found.append(pa.table({**ids, "n_obs": n_obs[cells], "corr": corr[cells]}))
-        return pa.concat_tables(found)
-
-    def bundles(is_own_kind: Column, count: str) -> Column:
-        own, every = F.array(F.pmod(F.xxhash64("cnpj"), count)), F.sequence(F.lit(0), F.col(count) - 1)
-        return F.explode(F.when(is_own_kind, own).otherwise(every))
-
-    pausing, bundle_size = F.col("pauses"), block_size * BLOCKS_PER_BUNDLE
+    """All twins of which one or both pause. A block holds one kind of fund, so tiles without a pause are skipped."""
+
+    def compare(tile: Tile) -> dict:
+        if not tile.rows["pauses"].to_numpy().any():
+            return {}
+        return qualifying_pairs(tile, "cnpj", TWIN_SHARED_DAYS, TWIN_CORRELATION)
+
+    pausing, scatter = F.col("pauses"), F.xxhash64("cnpj")
     counts = funds.groupBy("year").agg(
-        F.ceil(F.count_if(pausing) / bundle_size).alias("n_pausing"),
-        F.ceil(F.count_if(~pausing) / bundle_size).alias("n_steady"),
+        F.ceil(F.count_if(pausing) / block_size).alias("n_pausing"),
+        F.ceil(F.count_if(~pausing) / block_size).alias("n_steady"),
     )
-    placed = (
-        funds.join(counts.where("n_pausing > 0 AND n_steady > 0"), "year")
-        .withColumn("pausing_bundle", bundles(pausing, "n_pausing"))
-        .withColumn("steady_bundle", bundles(~pausing, "n_steady"))
-    )
-    pair = ["year", "pausing_bundle", "steady_bundle"]
-    schema = "year int, id_a string, id_b string, n_obs bigint, corr double"
-    return spread(placed, *pair).groupBy(*pair).applyInArrow(compare, schema)
+    years = materialize(counts.where("n_pausing > 0").withColumn("n_blocks", F.expr("n_pausing + n_steady")))
+    block = F.when(pausing, F.pmod(scatter, "n_pausing")).otherwise(F.col("n_pausing") + F.pmod(scatter, "n_steady"))
+    return map_tiles(funds.join(years, "year"), ["year"], "cnpj", compare, PAIRS, block)
+
+
+def _hash_groups(steady: DataFrame) -> DataFrame:
+    """Each ``fund`` that shares a hash with another, and the ``leader`` of all that such hashes tie together."""
+    hashed = spread(steady, "fund").mapInArrow(_hash_spans, "year int, fund bigint, bucket bigint, sets_span boolean")
+    # Where no fund sets the span, all in the bucket share a longer one and have their chance there.
+    firsts = hashed.where("sets_span").groupBy("year", "bucket").agg(F.min("fund").alias("id_b"))
+    links = hashed.join(firsts, ["year", "bucket"]).select(F.col("fund").alias("id_a"), "id_b").where("id_a != id_b")
+    pointers = connected_components(links)
+    return pointers.select(F.explode(F.array("node", "parent")), "parent").toDF("fund", "leader").distinct()
 
 
 def yearly_twins(returns: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The pairs that reach `TWIN_CORRELATION` on at least `TWIN_SHARED_DAYS` days of a year. A few may be missed.
 
-    Funds without a pause are compared only if they share a hash, and then exactly. Buckets with the same
-    leader are compared as one group, so funds that collide in many bands are not shuffled once for each.
+    Funds without a pause are compared only if hashes tie them together, and then exactly. Buckets that share
+    a fund are compared as one group, so a fund is in one group however many others it collides with.
     No twin of a fund that pauses is missed; that work grows with those funds times all funds of a year.
     """
     new_year = F.unix_date(F.make_date("year", F.lit(1), F.lit(1)))
@@ -133,20 +122,14 @@ def yearly_twins(returns: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
         pack_series(returns.withColumn("year", F.year("ref_date")), ["cnpj", "year"])
         .where((F.size("days") >= TWIN_SHARED_DAYS) & (F.array_min("values") < F.array_max("values")))
         .withColumn("days", F.transform("days", lambda day: day - new_year))
+        .withColumn("fund", F.monotonically_increasing_id())
     )
     funds = _with_pauses(packed)
-    steady = funds.where("NOT pauses")
-    hashed = spread(steady, "cnpj").mapInArrow(_hash_spans, "year int, cnpj string, bucket bigint, sets_span boolean")
-    # Where no fund sets the span, all in the bucket share a longer one and have their chance there.
-    leaders = hashed.where("sets_span").groupBy("year", "bucket").agg(F.min(F.xxhash64("cnpj")).alias("leader"))
-    colliding = hashed.join(leaders, ["year", "bucket"]).select("year", "leader", "cnpj").distinct()
-    pausing = funds.where("pauses").select("year", F.lit(0).alias("leader"), "cnpj")
-    groups = materialize(colliding.unionByName(pausing))
-    members = packed.join(with_block_count(groups, ["year", "leader"], block_size), ["cnpj", "year"])
+    groups = materialize(with_block_count(_hash_groups(funds.where("NOT pauses")), ["leader"], block_size))
+    members = packed.join(groups, "fund")
     return (
         correlated_pairs(members, ["year", "leader"], "cnpj", TWIN_SHARED_DAYS, TWIN_CORRELATION)
         .drop("leader")
         .unionByName(_twins_across_pauses(funds, block_size))
-        .groupBy("year", F.col("id_a").alias("cnpj_a"), F.col("id_b").alias("cnpj_b"), "n_obs")
-        .agg(F.max("corr").alias("corr"))
+        .withColumnsRenamed({"id_a": "cnpj_a", "id_b": "cnpj_b"})
     )
