@@ -10,6 +10,8 @@ from fundmill.operators.calendar import on_dates_of, with_business_clock
 from fundmill.operators.peers import class_index
 from fundmill.operators.register import UNCLASSIFIED
 from fundmill.operators.returns import before, price_returns, so_far
+from fundmill.scratch import materialize
+from fundmill.session import in_portions
 
 # A price this many robust standard deviations from what was expected scores one half.
 HALF_SCORE_DEVIATIONS = 8
@@ -25,14 +27,19 @@ def _since_last_price(level: Column) -> Column:
 
 
 def _moves(prices: DataFrame, register: DataFrame, rates: DataFrame, index_prices: DataFrame) -> DataFrame:
-    """What the ``fund``, its ``peers`` and the ``index`` earned over the rate since the fund's last price."""
+    """What the ``fund``, its ``peers`` and the ``index`` earned over the rate since the fund's last price.
+
+    Repeats are resolved once for both passes. The peers have one row per class and day; storing those shows
+    the optimizer how few they are, so that the prices stay in their fund's partition through all joins.
+    """
+    prices = in_portions(materialize(prices), "cnpj")
     peer_levels = class_index(on_dates_of(price_returns(prices), rates), register.fillna(UNCLASSIFIED, "classe"))
     levels = (
         with_business_clock(prices, rates)
         .join(F.broadcast(index_prices.where(is_price("adj_close"))), "ref_date", "left")
         .join(register.select("cnpj", "classe"), "cnpj", "left")
         .fillna(UNCLASSIFIED, "classe")
-        .join(peer_levels.select("classe", "ref_date", "level"), ["classe", "ref_date"], "left")
+        .join(materialize(peer_levels.select("classe", "ref_date", "level")), ["classe", "ref_date"], "left")
         .withColumns({name: F.last(name, ignorenulls=True).over(so_far("cnpj")) for name in ("level", "adj_close")})
     )
 
