@@ -10,6 +10,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from fundmill.functions.weighted_ratio import blend, blend_bounds
+from fundmill.operators import weighted_search
 from fundmill.operators.correlation import correlate
 from fundmill.operators.graph import forest_links, label_components
 from fundmill.operators.portfolios import RIDGE, minimum_variance, risk_parity
@@ -97,3 +98,25 @@ def test_blend_follows_its_definition_and_never_exceeds_its_bound(left, right, f
     assert blend(a, b).tolist() == expected.tolist()
     assert np.maximum(blend(a, b, floor), floor - 1).tolist() == np.maximum(expected, floor - 1).tolist()
     assert (blend_bounds(np.array(left, object), np.array(right, object)).ravel() >= expected).all()
+
+
+def test_searches_that_resemble_no_name_score_few_names_in_full(monkeypatch):
+    generator, scored = np.random.default_rng(0), []
+    syllables = [*map("".join, product("BCDFGLMNRST", "AEIOU"))]
+
+    def brand() -> str:
+        return " ".join("".join(generator.choice(syllables, 3)) for _ in range(2))
+
+    def counting_blend(a, b, floor):
+        scored.append(len(a))
+        return blend(a, b, floor)
+
+    # The names and searches are made up for the test.
+    names = np.array([f"{brand()} FUNDO DE INVESTIMENTO MULTIMERCADO" for _ in range(2000)], object)
+    searches = [brand() for _ in range(8)]
+    monkeypatch.setattr(weighted_search, "blend", counting_blend)
+    found = weighted_search._best_in_block(pa.table({"text": searches, "bar": [0] * 8}), pa.table({"name": names}), 5)
+    for text in searches:
+        expected = sorted(zip(-blend(np.full(len(names), text, object), names), names, strict=True))[:5]
+        assert sorted((-row["score"], row["name"]) for row in found.to_pylist() if row["text"] == text) == expected
+    assert sum(scored) < 0.1 * len(searches) * len(names)
