@@ -1,10 +1,11 @@
 """Alerts on funds whose incoming price has fallen far below its peak."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fundmill.operators.returns import before, by_date, so_far, valid_prices
+from fundmill.operators.returns import valid_prices
 from fundmill.scratch import staged
+from fundmill.session import spread
 from fundmill.streaming.batch_log import newest_per
 from fundmill.streaming.feed import Feed, append_once, by_batch
 
@@ -43,7 +44,8 @@ class DrawdownAlertFeed(Feed):
             F.min("row_id").alias("row_id"), F.min_by("quota", "row_id").alias("quota")
         )
         remembered = self.peaks.around(batch, batch_id).select("cnpj", "last_row_id", F.inline("memory"))
-        prices = _with_alerts(_in_time(remembered.unionByName(first_of_day, allowMissingColumns=True)))
+        arrivals = spread(remembered.unionByName(first_of_day, allowMissingColumns=True), "cnpj")
+        prices = _with_alerts(_turning_points(_in_time(arrivals)))
         with staged(prices.where("alerts OR still_matters")) as notable:
             append_once(self.alerts, notable.where("alerts AND row_id IS NOT NULL"), batch_id)
             memory = F.collect_list(F.struct("ref_date", "quota")).alias("memory")
@@ -54,9 +56,14 @@ class DrawdownAlertFeed(Feed):
         return self.alerts.read()
 
 
+def _as_arrived() -> WindowSpec:
+    """A fund's rows in order of arrival. For accepted rows that is date order, so one sort serves every step."""
+    return Window.partitionBy("cnpj").orderBy("row_id", "ref_date")
+
+
 def _in_time(prices: DataFrame) -> DataFrame:
     """The rows that are dated later than all that arrived before them. One below ``last_row_id`` is an error."""
-    earlier = Window.partitionBy("cnpj").orderBy("row_id", "ref_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _as_arrived().rowsBetween(Window.unboundedPreceding, -1)
     tracked = prices.withColumns(
         {"seen_until": F.max("ref_date").over(earlier), "applied_until": F.max("last_row_id").over(earlier)}
     )
@@ -66,17 +73,37 @@ def _in_time(prices: DataFrame) -> DataFrame:
     return tracked.where(accepted).drop("seen_until", "applied_until")
 
 
-def _with_alerts(prices: DataFrame) -> DataFrame:
-    """Add each row's peak and drawdown, whether it ``alerts``, and whether it ``still_matters`` later."""
-    sets_peak = F.coalesce(F.col("quota") > F.max("quota").over(before("cnpj")), F.lit(True))
-    breach_date = F.when(F.col("quota") < ALERT_BELOW_PEAK * F.col("peak_quota"), F.col("ref_date"))
-    alerted = F.coalesce(F.max(breach_date).over(before("cnpj")) > F.col("peak_date"), F.lit(False))
-    under_final_peak = F.col("peak_date") == F.max("peak_date").over(Window.partitionBy("cnpj"))
-    is_latest = F.lead("ref_date").over(by_date("cnpj")).isNull()
+def _turning_points(prices: DataFrame) -> DataFrame:
+    """Of the accepted prices only the peaks that end a climb, the first prices of each fall, and the latest."""
+    history, quota = _as_arrived(), F.col("quota")
+    tracked = prices.withColumns(
+        {
+            "earlier_peak": F.max(quota).over(history.rowsBetween(Window.unboundedPreceding, -1)),
+            "previous": F.lag(quota).over(history),
+            "next": F.lead(quota).over(history),
+        }
+    )
+    limit = ALERT_BELOW_PEAK * F.col("earlier_peak")
+    marks = {
+        "peak_quota": F.greatest(quota, "earlier_peak"),
+        "sets_peak": F.coalesce(quota > F.col("earlier_peak"), F.lit(True)),
+        "falls": F.coalesce((quota < limit) & (F.col("previous") >= limit), F.lit(False)),
+        "is_latest": F.isnull("next"),
+    }
+    turning = tracked.withColumns(marks).where("is_latest OR falls OR (sets_peak AND next <= quota)")
+    return turning.drop("earlier_peak", "previous", "next")
+
+
+def _with_alerts(points: DataFrame) -> DataFrame:
+    """Add each turning point's peak and drawdown, whether it ``alerts``, and whether it ``still_matters`` later."""
+    so_far, before, ever = (
+        _as_arrived().rowsBetween(Window.unboundedPreceding, end) for end in (0, -1, Window.unboundedFollowing)
+    )
+    peak_date, fall_date = (F.when(F.col(mark), F.col("ref_date")) for mark in ("sets_peak", "falls"))
+    alerted = F.coalesce(F.max(fall_date).over(before) > F.col("peak_date"), F.lit(False))
     return (
-        prices.withColumns({"sets_peak": sets_peak, "peak_quota": F.max("quota").over(so_far("cnpj"))})
-        .withColumn("peak_date", F.max(F.when(F.col("sets_peak"), F.col("ref_date"))).over(so_far("cnpj")))
+        points.withColumns({"peak_date": F.max(peak_date).over(so_far), "final_peak": F.max(peak_date).over(ever)})
         .withColumn("drawdown_pct", (1 - F.col("quota") / F.col("peak_quota")) * 100)
-        .withColumn("alerts", breach_date.isNotNull() & ~alerted)
-        .withColumn("still_matters", is_latest | (under_final_peak & (F.col("sets_peak") | F.col("alerts"))))
+        .withColumn("alerts", F.col("falls") & ~alerted)
+        .withColumn("still_matters", F.expr("is_latest OR (peak_date = final_peak AND (sets_peak OR alerts))"))
     )
