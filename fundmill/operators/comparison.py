@@ -20,10 +20,10 @@ from fundmill.functions.finance import (
 from fundmill.operators.calendar import beside_each_benchmark, beside_own_benchmark, with_benchmark_dates
 from fundmill.operators.correlation import correlation_matrix
 from fundmill.operators.packing import pack_series
-from fundmill.operators.requests import MEMBER, windowed_returns
+from fundmill.operators.requests import MEMBER, cut_to_window, windowed_returns
 from fundmill.operators.returns import accumulated_pct
+from fundmill.operators.skew import fan_out_join
 from fundmill.operators.tiles import BLOCK_SIZE
-from fundmill.session import spread
 from fundmill.sources.tables import literal_table
 
 METRICS = ["volatility_pct", "sharpe", "annualized_return_pct", "total_return_pct"]
@@ -51,14 +51,15 @@ def observed_panel(members: DataFrame, returns: DataFrame, benchmarks: DataFrame
 def aligned_panel(members: DataFrame, returns: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """One row per member and benchmark date in its window, with a null return where it has none.
 
-    The gaps are filled once per series and benchmark, before the rows are copied to the requests.
+    A series travels to its requests as one row, which the calendar bounds, and is unpacked only there.
     """
-    keys = ["series_id", "benchmark_id"]
-    spans = members.groupBy(*keys).agg(F.min("start_date").alias("first_day"), F.max("end_date").alias("last_day"))
-    days = with_benchmark_dates(spread(spans, *keys), benchmarks).where("ref_date BETWEEN first_day AND last_day")
-    # The optimizer takes the expanded calendar for as small as its inputs, and would broadcast it.
-    filled = days.select(*keys, "ref_date").join(returns.hint("merge"), ["series_id", "ref_date"], "left")
-    return windowed_returns(members, filled, keys)
+    has_return = F.isnotnull("log_return")
+    # Lists skip nulls, so a return without a base names its own day, which no window that holds it predates.
+    fields = {"ref_date": "ref_date", "log_return": "log_return", "base_date": "coalesce(base_date, ref_date)"}
+    lists = (F.collect_list(F.when(has_return, F.expr(value))).alias(name) for name, value in fields.items())
+    everyone = returns.unionByName(members.select("series_id"), allowMissingColumns=True)
+    histories = fan_out_join(members, everyone.groupBy("series_id").agg(*lists), ["series_id"], salt="request_id")
+    return cut_to_window(with_benchmark_dates(histories, benchmarks, ["log_return", "base_date"]))
 
 
 def tracked_panel(panel: DataFrame) -> DataFrame:
@@ -116,17 +117,19 @@ def details(members: DataFrame, panel: DataFrame) -> DataFrame:
 
 def correlations(members: DataFrame, panel: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The correlation matrix of each request that has any date, its benchmark included."""
-    packed = members.join(pack_series(panel, ["request_id", "series_id"]), ["request_id", "series_id"], "left")
+    observed = pack_series(panel.where("request_id IS NOT NULL AND series_id IS NOT NULL"), ["request_id", "series_id"])
+    # With the same rows and both lists, this branch reuses their shuffle, so the panel is computed only once.
+    dated = observed.where(F.size("days") + F.size("values") > 0).select("request_id").distinct()
+    packed = members.join(dated, "request_id").join(observed, ["request_id", "series_id"], "left")
     series = packed.select(
         "request_id",
         "series_id",
         F.coalesce("days", F.array()).alias("days"),
         F.coalesce("values", F.array()).alias("values"),
         F.ceil(F.col("n_series") / block_size).alias("n_blocks"),
-        F.count("days").over(Window.partitionBy("request_id")).alias("n_observed"),
     )
-    matrix = correlation_matrix(series.where("n_observed > 0").drop("n_observed"), ["request_id"], "series_id")
-    return matrix.withColumnsRenamed({"id_a": "series_a", "id_b": "series_b"})
+    cells = correlation_matrix(series, ["request_id"], "series_id")
+    return cells.withColumnsRenamed({"id_a": "series_a", "id_b": "series_b"})
 
 
 def screen(register: DataFrame, fund_returns: DataFrame, benchmarks: DataFrame) -> DataFrame:

@@ -18,12 +18,13 @@ _CELLS_PER_SLICE = 2_000_000
 
 def pack_series(rows: DataFrame, keys: Sequence[str], value: str = "log_return", in_order: bool = False) -> DataFrame:
     """One row per key, with its ``days`` (counted from 1970) and ``values``; by date only if ``in_order``."""
-    points = F.collect_list(F.struct(F.unix_date("ref_date").alias("day"), F.col(value).alias("value")))
-    return (
-        rows.groupBy(*keys)
-        .agg((F.sort_array(points) if in_order else points).alias("points"))
-        .select(*keys, F.col("points.day").alias("days"), F.col("points.value").alias("values"))
-    )
+    groups, day = rows.groupBy(*keys), F.unix_date("ref_date")
+    if not in_order:
+        # Two plain lists shuffle at half the size of one of pairs. Both skip the days without a value.
+        days = F.collect_list(F.when(F.isnotnull(value), day))
+        return groups.agg(days.alias("days"), F.collect_list(value).alias("values"))
+    points = F.sort_array(F.collect_list(F.struct(day.alias("day"), F.col(value).alias("value")))).alias("points")
+    return groups.agg(points).select(*keys, F.col("points.day").alias("days"), F.col("points.value").alias("values"))
 
 
 def as_matrix(packed: pa.Table | pa.RecordBatch, calendar: np.ndarray | None = None) -> np.ndarray:

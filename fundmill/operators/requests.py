@@ -4,8 +4,6 @@ Returns are computed once per series. A request only cuts a window out of them,
 price table is shared by all requests.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,13 +81,15 @@ def _as_seen_in_window(series_id: str, log_return: str, base_date: str) -> Colum
     return F.when(F.datediff("start_date", base_date) > _lookback_days(series_id), 0.0).otherwise(F.col(log_return))
 
 
-def windowed_returns(members: DataFrame, returns: DataFrame, keys: Sequence[str] = ("series_id",)) -> DataFrame:
-    """The daily returns that match each member on ``keys``, from its ``start_date`` to its ``end_date``."""
-    return (
-        fan_out_join(members, returns, keys, salt="request_id")
-        .where(F.col("ref_date").between(F.col("start_date"), F.col("end_date")))
-        .withColumn("log_return", _as_seen_in_window("series_id", "log_return", "base_date"))
-    )
+def cut_to_window(returns: DataFrame) -> DataFrame:
+    """Of the daily returns beside each member, those from its ``start_date`` to its ``end_date``."""
+    inside = returns.where(F.col("ref_date").between(F.col("start_date"), F.col("end_date")))
+    return inside.withColumn("log_return", _as_seen_in_window("series_id", "log_return", "base_date"))
+
+
+def windowed_returns(members: DataFrame, returns: DataFrame) -> DataFrame:
+    """The daily returns of each member's series, from its ``start_date`` to its ``end_date``."""
+    return cut_to_window(fan_out_join(members, returns, ["series_id"], salt="request_id"))
 
 
 def windowed_benchmark(paired: DataFrame) -> DataFrame:
