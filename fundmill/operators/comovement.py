@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmill.operators.correlation import correlate, correlated_pairs
-from fundmill.operators.graph import forest_links, spanning_forest, with_groups
+from fundmill.operators.graph import forest_cells, spanning_forest, thin_links, with_groups
 from fundmill.operators.order_statistics import top_k
 from fundmill.operators.packing import pack_series
 from fundmill.operators.register import classified_funds, fund_families
-from fundmill.operators.tiles import BLOCK_SIZE, Tile, map_tiles, with_block_count
+from fundmill.operators.tiles import BLOCK_SIZE, Tile, map_tiles, small_batches, with_block_count
+from fundmill.scratch import materialize
 
 MIN_SHARED_DAYS = 120
 N_PEERS = 5
@@ -72,28 +73,24 @@ def nearest_peers(returns: DataFrame, register: DataFrame, k: int = N_PEERS, blo
         best_in_tile,
         "cnpj string, peer_cnpj string, n_obs bigint, corr double, cost double, fee_saving double",
     )
-    return top_k(candidates, ["cnpj"], ["cost", "peer_cnpj"], k).select(
-        "cnpj", "rank", "peer_cnpj", "n_obs", "corr", "fee_saving"
-    )
+    peers = top_k(candidates, ["cnpj"], ["cost", "peer_cnpj"], k)
+    with small_batches(returns.sparkSession):
+        return materialize(peers.select("cnpj", "rank", "peer_cnpj", "n_obs", "corr", "fee_saving"))
 
 
 def _tile_forests(members: DataFrame, group: str, min_corr: float = -1.0) -> DataFrame:
-    """Each tile's strongest links without a cycle. A link that closes one can matter nowhere else."""
+    """The tiles' strongest links without a cycle. A link that closes one can matter nowhere else."""
 
     def forest(tile: Tile) -> dict:
         _, corr, cost = _ranked_correlations(tile)
-        cells, lower, higher = tile.pairs(np.isfinite(cost) & (corr >= min_corr))
-        best_first = np.lexsort((higher, lower, cost[cells]))
-        kept = best_first[forest_links(lower[best_first], higher[best_first], len(tile.rows))]
+        cost[~tile.once(corr >= min_corr)] = np.inf
+        cells, lower, higher = tile.pairs(forest_cells(cost, tile.left, tile.right, len(tile.rows)))
         ids = tile.rows["cnpj"]
-        return {
-            "id_a": ids.take(lower[kept]),
-            "id_b": ids.take(higher[kept]),
-            "corr": corr[cells][kept],
-            "cost": cost[cells][kept],
-        }
+        return {"id_a": ids.take(lower), "id_b": ids.take(higher), "corr": corr[cells], "cost": cost[cells]}
 
-    return map_tiles(members, [group], "cnpj", forest, "id_a string, id_b string, corr double, cost double")
+    schema = "id_a string, id_b string, corr double, cost double"
+    with small_batches(members.sparkSession):
+        return materialize(map_tiles(members, [group], "cnpj", forest, schema, combine=thin_links))
 
 
 def clone_groups(returns: DataFrame, register: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:

@@ -13,7 +13,7 @@ PAIRS = "id_a string, id_b string, n_obs bigint, corr double"
 
 # A sum of squares that shrinks by more than this factor when it is centred has lost too many digits.
 _CANCELLATION_LIMIT = 1e-4
-_PAIRS_PER_PASS = 1024
+_PAIRS_PER_PASS = 64
 
 
 def centre(series: np.ndarray) -> np.ndarray:
@@ -46,8 +46,7 @@ def correlate(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
     one-pass formula is inaccurate, such as a fund that is stale on the shared days, are redone.
     """
     series = as_matrix(tile.rows)
-    centred, present = centre(series), ~np.isnan(series)
-    x, y = centred[tile.left], centred[tile.right]
+    x, y, present = centre(series[tile.left]), centre(series[tile.right]), ~np.isnan(series)
     (has_x, mask_of_x), (has_y, mask_of_y) = _calendars(present[tile.left]), _calendars(present[tile.right])
 
     n_obs = (has_x @ has_y.T)[mask_of_x][:, mask_of_y]

@@ -40,11 +40,55 @@ def forest_links(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
     return chosen
 
 
+def forest_cells(cost: np.ndarray, left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Within a task: which cells of a matrix of links form the minimum spanning forest by ``cost``, then nodes.
+
+    ``left`` and ``right`` number the nodes of its rows and columns, ascending. An infinite cost is no link.
+    Each pass lists only the best link of every row and column, never all cells.
+    """
+    chosen, label, cost = np.zeros(cost.shape, bool), np.arange(n_nodes), cost.copy()
+    while np.isfinite(cost).any():
+        i = np.concatenate([np.arange(len(left)), cost.argmin(axis=0)])
+        j = np.concatenate([cost.argmin(axis=1), np.arange(len(right))])
+        best_first = np.lexsort((np.maximum(left[i], right[j]), np.minimum(left[i], right[j]), cost[i, j]))
+        trees = label[np.concatenate([left, right])]
+        best = best_first[np.unique(trees[best_first], return_index=True)[1]]
+        best = best[np.isfinite(cost[i[best], j[best]])]
+        chosen[i[best], j[best]] = True
+        label = label_components(label[left[i[best]]], label[right[j[best]]], n_nodes)[label]
+        cost[label[left][:, None] == label[right]] = np.inf
+    return chosen
+
+
 def _number_nodes(ids_a: pa.Array, ids_b: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     nodes = pc.unique(pa.concat_arrays([ids_a, ids_b])).sort()
     return pc.index_in(ids_a, nodes).to_numpy(), pc.index_in(ids_b, nodes).to_numpy(), nodes
 
 
+def _forest(links: pa.RecordBatch) -> pa.RecordBatch:
+    a, b, nodes = _number_nodes(links["id_a"], links["id_b"])
+    best_first = np.lexsort((b, a, links["cost"].to_numpy()))
+    return links.take(best_first[forest_links(a[best_first], b[best_first], len(nodes))])
+
+
+def thin_links(batches: Iterator[pa.RecordBatch], links_per_step: int = LINKS_PER_STEP) -> Iterator[pa.RecordBatch]:
+    """Within a task: drop links that close a cycle of better ones, which leaves `spanning_forest` the same.
+
+    The links are thinned whenever they have doubled, and handed on before they outgrow ``links_per_step``.
+    """
+    pending, n_pending, n_kept = [], 0, 0
+    for batch in filter(len, batches):
+        pending, n_pending = [*pending, batch], n_pending + len(batch)
+        if n_pending > 2 * n_kept:
+            pending = [_forest(pa.concat_batches(pending))]
+            n_pending = n_kept = len(pending[0])
+            if 2 * n_kept > links_per_step:
+                yield pending.pop()
+                n_pending = n_kept = 0
+    if n_pending:
+        yield _forest(pa.concat_batches(pending))
+
+
 def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
     a, b, nodes = _number_nodes(*links.columns)
     label = label_components(a, b, len(nodes))

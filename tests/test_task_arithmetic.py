@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from fundmill.functions.weighted_ratio import blend, blend_bounds
 from fundmill.operators import weighted_search
 from fundmill.operators.correlation import correlate
-from fundmill.operators.graph import forest_links, label_components
+from fundmill.operators.graph import forest_cells, forest_links, label_components, thin_links
 from fundmill.operators.portfolios import RIDGE, minimum_variance, risk_parity
 from fundmill.operators.tiles import Tile
 from fundmill.operators.trigram_join import shared_trigrams
@@ -57,6 +57,31 @@ def test_components_and_forest_agree_with_merging_link_by_link(pairs):
     assert np.flatnonzero(forest_links(a, b, 15)).tolist() == [index for *_, index in kept]
 
 
+@many_examples
+@given(st.integers(0, 10_000), st.booleans())
+def test_the_forest_of_a_matrix_is_the_greedy_one_whatever_ties(seed, on_diagonal):
+    generator = np.random.default_rng(seed)
+    on_left = generator.permutation(15) < generator.integers(1, 15)
+    left, right = [np.arange(15)] * 2 if on_diagonal else map(np.flatnonzero, (on_left, ~on_left))
+    cost = generator.integers(0, 4, (len(left), len(right))).astype(float)
+    cost[(generator.random(cost.shape) < generator.random()) | (on_diagonal & (left[:, None] >= right))] = np.inf
+    ranked = sorted((cost[i, j], *sorted([left[i], right[j]]), i, j) for i, j in np.argwhere(np.isfinite(cost)))
+    kept = greedy_forest([link[1:] for link in ranked])
+    assert np.argwhere(forest_cells(cost, left, right, 15)).tolist() == sorted([i, j] for *_, i, j in kept)
+
+
+@many_examples
+@given(links, st.sampled_from([1, 8, 100]))
+def test_thinned_links_have_the_same_forest(pairs, links_per_step):
+    def forest_of(batches):
+        rows = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+        return greedy_forest(sorted(rows, key=lambda row: (row[2], row)))
+
+    costed = pa.RecordBatch.from_pylist([{"id_a": a, "id_b": b, "cost": (a + b) % 3.0} for a, b in pairs])
+    batches = [costed[start : start + 3] for start in range(0, 45, 3)]
+    assert forest_of(thin_links(iter(batches), links_per_step)) == forest_of(batches)
+
+
 @many_examples
 @given(series)
 def test_correlation_uses_exactly_the_shared_days(funds):
