@@ -26,6 +26,7 @@ from fundmill.operators.requests import (
     with_defaults,
 )
 from fundmill.scratch import staged
+from fundmill.session import in_portions
 from fundmill.sources.tables import SCHEMAS, literal_table
 
 _KEY = ["request_id", "series_id"]
@@ -91,11 +92,12 @@ class Reports:
     @classmethod
     def answer(cls, market: Market, requests: DataFrame) -> "Reports":
         """The reports for every row of ``requests``."""
-        prices = market.prices
         if market.warehouse:
             windows = with_defaults(requests)
             first, last = windows.agg(F.date_sub(F.min("start_date"), FUND_LOOKBACK_DAYS), F.max("end_date")).first()
-            prices = market.prices_between(first or FIRST_DAY, last or LAST_DAY)
+            prices = in_portions(market.prices_between(first or FIRST_DAY, last or LAST_DAY), "cnpj")
+        else:
+            prices = returns.latest_prices_by_fund(market.quotas)
         # Where the ids are few enough to broadcast, Spark applies this filter at the scan.
         listed_ids = requests.select(F.explode("fund_ids").alias("cnpj")).distinct()
         return cls._over(market, requests, prices.join(listed_ids, "cnpj", "left_semi"), market.index_prices)
