@@ -24,8 +24,10 @@ def fan_out_join(
     keys = list(keys)
     lanes = askers.groupBy(*keys).agg(F.ceil(F.count("*") / per_lane).cast("int").alias("n_lanes"))
     dealt = askers.join(lanes, keys).withColumn("lane", F.pmod(F.hash(salt), "n_lanes"))
-    copied = data.join(lanes, keys).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
     n_tasks = max(portion_count(data), portion_count(askers, _ROWS_PER_ASKER))
+    # Where the keys are too many to broadcast, the data follows them into this many tasks to be sorted.
+    asked_for = data.join(lanes.repartition(n_tasks, *keys), keys)
+    copied = asked_for.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
     dealt, copied = (side.drop("n_lanes").repartition(n_tasks, *keys, "lane") for side in (dealt, copied))
     # Broadcasting the askers would put all lanes of a key back into the task that holds its data.
     return dealt.hint("merge").join(copied, [*keys, "lane"])
